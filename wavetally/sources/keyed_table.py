@@ -1,0 +1,100 @@
+"""Upserts and deletes on plain Parquet."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from typing import Any
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wavetally.operators.joins import filter_by_keys
+from wavetally.sources import files
+from wavetally.sources.store import MissingTableError, TableStore
+
+MAX_CHANGE_SETS = 12
+
+
+class KeyedTable:
+    """A table whose rows are replaced by key, stored as a snapshot and the change sets written since.
+
+    An upsert writes only the changed rows, into a folder of its own. So its cost follows the change and not
+    the table, and if it stops midway readers still see the version before it. After ``MAX_CHANGE_SETS``
+    upserts a new snapshot is written. A key may have several rows, and null keys match each other.
+    """
+
+    def __init__(self, store: TableStore, name: str, keys: Sequence[str]) -> None:
+        self.keys = list(keys)
+        self._versions = TableStore(store.spark, store.path(name))
+
+    def exists(self) -> bool:
+        """Whether any version is complete."""
+        return bool(self.live_versions())
+
+    def live_versions(self) -> list[str]:
+        """The subfolders that make up the table, snapshot first. Earlier ones are no longer read."""
+        live: list[str] = []
+        for name in reversed(self._all_versions()):
+            receipt = self._versions.receipt(name)
+            if receipt:
+                live.insert(0, name)
+                if receipt.notes["is_snapshot"]:
+                    break
+        return live
+
+    def notes(self) -> dict[str, Any]:
+        """What ``replace`` was told to note about the table."""
+        return self._versions.receipt(self._required_versions()[0]).notes
+
+    def replace(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+        """Make ``rows`` the whole table."""
+        self._versions.write(self._next_version(), rows, notes={**(notes or {}), "is_snapshot": True})
+
+    def upsert(self, rows: DataFrame, cleared_keys: DataFrame | None = None) -> None:
+        """Replace the stored rows of every key in ``rows``, and drop those of ``cleared_keys`` too.
+
+        Repeating the latest upsert changes nothing, so a stream may replay its last batch.
+        """
+        live = self.live_versions()
+        if not live:
+            self.replace(rows)
+            return
+        changes = rows.withColumn("_cleared", F.lit(False))
+        if cleared_keys is not None:
+            markers = cleared_keys.select(*self.keys, F.lit(True).alias("_cleared"))
+            changes = changes.unionByName(markers, allowMissingColumns=True)
+        self._versions.write(self._next_version(), changes, notes={"is_snapshot": False})
+        if len(live) >= MAX_CHANGE_SETS:
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the change sets into a new snapshot, after which reading is a plain scan."""
+        self.replace(self.read(), self.notes())
+
+    def read(self) -> DataFrame:
+        """The table as it is now. Later writes don't affect the returned frame."""
+        snapshot, *change_sets = map(self._versions.read, self._required_versions())
+        if not change_sets:
+            return snapshot
+        numbered = [rows.withColumn("_version", F.lit(number)) for number, rows in enumerate(change_sets)]
+        changes = newest = reduce(DataFrame.unionByName, numbered)
+        if len(change_sets) > 1:
+            last_written = changes.groupBy(*self.keys).agg(F.max("_version").alias("_version"))
+            newest = filter_by_keys(changes, last_written, "left_semi")
+        unchanged = filter_by_keys(snapshot, changes.select(self.keys), "left_anti")
+        return unchanged.unionByName(newest.where("NOT _cleared").select(snapshot.columns))
+
+    def _all_versions(self) -> list[str]:
+        names = files.list_names(self._versions.spark, self._versions.folder)
+        return [name for name in names if name.startswith("v") and name[1:].isdigit()]
+
+    def _next_version(self) -> str:
+        last = max((int(name[1:]) for name in self._all_versions()), default=0)
+        return f"v{last + 1:010d}"
+
+    def _required_versions(self) -> list[str]:
+        live = self.live_versions()
+        if not live:
+            raise MissingTableError(f"There is no complete table in {self._versions.folder}")
+        return live
