@@ -22,10 +22,8 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES)
 
 
 def _field_bytes(field: StructField) -> str:
-    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
-        raise TypeError(f"Cannot measure the nested column {field.name}")
-    if isinstance(field.dataType, (StringType, BinaryType)):
-        return f"8 + coalesce(octet_length(`{field.name}`), 0)"
+    if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType)):
+        return f"8 + coalesce(octet_length(string(`{field.name}`)), 0)"
     return "8"
 
 

@@ -16,7 +16,7 @@ from wavetally.bounds import broadcast_if_small
 from wavetally.models.linear import fit_ridge, moments
 from wavetally.models.sheets import score_sheets
 from wavetally.schema import UNIT, UNIT_WAVE
-from wavetally.session import materialize
+from wavetally.session import materialize, spread_by
 from wavetally.spec import DEFAULT_SPEC, SurveySpec
 
 # Weighs like ten examples that deviate by ten points: it steadies small fits and vanishes in large ones.
@@ -25,7 +25,7 @@ SCALE_MIDPOINT = 50.0
 
 # What is shared by the scores of a unit that are pooled into one feature.
 _FORECAST_POOLS = ((), ("subtheme_id",), ("subtheme_id", "item"))
-_IMPUTATION_POOLS = (("subtheme_id", "item"), ("subtheme_id",), (), ("wave", "subtheme_id"), ("wave",))
+_IMPUTATION_POOLS = (("subtheme_id", "item"), ("subtheme_id",), (), ("wave",))
 
 
 def forecast_latest_wave(scores: DataFrame, items: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
@@ -47,7 +47,7 @@ def forecast_latest_wave(scores: DataFrame, items: DataFrame, spec: SurveySpec =
         features[f"so_far_{len(pool)}"] = F.avg("deviation").over(by_wave)
     of_item = Window.partitionBy(*UNIT, "subtheme_id", "item").orderBy("wave")
     change = F.lead("deviation").over(of_item) - F.col("deviation")
-    described = deviations.repartition(*UNIT).withColumns({**features, "change": change})
+    described = spread_by(deviations, *UNIT).withColumns({**features, "change": change})
     examples = materialize(described.select(*UNIT_WAVE, "item", "score", "change", *features))
 
     predicted = _on_scale(F.col("score") + _fitted(examples, "change", list(features)))
@@ -77,13 +77,7 @@ def impute_missing_scores(scores: DataFrame, items: DataFrame, test_share: float
     stand_ins = (F.avg("level").over(Window.partitionBy(key)) for key in ("item", "wave"))
     levels = levels.withColumn("level", F.coalesce("level", *stand_ins, F.lit(SCALE_MIDPOINT)))
     levels = materialize(levels.join(items.select("item", "subtheme_id"), "item", "left"))
-    grid = (
-        sheets.repartition(*UNIT)
-        .withColumn("sheet", F.map_from_entries("sheet"))
-        .join(broadcast_if_small(levels), "wave")
-        .withColumn("score", F.try_element_at("sheet", "item"))
-        .withColumn("deviation", _deviation(known))
-    )
+    grid = _all_cells(spread_by(sheets, *UNIT), levels).withColumn("deviation", _deviation(known))
 
     features = {f"pool_{number}": _mean_of_others(pool) for number, pool in enumerate(_IMPUTATION_POOLS)}
     described = grid.withColumns(features)
@@ -100,6 +94,17 @@ def imputation_errors(estimates: DataFrame) -> DataFrame:
     return _errors(estimates.where("role = 'test'"), "item_mean")
 
 
+def _all_cells(sheets: DataFrame, levels: DataFrame) -> DataFrame:
+    """A row per sheet and item of its wave, with the item's columns of ``levels`` and any ``score``."""
+    questionnaires = levels.groupBy("wave").agg(F.collect_list("item").alias("items"))
+    lacking = "transform(array_except(items, sheet.item), item -> struct(item AS item, double(NULL) AS score))"
+    return (
+        sheets.join(broadcast_if_small(questionnaires), "wave")
+        .selectExpr(*UNIT_WAVE, f"inline(concat(sheet, {lacking}))")
+        .join(broadcast_if_small(levels), ["wave", "item"])
+    )
+
+
 def _exact(value: Column) -> Column:
     """The nearest multiple of 2⁻²⁰. Such numbers add up without rounding, and so alike in any order."""
     return F.rint(value * 2**20) / 2**20

@@ -47,9 +47,9 @@ def unit_rankings(scores: DataFrame) -> DataFrame:
     in_agency = _accumulated(histogram, _AGENCY_QUESTION).selectExpr(
         *_AGENCY_QUESTION, "score", "n_all - n_up_to + 1 AS agency_rank", "n_all AS n_agency_units"
     )
-    pooled = histogram.groupBy(*_QUESTION, "score").agg(F.sum("n_units").alias("n_units"))
+    pooled = histogram.groupBy(*_QUESTION, "score").agg(F.sum("n_here").alias("n_here"))
     among_all = _accumulated(pooled, _QUESTION).selectExpr(
-        *_QUESTION, "score", "(n_up_to - n_units) / n_all AS share_below"
+        *_QUESTION, "score", "(n_up_to - n_here) / n_all AS share_below"
     )
     places = in_agency.join(among_all, [*_QUESTION, "score"])
     return scores.join(places, [*_AGENCY_QUESTION, "score"]).select(
@@ -86,15 +86,15 @@ def unit_outliers(scores: DataFrame, min_units: int = 5, reach: float = 1.5) ->
 
 
 def _agency_histogram(scores: DataFrame) -> DataFrame:
-    return scores.groupBy(*_AGENCY_QUESTION, "score").agg(F.count("*").alias("n_units"))
+    return scores.groupBy(*_AGENCY_QUESTION, "score").agg(F.count("*").alias("n_here"))
 
 
 def _accumulated(histogram: DataFrame, keys: list[str]) -> DataFrame:
-    """Add the number of units scoring at most a row's score (``n_up_to``) and in all (``n_all``)."""
+    """To a score's frequency ``n_here``, add that of all scores up to it (``n_up_to``) and of any (``n_all``)."""
     ascending = Window.partitionBy(*keys).orderBy("score")
     up_to = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return histogram.withColumns({"n_up_to": F.sum("n_units").over(up_to), "n_all": F.sum("n_units").over(whole)})
+    return histogram.withColumns({"n_up_to": F.sum("n_here").over(up_to), "n_all": F.sum("n_here").over(whole)})
 
 
 def _quantile(fraction: float) -> Column:
@@ -104,14 +104,16 @@ def _quantile(fraction: float) -> Column:
     return F.expr(f"{below} + ({above} - {below}) * min({position} - floor({position}))")
 
 
-def score_percentiles(results: DataFrame, rank_error: float = 0.002, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
-    """Benchmark bands: the ``PERCENTILES`` of each item's score per wave and level, from quantile sketches."""
-    fractions = [percent / 100 for percent in PERCENTILES]
-    bands = F.percentile_approx("score100", fractions, round(1 / rank_error)).alias("bands")
-    scored = results.where(is_present("score100", spec))
-    sketched = scored.groupBy("wave", "item", level()).agg(F.count("*").alias("n_scores"), bands)
-    columns = (f"bands[{position}] AS p{percent}" for position, percent in enumerate(PERCENTILES))
-    return sketched.selectExpr("wave", "item", "level", "n_scores", *columns)
+def score_percentiles(results: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
+    """Benchmark bands: the ``PERCENTILES`` of each item's score per wave and level, by nearest rank.
+
+    For whole scores a histogram is smaller and quicker than a quantile sketch, and has no rank error.
+    """
+    keys = ["wave", "item", "level"]
+    scored = results.where(is_present("score100", spec)).select("wave", "item", level(), F.expr("score100 AS score"))
+    histogram = scored.groupBy(*keys, "score").agg(F.count("*").alias("n_here"))
+    bands = (f"min(if(100 * n_up_to >= {percent} * n_all, score, NULL)) AS p{percent}" for percent in PERCENTILES)
+    return _accumulated(histogram, keys).groupBy(*keys).agg(F.max("n_all").alias("n_scores"), *map(F.expr, bands))
 
 
 def scored_group_counts(results: DataFrame, log_buckets: int = 14, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:

@@ -42,7 +42,8 @@ def with_q_values(tests: DataFrame, keys: Sequence[str], slices: int | None = No
         least_later = min(least_later, least_ratio)
     from_the_top = Window.partitionBy("slice").orderBy(F.desc("serial")).rowsBetween(Window.unboundedPreceding, 0)
     q_value = F.least(F.min("ratio").over(from_the_top), _slice_value(caps, "double"))
-    return rated.select(*tests.columns, q_value.alias("q_value"))
+    one_slice_each = rated.repartitionById(max(caps, default=0) + 1, "slice")
+    return one_slice_each.select(*tests.columns, q_value.alias("q_value"))
 
 
 def _per_slice(sliced: DataFrame, *aggregates: Column) -> list[tuple]:

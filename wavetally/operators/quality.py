@@ -4,45 +4,60 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavetally.bounds import broadcast_if_small
+from wavetally.functions.evaluation import evaluated_once
 from wavetally.functions.levels import level
 from wavetally.functions.measures import is_present, measure
 from wavetally.operators.cleaning import overall_rows
 from wavetally.operators.taxonomy import central_rows
 from wavetally.schema import ANSWERS, CELL, MEASURES, SHARES
+from wavetally.session import materialize
 from wavetally.spec import DEFAULT_SPEC, SurveySpec
 
 RULES = ("bad_range", "bad_answer_sum", "bad_share_sum")
 
-# The values that each measure may take, and the sums that rounding leaves possible.
 _ALLOWED = dict.fromkeys(MEASURES, "BETWEEN 0 AND 100") | {"n_responses": ">= 1", "score5": "BETWEEN 1 AND 5"}
-_ALLOWED_ANSWER_SUM = "BETWEEN 98 AND 102"
-_ALLOWED_SHARE_SUM = "BETWEEN 99 AND 101"
+
+# How far rounding can take a sum of published percentages from 100.
+_ANSWER_SUM_SLACK = 2
+_SHARE_SUM_SLACK = 1
 
 
 def split_by_validity(results: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> tuple[DataFrame, DataFrame]:
     """The rows that pass all ``RULES``, and the others with a flag per rule. Missing measures break none."""
 
-    def broken(names: Iterable[str], allowed: str) -> str:
-        present = " AND ".join(f"{name} <> {spec.missing_code}" for name in names)
-        return f"({present} AND NOT ({' + '.join(f'double({name})' for name in names)} {allowed}))"
+    def outside(name: str, allowed: str) -> str:
+        return f"({name} <> {spec.missing_code} AND NOT ({name} {allowed}))"
+
+    def off_by(names: Iterable[str]) -> str:
+        return f"abs(100L - {' - '.join(f'nullif({name}, {spec.missing_code})' for name in names)})"
 
     tests = (
-        " OR ".join(broken([name], allowed) for name, allowed in _ALLOWED.items()),
-        broken(ANSWERS, _ALLOWED_ANSWER_SUM),
-        broken(SHARES, _ALLOWED_SHARE_SUM),
+        " OR ".join(outside(name, allowed) for name, allowed in _ALLOWED.items()),
+        f"{off_by(ANSWERS)} > {_ANSWER_SUM_SLACK}",
+        f"{off_by(SHARES)} > {_SHARE_SUM_SLACK}",
     )
-    flags = {rule: F.expr(f"({test}) IS TRUE") for rule, test in zip(RULES, tests, strict=True)}
-    flagged, fails = results.withColumns(flags), F.expr(" OR ".join(RULES))
+    flags = (F.expr(f"({test}) IS TRUE AS {rule}") for rule, test in zip(RULES, tests, strict=True))
+    flagged, fails = results.select("*", evaluated_once(F.struct(*flags))), F.expr(" OR ".join(RULES))
     return flagged.where(~fails).drop(*RULES), flagged.where(fails)
 
 
 def repeated_cells(results: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
-    """The cells with more than one row. ``n_versions`` is 1 for mere copies, and more where they conflict."""
-    versions = results.groupBy(*CELL, *(measure(name, spec).alias(name) for name in MEASURES)).count()
+    """The cells with more than one row. ``n_versions`` is 1 for mere copies, and more where they conflict.
+
+    Nearly all cells are unique, so suspects are found by shuffling only a hash of the cell. Their rows are
+    then compared in full, which makes a collision of hashes harmless.
+    """
+    hashed = results.withColumn("_cell", F.xxhash64(*CELL))
+    suspects = materialize(hashed.groupBy("_cell").count().where("count > 1").select("_cell"))
+    versions = (
+        hashed.join(broadcast_if_small(suspects), "_cell", "left_semi")
+        .groupBy(*CELL, *(measure(name, spec).alias(name) for name in MEASURES))
+        .count()
+    )
     cells = versions.groupBy(*CELL).agg(
         F.sum("count").alias("n_rows"),
         F.count("*").alias("n_versions"),
@@ -100,7 +115,7 @@ def missing_score_rates(results: DataFrame, spec: SurveySpec = DEFAULT_SPEC) ->
 
     Only items that have an overall score in the wave count, which leaves out the yes/no questions.
     """
-    is_scored: Column = is_present("score100", spec)
+    is_scored = is_present("score100", spec)
     scorable = overall_rows(results).where(is_scored).select("wave", "item").distinct()
     # A rollup copies each of its input rows once per level, so it gets the counts and not the results.
     counts = (

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wavetally.functions.evaluation import evaluated_once
 from wavetally.functions.measures import estimated_count
 from wavetally.functions.ordering import first_by, settled
 from wavetally.functions.statistics import chi_square_p_value, two_row_chi_square
@@ -38,14 +39,18 @@ def paired_answer_counts(history: ItemHistory) -> DataFrame:
 
 def _paired(history: ItemHistory) -> DataFrame:
     waves = history.spec.compared_waves
-    conditions = [f"{in_wave('rows', wave)} = 1" for wave in waves]
-    conditions += [f"{in_wave(name, wave)} IS NOT NULL" for wave in waves for name in ("n_responses", *ANSWERS)]
-    counts = {
-        count: estimated_count(in_wave(answer, wave), in_wave("n_responses", wave))
+    counts = [
+        estimated_count(in_wave(answer, wave), in_wave("n_responses", wave)).alias(count)
         for wave, side in zip(waves, (_BEFORE, _AFTER), strict=True)
         for answer, count in zip(ANSWERS, side, strict=True)
-    }
-    return history.panel().where(" AND ".join(conditions)).withColumns(counts)
+    ]
+    return (
+        history.panel()
+        .where(" AND ".join(f"{in_wave('rows', wave)} = 1" for wave in waves))
+        .select("*", evaluated_once(F.struct(*counts)))
+        .withColumn("n_total", F.expr(" + ".join(_BEFORE + _AFTER)))
+        .where("n_total IS NOT NULL")
+    )
 
 
 def _is_testable() -> Column:
@@ -68,11 +73,8 @@ def shift_effect_sizes(history: ItemHistory) -> DataFrame:
 
     In a large group nearly every shift is significant, and among millions of tests many are so by chance.
     """
-    sized = (
-        _tested(history)
-        .withColumn("n_total", F.expr(" + ".join(_BEFORE + _AFTER)))
-        .selectExpr(*history.by, "item", "n_total", "least(sqrt(chi2 / n_total), 1d) AS cramers_v", "p_value")
-    )
+    cramers_v = "least(sqrt(chi2 / n_total), 1d) AS cramers_v"
+    sized = _tested(history).selectExpr(*history.by, "item", "n_total", cramers_v, "p_value")
     adjusted = with_q_values(sized, [*history.by, "item"])
     return adjusted.withColumn("is_discovery", F.col("q_value") < history.spec.alpha)
 

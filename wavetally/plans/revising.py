@@ -14,8 +14,8 @@ from wavetally.operators.revisions import apply_revisions, score_differences, wi
 from wavetally.operators.trends import group_subtheme_scores
 from wavetally.schema import CELL, GROUP, MEASURES, REVISIONS
 from wavetally.session import materialize
-from wavetally.sources.keyed_table import KeyedTable
 from wavetally.sources.store import TableStore
+from wavetally.sources.versioned import KeyedTable
 from wavetally.spec import DEFAULT_SPEC, SurveySpec
 
 logger = logging.getLogger(__name__)
@@ -71,8 +71,9 @@ class StoredGroupScores:
         notes, before = self.table.notes(), self.table.read()
         rows = results.select(*CELL, "score100")
         winners = materialize(winning_revisions(revisions.select(*rows.columns, *REVISIONS.names[:3])))
-        groups = broadcast_if_small(winners.select(*GROUP).distinct())
-        touched = materialize(filter_by_keys(rows, groups, "left_semi"))
+        groups = materialize(winners.select(*GROUP).distinct())
+        lookup = broadcast_if_small(groups)
+        touched = materialize(filter_by_keys(rows, lookup, "left_semi"))
         revised = apply_revisions(touched, winners)
 
         touched_sizes = _wave_sizes(touched)
@@ -85,7 +86,7 @@ class StoredGroupScores:
 
         after = materialize(self._score(revised, waves))
         self.table.upsert(after, cleared_keys=groups)
-        return score_differences(filter_by_keys(before, groups, "left_semi"), after)
+        return score_differences(filter_by_keys(before, lookup, "left_semi"), after)
 
     def _score(self, rows: DataFrame, waves: Waves) -> DataFrame:
         return group_subtheme_scores(item_history(rows, self._items, waves, GROUP, self._spec))

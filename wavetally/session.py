@@ -23,6 +23,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A build runs more distinct stages than the default of 100, and would compile the same code again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -70,6 +72,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def spread(frame: DataFrame) -> DataFrame:
+    """Deal a scan out over all cores if it has too few splits for them, as one gzipped file has."""
+    n_cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(n_cores) if 2 * frame.rdd.getNumPartitions() <= n_cores else frame
+
+
+def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
+    """Partition by keys for a step that multiplies rows, where Spark mustn't merge partitions for being small."""
+    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark jobs at once, so that small ones don't leave the cluster idle."""
     with ThreadPoolExecutor() as pool:

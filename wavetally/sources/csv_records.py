@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
+from wavetally.functions.evaluation import evaluated_once
+
 DECIMAL_PATTERN = r"^[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
 
 # A quoted stretch of text. A doubled quote reads as two such stretches, and an unclosed one runs to the end.
@@ -33,12 +35,9 @@ def field_count() -> Column:
 
 
 def split_fields(types: Sequence[str]) -> Column:
-    """Generator: the fields of ``line_text`` as the columns ``_0``, ``_1`` and so on, of the given types.
-
-    Filters can't be pushed through a generator, so each line is parsed exactly once.
-    """
+    """Generator: the fields of ``line_text`` as the columns ``_0``, ``_1`` and so on, of the given types."""
     layout = ", ".join([*(f"_{position} {name}" for position, name in enumerate(types)), f"{_UNPARSED} string"])
-    return F.inline(F.array(F.from_csv("line_text", layout, _DIALECT)))
+    return evaluated_once(F.from_csv("line_text", layout, _DIALECT))
 
 
 def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -58,16 +57,18 @@ def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
         else:
             types.append(field.dataType.simpleString())
         columns.append(F.expr(value).alias(field.name))
+    is_faulty = F.expr(" OR ".join(faults))
+
+    # Counting fields is a third of the work. The parser can only have miscounted where it left a quote in one.
+    texts = [f"_{position}" for position, name in enumerate(types) if name == "string"]
+    needs_counting = F.isnotnull(_UNPARSED) | F.concat_ws("", *texts).contains('"')
     reason = (
         F.when(is_blank(), "blank")
-        .when(F.col("_n_fields") != len(schema), "field_count")
-        .when(F.expr(" OR ".join(faults)), "bad_value")
-    )
-    return (
-        lines.withColumn("_n_fields", field_count())
-        .select("*", split_fields(types))
-        .select(*lines.columns, reason.alias("reason"), *columns)
+        .when(needs_counting & (field_count() != len(schema)), "field_count")
+        .when(is_faulty, "bad_value")
     )
+    judged = lines.select("*", split_fields(types)).select("*", evaluated_once(F.struct(reason.alias("reason"))))
+    return judged.select(*lines.columns, "reason", *columns)
 
 
 def record_columns(schema: StructType) -> list[str]:

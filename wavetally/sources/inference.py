@@ -14,6 +14,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from wavetally.bounds import collect_bounded
 from wavetally.schema import PUBLISHED_HEADERS
+from wavetally.session import spread
 from wavetally.sources.csv_records import DECIMAL_PATTERN, field_count, split_fields
 
 REQUIRED_PERCENT = 99
@@ -36,7 +37,8 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         WHEN col RLIKE r'{DECIMAL_PATTERN}' THEN 'decimal'
     END AS kind"""
     counts = (
-        lines.where((F.col("line_no") != 1) & (field_count() == len(header)))
+        spread(lines.where("line_no <> 1").select("line_text"))
+        .where(field_count() == len(header))
         .select(split_fields(["string"] * len(header)))
         .select(F.posexplode(fields))
         .where("col IS NOT NULL")
@@ -61,7 +63,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
 def _first_header(lines: DataFrame) -> list[str]:
     first = lines.where("line_no = 1").orderBy("file_id").select("line_text").first()
-    return next(csv.reader([first.line_text.removeprefix("﻿")])) if first else []
+    return next(csv.reader([first.line_text.removeprefix("\N{BYTE ORDER MARK}")])) if first else []
 
 
 def infer_schema(lines: DataFrame, declared: StructType) -> StructType:

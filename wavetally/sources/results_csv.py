@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from wavetally.bounds import broadcast_if_small
 from wavetally.schema import RESULTS
-from wavetally.session import materialize
+from wavetally.session import materialize, spread
 from wavetally.sources.csv_records import parse_records, record_columns
 
 DEFAULT_ENCODING = "UTF-8"
@@ -33,7 +33,7 @@ def read_results_csv(
         lines = source.where("line_no <> 1")
     else:
         lines = spark.read.text(source).select(decoded_line(encoding))
-    return sound_records(parse_records(lines, schema), schema)
+    return sound_records(parse_records(spread(lines), schema), schema)
 
 
 def sound_records(parsed: DataFrame, schema: StructType = RESULTS) -> DataFrame:
@@ -43,7 +43,7 @@ def sound_records(parsed: DataFrame, schema: StructType = RESULTS) -> DataFrame:
 
 def rejected_lines(lines: DataFrame, schema: StructType = RESULTS) -> DataFrame:
     """The numbered lines that ``read_results_csv`` skips, each with the reason. Headers aren't listed."""
-    parsed = parse_records(lines.where("line_no <> 1"), schema)
+    parsed = parse_records(spread(lines.where("line_no <> 1")), schema)
     return parsed.where("reason IS NOT NULL").select("file_id", "line_no", "reason", "line_text")
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from wavetally.sources.keyed_table import KeyedTable
 from wavetally.sources.store import TableStore
+from wavetally.sources.versioned import KeyedTable
 
 MAX_BATCH_BYTES = 64 * 1024**3
 

@@ -4,35 +4,60 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from wavetally.functions.levels import at_level
 from wavetally.functions.measures import is_present
 from wavetally.functions.waves import consecutive_changes, mean_per_wave
 from wavetally.operators.taxonomy import attach_taxonomy, item_subthemes
 from wavetally.schema import GROUP
+from wavetally.sources.store import TableStore
+from wavetally.sources.versioned import TotalsTable
 from wavetally.spec import DEFAULT_SPEC, SurveySpec
-from wavetally.streaming.runner import LiveTable
+from wavetally.streaming.runner import LiveTable, stream_writer
 
-PROVISIONAL_SCORES = LiveTable("provisional_scores", (*GROUP, "wave", "subtheme_id"))
 ITEM_CHANGES = LiveTable("item_changes", ("org1", "item", "wave_from"))
+SCORE_TOTALS = "score_totals"
 
+_SCORE_KEY = (*GROUP, "wave", "subtheme_id")
 
-def provisional_scores(results: DataFrame, items: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
-    """Every group's subtheme scores so far, plain and weighted by respondents.
 
-    There is no test for the panel, since that can't be decided until all waves are in.
+def follow_subtheme_scores(
+    results: DataFrame,
+    items: DataFrame,
+    store: TableStore,
+    interval: str | None = None,
+    spec: SurveySpec = DEFAULT_SPEC,
+) -> StreamingQuery:
+    """Start adding each batch of a stream of results to the stored totals behind ``provisional_scores``.
+
+    There are almost half as many scores as result rows, too many for a state store. But sums can simply be
+    added, so the stored table is the only state, and its note of the last batch makes a replay harmless.
     """
+    totals = TotalsTable(store, SCORE_TOTALS, _SCORE_KEY)
     weight = F.when(is_present("n_responses", spec) & (F.col("n_responses") > 0), F.expr("double(n_responses)"))
-    return (
-        attach_taxonomy(results.where(is_present("score100", spec)), item_subthemes(items))
-        .withColumn("weight", weight)
-        .groupBy(*PROVISIONAL_SCORES.keys)
-        .agg(
-            F.count("*").alias("n_scores"),
-            F.avg("score100").alias("mean_score"),
-            F.expr("sum(weight * score100) / sum(weight) AS weighted_score"),
+    counted = attach_taxonomy(results.where(is_present("score100", spec)), item_subthemes(items))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        sums = batch.groupBy(*_SCORE_KEY).agg(
+            F.expr("count(*) AS n_scores"),
+            F.expr("sum(score100) AS score_sum"),
+            F.expr("sum(weight) AS weight_sum"),
+            F.expr("sum(weight * score100) AS weighted_sum"),
         )
-    )
+        totals.add(sums, batch_id)
+
+    rows = counted.select(*_SCORE_KEY, "score100", weight.alias("weight"))
+    return stream_writer(rows, store, SCORE_TOTALS, interval).foreachBatch(add).start()
+
+
+def provisional_scores(store: TableStore) -> DataFrame:
+    """Every group's subtheme scores as of the last finished batch, plain and weighted by respondents.
+
+    There is no test for the panel, since that can't be decided until all waves are in.
+    """
+    means = ("score_sum / n_scores AS mean_score", "weighted_sum / weight_sum AS weighted_score")
+    return TotalsTable(store, SCORE_TOTALS, _SCORE_KEY).read().selectExpr(*_SCORE_KEY, "n_scores", *means)
 
 
 def item_changes(results: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
