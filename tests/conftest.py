@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.odd_publication import write_odd_publication
 from wavetally.session import get_session
 from wavetally.sources.store import TableStore
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = SparkSession.getActiveSession() or get_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -43,3 +44,22 @@ def medium_dir(data_root: Path) -> str:
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> TableStore:
     return TableStore(spark, str(tmp_path / "tables"))
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_odd_publication(tmp_path_factory.mktemp("odd"), seed=1)
+
+
+@pytest.fixture
+def set_conf(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
+    """Change session settings for the length of one test."""
+    earlier = {}
+
+    def change(name: str, value: object) -> None:
+        earlier.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, str(value))
+
+    yield change
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
