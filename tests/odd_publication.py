@@ -11,7 +11,7 @@ from wavetally import schema
 LARGEST_INT = 2**31 - 1
 
 # The last two sort one way by code point and the other way in UTF-16.
-ITEMS = ["A", "B", "C", "D", "E", "F", "G", "H", "I", "J", "a", "A ", "Q73x", "Q173", "\N{FULLWIDTH DIGIT ONE}", "\U0001f600"]
+ITEMS = [*"ABCDEFGHIJ", "a", "A ", "Q73x", "Q173", "\N{FULLWIDTH DIGIT ONE}", "\U0001f600"]
 SEGMENTS = ["age=a", "age=b", "age=c=d", "=x", "=y", "site=é", "site=z", " ", "", "plain"]
 
 
@@ -78,8 +78,9 @@ def _listings(dice: random.Random) -> list[Record]:
 def _revisions(dice: random.Random, results: list[Record]) -> list[Record]:
     cells = [{name: row[name] for name in schema.CELL} for row in dice.sample(results, 120)]
     cells += [{**cell, "org2": 77} for cell in cells[:5]]
+    hours = [-0.1, 0, 5, 23.9, 24]
     rows = [
-        revision(number, dice.choice([-0.1, 0, 5, 23.9, 24]), dice.random() < 0.2, **dice.choice(cells), **_measures(dice))
+        revision(number, dice.choice(hours), dice.random() < 0.2, **dice.choice(cells), **_measures(dice))
         for number in range(300)
     ]
     return rows + dice.sample(rows, 30)

@@ -14,7 +14,11 @@ from wavetally.queries.quality_sql import LEVEL
 
 
 def agencies(spark, *scores):
-    rows = [(org1, org2, 2024, "A", float(s)) for org1, units in enumerate(scores, 1) for org2, s in enumerate(units, 1)]
+    rows = [
+        (org1, org2, 2024, "A", float(score))
+        for org1, units in enumerate(scores, 1)
+        for org2, score in enumerate(units, 1)
+    ]
     return frame(spark, rows, UNIT_SCORES)
 
 
@@ -63,6 +67,6 @@ def test_group_counts_are_close_to_the_exact_ones(spark, request, data):
 
 
 def test_group_counts_stay_close_beyond_the_size_of_the_sketch(spark):
-    columns = ("2019 + id % 2 AS wave", "'A' AS item", "id div 4 AS org1", "0 AS org2", "NULL AS segment", "1 AS score100")
-    counts = benchmarks.scored_group_counts(spark.range(800_000).selectExpr(*columns))
+    cell = ("2019 + id % 2 AS wave", "'A' AS item", "id div 4 AS org1", "0 AS org2", "NULL AS segment")
+    counts = benchmarks.scored_group_counts(spark.range(800_000).selectExpr(*cell, "50 AS score100"))
     np.testing.assert_allclose([row.n_groups for row in counts.collect()], [200_000] * 4, rtol=0.05)

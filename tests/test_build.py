@@ -51,7 +51,7 @@ def test_a_second_build_opens_no_source_and_writes_nothing(spark, copy):
     before = files_in(copy.folder)
     summary = build.build_tables(spark, "no/such/results", "no/such/taxonomy", copy.folder).collect()
     assert files_in(copy.folder) == before
-    assert {row.table_name: row.description for row in summary} == build.TABLES
+    assert [(row.table_name, row.description) for row in summary] == list(build.TABLES.items())
     assert all(row.rows_text == f"{row.n_rows:,}" for row in summary)
 
 
@@ -79,7 +79,8 @@ def test_a_rebuild_that_stops_never_mixes_two_publications(spark, copy, tmp_path
 
 
 def test_a_core_build_stores_five_tables_and_no_others(spark, store, tmp_path):
-    build.build_tables(spark, *write_csv_publication(tmp_path, series("A"), [listing("A")]), store.folder, build.CORE_TABLES)
+    sources = write_csv_publication(tmp_path, series("A"), [listing("A")])
+    build.build_tables(spark, *sources, store.folder, build.CORE_TABLES)
     assert {path.name for path in Path(store.folder).iterdir()} == set(build.CORE_TABLES)
     with pytest.raises(MissingTableError, match="shift_tests, subtheme_scores, wave_changes"):
         exploration.exploration_reports(store)
@@ -112,6 +113,12 @@ def test_a_new_wave_is_loaded_once_and_refreshes_the_stable_flags_of_all(spark,
     assert files_in(f"{store.path('raw')}/wave=2019") == first_wave
 
 
+def test_a_wave_is_not_added_to_an_unfinished_raw_table(spark, copy):
+    Path(copy.path("raw"), "_receipt.json").unlink()
+    with pytest.raises(MissingTableError, match="raw"):
+        loading.load_wave(copy, frame(spark, [result(wave=2026)]), 2026)
+
+
 def test_a_new_wave_makes_the_tables_downstream_stale(spark, copy):
     loading.load_wave(copy, frame(spark, [result(wave=2026)]), 2026)
     assert set(build.TABLES) - lineage.current_tables(copy) == {"segment_results", "analysis_results", *STATISTICS}

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from tests.builders import WAVES, csv_lines, listing, result, series, write_csv
 from wavetally.cli import main
+from wavetally.queries.catalog import all_queries, purpose
 from wavetally.schema import TAXONOMY
 
 
@@ -59,3 +62,8 @@ def test_a_stream_catches_up_and_stops(run, store, tmp_path):
 def test_mistakes_are_explained(run, store, small_dir, tmp_path):
     assert "run a build" in run("reports", "--tables", store.folder, "--output", tmp_path / "reports", status=1)
     assert "narrowed by theme" in run("query", "list_waves", "--data", small_dir, "--theme", "Pay", status=1)
+
+
+def test_every_query_is_documented_with_its_purpose():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name, query in all_queries().items() if f"| `{name}` | {purpose(query)} |" not in page] == []

@@ -77,11 +77,12 @@ def test_results_may_be_compressed(spark, tmp_path):
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, set_conf):
-    for name, n_lines in (("a", 900), ("b", 3)):
-        write_csv(tmp_path / f"{name}.csv", map(str, range(1, n_lines + 1)))
+    sizes = {"a.csv": 900, "b.csv": 3}
+    for name, n_lines in sizes.items():
+        write_csv(tmp_path / name, map(str, range(1, n_lines + 1)))
     set_conf("spark.sql.files.maxPartitionBytes", 300)
     lines = read_numbered_lines(spark, str(tmp_path)).selectExpr("right(file_id, 5)", "line_no", "line_text")
-    assert_same_rows(lines, [(name, n, str(n)) for name, last in (("a.csv", 900), ("b.csv", 3)) for n in range(1, last + 1)])
+    assert_same_rows(lines, [(name, n, str(n)) for name in sizes for n in range(1, sizes[name] + 1)])
 
 
 @settings(max_examples=6, deadline=None, database=None, derandomize=True)

@@ -55,7 +55,7 @@ def test_pearson_p_value_from_three_points_to_a_billion(spark):
 
 
 def test_p_values_of_null_statistics_are_null(spark):
-    tails = [pearson_p_value("x", 4), pearson_p_value("x", "n"), chi_square_p_value("x", 4), chi_square_p_value("x", "n")]
+    tails = [tail("x", size) for tail in (pearson_p_value, chi_square_p_value) for size in (4, "n")]
     assert tuple(frame(spark, [(None, 8)], "x double, n int").select(tails).first()) == (None,) * 4
 
 
@@ -73,7 +73,8 @@ def test_chi_square_p_value_where_its_first_terms_underflow(spark):
 
 def test_tiny_chi_square_tails_keep_their_digits_and_then_become_zero(spark):
     statistics = frame(spark, [(0.0,), (1287.45,), (1287.55,), (1470.6,), (9167.5,)], "chi2 double")
-    certain, above, below, subnormal, vanished = (p for (p,) in rows_of(statistics.select(chi_square_p_value("chi2", 4))))
+    tails = statistics.select(chi_square_p_value("chi2", 4))
+    certain, above, below, subnormal, vanished = (p_value for (p_value,) in rows_of(tails))
     assert below < 1.7385e-277 < above
     assert (certain, subnormal, vanished) == (1, 0, 0)
 

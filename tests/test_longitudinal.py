@@ -83,7 +83,11 @@ def test_a_missing_wave_is_never_bridged(spark):
 
 def test_slopes_are_per_year_and_a_tie_is_no_fall(spark):
     steady, stalled = (60.0, 58.0, 54.0, 50.0), (60.0, 59.9999999, 59.0, 58.0)
-    rows = [(w, 1, "T", n, "S", s) for n, means in enumerate((steady, stalled)) for w, s in zip(WAVES, means, strict=True)]
+    rows = [
+        (wave, 1, "T", subtheme_id, "S", mean)
+        for subtheme_id, means in enumerate((steady, stalled))
+        for wave, mean in zip(WAVES, means, strict=True)
+    ]
     slopes = trends.trend_slopes(frame(spark, [*rows, (2019, 1, "T", 2, "S", 1.0)], SCORES), by=())
     first, second = sorted(slopes.collect())
     assert (first.slope, first.always_fell, second.always_fell) == (pytest.approx(-2), True, False)

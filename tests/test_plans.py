@@ -37,6 +37,16 @@ def test_a_lookup_is_broadcast_only_if_its_bytes_fit(spark, plan_of, max_bytes,
     assert join in plan_of(spark.range(100).join(broadcast_if_small(lookup, max_bytes), "id"))
 
 
+def test_a_hot_key_is_split_where_the_lookup_is_too_large_to_broadcast(spark, plan_of, set_conf):
+    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1000)
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1000)
+    rows = spark.range(60_000).selectExpr("if(id % 10 > 0, 0, id) AS key", "xxhash64(id) AS payload")
+    lookup = spark.range(5_000).selectExpr("id % 1000 AS key").groupBy("key").count()
+    joined = rows.join(broadcast_if_small(lookup, max_bytes=0), "key", "left")
+    assert len(joined.collect()) == 60_000
+    assert "skew=true" in plan_of(joined)
+
+
 def test_the_level_filter_reaches_the_scan(spark, small_dir, plan_of):
     (scan,) = result_scans(plan_of(tables.panel_items(spark, small_dir)))
     assert "EqualTo(org1,0), EqualTo(org2,0), IsNull(segment)" in scan

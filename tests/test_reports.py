@@ -60,7 +60,7 @@ def test_the_narrative_claims_a_general_decline_only_if_every_subtheme_fell(scor
     assert mixed.bullets.splitlines() == ["- Voice: -9.0 points", "- Kit: -3.0 points", "- Pace: -3.0 points"]
     assert mixed.summary == (
         "Theme 1, 2022 to 2024. The steepest drop was in Voice (-9.0 points). "
-        "The lowest score is now that of Voice (51.0 out of 100)."
+        "The lowest score is now in Voice (51.0 out of 100)."
     )
     assert (mixed.all_declined, falling.all_declined) == (False, True)
     assert "Every subtheme declined" in falling.summary
@@ -70,10 +70,11 @@ def test_a_briefing_calls_no_gain_a_drop_and_falls_back_on_ids(spark):
     listings = [listing("A", 7, subtheme=None), listing("B", 8)]
     rows = series("A", [50, 50, 50, 52], org1=3) + series("B", [20, 20, 20, 25], org1=3)
     changes = trends.group_wave_changes(trends.group_subtheme_scores(history_of(spark, rows, listings, grouped=True)))
-    (briefing,) = narratives.agency_briefings(changes, taxonomy.subtheme_catalog(frame(spark, listings, TAXONOMY))).collect()
+    catalog = taxonomy.subtheme_catalog(frame(spark, listings, TAXONOMY))
+    (briefing,) = narratives.agency_briefings(changes, catalog).collect()
     assert briefing.summary == (
         "Theme 1 in agency 3, 2022 to 2024. The weakest change was in subtheme 7 (+2.0 points). "
-        "The lowest score is now that of Topic 8 (25.0 out of 100)."
+        "The lowest score is now in Topic 8 (25.0 out of 100)."
     )
 
 

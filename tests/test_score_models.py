@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import UNIT_SCORES, frame, items_of, listing
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
-from wavetally.models import adjustment, factors, prediction
+from wavetally.models import adjustment, factors, prediction, sheets
 from wavetally.queries import inputs, models
 from wavetally.queries.benchmarks_sql import UNIT_SCORES_SQL
 from wavetally.queries.models_sql import CROSS_UNIT_ITEM_CORRELATIONS_SQL
@@ -40,6 +40,14 @@ def test_units_with_no_item_in_common_are_all_average(spark):
     assert_same_rows(adjusted, [(90.0, 60.0), (30.0, 60.0), (0.0, 0.0)])
 
 
+def test_thousands_of_stray_item_codes_change_no_correlation(spark):
+    dice = np.random.default_rng(4)
+    rows = [(1, unit, 2024, item, float(dice.integers(101))) for unit in range(600) for item in "AB"]
+    strays = [(1, unit, 2024, f"stray {unit} {n}", 1.0) for unit in range(600) for n in range(5)]
+    plain, cluttered = (frame(spark, side, UNIT_SCORES) for side in (rows, rows + strays))
+    assert_same_rows(sheets.cross_unit_item_correlations(cluttered), sheets.cross_unit_item_correlations(plain))
+
+
 def test_pair_sums_add_up_over_batches_with_different_items(spark, odd_dir, set_conf):
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
     pairs = models.cross_unit_item_correlations(spark, odd_dir)

@@ -62,6 +62,13 @@ def test_a_table_is_replaced_whole_whatever_the_sessions_overwrite_mode(store, p
     assert_same_rows(store.read("table"), [("b", 2)])
 
 
+def test_a_lost_receipt_costs_no_partitions(store, pairs):
+    store.write_partitions("table", pairs(("a", 1), ("b", 2)), ["key"])
+    Path(store.path("table"), "_receipt.json").unlink()
+    store.write_partitions("table", pairs(("b", 3)), ["key"])
+    assert_same_rows(store.read("table"), [("a", 1), ("b", 3)])
+
+
 def test_partitions_of_another_layout_are_refused(store, pairs):
     store.write("table", pairs(("a", 1)), ["key"])
     with pytest.raises(ValueError, match="columns and partitions"):

@@ -43,7 +43,7 @@ def fit_clusters(profiles: Profiles, n_clusters: int = 5, tolerance: float = 0.0
     if not seeds:
         nothing = np.empty((0, len(profiles.subthemes)))
         return Clustering(nothing, nothing, np.empty(0))
-    condensed, _ = _assignment_pass(vectors, np.array([row.scores for row in seeds]))
+    condensed, _ = _assignment_pass(vectors, np.unique(np.round([row.scores for row in seeds], 4), axis=0))
     filled = condensed.sizes > 0
     centers = _best_start(condensed.means[filled], condensed.sizes[filled], n_clusters)
 

@@ -20,6 +20,8 @@ from wavetally.schema import UNIT_WAVE
 
 MIN_UNITS = 3
 
+_ITEMS_PER_BLOCK = 1_000
+
 # From a matrix of scores, 0 where a unit has none, and its mask of ones, to matrices of items by items.
 PairSums = Callable[[np.ndarray, np.ndarray], Sequence[np.ndarray]]
 
@@ -33,20 +35,32 @@ def sum_item_pairs(sheets: DataFrame, names: Sequence[str], pair_sums: PairSums)
     """``n_units`` and the sums called ``names``, per wave and ``item_a <= item_b`` that share a unit."""
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for wave in pc.unique(batch["wave"]):
-                items, scores, mask = _lay_out(batch["sheet"].filter(pc.equal(batch["wave"], wave)))
-                n_units = mask.T @ mask
-                pairs = np.nonzero(np.triu(n_units))
-                keys = [pa.repeat(wave, len(pairs[0])), items.take(pairs[0]), items.take(pairs[1])]
-                sums = [n_units[pairs].astype(np.int64), *(matrix[pairs] for matrix in pair_sums(scores, mask))]
-                yield pa.record_batch(keys + sums, ["wave", "item_a", "item_b", "n_units", *names])
+        for wave, block in _blocks(batches):
+            items, scores, mask = _lay_out(block)
+            n_units = mask.T @ mask
+            pairs = np.nonzero(np.triu(n_units))
+            keys = [pa.repeat(wave, len(pairs[0])), items.take(pairs[0]), items.take(pairs[1])]
+            sums = [n_units[pairs].astype(np.int64), *(matrix[pairs] for matrix in pair_sums(scores, mask))]
+            yield pa.record_batch(keys + sums, ["wave", "item_a", "item_b", "n_units", *names])
 
     schema = ", ".join(["wave int, item_a string, item_b string, n_units bigint", *(f"{n} double" for n in names)])
     parts = sheets.select("wave", "sheet").mapInArrow(summarize, schema)
     return parts.groupBy("wave", "item_a", "item_b").agg(*(F.sum(name).alias(name) for name in ("n_units", *names)))
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, pa.ListArray]]:
+    """Sheets of one wave at a time, halved while stray item codes would make their matrix too wide."""
+    for batch in batches:
+        for wave in pc.unique(batch["wave"]):
+            pending = [batch["sheet"].filter(pc.equal(batch["wave"], wave))]
+            while pending:
+                block = pending.pop()
+                if len(block) > 1 and len(pc.unique(block.flatten().field("item"))) > _ITEMS_PER_BLOCK:
+                    pending += [block[: len(block) // 2], block[len(block) // 2 :]]
+                else:
+                    yield wave, block
+
+
 def _lay_out(sheets: pa.ListArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     codes, values = sheets.flatten().flatten()
     items = pc.unique(codes).sort()

@@ -16,6 +16,7 @@ from wavetally.functions.ordering import settled
 from wavetally.operators.cleaning import cell_scores, overall_rows
 from wavetally.operators.taxonomy import item_subthemes
 from wavetally.schema import GROUP, UNIT_WAVE
+from wavetally.session import materialize
 from wavetally.spec import DEFAULT_SPEC, SurveySpec
 
 PERCENTILES = (10, 25, 50, 75, 90)
@@ -75,7 +76,7 @@ def unit_outliers(scores: DataFrame, min_units: int = 5, reach: float = 1.5) ->
     )
     return (
         scores.withColumn("score", settled("score"))
-        .join(fences, _AGENCY_QUESTION, "left")
+        .join(broadcast_if_small(materialize(fences)), _AGENCY_QUESTION, "left")
         .groupBy(*UNIT_WAVE)
         .agg(
             F.count("low").alias("n_compared"),

@@ -51,5 +51,6 @@ def _per_slice(sliced: DataFrame, *aggregates: Column) -> list[tuple]:
 
 
 def _slice_value(values: dict[int, float], data_type: str) -> Column:
+    """The value of a row's slice. All values travel as one text, which Catalyst folds into a constant array."""
     listed = ",".join(repr(values.get(number, 0)) for number in range(max(values, default=0) + 1))
     return F.get(F.split(F.lit(listed), ",").cast(f"array<{data_type}>"), "slice")

@@ -97,11 +97,12 @@ def _findings(subtheme: str) -> list[Column]:
 
 def _summary(subject: Column, steepest: Column, lowest: Column, spec: SurveySpec) -> Column:
     earlier, later = spec.latest_pair
+    weakest = F.format_string("The lowest score is now in %s (%s out of 100).", lowest, one_decimal("lowest.figure"))
     return F.concat_ws(
         " ",
         F.format_string(f"%s, {earlier} to {later}.", subject),
         F.when(F.col("all_declined"), "Every subtheme declined."),
         F.when(settled("steepest.figure") < 0, "The steepest drop").otherwise("The weakest change"),
         F.format_string("was in %s (%s points).", steepest, one_decimal("steepest.figure", signed=True)),
-        F.format_string("The lowest score is now that of %s (%s out of 100).", lowest, one_decimal("lowest.figure")),
+        F.when(F.isnotnull("lowest"), weakest),
     ).alias("summary")

@@ -37,7 +37,7 @@ class ItemHistory:
             ``scored_<wave>`` and ``score_sum_<wave>``. The two compared waves also bring their
             respondents and percentages, if the rows had them.
         by: The columns that identify a group; none for the whole population.
-        waves: The waves of the publication.
+        waves: The waves that have columns: those of the publication and those of ``spec``.
         items: The item taxonomy.
         spec: The settings that the flags were decided under.
     """
@@ -91,7 +91,7 @@ def item_history(
         }
     )
     in_panel = F.expr(f"is_stable AND is_listed AND NOT is_excluded AND n_scored_rows = {len(spec.waves)}")
-    return ItemHistory(flagged.withColumn("in_panel", in_panel), tuple(by), tracked, items, spec)
+    return ItemHistory(flagged.withColumn("in_panel", in_panel).drop("_listed"), tuple(by), tracked, items, spec)
 
 
 def _per_wave(waves: Waves, compared: Sequence[str], spec: SurveySpec) -> list[Column]:

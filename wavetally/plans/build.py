@@ -18,7 +18,7 @@ from wavetally.operators.panel import analysis_history
 from wavetally.plans import lineage
 from wavetally.session import materialize, run_together
 from wavetally.sources import results_csv, taxonomy_csv
-from wavetally.sources.store import TableStore
+from wavetally.sources.store import MissingTableError, TableStore
 from wavetally.spec import DEFAULT_SPEC, SurveySpec
 
 TABLES = {
@@ -117,8 +117,8 @@ def run_build(
     for stage in _stages(publication, spec):
         current = lineage.current_tables(store)
         due = [step for step in stage if step.table in tables and not _is_reusable(store, step, current, spec)]
-        if any(name not in current for step in due for name in step.inputs):
-            lineage.require_current(store, (name for step in due for name in step.inputs))
+        if lacking := {name for step in due for name in step.inputs} - current:
+            raise MissingTableError(f"Build these first in {store.folder}: {', '.join(sorted(lacking))}")
         run_together(store.spark, [partial(_store_table, store, step, spec) for step in due])
         outcomes |= {step.table: "built" for step in due}
     return outcomes
@@ -187,6 +187,7 @@ def clustered(results: DataFrame) -> DataFrame:
 
 def table_summary(store: TableStore, tables: Collection[str] = TABLES) -> DataFrame:
     """Each table's number of rows, plain and for display, and what it holds. A missing one counts null."""
-    description = F.map_from_arrays(F.lit(list(TABLES)), F.lit(list(TABLES.values())))[F.col("table_name")]
-    counts = store.row_counts(list(tables))
+    position = F.array_position(F.lit(list(TABLES)), F.col("table_name")).cast("int")
+    description = F.element_at(F.lit(list(TABLES.values())), position)
+    counts = store.row_counts(list(tables)).coalesce(1).sortWithinPartitions(position)
     return counts.withColumns({"rows_text": with_thousands("n_rows"), "description": description})

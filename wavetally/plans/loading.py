@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wavetally.operators.quality import split_by_validity
+from wavetally.plans import lineage
 from wavetally.plans.build import RAW_PARTITIONS, clustered, run_build
 from wavetally.schema import RESULTS
 from wavetally.session import run_together
@@ -32,10 +33,11 @@ def load_results_csv(
 def load_wave(store: TableStore, results: DataFrame, wave: int, spec: SurveySpec = DEFAULT_SPEC) -> None:
     """Put one wave of ``results`` into ``raw`` and refresh ``overall_results``.
 
-    Only that wave's partition is written, so loading it again replaces it. The stable flags of all waves are
-    decided anew, since an item that the new wave dropped is no longer stable in any of them. The tables
-    further downstream become stale, and the next build refreshes just those.
+    Only that wave's partition is written, so loading it again replaces it, and a source without rows of the
+    wave leaves it alone. The stable flags of all waves are decided anew, since an item that the new wave dropped
+    is no longer stable in any of them. The tables further downstream become stale until the next build.
     """
+    lineage.require_current(store, ["raw"])
     store.write_partitions("raw", clustered(results.where(F.col("wave") == wave)), RAW_PARTITIONS)
     run_build(store, None, ["overall_results"], spec=spec)
 

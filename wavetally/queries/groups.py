@@ -7,12 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from wavetally.functions.levels import at_level
 from wavetally.models import item_clusters as clustering
 from wavetally.operators import correlations, narratives, panel, shifts, trends
+from wavetally.plans import group_tables
 from wavetally.queries import inputs
 from wavetally.schema import GROUP
 from wavetally.sources.publication import read_results
+from wavetally.sources.store import TableStore
 from wavetally.spec import DEFAULT_SPEC, SurveySpec
 
 
+def build_group_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, spec: SurveySpec = DEFAULT_SPEC
+) -> DataFrame:
+    """Store every group's coverage, scores, changes and shift tests in one pass, and report the tables' sizes."""
+    results, items = read_results(spark, data_dir), inputs.items(spark, data_dir)
+    return group_tables.build_group_tables(TableStore(spark, output_dir), results, items, spec)
+
+
 def group_coverage(spark: SparkSession, data_dir: str, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
     """Show for every group how many of its questions can be compared across waves."""
     return panel.group_coverage(inputs.group_history(spark, data_dir, spec))

@@ -142,6 +142,19 @@ FROM chosen a JOIN survey_results b ON {SAME_GROUP} AND a.item = b.item
 WHERE wave IN (2019, 2024)
 """
 
+GROUP_TABLE_SIZES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS n_rows FROM ({rows})"
+    for name, rows in {
+        "group_item_history": "SELECT DISTINCT org1, org2, segment, item FROM survey_results",
+        "group_subtheme_scores": GROUP_SUBTHEME_SCORES_SQL,
+        "group_coverage": GROUP_COVERAGE_SQL,
+        "group_score_vectors": GROUP_SCORE_VECTORS_SQL,
+        "group_shift_tests": GROUP_SHIFT_TESTS_SQL,
+        "group_theme_trends": GROUP_THEME_TRENDS_SQL,
+        "group_wave_changes": GROUP_WAVE_CHANGES_SQL,
+    }.items()
+)
+
 # The briefings' findings, without their summary in free wording.
 AGENCY_FINDINGS_SQL = f"""
 SELECT org1, theme_id,

@@ -93,7 +93,7 @@ class TableStore:
             offered = (rows.schema.simpleString(), list(partition_by))
             if stored != offered:
                 raise ValueError(f"Table {name} has the columns and partitions {stored}, not {offered}")
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if earlier else "static")
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*partition_by).parquet(self.path(name))
         self._confirm(name, rows.schema, partition_by, earlier.notes if earlier else {})
 

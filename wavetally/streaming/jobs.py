@@ -42,7 +42,7 @@ def revision_activity(store: TableStore, inbox: str, interval: str | None, _spec
 
 def revision_alerts(store: TableStore, inbox: str, interval: str | None, spec: SurveySpec) -> StreamingQuery:
     """Raise alerts on arriving revisions, against the scores in the stored ``raw``."""
-    published = revisions.published_scores(store, store.read("raw"), spec)
+    published = revisions.published_scores(store, spec)
     alerts = revisions.revision_alerts(parquet_stream(store.spark, inbox, REVISIONS), published, spec=spec)
     return revisions.follow_alerts(alerts, store, interval)
 

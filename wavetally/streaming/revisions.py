@@ -10,6 +10,7 @@ from wavetally.functions.measures import is_present, measure
 from wavetally.operators.cleaning import cell_scores
 from wavetally.operators.joins import join_on_keys
 from wavetally.operators.revisions import winning_revision
+from wavetally.plans import lineage
 from wavetally.schema import CELL, GROUP
 from wavetally.sources.store import TableStore
 from wavetally.spec import DEFAULT_SPEC, SurveySpec
@@ -17,6 +18,7 @@ from wavetally.streaming.runner import LiveTable, stream_writer
 
 LATEST_REVISIONS = LiveTable("latest_revisions", CELL)
 REVISION_ACTIVITY = LiveTable("revision_activity", ("org1", "revision_day"))
+PUBLISHED_SCORES = "published_scores"
 ALERTS = "revision_alerts"
 ALERT_POINTS = 10
 
@@ -52,9 +54,12 @@ def revision_activity(revisions: DataFrame) -> DataFrame:
     )
 
 
-def published_scores(store: TableStore, results: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
-    """Store and return the one score per cell that revisions are compared with, so batches needn't derive it."""
-    return store.keep("published_scores", cell_scores(results, GROUP, spec))
+def published_scores(store: TableStore, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
+    """The one score per cell of ``raw``, stored so that no batch or restart derives it until ``raw`` changes."""
+    if PUBLISHED_SCORES not in lineage.current_tables(store):
+        notes = {"inputs": lineage.input_writes(store, ["raw"])}
+        store.write(PUBLISHED_SCORES, cell_scores(store.read("raw"), GROUP, spec), notes=notes)
+    return store.read(PUBLISHED_SCORES)
 
 
 def revision_alerts(
@@ -62,7 +67,8 @@ def revision_alerts(
 ) -> DataFrame:
     """One alert per revision that withdraws or blanks a published score, or moves it by ``points`` or more.
 
-    Repeated deliveries are dropped last, so that only the ids of alerts are kept as state.
+    ``published`` has one ``score`` per cell. Repeated deliveries are dropped last,
+    so that only the ids of alerts are kept as state.
     """
     kind = (
         F.when(F.col("withdrawn"), "withdrawn")
