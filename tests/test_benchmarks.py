@@ -5,21 +5,22 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tests.builders import UNIT_SCORES, frame, result
-from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.builders import frame, result
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from wavetally.operators import benchmarks, segments
 from wavetally.queries.benchmarks import approx_group_counts, approx_score_percentiles
-from wavetally.queries.benchmarks_sql import EXACT_GROUP_COUNTS_SQL
+from wavetally.queries.benchmarks_sql import EXACT_GROUP_COUNTS_SQL, UNIT_OUTLIERS_SQL, UNIT_RANKINGS_SQL
 from wavetally.queries.quality_sql import LEVEL
+from wavetally.sources.publication import read_results
 
 
 def agencies(spark, *scores):
     rows = [
-        (org1, org2, 2024, "A", float(score))
+        result(org1=org1, org2=org2, score100=score)
         for org1, units in enumerate(scores, 1)
         for org2, score in enumerate(units, 1)
     ]
-    return frame(spark, rows, UNIT_SCORES)
+    return frame(spark, rows)
 
 
 def test_ties_share_a_rank_and_leave_a_gap(spark):
@@ -33,6 +34,15 @@ def test_outliers_lie_strictly_beyond_the_fences_of_five_or_more_units(spark):
     assert_same_rows(counts, [(1, 5, 1, 0), (2, 5, 0, 1), (3, 0, 0, 0)])
 
 
+@pytest.mark.parametrize(
+    ("operator", "sql"),
+    [(benchmarks.unit_rankings, UNIT_RANKINGS_SQL), (benchmarks.unit_outliers, UNIT_OUTLIERS_SQL)],
+    ids=["rankings", "outliers"],
+)
+def test_salting_crowded_agencies_changes_nothing(spark, odd_dir, operator, sql):
+    assert_matches_sql(operator(read_results(spark, odd_dir), part_rows=150), sql, odd_dir)
+
+
 def test_tied_segments_go_to_the_first_in_both_directions(spark):
     rows = frame(spark, [result(segment=segment) for segment in ("age=b", "age=a=x", "site=a", "age")])
     assert rows_of(segments.segment_gaps(rows)) == [(0, 0, "age", 2019, "A", 2, "age=a=x", "age=a=x", 0.0)]

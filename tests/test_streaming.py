@@ -95,5 +95,5 @@ def test_each_alert_is_raised_once(spark, store, run):
     moved = revision(1, 0, score100=60)
     run(jobs.revision_alerts, [moved, moved, revision(2, 1, score100=41), revision(3, 1, True, item="unscored")])
     run(jobs.revision_alerts, [moved, revision(4, 2, True), revision(5, -900, score100=None)], replay=True)
-    alerts = revisions.read_alerts(store).select("revision_id", "kind", "published_score", "revised_score")
+    alerts = store.read("revision_alerts").select("revision_id", "kind", "published_score", "revised_score")
     assert_same_rows(alerts, [(1, "moved", 50.0, 60), (4, "withdrawn", 50.0, None), (5, "unscored", 50.0, None)])

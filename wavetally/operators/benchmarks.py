@@ -1,28 +1,31 @@
 """Placing agencies and work units among their like.
 
-One agency may hold a third of all units, so nothing here sorts or gathers an agency's units. Ranks and
-quartiles come from *histograms*, one row per distinct score, which stay short as scores run from 0 to 100.
+Ranks and quantiles need only a *histogram*, which has one row per distinct score and so stays short. That is how
+they are found among all units, or in an agency that holds a third of them, without sorting these in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wavetally.bounds import broadcast_if_small
 from wavetally.functions.levels import at_level, level
 from wavetally.functions.measures import is_present
 from wavetally.functions.ordering import settled
-from wavetally.operators.cleaning import cell_scores, overall_rows
+from wavetally.operators.cleaning import cell_scores, overall_rows, unit_scores
 from wavetally.operators.taxonomy import item_subthemes
-from wavetally.schema import GROUP, UNIT_WAVE
+from wavetally.schema import GROUP, UNIT, UNIT_WAVE
 from wavetally.session import materialize
 from wavetally.spec import DEFAULT_SPEC, SurveySpec
 
 PERCENTILES = (10, 25, 50, 75, 90)
+FENCE_REACH = 1.5
+MIN_COMPARED_UNITS = 5
+PART_ROWS = 2_000_000
 
 _QUESTION = ["wave", "item"]
-_AGENCY_QUESTION = ["org1", "wave", "item"]
+_AGENCY_PART = ["org1", "wave", "item", "part"]
 
 
 def agency_gaps_to_overall(results: DataFrame, items: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
@@ -42,67 +45,83 @@ def agency_gaps_to_overall(results: DataFrame, items: DataFrame, spec: SurveySpe
     )
 
 
-def unit_rankings(scores: DataFrame) -> DataFrame:
-    """For each row of ``unit_scores``, its rank in the agency and the share of all units scoring lower."""
-    histogram = _agency_histogram(scores)
-    in_agency = _accumulated(histogram, _AGENCY_QUESTION).selectExpr(
-        *_AGENCY_QUESTION, "score", "n_all - n_up_to + 1 AS agency_rank", "n_all AS n_agency_units"
-    )
-    pooled = histogram.groupBy(*_QUESTION, "score").agg(F.sum("n_here").alias("n_here"))
-    among_all = _accumulated(pooled, _QUESTION).selectExpr(
-        *_QUESTION, "score", "(n_up_to - n_here) / n_all AS share_below"
-    )
-    places = in_agency.join(among_all, [*_QUESTION, "score"])
-    return scores.join(places, [*_AGENCY_QUESTION, "score"]).select(
-        "wave", "item", "org1", "org2", "score", "agency_rank", "n_agency_units", "share_below"
+def unit_rankings(results: DataFrame, spec: SurveySpec = DEFAULT_SPEC, part_rows: int = PART_ROWS) -> DataFrame:
+    """For each unit's score on an item, its rank in the agency and the share of all units that score lower."""
+    pooled = _accumulated(_histogram(unit_scores(results, spec), _QUESTION), _QUESTION)
+    among_all = pooled.selectExpr(*_QUESTION, "score", "(n_up_to - n_here) / n_all AS share_below")
+    units = _agency_standings(results, spec, part_rows).where("org2 IS NOT NULL")
+    return units.join(among_all, [*_QUESTION, "score"]).selectExpr(
+        *_QUESTION, *UNIT, "score", "n_all - n_up_to + 1 AS agency_rank", "n_all AS n_agency_units", "share_below"
     )
 
 
-def unit_outliers(scores: DataFrame, min_units: int = 5, reach: float = 1.5) -> DataFrame:
+def unit_outliers(results: DataFrame, spec: SurveySpec = DEFAULT_SPEC, part_rows: int = PART_ROWS) -> DataFrame:
     """How many of a unit's scores in a wave lie beyond Tukey's fences for its agency.
 
-    The fences lie ``reach`` interquartile ranges outside the exact quartiles of the agency's units. Items on
-    which fewer than ``min_units`` of them have a score aren't compared.
+    The fences lie ``FENCE_REACH`` interquartile ranges outside the exact quartiles of the agency's units.
+    Items on which fewer than ``MIN_COMPARED_UNITS`` of them have a score aren't compared.
     """
-    quartiles = (
-        _accumulated(_agency_histogram(scores), _AGENCY_QUESTION)
-        .where(F.col("n_all") >= min_units)
-        .groupBy(*_AGENCY_QUESTION)
-        .agg(_quantile(0.25).alias("q1"), _quantile(0.75).alias("q3"))
-    )
-    margin = reach * F.expr("q3 - q1")
-    fences = quartiles.select(
-        *_AGENCY_QUESTION, settled(F.col("q1") - margin).alias("low"), settled(F.col("q3") + margin).alias("high")
-    )
+    score, q1, q3 = F.col("score"), F.col("q1"), F.col("q3")
+    margin, is_compared = FENCE_REACH * (q3 - q1), F.col("n_all") >= MIN_COMPARED_UNITS
+    # Rounding is slow, so only scores outside the quartiles get that far.
+    is_low = is_compared & (score < q1) & (settled(score) < settled(q1 - margin))
+    is_high = is_compared & (score > q3) & (settled(score) > settled(q3 + margin))
     return (
-        scores.withColumn("score", settled("score"))
-        .join(broadcast_if_small(materialize(fences)), _AGENCY_QUESTION, "left")
+        _agency_standings(results, spec, part_rows)
+        .withColumns({"q1": _agency_quantile(0.25), "q3": _agency_quantile(0.75)})
+        .where("org2 IS NOT NULL")
         .groupBy(*UNIT_WAVE)
         .agg(
-            F.count("low").alias("n_compared"),
-            F.expr("count_if(score < low) AS n_low"),
-            F.expr("count_if(score > high) AS n_high"),
+            F.count_if(is_compared).alias("n_compared"),
+            F.count_if(is_low).alias("n_low"),
+            F.count_if(is_high).alias("n_high"),
         )
     )
 
 
-def _agency_histogram(scores: DataFrame) -> DataFrame:
-    return scores.groupBy(*_AGENCY_QUESTION, "score").agg(F.count("*").alias("n_here"))
+def _agency_standings(results: DataFrame, spec: SurveySpec, part_rows: int) -> DataFrame:
+    """The unit scores, with ``n_up_to`` and ``n_all`` counted within their agency, wave and item.
+
+    An agency with more than ``part_rows`` rows is salted into parts. Its units then count for nothing
+    themselves, and every part gets the whole agency's histogram instead, as rows with a null ``org2``.
+    """
+    sizes = results.where(at_level("unit")).groupBy("org1").agg(F.ceil(F.count("*") / part_rows).alias("n_parts"))
+    crowded = broadcast_if_small(materialize(sizes.where("n_parts > 1")))
+    units = (
+        unit_scores(results, spec)
+        .join(crowded, "org1", "left")
+        .selectExpr("*", "pmod(xxhash64(org2), n_parts) AS part", "bigint(n_parts IS NULL) AS n_here")
+    )
+    histograms = (
+        _histogram(unit_scores(results.join(crowded, "org1", "left_semi"), spec), ["org1", *_QUESTION])
+        .join(crowded, "org1")
+        .selectExpr("*", "explode(sequence(0, n_parts - 1)) AS part")
+    )
+    return _accumulated(units.unionByName(histograms, allowMissingColumns=True), _AGENCY_PART)
+
+
+def _histogram(scores: DataFrame, keys: list[str]) -> DataFrame:
+    return scores.groupBy(*keys, "score").agg(F.count("*").alias("n_here"))
 
 
 def _accumulated(histogram: DataFrame, keys: list[str]) -> DataFrame:
     """To a score's frequency ``n_here``, add that of all scores up to it (``n_up_to``) and of any (``n_all``)."""
-    ascending = Window.partitionBy(*keys).orderBy("score")
-    up_to = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return histogram.withColumns({"n_up_to": F.sum("n_here").over(up_to), "n_all": F.sum("n_here").over(whole)})
+    up_to = Window.partitionBy(*keys).orderBy("score")
+    return histogram.withColumns({"n_up_to": F.sum("n_here").over(up_to), "n_all": F.sum("n_here").over(_whole(keys))})
 
 
-def _quantile(fraction: float) -> Column:
-    """Aggregate over an accumulated histogram: a quantile, interpolated between the two nearest units."""
-    position = f"{fraction}d * (n_all - 1)"
-    below, above = (f"min(if(n_up_to > {nearest}({position}), score, NULL))" for nearest in ("floor", "ceil"))
-    return F.expr(f"{below} + ({above} - {below}) * min({position} - floor({position}))")
+def _whole(keys: list[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy("score").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def _agency_quantile(fraction: float) -> Column:
+    """Over ``_agency_standings``: a quantile of the agency's scores, interpolated between the two nearest."""
+    position = fraction * (F.col("n_all") - 1)
+    below, above = (
+        F.min(F.when(F.col("n_up_to") > nearest(position), F.col("score"))).over(_whole(_AGENCY_PART))
+        for nearest in (F.floor, F.ceil)
+    )
+    return below + (above - below) * (position - F.floor(position))
 
 
 def score_percentiles(results: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
@@ -112,9 +131,9 @@ def score_percentiles(results: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> Da
     """
     keys = ["wave", "item", "level"]
     scored = results.where(is_present("score100", spec)).select("wave", "item", level(), F.expr("score100 AS score"))
-    histogram = scored.groupBy(*keys, "score").agg(F.count("*").alias("n_here"))
+    histogram = _accumulated(_histogram(scored, keys), keys)
     bands = (f"min(if(100 * n_up_to >= {percent} * n_all, score, NULL)) AS p{percent}" for percent in PERCENTILES)
-    return _accumulated(histogram, keys).groupBy(*keys).agg(F.max("n_all").alias("n_scores"), *map(F.expr, bands))
+    return histogram.groupBy(*keys).agg(F.max("n_all").alias("n_scores"), *map(F.expr, bands))
 
 
 def scored_group_counts(results: DataFrame, log_buckets: int = 14, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:

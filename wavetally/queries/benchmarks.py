@@ -17,12 +17,12 @@ def agency_gaps_to_overall(spark: SparkSession, data_dir: str, spec: SurveySpec
 
 def unit_rankings(spark: SparkSession, data_dir: str, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
     """Place every unit on every question, within its agency and among all units."""
-    return benchmarks.unit_rankings(inputs.unit_scores(spark, data_dir, spec))
+    return benchmarks.unit_rankings(read_results(spark, data_dir), spec)
 
 
 def unit_outliers(spark: SparkSession, data_dir: str, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
     """Find units whose answers lie far from the rest of their agency on many questions."""
-    return benchmarks.unit_outliers(inputs.unit_scores(spark, data_dir, spec))
+    return benchmarks.unit_outliers(read_results(spark, data_dir), spec)
 
 
 def segment_gaps(spark: SparkSession, data_dir: str, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:

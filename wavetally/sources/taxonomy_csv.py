@@ -1,7 +1,7 @@
 """The strict reader for taxonomy CSV files.
 
 A *source* is either a path to the files or a frame of their contents (``file_id, file_bytes``).
-Wording may hold line breaks, so a file can't be split blindly: files are the unit of parallelism.
+Wording may hold line breaks, so a file can't be split blindly: one task cuts it into records.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wavetally.schema import TAXONOMY
+from wavetally.session import spread
 from wavetally.sources.csv_records import QUOTED_PATTERN, parse_records, record_columns
 
 DEFAULT_ENCODING = "ISO-8859-1"
@@ -29,7 +30,8 @@ def read_taxonomy_csv(
 
     A skipped taxonomy record would silently take a question out of every score, hence no tolerance.
     """
-    parsed = parse_records(read_numbered_records(spark, source, encoding).where("line_no <> 1"), schema)
+    records = read_numbered_records(spark, source, encoding).where("line_no <> 1")
+    parsed = parse_records(spread(records), schema)
     failure = F.raise_error(
         F.format_string("Malformed taxonomy record %d of file %s: %s", "line_no", "file_id", "reason")
     )

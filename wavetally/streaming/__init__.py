@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current while results and revisions arrive.
 
 Either wave of a change, or an older revision, may arrive months late and must still count. So no job sets a
-watermark, and state grows with the keys of the result. On a cluster, use the RocksDB state store.
+watermark, and the state of a ``LiveTable`` only grows. On a cluster, use the RocksDB state store.
 """

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wavetally.schema import RESULTS, REVISIONS
 from wavetally.sources.store import TableStore
 from wavetally.spec import SurveySpec
-from wavetally.streaming import ingest, revisions, scores
+from wavetally.streaming import alerts, ingest, revisions, scores
 from wavetally.streaming.runner import parquet_stream
 
 
@@ -42,9 +42,8 @@ def revision_activity(store: TableStore, inbox: str, interval: str | None, _spec
 
 def revision_alerts(store: TableStore, inbox: str, interval: str | None, spec: SurveySpec) -> StreamingQuery:
     """Raise alerts on arriving revisions, against the scores in the stored ``raw``."""
-    published = revisions.published_scores(store, spec)
-    alerts = revisions.revision_alerts(parquet_stream(store.spark, inbox, REVISIONS), published, spec=spec)
-    return revisions.follow_alerts(alerts, store, interval)
+    arriving = parquet_stream(store.spark, inbox, REVISIONS)
+    return alerts.follow_alerts(arriving, store.read("raw"), store, interval, spec)
 
 
 JOBS = {
