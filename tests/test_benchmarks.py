@@ -48,8 +48,8 @@ def test_tied_segments_go_to_the_first_in_both_directions(spark):
     assert rows_of(segments.segment_gaps(rows)) == [(0, 0, "age", 2019, "A", 2, "age=a=x", "age=a=x", 0.0)]
 
 
-def test_proportional_segments_do_not_differ_however_large(spark):
-    sizes = (30_000_100, 7_000_300, 11_000_700)
+@pytest.mark.parametrize("sizes", [(30_000_100, 7_000_300, 11_000_700), (2_147_483_300, 1_999_999_900, 100)])
+def test_proportional_segments_do_not_differ_however_large(spark, sizes):
     rows = [result(segment=f"age={n}", answers=[7, 13, 21, 22, 37], n_responses=n) for n in sizes]
     disputed = [result(segment="age=x", n_responses=n) for n in (100, 200)]
     (test,) = segments.segment_difference_tests(frame(spark, rows * 2 + disputed)).collect()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -13,7 +14,8 @@ from tests.builders import csv_lines, frame, listing, result, write_csv
 from tests.comparing import assert_same_rows, rows_of
 from wavetally.schema import CSV_FILES, CSV_LINES, RESULTS, TAXONOMY
 from wavetally.sources.inference import infer_column_types, infer_schema
-from wavetally.sources.results_csv import read_numbered_lines, read_results_csv, rejected_lines
+from wavetally.sources.lines import read_numbered_lines
+from wavetally.sources.results_csv import read_results_csv, rejected_lines
 from wavetally.sources.taxonomy_csv import read_taxonomy_csv
 
 HEADER, SOUND = csv_lines([result()])
@@ -30,6 +32,7 @@ MALFORMED = {
     "\t": "field_count",
     SOUND + ",": "field_count",
     SOUND[:-1]: "field_count",
+    SOUND * 1000: "field_count",
     SOUND.replace("A", '"A'): "field_count",
     SOUND.replace("A", 'A"'): "field_count",
     HEADER: "bad_value",
@@ -97,10 +100,22 @@ def test_any_latin_1_text_survives_a_round_trip_through_a_taxonomy_file(spark, t
     assert_same_rows(read_taxonomy_csv(spark, frame(spark, [(1, content)], CSV_FILES)), frame(spark, rows, TAXONOMY))
 
 
+@pytest.mark.parametrize(("start", "ending"), [(BYTE_ORDER_MARK, "\r\n"), (b"\r\n \n", "\n"), (b"", "\r\n\r\n")])
+def test_a_taxonomy_file_may_be_split_anywhere_even_inside_quotes(spark, tmp_path, set_conf, start, ending):
+    dice = random.Random(0)
+    texts = ["".join(dice.choices(' ,"\r\n\na\x85é', k=dice.choice([1, 4, 300]))) for _ in range(40)]
+    rows = [listing("A", item_text=text, subtheme=text[:3]) for text in texts]
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_bytes(start + ending.join(csv_lines(rows, TAXONOMY)).encode("latin-1"))
+    set_conf("spark.sql.files.maxPartitionBytes", 250)
+    assert_same_rows(read_taxonomy_csv(spark, str(tmp_path)), frame(spark, rows * 2, TAXONOMY))
+
+
 def test_long_wording_is_read_whole(spark, tmp_path):
     wording = 'a "b",\r\n' * 50_000
     path = write_csv(tmp_path / "taxonomy.csv", csv_lines([listing("A", item_text=wording)], TAXONOMY))
-    assert read_taxonomy_csv(spark, path).first().item_text == wording
+    for source in (path, frame(spark, [(1, (tmp_path / "taxonomy.csv").read_bytes())], CSV_FILES)):
+        assert read_taxonomy_csv(spark, source).first().item_text == wording
 
 
 @pytest.mark.parametrize("record", ["2024,01,,B,w,1,t,1", "2024,01,,B,w,1,t,1,s,", "2024,01,,B,w,1.5,t,1,s"])
@@ -118,7 +133,7 @@ def test_a_type_must_fit_99_percent_of_the_values(spark):
 
 
 def test_an_inferred_layout_renames_known_columns_and_keeps_the_others(spark):
-    lines = numbered(spark, ['QUESTION,"Dept. no",surveyr', "7,12,2019", "8,13,soon"])
+    lines = numbered(spark, ['QUESTION,"Dept. no",surveyr,reason', "7,12,2019,x", "8,13,soon,y"])
     rows = read_results_csv(spark, lines, infer_schema(lines, RESULTS))
-    assert rows.dtypes == [("item", "string"), ("Dept. no", "bigint"), ("wave", "int")]
-    assert rows_of(rows) == [("7", 12, 2019)]
+    assert rows.dtypes == [("item", "string"), ("Dept. no", "bigint"), ("wave", "int"), ("reason", "string")]
+    assert rows_of(rows) == [("7", 12, 2019, "x")]

@@ -17,6 +17,7 @@ from wavetally.schema import RESULTS, TAXONOMY
 from wavetally.session import get_session
 from wavetally.sources import results_csv, taxonomy_csv
 from wavetally.sources.inference import infer_schema
+from wavetally.sources.lines import read_numbered_lines
 from wavetally.sources.store import MissingTableError, TableStatus, TableStore
 from wavetally.spec import DEFAULT_SPEC, SurveySpec
 from wavetally.streaming.jobs import JOBS
@@ -63,7 +64,7 @@ def _load_wave(spark: SparkSession, options: Namespace, spec: SurveySpec) -> Non
 
 def _rejects(spark: SparkSession, options: Namespace, _spec: SurveySpec) -> None:
     """Store and show the lines of results CSV files that a build skips."""
-    lines = results_csv.read_numbered_lines(spark, options.results, options.encoding)
+    lines = read_numbered_lines(spark, options.results, options.encoding)
     rejected = results_csv.rejected_lines(lines, infer_schema(lines, RESULTS) if options.infer_layout else RESULTS)
     _show(TableStore(spark, options.tables).keep("rejected_lines", rejected), options)
 
@@ -111,7 +112,7 @@ def _stream(spark: SparkSession, options: Namespace, spec: SurveySpec) -> None:
 def _results_schema(spark: SparkSession, options: Namespace) -> StructType:
     if not options.infer_layout:
         return RESULTS
-    return infer_schema(results_csv.read_numbered_lines(spark, options.results, options.encoding), RESULTS)
+    return infer_schema(read_numbered_lines(spark, options.results, options.encoding), RESULTS)
 
 
 def _show(frame: DataFrame, options: Namespace) -> None:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,29 +33,7 @@ def bootstrap_intervals(
 
     A unit counts if it has a score of its own in both waves, and a row needs two such units.
     """
-    subthemes = np.array(profiles.subthemes, dtype=np.int64)
-
-    def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            waves, units, deltas = batch["wave_from"].to_numpy(), batch["unit"].to_numpy(), as_matrix(batch["deltas"])
-            counted = np.hstack([~np.isnan(deltas), np.nan_to_num(deltas)])
-            for wave in np.unique(waves):
-                rows = np.flatnonzero(waves == wave)
-                for part in np.array_split(rows, math.ceil(len(rows) / _UNITS_AT_ONCE)):
-                    sums[wave] = sums.get(wave, 0) + _weights(units[part], n_resamples) @ counted[part]
-        for wave, total in sums.items():
-            n_units, delta_sum = np.hsplit(total, 2)
-            yield pa.record_batch(
-                {
-                    "wave_from": np.full(n_units.size, wave),
-                    "resample": np.repeat(np.arange(len(total)), len(subthemes)),
-                    "subtheme_id": np.tile(subthemes, len(total)),
-                    "n_units": n_units.ravel(),
-                    "delta_sum": delta_sum.ravel(),
-                }
-            )
-
+    resample = partial(_resampled_sums, subthemes=np.array(profiles.subthemes, np.int64), n_resamples=n_resamples)
     means = (
         _unit_changes(profiles, spec)
         .mapInArrow(resample, "wave_from int, resample bigint, subtheme_id bigint, n_units double, delta_sum double")
@@ -83,6 +62,31 @@ def _unit_changes(profiles: Profiles, spec: SurveySpec) -> DataFrame:
     )
 
 
+def _resampled_sums(
+    batches: Iterator[pa.RecordBatch], subthemes: np.ndarray, n_resamples: int
+) -> Iterator[pa.RecordBatch]:
+    """One task's weighted number of units and sum of changes, per pair of waves, resample and subtheme."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        waves, units, deltas = batch["wave_from"].to_numpy(), batch["unit"].to_numpy(), as_matrix(batch["deltas"])
+        counted = np.hstack([~np.isnan(deltas), np.nan_to_num(deltas)])
+        for wave in np.unique(waves):
+            rows = np.flatnonzero(waves == wave)
+            for part in np.array_split(rows, math.ceil(len(rows) / _UNITS_AT_ONCE)):
+                sums[wave] = sums.get(wave, 0) + _weights(units[part], n_resamples) @ counted[part]
+    for wave, total in sums.items():
+        n_units, delta_sum = np.hsplit(total, 2)
+        yield pa.record_batch(
+            {
+                "wave_from": np.full(n_units.size, wave),
+                "resample": np.repeat(np.arange(len(total)), len(subthemes)),
+                "subtheme_id": np.tile(subthemes, len(total)),
+                "n_units": n_units.ravel(),
+                "delta_sum": delta_sum.ravel(),
+            }
+        )
+
+
 def _weights(units: np.ndarray, n_resamples: int) -> np.ndarray:
     """One row of weights per resample and a column per unit hash. Row 0, all ones, is the sample itself."""
     # The increment and the multipliers of the SplitMix64 generator (Steele, Lea and Flood, 2014).

@@ -40,13 +40,13 @@ def segment_difference_tests(results: DataFrame, spec: SurveySpec = DEFAULT_SPEC
     """
     sums = ["count(*) AS n_segments", "sum(row_total) AS total"]
     for i in _OPTIONS:
-        whole, fraction = _split_quotient(f"count{i} * count{i}", "row_total")
+        whole, fraction = _square_over(f"count{i}", "row_total")
         sums += [f"sum(count{i}) AS total{i}", f"sum({whole}) AS whole{i}", f"sum({fraction}) AS fraction{i}"]
     tables = _undisputed_counts(results, spec).groupBy(*_TABLE).agg(*map(F.expr, sums))
 
     terms = []
     for i in _OPTIONS:
-        whole, fraction = _split_quotient(f"total{i} * total{i}", "total")
+        whole, fraction = _square_over(f"total{i}", "total")
         terms.append(f"try_divide(total, total{i}) * ((whole{i} - {whole}) + (fraction{i} - {fraction}))")
     return (
         tables.where(" AND ".join(["n_segments >= 2", *(f"total{i} > 0" for i in _OPTIONS)]))
@@ -75,6 +75,8 @@ def _undisputed_counts(results: DataFrame, spec: SurveySpec) -> DataFrame:
     )
 
 
-def _split_quotient(dividend: str, divisor: str) -> tuple[str, str]:
-    whole = f"rint(try_divide({dividend}, {divisor}))"
-    return whole, f"try_divide({dividend} - {whole} * {divisor}, {divisor})"
+def _square_over(count: str, divisor: str) -> tuple[str, str]:
+    """``count² / divisor`` as a whole part and the rest. Beyond three billion answers it is all in the rest."""
+    exact_count, exact_divisor = (f"try_cast({number} AS bigint)" for number in (count, divisor))
+    square = f"try_multiply({exact_count}, {exact_count})"
+    return f"nvl({square} div {exact_divisor}, 0)", f"nvl({square} % {exact_divisor}, {count} * {count}) / {divisor}"

@@ -6,7 +6,10 @@ refuses change from query to query. Here every record is checked in full, whatev
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +22,9 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
 # A quoted stretch of text. A doubled quote reads as two such stretches, and an unclosed one runs to the end.
 QUOTED_PATTERN = '"[^"]*+"?'
 
+# The default limit of Spark's CSV parser.
+MAX_FIELDS = 20_480
+
 _UNPARSED = "_unparsed"
 _DIALECT = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _UNPARSED}
 
@@ -37,40 +43,39 @@ def field_count() -> Column:
 def split_fields(types: Sequence[str]) -> Column:
     """Generator: the fields of ``line_text`` as the columns ``_0``, ``_1`` and so on, of the given types."""
     layout = ", ".join([*(f"_{position} {name}" for position, name in enumerate(types)), f"{_UNPARSED} string"])
-    return evaluated_once(F.from_csv("line_text", layout, _DIALECT))
+    # The parser fails the job on a runaway line, so it is shown a short one that has too many fields as well.
+    is_runaway = (F.octet_length("line_text") >= MAX_FIELDS) & (field_count() != len(types))
+    line = F.when(is_runaway, "," * len(types)).otherwise(F.col("line_text"))
+    return evaluated_once(F.from_csv(line, layout, _DIALECT))
 
 
 def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add the columns of ``schema``, parsed from ``line_text``, and the ``reason`` a line is malformed.
+    """Add the ``reason`` that ``line_text`` is malformed, and its fields as the struct ``record``.
 
     ``reason`` is null for a sound record, and otherwise the first of ``blank``, ``field_count`` and
     ``bad_value`` that applies. Empty fields become null and text is never trimmed.
     """
-    types, columns, faults = [], [], [f"{_UNPARSED} IS NOT NULL"]
-    for position, field in enumerate(schema):
-        value = f"_{position}"
-        if field.dataType == DoubleType():
-            # Read as text and checked here, since Java takes "12f", "0x1p3" and "NaN" for numbers.
-            types.append("string")
-            text, value = value, f"try_cast({value} AS double)"
-            faults.append(f"NOT ({text} RLIKE r'{DECIMAL_PATTERN}' AND abs({value}) < double('inf'))")
-        else:
-            types.append(field.dataType.simpleString())
-        columns.append(F.expr(value).alias(field.name))
-    is_faulty = F.expr(" OR ".join(faults))
+    fields = {f"_{position}": field for position, field in enumerate(schema)}
+    # Doubles are read as text and checked here, since Java takes "12f", "0x1p3" and "NaN" for numbers.
+    doubles = [name for name, field in fields.items() if field.dataType == DoubleType()]
+    types = {name: "string" if name in doubles else field.dataType.simpleString() for name, field in fields.items()}
+    has_bad_value = reduce(or_, map(_is_no_number, doubles), F.isnotnull(_UNPARSED))
 
     # Counting fields is a third of the work. The parser can only have miscounted where it left a quote in one.
-    texts = [f"_{position}" for position, name in enumerate(types) if name == "string"]
+    texts = [name for name in fields if types[name] == "string"]
     needs_counting = F.isnotnull(_UNPARSED) | F.concat_ws("", *texts).contains('"')
     reason = (
         F.when(is_blank(), "blank")
         .when(needs_counting & (field_count() != len(schema)), "field_count")
-        .when(is_faulty, "bad_value")
+        .when(has_bad_value, "bad_value")
+    )
+    record = F.struct(*(F.col(name).try_cast(field.dataType).alias(field.name) for name, field in fields.items()))
+    return (
+        lines.select("*", split_fields(list(types.values())))
+        .select("*", evaluated_once(F.struct(reason.alias("reason"))))
+        .select(*lines.columns, "reason", record.alias("record"))
     )
-    judged = lines.select("*", split_fields(types)).select("*", evaluated_once(F.struct(reason.alias("reason"))))
-    return judged.select(*lines.columns, "reason", *columns)
 
 
-def record_columns(schema: StructType) -> list[str]:
-    """The names of a schema's columns, quoted, since published headers may hold dots and spaces."""
-    return ["`{}`".format(name.replace("`", "``")) for name in schema.names]
+def _is_no_number(text: str) -> Column:
+    return ~(F.col(text).rlike(DECIMAL_PATTERN) & (F.abs(F.col(text).try_cast("double")) < math.inf))

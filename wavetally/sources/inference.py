@@ -15,10 +15,9 @@ from pyspark.sql.types import DataType, StructField, StructType
 from wavetally.bounds import collect_bounded
 from wavetally.schema import PUBLISHED_HEADERS
 from wavetally.session import spread
-from wavetally.sources.csv_records import DECIMAL_PATTERN, field_count, split_fields
+from wavetally.sources.csv_records import DECIMAL_PATTERN, MAX_FIELDS, field_count, split_fields
 
 REQUIRED_PERCENT = 99
-MAX_COLUMNS = 20_000
 
 _PROFILE_SCHEMA = "position int, column_name string, data_type string, n_values bigint"
 
@@ -73,7 +72,7 @@ def infer_schema(lines: DataFrame, declared: StructType) -> StructType:
     """
     known = {header.upper(): name for header, name in PUBLISHED_HEADERS.items() if name in declared.names}
     fields = []
-    for column in sorted(collect_bounded(infer_column_types(lines), MAX_COLUMNS, "columns")):
+    for column in sorted(collect_bounded(infer_column_types(lines), MAX_FIELDS, "columns")):
         name = known.get(column.column_name.upper(), column.column_name)
         inferred = StructField(name, DataType.fromDDL(column.data_type))
         fields.append(declared[name] if name in declared.names else inferred)

@@ -6,14 +6,13 @@ A record never spans lines, so even a single huge file is read in parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wavetally.bounds import broadcast_if_small
 from wavetally.schema import RESULTS
-from wavetally.session import materialize, spread
-from wavetally.sources.csv_records import parse_records, record_columns
+from wavetally.session import spread
+from wavetally.sources.csv_records import parse_records
+from wavetally.sources.lines import decoded_line
 
 DEFAULT_ENCODING = "UTF-8"
 
@@ -33,46 +32,15 @@ def read_results_csv(
         lines = source.where("line_no <> 1")
     else:
         lines = spark.read.text(source).select(decoded_line(encoding))
-    return sound_records(parse_records(spread(lines), schema), schema)
+    return sound_records(parse_records(spread(lines), schema))
 
 
-def sound_records(parsed: DataFrame, schema: StructType = RESULTS) -> DataFrame:
+def sound_records(parsed: DataFrame) -> DataFrame:
     """The records that ``parse_records`` found nothing wrong with."""
-    return parsed.where("reason IS NULL").select(record_columns(schema))
+    return parsed.where("reason IS NULL").select("record.*")
 
 
 def rejected_lines(lines: DataFrame, schema: StructType = RESULTS) -> DataFrame:
     """The numbered lines that ``read_results_csv`` skips, each with the reason. Headers aren't listed."""
     parsed = parse_records(spread(lines.where("line_no <> 1")), schema)
     return parsed.where("reason IS NOT NULL").select("file_id", "line_no", "reason", "line_text")
-
-
-def decoded_line(encoding: str) -> Column:
-    """The ``line_text`` of a text scan. Bytes that aren't valid UTF-8 become U+FFFD and cost no row."""
-    if encoding.upper() == "UTF-8":
-        return F.make_valid_utf8("value").alias("line_text")
-    return F.decode(F.col("value").cast("binary"), encoding).alias("line_text")
-
-
-def read_numbered_lines(spark: SparkSession, path: str, encoding: str = DEFAULT_ENCODING) -> DataFrame:
-    """The lines of text files with their numbers, from 1, and the file's path as ``file_id``.
-
-    Lines are counted within each block of a file and shifted by the sizes of the blocks before it, so no
-    file has to pass through a single task.
-    """
-    lines = materialize(
-        spark.read.text(path).select(
-            F.col("_metadata.file_path").alias("file_id"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("serial"),
-            decoded_line(encoding),
-        )
-    )
-    lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_id").orderBy("block"))
-    shifts = (
-        lines.groupBy("file_id", "block")
-        .agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"))
-        .select("file_id", "block", (lines_so_far - F.col("last_serial")).alias("shift"))
-    )
-    numbered = lines.join(broadcast_if_small(shifts), ["file_id", "block"])
-    return numbered.selectExpr("file_id", "serial + shift AS line_no", "line_text")

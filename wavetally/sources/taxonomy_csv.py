@@ -1,7 +1,7 @@
 """The strict reader for taxonomy CSV files.
 
 A *source* is either a path to the files or a frame of their contents (``file_id, file_bytes``).
-Wording may hold line breaks, so a file can't be split blindly: one task cuts it into records.
+Wording may hold line breaks, so a record may span several lines.
 """
 
 from __future__ import annotations
@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wavetally.functions.evaluation import evaluated_once
 from wavetally.schema import TAXONOMY
 from wavetally.session import spread
-from wavetally.sources.csv_records import QUOTED_PATTERN, parse_records, record_columns
+from wavetally.sources.csv_records import QUOTED_PATTERN, parse_records
+from wavetally.sources.lines import read_quoted_records
 
 DEFAULT_ENCODING = "ISO-8859-1"
 
@@ -30,13 +32,11 @@ def read_taxonomy_csv(
 
     A skipped taxonomy record would silently take a question out of every score, hence no tolerance.
     """
-    records = read_numbered_records(spark, source, encoding).where("line_no <> 1")
-    parsed = parse_records(spread(records), schema)
+    parsed = parse_records(read_numbered_records(spark, source, encoding).where("line_no <> 1"), schema)
     failure = F.raise_error(
         F.format_string("Malformed taxonomy record %d of file %s: %s", "line_no", "file_id", "reason")
     )
-    record = F.array(F.struct(*record_columns(schema)))
-    return parsed.select(F.inline(F.when(F.isnull("reason"), record).otherwise(failure)))
+    return parsed.select(evaluated_once(F.when(F.isnull("reason"), F.col("record")).otherwise(failure)))
 
 
 def read_numbered_records(
@@ -48,11 +48,9 @@ def read_numbered_records(
     dropped and says nothing about the encoding.
     """
     if not isinstance(source, DataFrame):
-        files = spark.read.format("binaryFile").load(source)
-        source = files.selectExpr("path AS file_id", "content AS file_bytes")
+        return read_quoted_records(spark, source, encoding)
     body = F.expr("if(startswith(file_bytes, X'EFBBBF'), substring(file_bytes, 4), file_bytes)")
     records = F.regexp_extract_all(F.decode(body, encoding), F.lit(_RECORD_PATTERN), 0)
     filled = F.filter(records, lambda record: F.ltrim(record) != "")
-    return source.select("file_id", F.posexplode(filled)).selectExpr(
-        "file_id", "pos + 1L AS line_no", "col AS line_text"
-    )
+    numbered = source.select("file_id", F.posexplode(filled))
+    return spread(numbered.selectExpr("file_id", "pos + 1L AS line_no", "col AS line_text"))

@@ -11,7 +11,8 @@ from wavetally.functions.measures import is_present
 from wavetally.plans.build import RAW_PARTITIONS
 from wavetally.schema import RESULTS
 from wavetally.sources.csv_records import parse_records
-from wavetally.sources.results_csv import DEFAULT_ENCODING, decoded_line, sound_records
+from wavetally.sources.lines import decoded_line
+from wavetally.sources.results_csv import DEFAULT_ENCODING, sound_records
 from wavetally.sources.store import TableStore
 from wavetally.spec import DEFAULT_SPEC, SurveySpec
 from wavetally.streaming.runner import file_stream, stream_writer
@@ -36,7 +37,7 @@ def follow_results_csv(
     def load(lines: DataFrame, batch_id: int) -> None:
         parsed = parse_records(lines, schema).drop("line_text").persist()
         try:
-            records = sound_records(parsed, schema).withColumn("_batch", F.lit(batch_id))
+            records = sound_records(parsed).withColumn("_batch", F.lit(batch_id))
             store.write_partitions("raw", records, [*RAW_PARTITIONS, "_batch"])
             counts = _file_counts(parsed, spec).withColumn("_batch", F.lit(batch_id))
             store.write_partitions(LOAD_LOG, counts, ["_batch"])
@@ -60,5 +61,5 @@ def _file_counts(parsed: DataFrame, spec: SurveySpec) -> DataFrame:
     return parsed.groupBy("file_path").agg(
         F.expr("count_if(reason IS NULL) AS n_kept"),
         F.expr("greatest(count(reason) - 1, 0) AS n_skipped"),
-        F.count_if(F.isnull("reason") & is_present("score100", spec)).alias("n_scored"),
+        F.count_if(F.isnull("reason") & is_present("record.score100", spec)).alias("n_scored"),
     )
