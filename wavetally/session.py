@@ -1,4 +1,4 @@
-"""The Spark session, its shared working folder, and running independent jobs side by side."""
+"""The Spark session, its shared working folder, and keeping the cluster busy."""
 
 from __future__ import annotations
 
@@ -30,6 +30,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_TASKS_PER_SPLIT = 16
+
 Result = TypeVar("Result")
 
 
@@ -74,9 +76,11 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Deal a scan out over all cores if it has too few splits for them, as one gzipped file has."""
-    n_cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(n_cores) if 2 * frame.rdd.getNumPartitions() <= n_cores else frame
+    """Deal a scan out to more tasks if it has too few splits to occupy the cluster, as one gzipped file has."""
+    n_splits, n_cores = frame.rdd.getNumPartitions(), frame.sparkSession.sparkContext.defaultParallelism
+    if 0 < 2 * n_splits <= n_cores:
+        return frame.repartition(min(n_cores, _TASKS_PER_SPLIT * n_splits))
+    return frame
 
 
 def spread_by(frame: DataFrame, *keys: str) -> DataFrame:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +21,27 @@ REVISION_ACTIVITY = LiveTable("revision_activity", ("org1", "revision_day"))
 _MICROSECONDS_PER_DAY = 86_400_000_000
 
 
+def first_deliveries(revisions: DataFrame) -> DataFrame:
+    """Each revision of a stream once.
+
+    A stream's deduplication doesn't combine before it shuffles, so a flood of copies would all reach one task.
+    They are therefore thinned to one per Arrow batch first.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["revision_id"], return_index=True)[1])
+
+    return revisions.mapInArrow(thin, revisions.schema).dropDuplicates(["revision_id"])
+
+
 def latest_revisions(revisions: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
     """Each cell's winning revision so far. A withdrawn cell keeps its row, so nothing older revives it."""
     figures = ("score100", "n_responses")
     standing = (F.when(~F.col("withdrawn"), measure(name, spec)).alias(name) for name in figures)
     return (
         revisions.select(*CELL, "revision_id", "revised_at", "withdrawn", *standing)
-        .dropDuplicates(["revision_id"])
+        .transform(first_deliveries)
         .groupBy(*CELL)
         .agg(winning_revision("withdrawn", *figures).alias("winner"), F.count("*").alias("n_revisions"))
         .select(*CELL, "winner.*", "n_revisions")
@@ -36,7 +54,7 @@ def revision_activity(revisions: DataFrame) -> DataFrame:
     day = F.expr(f"date_from_unix_date(int(floor(unix_micros(revised_at) / {_MICROSECONDS_PER_DAY})))")
     return (
         revisions.select("revision_id", "org1", "revised_at", "withdrawn", day.alias("revision_day"))
-        .dropDuplicates(["revision_id"])
+        .transform(first_deliveries)
         .groupBy(*REVISION_ACTIVITY.keys)
         .agg(
             F.count("*").alias("n_revisions"),
