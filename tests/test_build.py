@@ -52,6 +52,7 @@ def test_a_second_build_opens_no_source_and_writes_nothing(spark, copy):
     summary = build.build_tables(spark, "no/such/results", "no/such/taxonomy", copy.folder).collect()
     assert files_in(copy.folder) == before
     assert [(row.table_name, row.description) for row in summary] == list(build.TABLES.items())
+    assert all(row.n_rows == copy.read(row.table_name).count() for row in summary)
     assert all(row.rows_text == f"{row.n_rows:,}" for row in summary)
 
 

@@ -19,6 +19,7 @@ from wavetally.models.linear import CONSTANT_SHARE
 from wavetally.schema import UNIT_WAVE
 
 MIN_UNITS = 3
+MAX_SHEET_ITEMS = 5_000
 
 _ITEMS_PER_BLOCK = 1_000
 
@@ -64,6 +65,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, pa.L
 def _lay_out(sheets: pa.ListArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     codes, values = sheets.flatten().flatten()
     items = pc.unique(codes).sort()
+    if len(items) > MAX_SHEET_ITEMS:
+        raise ValueError(f"A unit has scores on more than {MAX_SHEET_ITEMS:,} items in one wave; check the input")
     cells = pc.list_parent_indices(sheets).to_numpy(), pc.index_in(codes, items).to_numpy()
     scores, mask = np.zeros((2, len(sheets), len(items)))
     scores[cells], mask[cells] = values.to_numpy(), 1

@@ -70,7 +70,8 @@ class StoredGroupScores:
         """
         notes, before = self.table.notes(), self.table.read()
         rows = results.select(*CELL, "score100")
-        winners = materialize(winning_revisions(revisions.select(*rows.columns, *REVISIONS.names[:3])))
+        revisions = revisions.select("revision_id", "revised_at", "withdrawn", *rows.columns)
+        winners = materialize(winning_revisions(revisions))
         groups = materialize(winners.select(*GROUP).distinct())
         lookup = broadcast_if_small(groups)
         touched = materialize(filter_by_keys(rows, lookup, "left_semi"))

@@ -128,12 +128,14 @@ class TableStore:
         return TableStatus.EMPTY if self.read(name).isEmpty() else TableStatus.FILLED
 
     def row_counts(self, names: Sequence[str]) -> DataFrame:
-        """``table_name`` and ``n_rows`` of each table, counted in one job; null for a missing table."""
-        complete = [name for name in names if self.receipt(name)]
-        listed = self.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias("table_name"))
-        zeros = listed.withColumn("n_rows", F.when(F.col("table_name").isin(complete), 0))
-        ones = [self.read(name).select(F.lit(name), F.lit(1)) for name in complete]
-        return reduce(DataFrame.union, ones, zeros).groupBy("table_name").agg(F.sum("n_rows").alias("n_rows"))
+        """``table_name`` and ``n_rows`` of each table, in the given order; null for a missing table."""
+
+        def counted(name: str) -> DataFrame:
+            if self.receipt(name) is None:
+                return self.spark.range(1, numPartitions=1).select(F.lit(name), F.lit(None).cast("bigint"))
+            return self.read(name).select(F.lit(name), F.count("*"))
+
+        return reduce(DataFrame.union, map(counted, names)).toDF("table_name", "n_rows")
 
     def create_views(self) -> None:
         """Make every complete table available to ``spark.sql`` under its name."""
