@@ -6,8 +6,9 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import WAVES, csv_lines, listing, result, series, write_csv
+from tests.builders import csv_lines, listing, result, series, write_csv, write_csv_publication
 from wavetally.cli import main
+from wavetally.plans.exploration import exploration_reports
 from wavetally.queries.catalog import all_queries, purpose
 from wavetally.schema import TAXONOMY
 
@@ -42,9 +43,20 @@ def test_from_files_of_another_layout_to_reports_and_a_further_wave(run, store,
     assert "(-4.5 points)" in narrative
 
     further = write_csv(tmp_path / "2026.csv", with_extra_column(csv_lines([result("A", 2026, score100=61)])))
-    waves = ",".join(map(str, [*WAVES, 2026]))
-    run("load-wave", 2026, "--results", further, "--infer-layout", "--waves", waves, *tables)
-    assert store.read("wave_changes").where("wave_to = 2026").first().delta == 1
+    assert "no sound record" in run("load-wave", 2025, "--results", further, "--infer-layout", *tables, status=1)
+    run("load-wave", 2026, "--results", further, "--infer-layout", *tables)
+    assert exploration_reports(store)["theme_narrative"].first().summary.startswith("Theme 1, 2024 to 2026.")
+
+    receipts = store.receipts()
+    run("build", "--results", results, "--taxonomy", taxonomy, *tables)
+    assert store.receipts() == receipts
+
+
+def test_converted_files_can_be_queried_under_other_settings(run, tmp_path):
+    results, taxonomy = write_csv_publication(tmp_path, series("A", [61, 62, 63, 64], org1=5)[:3], [listing("A")])
+    run("convert", "--results", results, "--taxonomy", taxonomy, "--data", tmp_path / "data")
+    shown = run("query", "group_score_vectors", "--data", tmp_path / "data", "--waves", "2019,2020,2022")
+    assert "[61, 62, 63]" in shown
 
 
 def test_a_query_is_found_by_name_narrowed_and_stored(run, store, small_dir):

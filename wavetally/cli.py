@@ -7,6 +7,7 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,6 +19,7 @@ from wavetally.session import get_session
 from wavetally.sources import results_csv, taxonomy_csv
 from wavetally.sources.inference import infer_schema
 from wavetally.sources.lines import read_numbered_lines
+from wavetally.sources.publication import write_publication
 from wavetally.sources.store import MissingTableError, TableStatus, TableStore
 from wavetally.spec import DEFAULT_SPEC, SurveySpec
 from wavetally.streaming.jobs import JOBS
@@ -34,31 +36,42 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("wavetally").setLevel(logging.INFO)
     try:
-        spec = SurveySpec(options.waves, options.missing_code, options.exclude, options.alpha, options.compare)
-        options.run(get_session(options.master), options, spec)
+        spark = get_session(options.master)
+        options.run(spark, options, _settings(spark, options))
     except (MissingTableError, ValueError) as error:
         print(f"wavetally: {error}", file=sys.stderr)
         return 1
     return 0
 
 
+def _settings(spark: SparkSession, options: Namespace) -> SurveySpec:
+    """The survey settings on the command line, on top of those that the tables were built under."""
+    remembered = build.built_spec(TableStore(spark, options.tables)) if "tables" in options else None
+    given = {field.name: value for field in fields(SurveySpec) if (value := vars(options).get(field.name)) is not None}
+    return replace(remembered or DEFAULT_SPEC, **given)
+
+
 def _build(spark: SparkSession, options: Namespace, spec: SurveySpec) -> None:
     """Build the stored tables from a publication's CSV files, reusing those that are current."""
-    taxonomy_schema = TAXONOMY
-    if options.infer_layout:
-        taxonomy_schema = infer_schema(taxonomy_csv.read_numbered_records(spark, options.taxonomy), TAXONOMY)
-    csv_format = build.CsvFormat(_results_schema(spark, options), options.encoding, taxonomy_schema)
     tables = build.CORE_TABLES if options.core else build.TABLES
-    sources = options.results, options.taxonomy
+    sources, csv_format = (options.results, options.taxonomy), _csv_format(spark, options)
     _show(build.build_tables(spark, *sources, options.tables, tables, options.rebuild, csv_format, spec), options)
 
 
+def _convert(spark: SparkSession, options: Namespace, _spec: SurveySpec) -> None:
+    """Turn a publication's CSV files into a data folder for the ready-made queries."""
+    publication = build.csv_publication(spark, options.results, options.taxonomy, _csv_format(spark, options))
+    write_publication(build.clustered(publication.results()), publication.taxonomy(), options.data)
+
+
 def _load_wave(spark: SparkSession, options: Namespace, spec: SurveySpec) -> None:
     """Add or replace one wave of the raw table, and refresh the tables that depend on it."""
-    store = TableStore(spark, options.tables)
+    store, spec = TableStore(spark, options.tables), replace(spec, waves=tuple(sorted({*spec.waves, options.wave})))
     results = results_csv.read_results_csv(spark, options.results, _results_schema(spark, options), options.encoding)
+    if results.where(results.wave == options.wave).isEmpty():
+        raise ValueError(f"{options.results} has no sound record of wave {options.wave}")
     loading.load_wave(store, results, options.wave, spec)
-    build.run_build(store, None, spec=spec)
+    build.run_build(store, None, [name for name in build.TABLES if store.receipt(name)], spec=spec)
     _show(loading.wave_summary(store).orderBy("wave"), options)
 
 
@@ -79,9 +92,9 @@ def _status(spark: SparkSession, options: Namespace, _spec: SurveySpec) -> None:
         _show(exploration.sample_rows(store), options)
 
 
-def _reports(spark: SparkSession, options: Namespace, spec: SurveySpec) -> None:
+def _reports(spark: SparkSession, options: Namespace, _spec: SurveySpec) -> None:
     """Write every report from the stored tables."""
-    sizes = exploration.export_reports(spark, options.tables, options.output, options.theme, options.show_waves, spec)
+    sizes = exploration.export_reports(spark, options.tables, options.output, options.theme, options.show_waves)
     _show(sizes.orderBy("report", "theme"), options)
 
 
@@ -109,6 +122,13 @@ def _stream(spark: SparkSession, options: Namespace, spec: SurveySpec) -> None:
     JOBS[options.job](TableStore(spark, options.tables), options.inbox, options.interval, spec).awaitTermination()
 
 
+def _csv_format(spark: SparkSession, options: Namespace) -> build.CsvFormat:
+    taxonomy_schema = TAXONOMY
+    if options.infer_layout:
+        taxonomy_schema = infer_schema(taxonomy_csv.read_numbered_records(spark, options.taxonomy), TAXONOMY)
+    return build.CsvFormat(_results_schema(spark, options), options.encoding, taxonomy_schema)
+
+
 def _results_schema(spark: SparkSession, options: Namespace) -> StructType:
     if not options.infer_layout:
         return RESULTS
@@ -127,51 +147,55 @@ def _codes(text: str) -> tuple[str, ...]:
     return tuple(filter(None, text.split(",")))
 
 
-def _parser() -> ArgumentParser:
-    common, tables, results, narrowing = (ArgumentParser(add_help=False) for _ in range(4))
-    common.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-    common.add_argument("--rows", type=int, default=60, help="how many rows to show")
-    common.add_argument("--width", type=int, default=80, help="how many characters of a value to show; 0 for all")
-    survey = common.add_argument_group("survey settings")
-    survey.add_argument("--waves", type=_years, default=DEFAULT_SPEC.waves, help="the years, comma-separated")
-    survey.add_argument("--compare", type=_years, help="the two years that shift tests compare")
-    survey.add_argument("--missing-code", type=int, default=DEFAULT_SPEC.missing_code, help="marks withheld values")
-    survey.add_argument("--exclude", type=_codes, default=DEFAULT_SPEC.excluded_prefixes, help="item code prefixes")
-    survey.add_argument("--alpha", type=float, default=DEFAULT_SPEC.alpha, help="the significance level")
-    tables.add_argument("--tables", required=True, help="the folder of stored tables")
-    results.add_argument("--results", required=True, help="a results CSV file, folder or glob")
-    results.add_argument("--encoding", default=results_csv.DEFAULT_ENCODING, help="UTF-8 or ISO-8859-1")
-    results.add_argument("--infer-layout", action="store_true", help="find the columns by header; keep unknown ones")
-    narrowing.add_argument("--theme", help="the label of the one theme to report on")
-    narrowing.add_argument("--show-waves", type=_years, help="the years to show in score series")
+_OPTIONS = {
+    "--master": {"help": "the Spark master, unless spark-submit sets it"},
+    "--rows": {"type": int, "default": 60, "help": "how many rows to show"},
+    "--width": {"type": int, "default": 80, "help": "how many characters of a value to show; 0 for all"},
+    "--results": {"required": True, "help": "a results CSV file, folder or glob"},
+    "--encoding": {"default": results_csv.DEFAULT_ENCODING, "help": "of the results: UTF-8 or ISO-8859-1"},
+    "--infer-layout": {"action": "store_true", "help": "find the columns by header, and keep unknown ones"},
+    "--taxonomy": {"required": True, "help": "a taxonomy CSV file, folder or glob"},
+    "--tables": {"required": True, "help": "the folder of stored tables"},
+    "--data": {"required": True, "help": "the data folder"},
+    "--core": {"action": "store_true", "help": "build only the five core tables"},
+    "--rebuild": {"action": "store_true", "help": "replace the tables even if they are current"},
+    "--theme": {"help": "the label of the one theme to report on"},
+    "--item": {"help": "the code of the question to drill into"},
+    "--show-waves": {"type": _years, "help": "the years to show in score series"},
+    "--inbox": {"required": True, "help": "the folder that files arrive in"},
+    "--interval": {"help": 'keep running, with a batch every "5 minutes", say'},
+    "--waves": {"type": _years, "help": "the years to analyse, comma-separated"},
+    "--compared": {"type": _years, "help": "the two years that shift tests compare"},
+    "--missing-code": {"type": int, "help": "the number that marks a withheld value"},
+    "--excluded-prefixes": {"type": _codes, "help": "how the codes of items to leave out begin"},
+    "--alpha": {"type": float, "help": "the significance level"},
+}
+_RESULT_FILES = ("--results", "--encoding", "--infer-layout")
+_SETTINGS = ("--waves", "--compared", "--missing-code", "--excluded-prefixes", "--alpha")
 
+
+def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="wavetally", description="Analyse the published results of a recurring survey.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run: Callable[..., None], *shared: ArgumentParser) -> ArgumentParser:
-        added = commands.add_parser(name, parents=[*shared, common], help=run.__doc__, description=run.__doc__)
+    def command(name: str, run: Callable[..., None], *options: str) -> ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
+        for option in (*options, "--master", "--rows", "--width"):
+            added.add_argument(option, **_OPTIONS[option])
         return added
 
-    building = command("build", _build, results, tables)
-    building.add_argument("--taxonomy", required=True, help="a taxonomy CSV file, folder or glob")
-    building.add_argument("--core", action="store_true", help="build only the five core tables")
-    building.add_argument("--rebuild", action="store_true", help="replace the tables even if they are current")
-    command("load-wave", _load_wave, results, tables).add_argument("wave", type=int)
-    command("rejects", _rejects, results, tables)
-    command("status", _status, tables)
-    command("reports", _reports, tables, narrowing).add_argument("--output", required=True, help="the report folder")
-    command("sql", _sql, tables).add_argument("statement")
-
+    command("build", _build, *_RESULT_FILES, "--taxonomy", "--tables", "--core", "--rebuild", *_SETTINGS)
+    command("load-wave", _load_wave, *_RESULT_FILES, "--tables", *_SETTINGS).add_argument("wave", type=int)
+    command("rejects", _rejects, *_RESULT_FILES, "--tables")
+    command("status", _status, "--tables")
+    reporting = command("reports", _reports, "--tables", "--theme", "--show-waves")
+    reporting.add_argument("--output", required=True, help="the folder for the reports")
+    command("sql", _sql, "--tables").add_argument("statement")
+    command("convert", _convert, *_RESULT_FILES, "--taxonomy", "--data")
     commands.add_parser("list", help="List the ready-made queries.")
-    querying = command("query", _query, narrowing)
+    querying = command("query", _query, "--data", "--theme", "--item", "--show-waves", *_SETTINGS)
     querying.add_argument("name", choices=all_queries(), metavar="name", help="see `wavetally list`")
-    querying.add_argument("--data", required=True, help="the data folder")
-    querying.add_argument("--item", help="the code of the question to drill into")
     querying.add_argument("--output", help="a folder for the table `result` and any that the query stores")
-
-    streaming = command("stream", _stream, tables)
-    streaming.add_argument("job", choices=JOBS)
-    streaming.add_argument("--inbox", required=True, help="the folder that files arrive in")
-    streaming.add_argument("--interval", help='keep running, with a batch every "5 minutes", say')
+    command("stream", _stream, "--inbox", "--tables", "--interval", *_SETTINGS).add_argument("job", choices=JOBS)
     return parser

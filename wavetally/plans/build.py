@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -166,16 +166,22 @@ def _stages(publication: Publication | None, spec: SurveySpec) -> list[list[_Ste
 def _is_reusable(store: TableStore, step: _Step, current: set[str], spec: SurveySpec) -> bool:
     if step.table not in current:
         return False
-    return not step.inputs or store.receipt(step.table).notes.get("spec") == repr(spec)
+    return not step.inputs or built_spec(store, step.table) == spec
 
 
 def _store_table(store: TableStore, step: _Step, spec: SurveySpec) -> None:
-    notes = {"inputs": lineage.input_writes(store, step.inputs), "spec": repr(spec)}
+    notes = {"inputs": lineage.input_writes(store, step.inputs), "spec": asdict(spec)}
     rows = step.make(*map(store.read, step.inputs))
     store.write(step.table, rows, RAW_PARTITIONS if step.table == "raw" else (), notes)
     logger.info("Stored %s", store.path(step.table))
 
 
+def built_spec(store: TableStore, table: str = "overall_results") -> SurveySpec | None:
+    """The settings that a build made a table under; ``None`` if no build has stored it."""
+    receipt = store.receipt(table)
+    return SurveySpec.from_json(receipt.notes["spec"]) if receipt and "spec" in receipt.notes else None
+
+
 def clustered(results: DataFrame) -> DataFrame:
     """Order raw rows for storing, without a shuffle.
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from wavetally.operators import narratives, reports, taxonomy
 from wavetally.plans import lineage
+from wavetally.plans.build import built_spec
 from wavetally.session import run_together
 from wavetally.sources.store import TableStatus, TableStore
-from wavetally.spec import DEFAULT_SPEC, SurveySpec
+from wavetally.spec import DEFAULT_SPEC
 
 NEEDED_TABLES = ("subtheme_catalog", "analysis_results", "subtheme_scores", "wave_changes", "shift_tests")
 
@@ -28,10 +29,11 @@ def sample_rows(store: TableStore, table: str = "analysis_results", n_rows: int
 
 
 def exploration_reports(
-    store: TableStore, theme: str | None = None, waves: Sequence[int] | None = None, spec: SurveySpec = DEFAULT_SPEC
+    store: TableStore, theme: str | None = None, waves: Sequence[int] | None = None
 ) -> dict[str, DataFrame]:
-    """Every report by name, over the stored tables. ``waves`` narrows only ``subtheme_trends``."""
+    """Every report by name, under the settings of the build. ``waves`` narrows only ``subtheme_trends``."""
     lineage.require_current(store, NEEDED_TABLES)
+    spec = built_spec(store) or DEFAULT_SPEC
     catalog, analysis, scores, changes, tests = map(store.read, NEEDED_TABLES)
     return {
         "list_themes": taxonomy.list_themes(catalog),
@@ -52,13 +54,12 @@ def export_reports(
     report_dir: str,
     theme: str | None = None,
     waves: Sequence[int] | None = None,
-    spec: SurveySpec = DEFAULT_SPEC,
 ) -> DataFrame:
     """Write each report to its own folder in ``report_dir``, and count the written rows by report and theme.
 
     The tables in ``table_dir`` are only read.
     """
-    planned = exploration_reports(TableStore(spark, table_dir), theme, waves, spec)
+    planned = exploration_reports(TableStore(spark, table_dir), theme, waves)
     target = TableStore(spark, report_dir)
     run_together(spark, [partial(target.write, name, report) for name, report in planned.items()])
     written = [target.read(name).select(F.lit(name).alias("report"), "theme") for name in planned]

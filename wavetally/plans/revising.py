@@ -32,7 +32,7 @@ class RevisedResults:
         self.table = KeyedTable(store, name, CELL)
 
     def publish(self, results: DataFrame) -> None:
-        """Start over from the published rows."""
+        """Start over from the published rows, in the columns that a revision can replace."""
         unrevised = {"revision_id": F.lit(None), "revised_at": F.lit(None), "withdrawn": F.lit(False)}
         self.table.replace(results.withColumns(unrevised).to(REVISIONS))
 

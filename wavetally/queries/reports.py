@@ -34,7 +34,7 @@ def export_exploration_reports(
         lambda: read_results(spark, data_dir, declared=False), lambda: read_taxonomy(spark, data_dir)
     )
     run_build(TableStore(spark, f"{folder}/tables"), publication, spec=spec)
-    return export_reports(spark, f"{folder}/tables", f"{folder}/reports", theme, waves, spec)
+    return export_reports(spark, f"{folder}/tables", f"{folder}/reports", theme, waves)
 
 
 def list_themes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Readers for a data folder: one Parquet dataset per input, under fixed names."""
+"""A data folder: one Parquet dataset per input, under fixed names."""
 
 from __future__ import annotations
 
@@ -33,6 +33,12 @@ def read_taxonomy_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "taxonomy_csv_files", schema.CSV_FILES)
 
 
+def write_publication(results: DataFrame, taxonomy: DataFrame, data_dir: str) -> None:
+    """Make a data folder of typed results and their taxonomy. It must not hold either of them yet."""
+    taxonomy.write.parquet(f"{data_dir}/survey_taxonomy.parquet")
+    results.write.parquet(f"{data_dir}/survey_results.parquet")
+
+
 def _read(spark: SparkSession, data_dir: str, name: str, declared: StructType | None) -> DataFrame:
     reader = spark.read.schema(declared) if declared else spark.read
     return reader.parquet(f"{data_dir}/{name}.parquet")

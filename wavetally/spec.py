@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import Any
 
 
 @dataclass(frozen=True)
@@ -33,6 +35,11 @@ class SurveySpec:
         if before >= after or not {before, after} <= set(self.waves):
             raise ValueError(f"compared must be two of the waves, the earlier first, got {self.compared}")
 
+    @classmethod
+    def from_json(cls, settings: Mapping[str, Any]) -> SurveySpec:
+        """The settings again after ``dataclasses.asdict`` and JSON, which has lists for tuples."""
+        return cls(**{name: tuple(value) if isinstance(value, list) else value for name, value in settings.items()})
+
     @property
     def wave_pairs(self) -> tuple[tuple[int, int], ...]:
         """Each wave together with the one that follows it."""
