@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame
+from tests.builders import frame, write_parquet
 from tests.comparing import assert_same_rows
 from wavetally.bounds import collect_bounded
 from wavetally.session import shared_folder
@@ -69,6 +69,15 @@ def test_a_lost_receipt_costs_no_partitions(store, pairs):
     assert_same_rows(store.read("table"), [("a", 1), ("b", 3)])
 
 
+def test_an_append_does_not_commit_what_a_crashed_one_left_behind(store, pairs):
+    store.append("table", pairs(("a", 1)))
+    folder = Path(store.path("table"))
+    stored = next(folder.rglob("*.parquet")).parent.relative_to(folder)
+    write_parquet(folder / "_temporary/0/task_1_0001_m_000000" / stored / "part-0.parquet", [("b", 2)], pairs().schema)
+    store.append("table", pairs(("b", 2)))
+    assert_same_rows(store.read("table"), [("a", 1), ("b", 2)])
+
+
 def test_partitions_of_another_layout_are_refused(store, pairs):
     store.write("table", pairs(("a", 1)), ["key"])
     with pytest.raises(ValueError, match="columns and partitions"):

@@ -94,6 +94,7 @@ def test_each_alert_is_raised_once(spark, store, run):
     store.write("raw", frame(spark, [result(score100=48), result(score100=52), result("unscored", score100=9999)]))
     moved = revision(1, 0, score100=60)
     run(jobs.revision_alerts, [moved, moved, revision(2, 1, score100=41), revision(3, 1, True, item="unscored")])
+    Path(store.path("revision_alerts"), "_receipt.json").unlink()
     run(jobs.revision_alerts, [moved, revision(4, 2, True), revision(5, -900, score100=None)], replay=True)
     alerts = store.read("revision_alerts").select("revision_id", "kind", "published_score", "revised_score")
     assert_same_rows(alerts, [(1, "moved", 50.0, 60), (4, "withdrawn", 50.0, None), (5, "unscored", 50.0, None)])

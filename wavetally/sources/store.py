@@ -9,7 +9,7 @@ from enum import Enum
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -87,22 +87,22 @@ class TableStore:
 
     def write_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace the partitions that ``rows`` fall in, and leave the table's other files untouched."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        self._extend(name, rows.schema, writer, partition_by)
-
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table without partitions, or start it."""
-        self._extend(name, rows.schema, rows.write.mode("append"), ())
-
-    def _extend(self, name: str, schema: StructType, writer: DataFrameWriter, partition_by: Sequence[str]) -> None:
         earlier = self.receipt(name)
         if earlier:
             stored = (StructType.fromJson(earlier.schema).simpleString(), earlier.partition_by)
-            offered = (schema.simpleString(), list(partition_by))
+            offered = (rows.schema.simpleString(), list(partition_by))
             if stored != offered:
                 raise ValueError(f"Table {name} has the columns and partitions {stored}, not {offered}")
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*partition_by).parquet(self.path(name))
-        self._confirm(name, schema, partition_by, earlier.notes if earlier else {})
+        self._confirm(name, rows.schema, partition_by, earlier.notes if earlier else {})
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table, or start it.
+
+        They get a partition of their own, since Spark's append mode also commits what a crashed job left behind.
+        """
+        self.write_partitions(name, rows.withColumn("_append", F.lit(uuid.uuid4().hex)), ["_append"])
 
     def _confirm(
         self, name: str, schema: StructType, partition_by: Sequence[str], notes: Mapping[str, Any]

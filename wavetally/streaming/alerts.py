@@ -36,9 +36,10 @@ def follow_alerts(
 
     def append(batch: DataFrame, _batch_id: int) -> None:
         alerts = revision_alerts(batch, results, spec=spec)
-        if store.receipt(ALERTS):
-            alerts = alerts.join(store.read(ALERTS), "revision_id", "left_anti")
-        store.append(ALERTS, alerts)
+        if store.receipt(ALERTS) is None:
+            # This starts the table, and takes in any rows whose writer stopped just short of the receipt.
+            store.append(ALERTS, alerts.limit(0))
+        store.append(ALERTS, alerts.join(store.read(ALERTS), "revision_id", "left_anti"))
 
     return stream_writer(revisions, store, ALERTS, interval).foreachBatch(append).start()
 
