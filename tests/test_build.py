@@ -10,7 +10,7 @@ import pytest
 from tests.builders import frame, listing, result, series, write_csv_publication
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from wavetally.plans import build, exploration, lineage, loading
-from wavetally.queries import tables
+from wavetally.queries import groups, groups_sql, tables
 from wavetally.queries.ingestion_sql import BUILT_TABLES_SQL, WITH_CSV_PUBLICATION
 from wavetally.queries.tables_sql import ANALYSIS_RESULTS_SQL
 from wavetally.sources.publication import read_result_lines, read_taxonomy_files
@@ -135,6 +135,12 @@ def test_an_export_replaces_earlier_reports_and_changes_no_table(spark, built, s
     assert {row.theme for row in sizes if row.report not in ("list_themes", "theme_trends")} == {"Theme 1"}
 
 
+def test_group_tables_built_together_match_their_sql(spark, odd_dir, store):
+    groups.build_group_tables(spark, odd_dir, store.folder)
+    for name in set(store.receipts()) - {"group_item_history"}:
+        assert_matches_sql(store.read(name), getattr(groups_sql, f"{name.upper()}_SQL"), odd_dir)
+
+
 def test_a_sample_is_five_rows_of_the_stored_analysis_table(spark, small_dir, store):
     with pytest.raises(MissingTableError):
         exploration.sample_rows(store)
