@@ -10,16 +10,19 @@ MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 32
 
 
-def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(
+    lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES, otherwise: str = "rebalance"
+) -> DataFrame:
     """Measure a join side and mark it for broadcast if it fits; otherwise leave it to a shuffle join.
 
     Spark overestimates a small aggregate of a large table, and learns its true size only after it has
-    shuffled the other side. Measuring first spares that shuffle. A side that doesn't fit is rebalanced,
-    because adaptive execution splits a hot key only if both sides come straight from a shuffle of their own.
+    shuffled the other side. Measuring first spares that shuffle. A side that doesn't fit gets the hint
+    ``otherwise``. By default it is rebalanced, because adaptive execution splits a hot key only if both sides
+    come straight from a shuffle of their own.
     """
     row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *map(_field_bytes, lookup.schema)])
     size = lookup.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    return F.broadcast(lookup) if size <= max_bytes else lookup.hint("rebalance")
+    return F.broadcast(lookup) if size <= max_bytes else lookup.hint(otherwise)
 
 
 def _field_bytes(field: StructField) -> str:

@@ -18,6 +18,7 @@ from wavetally.bounds import broadcast_if_small
 from wavetally.models.sheets import score_sheets, sum_item_pairs
 from wavetally.schema import UNIT_WAVE
 from wavetally.session import materialize
+from wavetally.tasks import map_groups
 
 _RESIDUAL_SHARE = 1e-14
 
@@ -26,7 +27,7 @@ def adjusted_unit_scores(scores: DataFrame) -> DataFrame:
     """From ``unit_scores``, each unit's plain mean and its effect added to the mean of the whole wave."""
     sheets = materialize(score_sheets(scores))
     equations = sum_item_pairs(sheets, ("coefficient", "constant", "score_sum"), _equation_terms)
-    levels = equations.groupBy("wave").applyInArrow(_item_levels, "wave int, item string, level double, mean double")
+    levels = map_groups(equations, ["wave"], _item_levels, "wave int, item string, level double, mean double")
     return (
         sheets.select(*UNIT_WAVE, F.inline("sheet"))
         .join(broadcast_if_small(materialize(levels)), ["wave", "item"])

@@ -21,6 +21,7 @@ from wavetally.models.batches import as_matrix
 from wavetally.models.profiles import Profiles
 from wavetally.schema import UNIT
 from wavetally.spec import DEFAULT_SPEC, SurveySpec
+from wavetally.tasks import map_batches
 
 _UNITS_AT_ONCE = 512
 _DECIMALS = 10
@@ -34,9 +35,9 @@ def bootstrap_intervals(
     A unit counts if it has a score of its own in both waves, and a row needs two such units.
     """
     resample = partial(_resampled_sums, subthemes=np.array(profiles.subthemes, np.int64), n_resamples=n_resamples)
+    schema = "wave_from int, resample bigint, subtheme_id bigint, n_units double, delta_sum double"
     means = (
-        _unit_changes(profiles, spec)
-        .mapInArrow(resample, "wave_from int, resample bigint, subtheme_id bigint, n_units double, delta_sum double")
+        map_batches(_unit_changes(profiles, spec), resample, schema)
         .groupBy("subtheme_id", "wave_from", "resample")
         .agg(F.sum("n_units").alias("n_units"), F.expr("try_divide(sum(delta_sum), sum(n_units)) AS mean"))
     )

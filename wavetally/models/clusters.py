@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from wavetally.models.batches import as_matrix, model_frame, squared_distances, sum_over_batches
 from wavetally.models.profiles import Profiles
 from wavetally.schema import UNIT_WAVE
+from wavetally.tasks import map_batches
 
 N_SEEDS = 512
 N_RESTARTS = 20
@@ -138,7 +139,7 @@ def _assigned(profiles: Profiles, clustering: Clustering) -> DataFrame:
             yield labelled.append_column("distance", pa.array(np.linalg.norm(points - means[labels], axis=1)))
 
     schema = "org1 bigint, org2 bigint, wave int, scores array<double>, cluster_id int, distance double"
-    return profiles.frame.select(*UNIT_WAVE, "scores").mapInArrow(assign, schema)
+    return map_batches(profiles.frame.select(*UNIT_WAVE, "scores"), assign, schema)
 
 
 def _farthest_profile(profiles: Profiles, clustering: Clustering) -> list[float]:

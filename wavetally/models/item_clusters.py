@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wavetally.models.batches import as_matrix
 from wavetally.operators.correlations import score_vectors
 from wavetally.operators.panel import ItemHistory
+from wavetally.tasks import map_batches
 
 _COMPARED_DECIMALS = 9
 
@@ -37,7 +38,7 @@ def item_clusters(history: ItemHistory, min_correlation: float = 0.95) -> DataFr
             yield pa.record_batch({name: batch[name].take(group) for name in by} | columns)
 
     schema = vectors.select(*by, "item", F.col("item").alias("cluster_item"), F.expr("0L AS cluster_size")).schema
-    return groups.where("size(series) > 0").mapInArrow(cluster, schema.toNullable())
+    return map_batches(groups.where("size(series) > 0"), cluster, schema.toNullable())
 
 
 def _first_connected(series: np.ndarray, group: np.ndarray, min_correlation: float) -> np.ndarray:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from wavetally.functions.statistics import correlation, pearson_p_value
 from wavetally.models.linear import CONSTANT_SHARE
 from wavetally.schema import UNIT_WAVE
+from wavetally.tasks import map_batches
 
 MIN_UNITS = 3
 MAX_SHEET_ITEMS = 5_000
@@ -45,7 +46,7 @@ def sum_item_pairs(sheets: DataFrame, names: Sequence[str], pair_sums: PairSums)
             yield pa.record_batch(keys + sums, ["wave", "item_a", "item_b", "n_units", *names])
 
     schema = ", ".join(["wave int, item_a string, item_b string, n_units bigint", *(f"{n} double" for n in names)])
-    parts = sheets.select("wave", "sheet").mapInArrow(summarize, schema)
+    parts = map_batches(sheets.select("wave", "sheet"), summarize, schema)
     return parts.groupBy("wave", "item_a", "item_b").agg(*(F.sum(name).alias(name) for name in ("n_units", *names)))
 
 

@@ -90,9 +90,14 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
+
+
 def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
     """Partition by keys for a step that multiplies rows, where Spark mustn't merge partitions for being small."""
-    return frame.repartition(int(frame.sparkSession.conf.get(SHUFFLE_PARTITIONS_SETTING)), *keys)
+    return frame.repartition(shuffle_partitions(frame.sparkSession), *keys)
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -8,16 +8,21 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def write_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
-    """Write a JSON file, creating its folder if need be."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a file, creating its folder if need be."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(content).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
+    """Write a JSON file, creating its folder if need be."""
+    write_bytes(spark, path, json.dumps(content).encode())
+
+
 def read_json(spark: SparkSession, path: str) -> dict[str, Any] | None:
     """The content of a JSON file; ``None`` if it is absent or its writer stopped midway."""
     file_system, location = _locate(spark, path)
@@ -40,6 +45,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and authority that Spark would resolve it to."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -14,6 +14,7 @@ from wavetally.operators.revisions import winning_revision
 from wavetally.schema import CELL
 from wavetally.spec import DEFAULT_SPEC, SurveySpec
 from wavetally.streaming.runner import LiveTable
+from wavetally.tasks import map_batches
 
 LATEST_REVISIONS = LiveTable("latest_revisions", CELL)
 REVISION_ACTIVITY = LiveTable("revision_activity", ("org1", "revision_day"))
@@ -32,7 +33,7 @@ def first_deliveries(revisions: DataFrame) -> DataFrame:
         for batch in batches:
             yield batch.take(np.unique(batch["revision_id"], return_index=True)[1])
 
-    return revisions.mapInArrow(thin, revisions.schema).dropDuplicates(["revision_id"])
+    return map_batches(revisions, thin, revisions.schema).dropDuplicates(["revision_id"])
 
 
 def latest_revisions(revisions: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
