@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Container
-from dataclasses import dataclass, field
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Container, Iterable, Iterator
+from dataclasses import dataclass
+from enum import Enum
 from functools import lru_cache
 from html import unescape
+from itertools import accumulate
 
 import xxhash
 
@@ -29,7 +32,7 @@ _IMPLIED_ENDS = {
 
 # What marks an element as the furniture of a site: its tag, its ARIA role, or a word of its class or id.
 _FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form menu nav object search select svg template video".split()
+    "aside audio button canvas dialog footer menu nav object search select svg template video".split()
 )
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split()
@@ -50,35 +53,51 @@ _MARKUP = re.compile(
     re.VERBOSE | re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# No character has such a number, and Python refuses to convert one of thousands of digits.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
+
+
+class Kind(Enum):
+    """What the markup says of an element."""
+
+    PLAIN = "nothing"
+    ARTICLE = "it is the article"
+    MAIN = "it holds the article"
+    SUSPECT = "it is furniture, unless it wraps the whole page"
+    FURNITURE = "it is furniture"
+    MUTED = "it is furniture within a block"
 
 
 @dataclass(slots=True)
 class Element:
     """An element that holds the page's blocks from ``start`` up to ``stop``.
 
-    Its digest covers its tag and, in order, its texts and its children's digests, but no attributes.
+    Its digest covers its tag and, in order, its texts and its children's digests, but no attributes. Inline elements
+    have none, and share the ``parts`` of their parent, since a block may run on past their ends.
     """
 
     tag: str
-    kind: str
+    kind: Kind
     start: int
+    parts: list[bytes]
     stop: int = 0
     digest: int = 0
-    parts: list[bytes] = field(default_factory=list)
 
 
 class Page:
-    """The blocks of a page, in order, and its elements that hold any, each after its children.
+    """The blocks of a page, in order, and its block-level elements that hold any, each after its children.
 
-    Any markup is accepted. A stray end tag is ignored, and an element that isn't closed ends with its parent.
+    Any markup is read, in linear time. A stray end tag is ignored, and an unclosed element ends with its parent.
     """
 
     def __init__(self, html: str) -> None:
         self.blocks: list[str] = []
         self.elements: list[Element] = []
         self._menus: set[int] = set()
-        self._open = [Element("", "plain", 0)]
-        self._n_open: Counter[str] = Counter()
+        self._open = [Element("", Kind.PLAIN, 0, [])]
+        self._depths: defaultdict[str, list[int]] = defaultdict(list)
         self._n_muted = self._n_linked = 0
         self._pending: list[str] = []
 
@@ -93,42 +112,47 @@ class Page:
                 self._start(markup["tag"].lower(), markup["attributes"])
         self._add_text(html[position:])
         self._end_block()
-        while len(self._open) > 1:
-            self._close_innermost()
-
-    def article_blocks(self) -> tuple[list[int], bool]:
-        """The numbers of the blocks that the markup doesn't rule out, and whether it marks them as the article."""
-        wanted = [True] * len(self.blocks)
-        titles = [element.start for element in self.elements if element.tag in ("h1", "main")]
-        for element in self.elements:
-            # Wrappers of a whole page have classes such as "has-sidebar", and some sites wrap it in a form.
-            if element.kind == "furniture" or (element.kind == "suspect" and not _holds_any(element, titles)):
-                _fill(wanted, element, False)
-        for kind in ("article", "main"):
-            marked = [False] * len(self.blocks)
-            for element in self.elements:
-                if element.kind == kind:
-                    _fill(marked, element, True)
-            if numbers := [number for number, is_marked in enumerate(marked) if is_marked and wanted[number]]:
-                return numbers, True
-        return [number for number, is_wanted in enumerate(wanted) if is_wanted and number not in self._menus], False
+        self._close_from(1)
 
     def main_text(self, templates: Container[int] = (), article_templates: Container[int] = ()) -> str:
         """The article without the subtrees that have the given digests.
 
         Inside a marked article, and for the paragraphs and titles of an unmarked one, ``article_templates`` apply.
         """
-        numbers, is_marked = self.article_blocks()
-        wanted = [True] * len(self.blocks)
-        for element in self.elements:
-            if element.digest in (article_templates if is_marked or element.tag in ("p", "h1") else templates):
-                _fill(wanted, element, False)
-        return "\n".join(self.blocks[number] for number in numbers if wanted[number])
+        numbers, is_marked = self._article_blocks()
+        recurring = _blocks_of(
+            element
+            for element in self.elements
+            if element.digest in (article_templates if is_marked or element.tag in ("p", "h1") else templates)
+        )
+        return "\n".join(self.blocks[number] for number in sorted(numbers - recurring))
+
+    def _article_blocks(self) -> tuple[set[int], bool]:
+        """The blocks that the markup doesn't rule out, and whether it marks them as the article."""
+        allowed = set(range(len(self.blocks))) - _blocks_of(self._of_kind(Kind.FURNITURE))
+        for suspects in (self._of_kind(Kind.SUSPECT), self._suspects_but_wrappers()):
+            remaining = allowed - _blocks_of(suspects)
+            for kind in (Kind.ARTICLE, Kind.MAIN):
+                if marked := remaining & _blocks_of(self._of_kind(kind)):
+                    return marked, True
+        return remaining - self._menus, False
+
+    def _of_kind(self, kind: Kind) -> Iterator[Element]:
+        return (element for element in self.elements if element.kind is kind)
+
+    def _suspects_but_wrappers(self) -> Iterator[Element]:
+        """Some sites wrap a page in a form, or in a class such as "has-sidebar". It holds a title and most text."""
+        titles = sorted(element.start for element in self.elements if element.tag in ("article", "h1", "main"))
+        n_chars = [0, *accumulate(map(len, self.blocks))]
+        for element in self._of_kind(Kind.SUSPECT):
+            has_title = bisect_left(titles, element.start) < bisect_left(titles, element.stop)
+            if not (has_title and 2 * (n_chars[element.stop] - n_chars[element.start]) > n_chars[-1]):
+                yield element
 
     def _add_text(self, text: str) -> None:
         if not self._n_muted:
-            self._pending.append(unescape(text))
-            self._n_linked += len(self._pending[-1].strip()) if self._n_open["a"] else 0
+            self._pending.append(unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
+            self._n_linked += len(self._pending[-1].strip()) if self._depths["a"] else 0
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pending).split()):
@@ -142,62 +166,67 @@ class Page:
         if tag in _BLOCK_TAGS:
             self._end("p")
         if tag in _IMPLIED_ENDS:
-            ended, shields = _IMPLIED_ENDS[tag]
-            if any(self._n_open[other] for other in ended):
-                nearest = next(each.tag for each in reversed(self._open) if each.tag in ended or each.tag in shields)
-                self._end(nearest if nearest in ended else "p")
+            ended, shield = map(self._innermost, _IMPLIED_ENDS[tag])
+            if ended > shield:
+                self._close_from(ended)
         if tag in _VOID_TAGS or (attributes.endswith("/") and tag not in _BLOCK_TAGS):
             return
-        kind = _kind(tag, attributes, bool(self._n_open["article"] or self._n_open["main"]))
-        # Inline elements share the parts of their parent, since a block may run on past their ends.
-        parts = [] if tag in _BLOCK_TAGS else self._open[-1].parts
-        self._open.append(Element(tag, kind, len(self.blocks), parts=parts))
-        self._n_open[tag] += 1
-        self._n_muted += kind == "muted"
+        kind = _kind(tag, attributes, bool(self._depths["article"] or self._depths["main"]))
+        self._depths[tag].append(len(self._open))
+        self._open.append(Element(tag, kind, len(self.blocks), [] if tag in _BLOCK_TAGS else self._open[-1].parts))
+        self._n_muted += kind is Kind.MUTED
 
     def _end(self, tag: str) -> None:
         if self._pending and tag in _BLOCK_TAGS:
             self._end_block()
-        if self._n_open[tag] and (tag in _BLOCK_TAGS or self._open[-1].tag not in _BLOCK_TAGS):
-            while self._close_innermost() != tag:
-                pass
-
-    def _close_innermost(self) -> str:
-        element = self._open.pop()
-        self._n_open[element.tag] -= 1
-        self._n_muted -= element.kind == "muted"
-        if element.tag in _BLOCK_TAGS and element.parts:
-            digest = xxhash.xxh3_64_digest(b"\0".join([element.tag.encode(), *element.parts]))
-            element.stop, element.digest, element.parts = len(self.blocks), int.from_bytes(digest, signed=True), []
-            self.elements.append(element)
-            self._open[-1].parts.append(digest)
-        return element.tag
-
-
-@lru_cache(maxsize=4096)
-def _kind(tag: str, attributes: str, in_article: bool) -> str:
-    """What the markup says of an element: "article", "main", "furniture", "suspect", "plain" or, inline, "muted"."""
-    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    words = set(re.findall("[a-z]+", f"{values.get('class', '')} {values.get('id', '')}"))
-    is_hidden = "hidden" in values or re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", values.get("style", ""))
+        if depths := self._depths[tag]:
+            element = self._open[depths[-1]]
+            if element.parts is not self._open[-1].parts:
+                # Formatting that ends inside a later block, as in <b><p>one</b> two, doesn't end that block.
+                if tag not in _BLOCK_TAGS and tag != "a" and element.kind is Kind.PLAIN:
+                    return
+                self._end_block()
+            self._close_from(depths[-1])
+
+    def _innermost(self, tags: Iterable[str]) -> int:
+        return max((self._depths[tag][-1] for tag in tags if self._depths[tag]), default=0)
+
+    def _close_from(self, depth: int) -> None:
+        while len(self._open) > depth:
+            element = self._open.pop()
+            self._depths[element.tag].pop()
+            self._n_muted -= element.kind is Kind.MUTED
+            if element.parts and element.tag in _BLOCK_TAGS:
+                digest = xxhash.xxh3_64_digest(b"\0".join([element.tag.encode(), *element.parts]))
+                element.stop, element.digest, element.parts = len(self.blocks), int.from_bytes(digest, signed=True), []
+                self.elements.append(element)
+                self._open[-1].parts.append(digest)
+
+
+@lru_cache(maxsize=1024)
+def _kind(tag: str, attributes: str, in_article: bool) -> Kind:
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    words = set(map(str.lower, _NAME_WORD.findall(f"{values.get('class', '')} {values.get('id', '')}")))
+    role = values.get("role", "").lower()
+    is_hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
     is_site_header = not in_article and (tag == "header" or "header" in words) and not words & _ARTICLE_WORDS
-    is_furniture = is_hidden or is_site_header or tag in _FURNITURE_TAGS or values.get("role") in _FURNITURE_ROLES
+    is_furniture = is_hidden or tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES
     if tag not in _BLOCK_TAGS:
-        return "muted" if is_furniture or words & _FURNITURE_WORDS else "plain"
+        return Kind.MUTED if is_furniture or words & _FURNITURE_WORDS else Kind.PLAIN
     if tag in ("html", "body"):
-        return "plain"
-    if is_furniture and tag != "form":
-        return "furniture"
-    if tag == "form" or (words & _FURNITURE_WORDS and tag != "main"):
-        return "suspect"
-    if tag == "article" or values.get("role") == "article":
-        return "article"
-    return "main" if "main" in (tag, values.get("role")) else "plain"
-
-
-def _holds_any(element: Element, numbers: list[int]) -> bool:
-    return any(element.start <= number < element.stop for number in numbers)
-
-
-def _fill(flags: list[bool], element: Element, value: bool) -> None:
-    flags[element.start : element.stop] = [value] * (element.stop - element.start)
+        return Kind.PLAIN
+    if is_furniture:
+        return Kind.FURNITURE
+    if "main" in (tag, role):
+        return Kind.MAIN
+    if tag == "form" or is_site_header or words & _FURNITURE_WORDS:
+        return Kind.SUSPECT
+    return Kind.ARTICLE if "article" in (tag, role) else Kind.PLAIN
+
+
+def _blocks_of(elements: Iterable[Element]) -> set[int]:
+    numbers, reached = set(), 0
+    for start, stop in sorted((element.start, element.stop) for element in elements):
+        numbers.update(range(max(start, reached), stop))
+        reached = max(reached, stop)
+    return numbers
