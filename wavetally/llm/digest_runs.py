@@ -25,18 +25,19 @@ from wavetally.tasks import Batches, map_batches, map_groups
 DIGEST_BYTES = 32
 
 # Entries sort as plain bytes: by digest, and then by the two witnesses that verify it.
+_FOLDS = {"rank": np.minimum, "n_rows": np.add, "n_ranks": np.add}
 _ENTRY = np.dtype(
-    [("digest", "u1", DIGEST_BYTES), ("n_bytes", ">i8"), ("checksum", ">i8"), ("rank", "<i8"), ("n_rows", "<i8")]
+    [("digest", "u1", DIGEST_BYTES), ("n_bytes", ">i8"), ("checksum", ">i8"), *((name, "<i8") for name in _FOLDS)]
 )
 _IDENTITY = np.dtype({"names": ["identity"], "formats": [f"S{DIGEST_BYTES + 16}"], "itemsize": _ENTRY.itemsize})
 _RUN_SCHEMA = "lane long, run binary"
-_GROUP_SCHEMA = "digest binary, n_bytes long, checksum long, rank long, n_rows long"
+_GROUP_SCHEMA = "digest binary, n_bytes long, checksum long, rank long, n_rows long, n_ranks long"
 
 
 def repeated_digests(rows: DataFrame, fan_in: int = 4, entries_per_lane: int = 500_000) -> DataFrame:
     """The entries that occur more than once, each with its smallest ``rank`` and its ``n_rows``.
 
-    ``rows`` has ``digest``, ``n_bytes``, ``checksum`` and ``rank``, without nulls, and is read twice. Entries are
+    ``rows`` has ``digest``, ``n_bytes``, ``checksum`` and a nullable ``rank``, and is read twice. Entries are
     folded only once their lengths and checksums have confirmed the equal digests. ``fan_in`` lanes, a power of two,
     exchange runs in one shuffle; 2 gives the plain binomial tree, and more does several of its rounds at once.
     """
@@ -51,7 +52,8 @@ def repeated_digests(rows: DataFrame, fan_in: int = 4, entries_per_lane: int = 5
     runs = map_batches(numbered, partial(_leaf_runs, rows.rdd.getNumPartitions(), all_bits, first), _RUN_SCHEMA)
     for bits in later:
         runs = map_groups(runs, ["lane"], partial(_merge_and_send, bits), _RUN_SCHEMA)
-    return map_groups(runs, ["lane"], _merge_at_root, _GROUP_SCHEMA)
+    groups = map_groups(runs, ["lane"], _merge_at_root, _GROUP_SCHEMA)
+    return groups.withColumn("rank", F.when(F.col("n_ranks") > 0, F.col("rank"))).drop("n_ranks")
 
 
 def merge_runs(runs: Sequence[np.ndarray]) -> np.ndarray:
@@ -61,8 +63,8 @@ def merge_runs(runs: Sequence[np.ndarray]) -> np.ndarray:
     entries = entries[np.argsort(entries.view(_IDENTITY)["identity"], kind="stable")]
     starts = run_starts(entries.view(_IDENTITY)["identity"])
     merged = entries[starts]
-    merged["rank"] = np.minimum.reduceat(entries["rank"], starts)
-    merged["n_rows"] = np.add.reduceat(entries["n_rows"], starts)
+    for name, fold in _FOLDS.items():
+        merged[name] = fold.reduceat(entries[name], starts)
     return merged
 
 
@@ -72,8 +74,8 @@ def _leaf_runs(n_partitions: int, all_bits: int, bits: int, batches: Batches) ->
     for batch in batches:
         entries = np.ones(batch.num_rows, _ENTRY)
         entries["digest"] = Ragged.of_binary(batch["digest"]).values.reshape(-1, DIGEST_BYTES)
-        for name in ("n_bytes", "checksum", "rank"):
-            entries[name] = batch[name].to_numpy()
+        entries["n_bytes"], entries["checksum"] = batch["n_bytes"], batch["checksum"]
+        entries["rank"], entries["n_ranks"] = batch["rank"].fill_null(2**63 - 1), batch["rank"].is_valid()
         run = merge_runs([entries])
         lanes = batch["partition"][0].as_py() * lanes_per_partition + run["checksum"] % lanes_per_partition
         yield _send(run, lanes & all_bits, bits)

@@ -46,12 +46,12 @@ def text_checksum() -> Column:
     return F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text_checksum")
 
 
-def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+def keep_once(docs: DataFrame, verdicts: DataFrame, checksum: Column) -> DataFrame:
     """The documents that are to stay. Of rows that repeat both id and text, any one stays.
 
-    ``verdicts`` has ``doc_id``, ``text_checksum`` and ``kept`` for every row of ``docs``.
+    ``verdicts`` has ``doc_id``, ``kept`` and, as ``text_checksum``, the ``checksum`` of every row of ``docs``.
     """
-    key, listed_key = F.struct(doc_id(), text_checksum()), F.struct("doc_id", "text_checksum")
+    key, listed_key = F.struct(doc_id(), checksum), F.struct("doc_id", "text_checksum")
     exceptions = materialize(verdicts.groupBy("doc_id", "text_checksum", "kept").count().where("not kept or count > 1"))
     single = filter_by_keys(docs, key, exceptions.select(listed_key), listed=False)
     repeated = exceptions.where("kept")

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from wavetally.bounds import broadcast_if_small
 from wavetally.llm.digest_runs import repeated_digests
-from wavetally.llm.documents import doc_id, filter_by_keys, keep_once, text_checksum
+from wavetally.llm.documents import doc_id, filter_by_keys, keep_once, whole_text
 from wavetally.session import materialize
 
 _IDENTITY = ["digest", "n_bytes", "checksum"]
-_LAST_RANK = 2**63 - 1
 
 
 class DigestCollisionError(RuntimeError):
@@ -51,28 +50,28 @@ class ExactDedup:
 
     def drop(self, docs: DataFrame) -> DataFrame:
         """Exactly one row of each text, with all its columns."""
-        return keep_once(docs, self._verdicts(docs))
+        return keep_once(docs, self._verdicts(docs), identity_of(self._text())["checksum"])
+
+    def _text(self) -> Column:
+        return F.coalesce(self.normalise(whole_text()), F.lit("")) if self.normalise else whole_text()
 
     def _verdicts(self, docs: DataFrame) -> DataFrame:
-        text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-        text = F.coalesce(self.normalise(text), F.lit("")) if self.normalise else text
-        texts = docs.select(doc_id(), text_checksum(), text.alias("text")).withColumns(identity_of(F.col("text")))
+        texts = docs.select(doc_id(), self._text().alias("text")).withColumns(identity_of(F.col("text")))
         rows = materialize(texts.drop("text"))
 
-        rank = F.coalesce(self._rank(F.col("doc_id")), F.lit(_LAST_RANK))
+        rank = self._rank(F.col("doc_id"))
         groups = materialize(repeated_digests(rows.select(*_IDENTITY, rank.alias("rank")), self.fan_in))
         if self.compare_texts:
             _confirm_equal(texts, groups)
 
-        best = self._rank(F.nullif("rank", F.lit(_LAST_RANK)))
-        keep_id = F.coalesce(best, "doc_id")
+        keep_id = F.coalesce(self._rank(F.col("rank")), "doc_id")
         return rows.join(broadcast_if_small(groups), _IDENTITY, "left").select(
             "doc_id",
             keep_id.alias("keep_id"),
             F.coalesce("n_rows", F.lit(1)).alias("group_size"),
             keep_id.eqNullSafe(F.col("doc_id")).alias("kept"),
             F.lower(F.hex("digest")).alias("text_sha256"),
-            "text_checksum",
+            F.col("checksum").alias("text_checksum"),
         )
 
     def _rank(self, ids: Column) -> Column:

@@ -71,7 +71,7 @@ class JaccardJoin:
     def drop_near_duplicates(self, docs: DataFrame) -> DataFrame:
         """The row with the smallest id of each component, with all its columns."""
         is_first = F.expr("doc_id <=> component_id and text_checksum = first_checksum")
-        return keep_once(docs, self._components(docs).withColumn("kept", is_first))
+        return keep_once(docs, self._components(docs).withColumn("kept", is_first), text_checksum())
 
     @property
     def _ratio(self) -> Fraction:
