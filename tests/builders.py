@@ -93,10 +93,11 @@ def csv_line(values: Iterable[Any]) -> str:
     return text.getvalue().removesuffix("\r\n")
 
 
-def csv_lines(rows: Iterable[Record], schema: StructType = RESULTS) -> list[str]:
-    """A file's header and records, in the published layout."""
+def csv_lines(rows: Iterable[Record], layout: StructType | Sequence[str] = RESULTS) -> list[str]:
+    """A file's header and records, with the published headings for the columns that have one."""
+    names = layout.names if isinstance(layout, StructType) else layout
     headers = {name: header for header, name in PUBLISHED_HEADERS.items()}
-    return [csv_line(map(headers.get, schema.names)), *(csv_line(map(row.get, schema.names)) for row in rows)]
+    return [csv_line(map(headers.get, names, names)), *(csv_line(map(row.get, names)) for row in rows)]
 
 
 def write_csv(path: Path, lines: Iterable[str], encoding: str = "utf-8") -> str:

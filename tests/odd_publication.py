@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 from pathlib import Path
 
 from tests.builders import WAVES, Record, csv_lines, listing, result, revision, write_parquet
@@ -13,10 +14,11 @@ LARGEST_INT = 2**31 - 1
 # The last two sort one way by code point and the other way in UTF-16.
 ITEMS = [*"ABCDEFGHIJ", "a", "A ", "Q73x", "Q173", "\N{FULLWIDTH DIGIT ONE}", "\U0001f600"]
 SEGMENTS = ["age=a", "age=b", "age=c=d", "=x", "=y", "site=é", "site=z", " ", "", "plain"]
+FURTHER_COLUMNS = {"Batch": "007", 'Sheet "no.", b': " a=\r ", "wave ": None, "extras": "x"}
 
 
 def write_odd_publication(folder: Path, seed: int) -> str:
-    """Write all five inputs and return the folder."""
+    """Write all inputs and return the folder."""
     dice = random.Random(seed)
     results, listings = _results(dice), _listings(dice)
     write_parquet(folder / "survey_results.parquet", results, schema.RESULTS)
@@ -24,6 +26,9 @@ def write_odd_publication(folder: Path, seed: int) -> str:
     write_parquet(folder / "result_revisions.parquet", _revisions(dice, results), schema.REVISIONS)
     write_parquet(folder / "results_csv_lines.parquet", _result_lines(dice), schema.CSV_LINES)
     write_parquet(folder / "taxonomy_csv_files.parquet", _taxonomy_files(dice), schema.CSV_FILES)
+    write_parquet(folder / "census_results.parquet", _census(dice), schema.RESULTS)
+    write_parquet(folder / "mixed_results_csv_lines.parquet", _mixed_result_lines(dice), schema.CSV_LINES)
+    write_parquet(folder / "mixed_taxonomy_csv_files.parquet", _mixed_taxonomy_files(dice), schema.CSV_FILES)
     return str(folder)
 
 
@@ -104,3 +109,35 @@ def _taxonomy_files(dice: random.Random) -> list[tuple]:
     header, *records = (line.encode("latin-1", "replace") for line in csv_lines(_listings(dice), schema.TAXONOMY))
     first = b"\xef\xbb\xbf" + b"\r\n".join([header, *records[:9], b"", b""])
     return [(1, first), (2, b"\n".join([header, *records[9:]])), (3, header), (4, b"")]
+
+
+def _census(dice: random.Random) -> list[Record]:
+    rows = []
+    for org1, item, org2 in product(range(12), ITEMS[-8:], range(5)):
+        sizes = [None, 9999, 0, -2, LARGEST_INT, *(range(3, 25) if org2 == 0 else [1, 2, 2, 3, 5, 8] * 3)]
+        for _ in range(dice.choice([0, 1, 1, 1, 1, 2])):
+            figures = {"n_responses": dice.choice(sizes), "score100": dice.choice([None, 9999, 0, 40, 55, 70, 104])}
+            rows.append(result(item, org1=org1, org2=org2, segment=dice.choice([None] * 9 + [" "]), **figures))
+    return rows
+
+
+def _shuffled_layout(dice: random.Random, names: list[str]) -> list[str]:
+    layout = [name for name in names if name not in schema.OPTIONAL_COLUMNS or dice.random() < 0.5]
+    layout += dice.sample(list(FURTHER_COLUMNS), dice.randrange(4))
+    return dice.sample(layout, len(layout))
+
+
+def _mixed_result_lines(dice: random.Random) -> list[tuple]:
+    rows, numbered = [row | FURTHER_COLUMNS for row in _results(dice) if row["segment"] != ""], []
+    for file_id in range(6):
+        junk = result(**{dice.choice(schema.MEASURES): dice.choice(["x", "12f", "9" * 400])})
+        header, *lines = csv_lines([*rows[file_id::6], junk], _shuffled_layout(dice, schema.RESULTS.names))
+        start = dice.choice(["", "\N{BYTE ORDER MARK}"]) + dice.choice([header, header.lower()])
+        numbered += [(file_id, *line) for line in enumerate([start, "", header, lines[0] + ",", "1,2", *lines], 1)]
+    return numbered
+
+
+def _mixed_taxonomy_files(dice: random.Random) -> list[tuple]:
+    rows = [row | FURTHER_COLUMNS for row in _listings(dice)]
+    files = (csv_lines(rows[number::3], _shuffled_layout(dice, schema.TAXONOMY.names)) for number in range(3))
+    return list(enumerate("\r\n".join(lines).encode("latin-1", "replace") for lines in files))

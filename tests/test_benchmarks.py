@@ -80,3 +80,13 @@ def test_group_counts_stay_close_beyond_the_size_of_the_sketch(spark):
     cell = ("2019 + id % 2 AS wave", "'A' AS item", "id div 4 AS org1", "0 AS org2", "NULL AS segment")
     counts = benchmarks.scored_group_counts(spark.range(800_000).selectExpr(*cell, "50 AS score100"))
     np.testing.assert_allclose([row.n_groups for row in counts.collect()], [200_000] * 4, rtol=0.05)
+
+
+@pytest.mark.parametrize("n_groups", [3_000, 100_000])
+def test_group_counts_ignore_repeats_order_and_partitioning(spark, n_groups):
+    cell = ("2019 + id % 2 AS wave", "string(id % 3) AS item", "id div 6 AS org1", "0 AS org2", "NULL AS segment")
+    rows = spark.range(6 * n_groups).selectExpr(*cell, "50 AS score100")
+    doubled = rows.union(rows).repartition(5).sortWithinPartitions("item", "org1", ascending=False)
+    plain, repeated = (benchmarks.scored_group_counts(side).drop("n_rows").collect() for side in (rows, doubled))
+    assert_same_rows(plain, repeated)
+    np.testing.assert_allclose([row.n_groups for row in plain], [n_groups] * 10, rtol=0.03)

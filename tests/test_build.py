@@ -14,6 +14,7 @@ from wavetally.queries import groups, groups_sql, tables
 from wavetally.queries.ingestion_sql import BUILT_TABLES_SQL, WITH_CSV_PUBLICATION
 from wavetally.queries.tables_sql import ANALYSIS_RESULTS_SQL
 from wavetally.sources.publication import read_result_lines, read_taxonomy_files
+from wavetally.sources.results_csv import STANDARD_LAYOUT
 from wavetally.sources.store import MissingTableError, TableStore
 from wavetally.spec import SurveySpec
 
@@ -23,7 +24,8 @@ STATISTICS = {"subtheme_scores", "wave_changes", "item_correlations", "shift_tes
 @pytest.fixture(scope="module")
 def built(spark, odd_dir, tmp_path_factory):
     store = TableStore(spark, tmp_path_factory.mktemp("built"))
-    build.build_tables(spark, read_result_lines(spark, odd_dir), read_taxonomy_files(spark, odd_dir), store.folder)
+    sources = read_result_lines(spark, odd_dir), read_taxonomy_files(spark, odd_dir)
+    build.build_tables(spark, *sources, store.folder, csv=STANDARD_LAYOUT)
     return store
 
 
@@ -64,19 +66,31 @@ def test_an_unfinished_table_is_built_again_with_what_derives_from_it(built, cop
 
 def test_a_rebuild_leaves_nothing_of_the_earlier_publication(spark, built, copy, tmp_path):
     sources = write_csv_publication(tmp_path, [result("new", 2030)], [listing("new")])
-    sizes = dict(rows_of(build.build_tables(spark, *sources, copy.folder, rebuild=True).select("table_name", "n_rows")))
+    summary = build.build_tables(spark, *sources, copy.folder, rebuild=True, csv=STANDARD_LAYOUT)
+    sizes = dict(rows_of(summary.select("table_name", "n_rows")))
     assert sizes == {name: int(name in build.CORE_TABLES) for name in build.TABLES}
     assert all(copy.read(name).dtypes == built.read(name).dtypes for name in build.TABLES)
     assert built_by(build.run_build(copy, None)) == set()
 
 
-def test_a_rebuild_that_stops_never_mixes_two_publications(spark, copy, tmp_path):
-    sources = write_csv_publication(tmp_path, series("new"), [listing("new", subtheme_id="junk")])
-    with pytest.raises(Exception, match="Malformed taxonomy record"):
-        build.build_tables(spark, *sources, copy.folder, rebuild=True)
-    assert lineage.current_tables(copy) == {"raw"}
-    with pytest.raises(MissingTableError, match="out of date"):
-        exploration.exploration_reports(copy)
+@pytest.mark.parametrize("failure", ["PATH_NOT_FOUND", "Malformed taxonomy record"])
+def test_a_failed_rebuild_leaves_the_earlier_publication_whole(spark, built, copy, tmp_path, failure):
+    results, taxonomy = write_csv_publication(tmp_path, series("new"), [listing("new", subtheme_id="junk")])
+    before = files_in(copy.folder)
+    with pytest.raises(Exception, match=failure):
+        build.build_tables(spark, results + "x" * (failure == "PATH_NOT_FOUND"), taxonomy, copy.folder, rebuild=True)
+    assert files_in(copy.folder) == before
+    assert lineage.current_tables(copy) == set(build.TABLES)
+    assert_same_rows(*(exploration.exploration_reports(side)["theme_narrative"] for side in (copy, built)))
+
+
+def test_the_whole_populations_rows_are_read_without_the_details(copy):
+    expected = rows_of(copy.read("overall_results"))
+    # The files of the details are damaged on purpose.
+    for file in Path(copy.path("raw")).glob("*/_level=detail/*.parquet"):
+        file.write_bytes(b"not Parquet")
+    build.run_build(copy, None, ["overall_results"], rebuild=True)
+    assert_same_rows(copy.read("overall_results"), expected)
 
 
 def test_a_core_build_stores_five_tables_and_no_others(spark, store, tmp_path):
@@ -102,13 +116,14 @@ def test_a_table_cannot_be_built_without_its_inputs(store):
 
 def test_a_new_wave_is_loaded_once_and_refreshes_the_stable_flags_of_all(spark, store, tmp_path):
     rows = series("kept") + series("dropped")[:3]
-    loading.load_results_csv(store, write_csv_publication(tmp_path, [r for r in rows if r["wave"] < 2024], [])[0])
+    earlier, _ = write_csv_publication(tmp_path, [row for row in rows if row["wave"] < 2024], [])
+    loading.load_results_csv(store, earlier, STANDARD_LAYOUT)
     build.run_build(store, None, ["overall_results"])
     assert_same_rows(loading.wave_summary(store), [(wave, 2, 2) for wave in (2019, 2020, 2022)])
 
     first_wave = files_in(f"{store.path('raw')}/wave=2019")
-    for _ in range(2):
-        loading.load_wave(store, frame(spark, rows), 2024)
+    for withdrawn_later in ([result(wave=2024, org1=1)], []):
+        loading.load_wave(store, frame(spark, rows + withdrawn_later), 2024)
     assert_same_rows(loading.wave_summary(store), [(2019, 2, 1), (2020, 2, 1), (2022, 2, 1), (2024, 1, 1)])
     assert_same_rows(store.read("raw"), frame(spark, rows))
     assert files_in(f"{store.path('raw')}/wave=2019") == first_wave
@@ -133,6 +148,7 @@ def test_an_export_replaces_earlier_reports_and_changes_no_table(spark, built, s
     assert len(store.receipts()) == 9
     assert {row.report for row in sizes} == set(store.receipts()) - {"subtheme_trends"}
     assert {row.theme for row in sizes if row.report not in ("list_themes", "theme_trends")} == {"Theme 1"}
+    assert "more than its p-value" in store.read("theme_narrative").first().guidance
 
 
 def test_group_tables_built_together_match_their_sql(spark, odd_dir, store):

@@ -33,18 +33,18 @@ def test_from_files_of_another_layout_to_reports_and_a_further_wave(run, store,
     tables = ("--tables", store.folder)
 
     assert "is missing" in run("status", *tables)
-    assert "shift_tests" in run("build", "--results", results, "--taxonomy", taxonomy, "--infer-layout", *tables)
+    assert "shift_tests" in run("build", "--results", results, "--taxonomy", taxonomy, *tables)
     assert "Wording of" in run("status", *tables)
-    assert "north" in run("sql", "SELECT DISTINCT REGION FROM raw", *tables)
-    assert "field_count|made-up junk" in run("rejects", "--results", results, "--infer-layout", *tables)
+    assert "REGION=north" in run("sql", "SELECT DISTINCT extras FROM raw", *tables)
+    assert "field_count|made-up junk" in run("rejects", "--results", results, *tables)
 
     run("reports", "--output", tmp_path / "reports", *tables)
     narrative = run("sql", "SELECT summary FROM theme_narrative", "--tables", tmp_path / "reports", "--width", 0)
     assert "(-4.5 points)" in narrative
 
     further = write_csv(tmp_path / "2026.csv", with_extra_column(csv_lines([result("A", 2026, score100=61)])))
-    assert "no sound record" in run("load-wave", 2025, "--results", further, "--infer-layout", *tables, status=1)
-    run("load-wave", 2026, "--results", further, "--infer-layout", *tables)
+    assert "no sound record" in run("load-wave", 2025, "--results", further, *tables, status=1)
+    run("load-wave", 2026, "--results", further, *tables)
     assert exploration_reports(store)["theme_narrative"].first().summary.startswith("Theme 1, 2024 to 2026.")
 
     receipts = store.receipts()
@@ -73,6 +73,9 @@ def test_a_stream_catches_up_and_stops(run, store, tmp_path):
 
 def test_mistakes_are_explained(run, store, small_dir, tmp_path):
     assert "run a build" in run("reports", "--tables", store.folder, "--output", tmp_path / "reports", status=1)
+    headless = write_csv(tmp_path / "results.csv", csv_lines(series("A"))[1:])
+    assert "required column SURVEYR" in run("rejects", "--results", headless, "--tables", store.folder, status=1)
+    run("rejects", "--results", headless, "--tables", store.folder, "--by-position")
     assert "narrowed by theme" in run("query", "list_waves", "--data", small_dir, "--theme", "Pay", status=1)
 
 

@@ -13,9 +13,10 @@ from pyspark.errors import SparkRuntimeException
 from tests.builders import csv_lines, frame, listing, result, write_csv
 from tests.comparing import assert_same_rows, rows_of
 from wavetally.schema import CSV_FILES, CSV_LINES, RESULTS, TAXONOMY
-from wavetally.sources.inference import infer_column_types, infer_schema
+from wavetally.sources.headers import LayoutError
+from wavetally.sources.inference import infer_column_types
 from wavetally.sources.lines import read_numbered_lines
-from wavetally.sources.results_csv import read_results_csv, rejected_lines
+from wavetally.sources.results_csv import ANY_LAYOUT, STANDARD_LAYOUT, ResultsCsv
 from wavetally.sources.taxonomy_csv import read_taxonomy_csv
 
 HEADER, SOUND = csv_lines([result()])
@@ -45,38 +46,43 @@ def numbered(spark, lines):
     return frame(spark, [(1, number, line) for number, line in enumerate(lines, 1)], CSV_LINES)
 
 
-def test_every_line_is_header_kept_or_rejected_whichever_columns_are_read(spark, tmp_path):
+@pytest.fixture(params=[ANY_LAYOUT, STANDARD_LAYOUT], ids=["by header", "by position"], scope="module")
+def csv(request):
+    return request.param
+
+
+def test_every_line_is_header_kept_or_rejected_whichever_columns_are_read(spark, tmp_path, csv):
     path = write_csv(tmp_path / "results.csv", [HEADER, SOUND, *MALFORMED, SOUND], "utf-8-sig")
-    kept = read_results_csv(spark, path)
+    kept = csv.read(spark, path)
     assert kept.count() == 2
     assert rows_of(kept.select("item")) == [("A",), ("A",)]
-    rejected = rejected_lines(read_numbered_lines(spark, path)).select("line_no", "line_text", "reason")
+    rejected = csv.rejected_lines(read_numbered_lines(spark, path)).select("line_no", "line_text", "reason")
     assert_same_rows(rejected, [(number, *case) for number, case in enumerate(MALFORMED.items(), 3)])
 
 
-def test_numbers_may_be_signed_quoted_or_padded_with_zeros(spark):
+def test_numbers_may_be_signed_quoted_or_padded_with_zeros(spark, csv):
     line = '"2019",A,07,+000,"", ,9999,-1,,,,.5,,,,,,,,5e-1,,'
-    row = read_results_csv(spark, numbered(spark, [HEADER, line])).first()
+    row = csv.read(spark, numbered(spark, [HEADER, line])).first()
     assert row[:8] == (2019, "A", 7, 0, None, " ", 9999, -1)
     assert (row.agree, row.score5, row.footnote) == (0.5, 0.5, None)
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.text(' ,"\\\'#;\taé\U0001f600', min_size=1, max_size=6), min_size=60, max_size=60))
-def test_any_text_survives_a_round_trip_through_results_lines(spark, texts):
+def test_any_text_survives_a_round_trip_through_results_lines(spark, csv, texts):
     rows = [result(text, segment=text[::-1], footnote=text * 3) for text in texts]
-    assert_same_rows(read_results_csv(spark, numbered(spark, csv_lines(rows))), frame(spark, rows))
+    assert_same_rows(csv.read(spark, numbered(spark, csv_lines(rows))).drop("extras"), frame(spark, rows))
 
 
 def test_results_encoding_is_an_option_and_a_wrong_one_loses_no_row(spark, tmp_path):
     path = write_csv(tmp_path / "results.csv", csv_lines([result(org_name="Café")]), "latin-1")
-    assert read_results_csv(spark, path, encoding="ISO-8859-1").first().org_name == "Café"
-    assert read_results_csv(spark, path).first().org_name == "Caf\N{REPLACEMENT CHARACTER}"
+    assert ResultsCsv(encoding="ISO-8859-1").read(spark, path).first().org_name == "Café"
+    assert ANY_LAYOUT.read(spark, path).first().org_name == "Caf\N{REPLACEMENT CHARACTER}"
 
 
 def test_results_may_be_compressed(spark, tmp_path):
     (tmp_path / "results.csv.gz").write_bytes(gzip.compress("\n".join([HEADER, *[SOUND] * 50]).encode()))
-    assert read_results_csv(spark, str(tmp_path)).count() == 50
+    assert ANY_LAYOUT.read(spark, str(tmp_path)).count() == 50
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, set_conf):
@@ -132,8 +138,42 @@ def test_a_type_must_fit_99_percent_of_the_values(spark):
     assert_same_rows(infer_column_types(numbered(spark, lines)), profile)
 
 
-def test_an_inferred_layout_renames_known_columns_and_keeps_the_others(spark):
-    lines = numbered(spark, ['QUESTION,"Dept. no",surveyr,reason', "7,12,2019,x", "8,13,soon,y"])
-    rows = read_results_csv(spark, lines, infer_schema(lines, RESULTS))
-    assert rows.dtypes == [("item", "string"), ("Dept. no", "bigint"), ("wave", "int"), ("reason", "string")]
-    assert rows_of(rows) == [("7", 12, 2019, "x")]
+def test_line_1_gives_no_row_even_if_it_is_a_sound_record(spark, tmp_path, set_conf):
+    write_csv(tmp_path / "a.csv", [SOUND] * 30)
+    write_csv(tmp_path / "b.csv", ["", SOUND])
+    set_conf("spark.sql.files.maxPartitionBytes", 300)
+    assert STANDARD_LAYOUT.read(spark, str(tmp_path)).count() == 29 + 1
+    assert STANDARD_LAYOUT.read(spark, numbered(spark, [SOUND] * 30)).count() == 29
+
+
+def test_a_bare_carriage_return_is_text(spark, tmp_path, csv):
+    path = write_csv(tmp_path / "results.csv", csv_lines([result(org_name="a\rb", footnote="c\r")]))
+    assert rows_of(csv.read(spark, path).select("org_name", "footnote")) == [("a\rb", "c\r")]
+
+
+def test_each_file_is_bound_by_its_own_header_and_keeps_its_unknown_columns(spark, tmp_path, set_conf):
+    row = result(score100=61, n_responses=400, footnote="f", **{"Dept. no": "007", "reason": " x", "unused": ""})
+    swapped = [{"score100": "n_responses", "n_responses": "score100"}.get(name, name) for name in RESULTS.names]
+    header, *lines = csv_lines([row] * 20, ["reason", *reversed(RESULTS.names[:-2]), "unused", "Dept. no"])
+    write_csv(tmp_path / "a.csv", csv_lines([row], swapped))
+    write_csv(tmp_path / "b.csv", [",".join(f'"{name}"' for name in header.lower().split(",")), *lines, SOUND])
+    set_conf("spark.sql.files.maxPartitionBytes", 400)
+    found = ANY_LAYOUT.read(spark, str(tmp_path)).select("score100", "n_responses", "footnote", "extras")
+    assert_same_rows(found, [(61, 400, "f", []), *[(61, 400, None, ["DEPT. NO=007", "REASON= x"])] * 20])
+
+
+@pytest.mark.parametrize(
+    ("header", "problem"),
+    [(HEADER.replace("ANSCOUNT", "N"), "lacks the required column ANSCOUNT"), (HEADER + ",Agree", "twice: AGREE")],
+)
+def test_a_faulty_header_is_named(spark, tmp_path, header, problem):
+    write_csv(tmp_path / "a.csv", [HEADER, SOUND])
+    write_csv(tmp_path / "b.csv", [header])
+    with pytest.raises(LayoutError, match=f"b.csv .*{problem}"):
+        ANY_LAYOUT.read(spark, str(tmp_path))
+
+
+def test_a_taxonomy_file_must_have_every_heading(spark, tmp_path):
+    path = write_csv(tmp_path / "taxonomy.csv", csv_lines([listing("A")], TAXONOMY.names[:-1]))
+    with pytest.raises(LayoutError, match="SUBINDICATORENG"):
+        read_taxonomy_csv(spark, path)

@@ -6,7 +6,7 @@ import pytest
 
 from tests.builders import write_parquet
 from wavetally import schema
-from wavetally.queries import benchmarks, groups, ingestion, models, reports, revisions
+from wavetally.queries import benchmarks, disclosure, groups, ingestion, models, reports, revisions
 
 
 @pytest.fixture(scope="module")
@@ -16,6 +16,9 @@ def empty_dir(tmp_path_factory):
     write_parquet(folder / "survey_taxonomy.parquet", [], schema.TAXONOMY)
     write_parquet(folder / "result_revisions.parquet", [], schema.REVISIONS)
     write_parquet(folder / "results_csv_lines.parquet", [], schema.CSV_LINES)
+    write_parquet(folder / "census_results.parquet", [], schema.RESULTS)
+    write_parquet(folder / "mixed_results_csv_lines.parquet", [], schema.CSV_LINES)
+    write_parquet(folder / "mixed_taxonomy_csv_files.parquet", [], schema.CSV_FILES)
     return str(folder)
 
 
@@ -23,6 +26,8 @@ def empty_dir(tmp_path_factory):
     "query",
     [
         ingestion.infer_results_schema,
+        ingestion.build_from_mixed_layouts,
+        disclosure.protect_withheld_results,
         reports.export_exploration_reports,
         groups.group_coverage,
         groups.item_clusters,

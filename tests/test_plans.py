@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
+from tests.builders import frame, history_of, result, revision, series
+from tests.comparing import assert_same_rows
+from wavetally import bounds
 from wavetally.bounds import broadcast_if_small
+from wavetally.operators import cleaning, panel
+from wavetally.plans.revising import RevisedResults
 from wavetally.queries import benchmarks, groups, quality, reports, tables
+from wavetally.schema import REVISIONS
 
 
 @pytest.fixture
@@ -27,6 +34,16 @@ def result_scans(plan):
     return [line for line in plan.splitlines() if "FileScan" in line and "survey_results" in line]
 
 
+def routes_to(plan, folder):
+    """For each scan of a folder, the operators above it, outermost first."""
+    above = {}
+    for line in plan.splitlines():
+        depth = re.match(r"[ :+-]*", line).end()
+        above = {level: operator for level, operator in above.items() if level < depth} | {depth: line}
+        if "FileScan" in line and folder in line:
+            yield " ".join(above.values())
+
+
 def shuffles_by_group(plan):
     return len(re.findall(r"Exchange hashpartitioning\(org1", plan))
 
@@ -87,3 +104,39 @@ def test_group_scores_scan_six_columns_once_and_reuse_their_partitioning(spark,
 def test_no_python_no_cross_join_and_no_gathered_group(spark, small_dir, plan_of, query):
     plan = plan_of(query(spark, small_dir))
     assert not re.search("Python|MapInArrow|CartesianProduct|BroadcastNestedLoopJoin|collect_(list|set)", plan)
+
+
+def test_rankings_aggregate_the_cells_once_and_broadcast_a_measured_histogram(spark, small_dir, plan_of, monkeypatch):
+    aggregations = Mock(wraps=cleaning.unit_scores)
+    monkeypatch.setattr("wavetally.operators.benchmarks.unit_scores", aggregations)
+    plan = plan_of(benchmarks.unit_rankings(spark, small_dir))
+    assert aggregations.call_count == 1 and not result_scans(plan)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    monkeypatch.setattr(bounds, "MAX_BROADCAST_BYTES", 0)
+    assert "BroadcastHashJoin" not in plan_of(benchmarks.unit_rankings(spark, small_dir))
+
+
+@pytest.mark.parametrize(("max_bytes", "n_filtered_shuffles"), [(100_000, 0), (1_000, 1)])
+def test_reading_revised_results_shuffles_no_untouched_group(
+    spark, store, plan_of, monkeypatch, max_bytes, n_filtered_shuffles
+):
+    monkeypatch.setattr(bounds, "MAX_BROADCAST_BYTES", max_bytes)
+    table = RevisedResults(store)
+    table.publish(frame(spark, [result(str(item), org1=org1) for org1 in range(3) for item in range(60)]))
+    table.merge(frame(spark, [revision(item, 0, True, item=str(item), org1=1) for item in range(50)], REVISIONS))
+    assert_same_rows(table.read().groupBy("org1").count(), [(0, 60), (1, 10), (2, 60)])
+
+    routes = list(routes_to(plan_of(table.read()), "v0000000001"))
+    shuffled = [route for route in routes if "Exchange hashpartitioning" in route]
+    assert (len(routes), len(shuffled)) == (1 + n_filtered_shuffles, n_filtered_shuffles)
+    assert all(re.search("Exchange hashpartitioning.*BroadcastHashJoin.*LeftSemi", route) for route in shuffled)
+
+
+def test_2000_stray_waves_keep_the_answers_and_the_width_of_the_history(spark):
+    strays = [result("stray", wave, org1=1) for wave in range(3000, 5000)]
+    plain, cluttered = (history_of(spark, rows, grouped=True) for rows in (series("A"), series("A") + strays))
+    assert cluttered.frame.columns == plain.frame.columns
+    flags = panel.panel_items(cluttered).select("item", "n_waves", "n_scored_rows", "is_stable", "in_panel")
+    assert_same_rows(flags, [("A", 4, 4, False, False), ("stray", 2000, 2000, False, False)])
+    coverage = panel.group_coverage(cluttered).drop("org2", "segment")
+    assert_same_rows(coverage, [(0, 4, 4, 1, 1, 0, 0), (1, 2000, 2000, 1, 1, 0, 0)])

@@ -9,6 +9,7 @@ from tests.comparing import assert_same_rows
 from wavetally.operators.trends import group_subtheme_scores
 from wavetally.plans.revising import RevisedResults, StoredGroupScores
 from wavetally.schema import REVISIONS
+from wavetally.spec import SurveySpec
 
 PUBLISHED = [*series("A"), *series("A", org1=1), *series("A", segment="age=a")]
 
@@ -60,6 +61,14 @@ def test_a_wave_that_appears_or_vanishes_affects_every_group(spark, scores):
     assert_same_rows(refresh(spark, scores, [added, withdrawn]).select("change"), [("added",)] * 12)
 
 
+@pytest.mark.parametrize(("subtheme_id", "spec"), [(2, SurveySpec()), (1, SurveySpec(excluded_prefixes=("A",)))])
+def test_another_taxonomy_or_other_settings_rescore_every_group(spark, store, scores, subtheme_id, spec):
+    listings = [listing("A", subtheme_id)]
+    refresh(spark, StoredGroupScores(store, items_of(spark, listings), spec), [revision(1, 0, score100=80)])
+    rebuilt = history_of(spark, [result(score100=80), *PUBLISHED[1:]], listings, grouped=True, spec=spec)
+    assert_same_rows(scores.table.read(), group_subtheme_scores(rebuilt))
+
+
 def test_no_revisions_change_nothing(spark, scores):
     assert refresh(spark, scores, []).isEmpty()
     assert scores.table.read().count() == 12

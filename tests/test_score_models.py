@@ -40,6 +40,23 @@ def test_units_with_no_item_in_common_are_all_average(spark):
     assert_same_rows(adjusted, [(90.0, 60.0), (30.0, 60.0), (0.0, 0.0)])
 
 
+def test_a_unit_with_6000_codes_of_its_own_keeps_its_effect(spark):
+    dice = np.random.default_rng(3)
+    rows = [(1, unit, 2024, item, float(dice.integers(101))) for unit in range(20) for item in "ABC"[: 1 + unit % 3]]
+    # Codes that only one unit has say nothing about it, and at this score they leave the wave's mean as it is.
+    strays = [(1, 5, 2024, f"stray {number}", float(np.mean([row[-1] for row in rows]))) for number in range(6000)]
+    sides = (adjustment.adjusted_unit_scores(frame(spark, side, UNIT_SCORES)) for side in (rows, rows + strays))
+    assert_same_rows(*(side.select("org2", "adjusted_score") for side in sides), tolerance=1e-7)
+
+
+def test_pair_sums_are_tiled_over_long_sheets(spark):
+    scores = np.random.default_rng(5).integers(101, size=(4, sheets.ITEMS_PER_BLOCK + 50)).astype(float)
+    rows = [(1, unit, 2024, f"{item:04}", score) for (unit, item), score in np.ndenumerate(scores)]
+    found = sheets.item_co_moments(frame(spark, rows, UNIT_SCORES)).orderBy("item_a", "item_b").toArrow()
+    expected = 3 * np.cov(scores.T)[np.triu_indices(scores.shape[1], 1)]
+    np.testing.assert_allclose(found["co_moment"], expected, atol=1e-6)
+
+
 def test_thousands_of_stray_item_codes_change_no_correlation(spark):
     dice = np.random.default_rng(4)
     rows = [(1, unit, 2024, item, float(dice.integers(101))) for unit in range(600) for item in "AB"]
@@ -72,6 +89,10 @@ def test_factors_reveal_which_subthemes_are_real(spark):
     assert len(set(zip(fitted.factor, (trait for _, trait in planted), strict=True))) == fitted.factor.nunique() == 3
     np.testing.assert_allclose(fitted.loading, 0.8, atol=0.05)
     assert fitted.item[~fitted.fits_subtheme].tolist() == ["I06"]
+    assert fitted.converged.all() and (fitted.n_factors == 3).all()
+    assert fitted.held_out_error.max() < 0.07 < 0.2 < fitted.one_factor_error.min()
+    cut_short = factors.item_factor_model(frame(spark, rows, UNIT_SCORES), items, n_factors=3, max_steps=2)
+    assert rows_of(factors.subtheme_validity(cut_short).select("converged").distinct()) == [(False,)]
     verdicts = factors.subtheme_validity(model).select("subtheme_id", "verdict")
     assert_same_rows(verdicts, enumerate(["distinct", "split", "merged", "merged", "untestable"], 1))
 

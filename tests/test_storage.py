@@ -41,6 +41,26 @@ def test_a_write_that_stops_leaves_no_complete_table(store, pairs):
         store.read("table")
 
 
+def test_a_failed_replacement_keeps_the_table_and_leaves_no_files(store, pairs):
+    store.write("table", pairs(("a", 1)))
+    with pytest.raises(Exception, match="stopped"):
+        store.write("table", failing(pairs(("a", 2))))
+    assert_same_rows(store.read("table"), [("a", 1)])
+    assert store.superseded_folders() == []
+
+
+def test_drafted_tables_appear_together_and_earlier_readers_can_finish(store, pairs):
+    store.write("first", pairs(("a", 1)))
+    earlier = store.pinned()
+    with store.replacing() as draft:
+        draft.write("first", pairs(("a", 2)))
+        draft.write("second", draft.read("first"))
+        assert store.receipts() == earlier.receipts()
+    assert_same_rows(store.read("first").union(store.read("second")), [("a", 2)] * 2)
+    assert_same_rows(earlier.read("first"), [("a", 1)])
+    assert store.superseded_folders() == [earlier.path("first")]
+
+
 def test_a_receipt_cut_short_does_not_count(store, pairs):
     store.write("table", pairs(("a", 1)))
     receipt = Path(store.path("table"), "_receipt.json")
@@ -98,6 +118,15 @@ def test_upserts_replace_all_rows_of_a_key_also_across_compaction(store, pairs):
     assert_same_rows(before_compaction, expected)
 
 
+def test_a_writer_removes_its_own_versions_a_cycle_after_they_are_superseded(store, pairs):
+    KeyedTable(store, "table", ["key"]).replace(pairs(("earlier run", 0)))
+    table = KeyedTable(store, "table", ["key"], max_increments=1)
+    for value in range(3):
+        table.upsert(pairs(("a", value)))
+    assert sorted(int(folder.name[1:]) for folder in Path(store.path("table")).iterdir()) == [1, 5, 6, 7]
+    assert_same_rows(table.read(), [("earlier run", 0), ("a", 2)])
+
+
 def test_an_upsert_that_stops_leaves_the_earlier_version(store, pairs):
     table = KeyedTable(store, "table", ["key"])
     table.upsert(pairs(("a", 1)))

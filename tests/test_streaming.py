@@ -5,14 +5,18 @@ from __future__ import annotations
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import csv_lines, frame, items_of, listing, result, revision, write_csv, write_parquet
 from tests.comparing import assert_same_rows
 from wavetally.plans.build import run_build
 from wavetally.schema import RESULTS, REVISIONS
+from wavetally.sources.results_csv import STANDARD_LAYOUT
 from wavetally.spec import DEFAULT_SPEC
 from wavetally.streaming import ingest, jobs, revisions, scores
+from wavetally.streaming.alerts import ALERTS, PUBLISHED_SCORES, follow_alerts, index_published_scores
+from wavetally.streaming.runner import STATE_STORE_DEFAULTS, parquet_stream
 
 
 @pytest.fixture
@@ -41,19 +45,27 @@ def run(store, inbox):
 
 
 def test_every_line_is_ingested_exactly_once(spark, store, inbox, run):
-    first, second = [result(), result(), result(score100=9999)], [result(), result(wave=2020)]
+    first = [result(), result(), result(score100=9999)]
+    second = [result(), result(wave=2020, footnote="a\rb")]
     write_csv(inbox / "a.csv", [*csv_lines(first), "", "made-up junk"], "utf-8-sig")
     run(jobs.ingest_results, replay=True)
-    write_csv(inbox / "b.csv", csv_lines(second))
+    write_csv(inbox / "b.csv", csv_lines(second, ["batch", *reversed(RESULTS.names)]))
     write_csv(inbox / "c.csv", csv_lines([]))
     run(jobs.ingest_results, replay=True)
 
-    assert_same_rows(store.read("raw"), frame(spark, first + second))
+    assert_same_rows(store.read("raw").drop("extras"), frame(spark, first + second))
     counts = ingest.loaded_files(store).selectExpr("right(file_path, 5)", "n_kept", "n_skipped", "n_scored")
     assert_same_rows(counts, [("a.csv", 3, 2, 2), ("b.csv", 2, 0, 2), ("c.csv", 0, 0, 0)])
     assert run_build(store, None, ["raw", "overall_results"]) == {"raw": "reused", "overall_results": "built"}
 
 
+def test_line_1_is_neither_kept_nor_skipped_even_if_it_is_sound(store, inbox):
+    write_csv(inbox / "a.csv", [*csv_lines([result(), result()])[1:], "made-up junk"])
+    ingest.follow_results_csv(store, str(inbox), STANDARD_LAYOUT).awaitTermination()
+    assert_same_rows(ingest.loaded_files(store).drop("file_path"), [(1, 1, 1)])
+    assert store.read("raw").count() == 1
+
+
 def test_provisional_scores_are_current_after_each_batch(spark, store, run):
     def figures():
         return scores.provisional_scores(store).select("n_scores", "mean_score", "weighted_score")
@@ -80,6 +92,8 @@ def test_an_older_revision_never_revives_a_withdrawn_cell(store, run):
     run(jobs.latest_revisions, [revision(2, 1), withdrawal, revision(4, 1, item="B", score100=9999)], replay=True)
     latest = revisions.LATEST_REVISIONS.read(store).drop("wave", "org1", "org2", "segment", "revised_at")
     assert_same_rows(latest, [("A", 1, True, None, None, 2), ("B", 4, False, None, 100, 2)])
+    assert "RocksDBStateStoreProvider" in Path(store.folder, "_streams/latest_revisions/offsets/0").read_text()
+    assert [store.spark.conf.get(name, None) for name in STATE_STORE_DEFAULTS] == [None, None]
 
 
 def test_activity_counts_late_rows_on_their_utc_day(store, run, set_conf):
@@ -98,3 +112,16 @@ def test_each_alert_is_raised_once(spark, store, run):
     run(jobs.revision_alerts, [moved, revision(4, 2, True), revision(5, -900, score100=None)], replay=True)
     alerts = store.read("revision_alerts").select("revision_id", "kind", "published_score", "revised_score")
     assert_same_rows(alerts, [(1, "moved", 50.0, 60), (4, "withdrawn", 50.0, None), (5, "unscored", 50.0, None)])
+
+
+def test_a_batch_of_revisions_reads_only_the_buckets_of_its_groups(spark, store, inbox):
+    index_published_scores(store, frame(spark, [result(org1=org1) for org1 in range(600)]), rows_per_bucket=100)
+    files = Path(store.path(PUBLISHED_SCORES)).glob("*/*.parquet")
+    unneeded = [file for file in files if 7 not in pq.ParquetFile(file).read()["org1"].to_pylist()]
+    assert len(unneeded) == 5
+    # These files are damaged on purpose.
+    for file in unneeded:
+        file.write_bytes(b"not Parquet")
+    write_parquet(inbox / "a.parquet", [revision(1, 0, True, org1=7)], REVISIONS)
+    follow_alerts(parquet_stream(spark, str(inbox), REVISIONS), store).awaitTermination()
+    assert_same_rows(store.read(ALERTS).select("org1", "kind"), [(7, "withdrawn")])

@@ -10,9 +10,7 @@ MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 32
 
 
-def broadcast_if_small(
-    lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES, otherwise: str = "rebalance"
-) -> DataFrame:
+def broadcast_if_small(lookup: DataFrame, max_bytes: int | None = None, otherwise: str = "rebalance") -> DataFrame:
     """Measure a join side and mark it for broadcast if it fits; otherwise leave it to a shuffle join.
 
     Spark overestimates a small aggregate of a large table, and learns its true size only after it has
@@ -20,9 +18,14 @@ def broadcast_if_small(
     ``otherwise``. By default it is rebalanced, because adaptive execution splits a hot key only if both sides
     come straight from a shuffle of their own.
     """
+    return F.broadcast(lookup) if fits_broadcast(lookup, max_bytes) else lookup.hint(otherwise)
+
+
+def fits_broadcast(lookup: DataFrame, max_bytes: int | None = None) -> bool:
+    """Whether a frame has at most ``max_bytes``, by default ``MAX_BROADCAST_BYTES``. This computes the frame."""
     row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *map(_field_bytes, lookup.schema)])
-    size = lookup.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    return F.broadcast(lookup) if size <= max_bytes else lookup.hint(otherwise)
+    [(size,)] = lookup.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()
+    return size <= (MAX_BROADCAST_BYTES if max_bytes is None else max_bytes)
 
 
 def _field_bytes(field: StructField) -> str:

@@ -10,16 +10,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from wavetally.plans import build, exploration, loading
 from wavetally.queries.catalog import all_queries, purpose
-from wavetally.schema import RESULTS, TAXONOMY
+from wavetally.schema import GROUP
 from wavetally.session import get_session
-from wavetally.sources import results_csv, taxonomy_csv
-from wavetally.sources.inference import infer_schema
 from wavetally.sources.lines import read_numbered_lines
 from wavetally.sources.publication import write_publication
+from wavetally.sources.results_csv import ResultsCsv
 from wavetally.sources.store import MissingTableError, TableStatus, TableStore
 from wavetally.spec import DEFAULT_SPEC, SurveySpec
 from wavetally.streaming.jobs import JOBS
@@ -54,20 +52,20 @@ def _settings(spark: SparkSession, options: Namespace) -> SurveySpec:
 def _build(spark: SparkSession, options: Namespace, spec: SurveySpec) -> None:
     """Build the stored tables from a publication's CSV files, reusing those that are current."""
     tables = build.CORE_TABLES if options.core else build.TABLES
-    sources, csv_format = (options.results, options.taxonomy), _csv_format(spark, options)
-    _show(build.build_tables(spark, *sources, options.tables, tables, options.rebuild, csv_format, spec), options)
+    sources = options.results, options.taxonomy
+    _show(build.build_tables(spark, *sources, options.tables, tables, options.rebuild, _csv(options), spec), options)
 
 
 def _convert(spark: SparkSession, options: Namespace, _spec: SurveySpec) -> None:
     """Turn a publication's CSV files into a data folder for the ready-made queries."""
-    publication = build.csv_publication(spark, options.results, options.taxonomy, _csv_format(spark, options))
-    write_publication(build.clustered(publication.results()), publication.taxonomy(), options.data)
+    publication = build.csv_publication(spark, options.results, options.taxonomy, _csv(options))
+    write_publication(publication.results().sortWithinPartitions("wave", *GROUP), publication.taxonomy(), options.data)
 
 
 def _load_wave(spark: SparkSession, options: Namespace, spec: SurveySpec) -> None:
     """Add or replace one wave of the raw table, and refresh the tables that depend on it."""
     store, spec = TableStore(spark, options.tables), replace(spec, waves=tuple(sorted({*spec.waves, options.wave})))
-    results = results_csv.read_results_csv(spark, options.results, _results_schema(spark, options), options.encoding)
+    results = _csv(options).read(spark, options.results)
     if results.where(results.wave == options.wave).isEmpty():
         raise ValueError(f"{options.results} has no sound record of wave {options.wave}")
     loading.load_wave(store, results, options.wave, spec)
@@ -78,18 +76,20 @@ def _load_wave(spark: SparkSession, options: Namespace, spec: SurveySpec) -> Non
 def _rejects(spark: SparkSession, options: Namespace, _spec: SurveySpec) -> None:
     """Store and show the lines of results CSV files that a build skips."""
     lines = read_numbered_lines(spark, options.results, options.encoding)
-    rejected = results_csv.rejected_lines(lines, infer_schema(lines, RESULTS) if options.infer_layout else RESULTS)
+    rejected = _csv(options).rejected_lines(lines)
     _show(TableStore(spark, options.tables).keep("rejected_lines", rejected), options)
 
 
 def _status(spark: SparkSession, options: Namespace, _spec: SurveySpec) -> None:
-    """Show the size of every table, and a sample of the analysis table."""
+    """Show the size of every table, a sample of the analysis table, and the folders of replaced tables."""
     store = TableStore(spark, options.tables)
     _show(build.table_summary(store), options)
     status = store.status("analysis_results")
     print(f"The analysis table is {status.value}.")
     if status is TableStatus.FILLED:
         _show(exploration.sample_rows(store), options)
+    for folder in store.superseded_folders():
+        print(f"No longer in use: {folder}")
 
 
 def _reports(spark: SparkSession, options: Namespace, _spec: SurveySpec) -> None:
@@ -122,17 +122,8 @@ def _stream(spark: SparkSession, options: Namespace, spec: SurveySpec) -> None:
     JOBS[options.job](TableStore(spark, options.tables), options.inbox, options.interval, spec).awaitTermination()
 
 
-def _csv_format(spark: SparkSession, options: Namespace) -> build.CsvFormat:
-    taxonomy_schema = TAXONOMY
-    if options.infer_layout:
-        taxonomy_schema = infer_schema(taxonomy_csv.read_numbered_records(spark, options.taxonomy), TAXONOMY)
-    return build.CsvFormat(_results_schema(spark, options), options.encoding, taxonomy_schema)
-
-
-def _results_schema(spark: SparkSession, options: Namespace) -> StructType:
-    if not options.infer_layout:
-        return RESULTS
-    return infer_schema(read_numbered_lines(spark, options.results, options.encoding), RESULTS)
+def _csv(options: Namespace) -> ResultsCsv:
+    return ResultsCsv(not options.by_position, options.encoding)
 
 
 def _show(frame: DataFrame, options: Namespace) -> None:
@@ -152,8 +143,8 @@ _OPTIONS = {
     "--rows": {"type": int, "default": 60, "help": "how many rows to show"},
     "--width": {"type": int, "default": 80, "help": "how many characters of a value to show; 0 for all"},
     "--results": {"required": True, "help": "a results CSV file, folder or glob"},
-    "--encoding": {"default": results_csv.DEFAULT_ENCODING, "help": "of the results: UTF-8 or ISO-8859-1"},
-    "--infer-layout": {"action": "store_true", "help": "find the columns by header, and keep unknown ones"},
+    "--encoding": {"default": ResultsCsv.encoding, "help": "of the results: UTF-8 or ISO-8859-1"},
+    "--by-position": {"action": "store_true", "help": "ignore the headers, and expect the standard layout"},
     "--taxonomy": {"required": True, "help": "a taxonomy CSV file, folder or glob"},
     "--tables": {"required": True, "help": "the folder of stored tables"},
     "--data": {"required": True, "help": "the data folder"},
@@ -170,7 +161,7 @@ _OPTIONS = {
     "--excluded-prefixes": {"type": _codes, "help": "how the codes of items to leave out begin"},
     "--alpha": {"type": float, "help": "the significance level"},
 }
-_RESULT_FILES = ("--results", "--encoding", "--infer-layout")
+_RESULT_FILES = ("--results", "--encoding", "--by-position")
 _SETTINGS = ("--waves", "--compared", "--missing-code", "--excluded-prefixes", "--alpha")
 
 

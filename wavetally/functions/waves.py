@@ -8,16 +8,11 @@ from pyspark.sql import functions as F
 from wavetally.spec import SurveySpec
 
 
-def in_wave(name: str, wave: int | None) -> str:
+def in_wave(name: str, wave: int) -> str:
     """The name of the column that holds ``name`` for one wave, such as ``score_2024``."""
     return f"{name}_{wave}".replace("-", "minus")
 
 
-def wave_literal(wave: int | None) -> str:
-    """A wave as SQL text. Rows whose wave was left empty in the file have the wave ``None``."""
-    return "int(NULL)" if wave is None else f"int({wave:d})"
-
-
 def next_wave(wave: str, spec: SurveySpec) -> Column:
     """The wave that follows the one in column ``wave``; null for the latest and for unknown waves."""
     cases = " ".join(f"WHEN {earlier} THEN {later}" for earlier, later in spec.wave_pairs)

@@ -4,6 +4,9 @@ Per wave, ``score = unit effect + item level`` is fitted by least squares, with
 penalty. For given levels, a unit's best effect is its sum of residuals over ``n_items + 1``. Putting that in
 leaves one linear equation per item, whose coefficients are sums over units. So the fit is exact after a
 single pass, and what remains to be solved has the size of the questionnaire.
+
+A unit with thousands of stray item codes would add millions of coefficients. Its share of the equations is an outer
+product, though, so the solver gets just its list of items instead.
 """
 
 from __future__ import annotations
@@ -15,19 +18,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavetally.bounds import broadcast_if_small
-from wavetally.models.sheets import score_sheets, sum_item_pairs
+from wavetally.models.sheets import ITEMS_PER_BLOCK, score_sheets, sum_item_pairs
 from wavetally.schema import UNIT_WAVE
 from wavetally.session import materialize
 from wavetally.tasks import map_groups
 
 _RESIDUAL_SHARE = 1e-14
+# Beyond this many entries, long sheets are no exception, and are summed into coefficients like all others.
+_MAX_LISTED_ENTRIES = 5_000_000
 
 
 def adjusted_unit_scores(scores: DataFrame) -> DataFrame:
     """From ``unit_scores``, each unit's plain mean and its effect added to the mean of the whole wave."""
     sheets = materialize(score_sheets(scores))
-    equations = sum_item_pairs(sheets, ("coefficient", "constant", "score_sum"), _equation_terms)
-    levels = map_groups(equations, ["wave"], _item_levels, "wave int, item string, level double, mean double")
+    levels = map_groups(_equations(sheets), ["wave"], _item_levels, "wave int, item string, level double, mean double")
     return (
         sheets.select(*UNIT_WAVE, F.inline("sheet"))
         .join(broadcast_if_small(materialize(levels)), ["wave", "item"])
@@ -40,31 +44,52 @@ def adjusted_unit_scores(scores: DataFrame) -> DataFrame:
     )
 
 
-def _equation_terms(scores: np.ndarray, mask: np.ndarray) -> list[np.ndarray]:
-    shrunk = mask / (mask.sum(axis=1, keepdims=True) + 1)
-    coefficients = np.diag(mask.sum(axis=0)) - shrunk.T @ mask
-    score_sums = scores.sum(axis=0)
-    return [coefficients, np.diag(score_sums - shrunk.T @ scores.sum(axis=1)), np.diag(score_sums)]
+def _equations(sheets: DataFrame) -> DataFrame:
+    """Rows of three kinds: an item's totals, the ``overlap`` of two items, and an item of a long ``sheet_id``."""
+    is_listed = F.size("sheet") > ITEMS_PER_BLOCK
+    if (sheets.where(is_listed).select(F.sum(F.size("sheet"))).first()[0] or 0) > _MAX_LISTED_ENTRIES:
+        is_listed = F.lit(False)
+    shrunk_mean = F.expr("aggregate(sheet, 0d, (total, entry) -> total + entry.score) / (size(sheet) + 1) AS shrunk")
+    totals = (
+        sheets.select("wave", "sheet", shrunk_mean)
+        .select("wave", "shrunk", F.inline("sheet"))
+        .groupBy("wave", F.col("item").alias("item_a"))
+        .agg(F.expr("count(*) AS n_scores"), F.expr("sum(score) AS total"), F.expr("sum(score - shrunk) AS constant"))
+    )
+    overlaps = sum_item_pairs(sheets.where(~is_listed), ("overlap",), _overlaps).drop("n_units")
+    entries = sheets.where(is_listed).selectExpr(
+        "wave", "concat(org1, '/', org2) AS sheet_id", "explode(sheet.item) AS item_a"
+    )
+    return totals.unionByName(overlaps, allowMissingColumns=True).unionByName(entries, allowMissingColumns=True)
+
+
+def _overlaps(_scores: np.ndarray, mask: np.ndarray, a: slice, b: slice) -> list[np.ndarray]:
+    return [(mask[:, a].T / (mask.sum(axis=1) + 1)) @ mask[:, b]]
 
 
 def _item_levels(equations: pa.Table) -> pa.Table:
-    """Solve one wave's sparse, symmetric equations by conjugate gradients, scaled by their diagonal."""
-    on_diagonal = pc.equal(equations["item_a"], equations["item_b"])
-    own, shared = equations.filter(on_diagonal), equations.filter(pc.invert(on_diagonal))
-    items, diagonal, coefficients = own["item_a"], own["coefficient"].to_numpy(), shared["coefficient"].to_numpy()
-    a, b = (pc.index_in(shared[side], items).to_numpy() for side in ("item_a", "item_b"))
+    """Solve one wave's sparse, symmetric equations by conjugate gradients, scaled by the items' numbers of scores."""
+    own, pairs, entries = (equations.filter(equations[name].is_valid()) for name in ("n_scores", "overlap", "sheet_id"))
+    items, counts = own["item_a"], own["n_scores"].to_numpy()
+    codes = pairs["item_a"], pairs["item_b"], entries["item_a"]
+    a, b, listed = (pc.index_in(column, items).to_numpy() for column in codes)
+    overlaps = pairs["overlap"].to_numpy() / (1 + (a == b))
+    sheet = pc.index_in(entries["sheet_id"], pc.unique(entries["sheet_id"])).to_numpy()
+
+    def image_of(vector: np.ndarray) -> np.ndarray:
+        shrunk = np.bincount(sheet, vector[listed]) / (np.bincount(sheet) + 1)
+        terms = (a, overlaps * vector[b]), (b, overlaps * vector[a]), (listed, shrunk[sheet])
+        return counts * vector - sum(np.bincount(rows, values, len(items)) for rows, values in terms)
 
     levels, residual = np.zeros(len(items)), own["constant"].to_numpy()
-    direction = residual / diagonal
+    direction = residual / counts
     error = first_error = residual @ direction
     while error > _RESIDUAL_SHARE**2 * first_error:
-        image = diagonal * direction
-        np.add.at(image, a, coefficients * direction[b])
-        np.add.at(image, b, coefficients * direction[a])
+        image = image_of(direction)
         step = error / (direction @ image)
         levels, residual = levels + step * direction, residual - step * image
-        error, last_error = residual @ (residual / diagonal), error
-        direction = residual / diagonal + error / last_error * direction
+        error, last_error = residual @ (residual / counts), error
+        direction = residual / counts + error / last_error * direction
 
-    mean = pc.sum(own["score_sum"]).as_py() / pc.sum(own["n_units"]).as_py()
+    mean = pc.sum(own["total"]).as_py() / counts.sum()
     return pa.table({"wave": own["wave"], "item": items, "level": levels, "mean": np.full(len(items), mean)})

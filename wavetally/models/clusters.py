@@ -7,7 +7,6 @@ doesn't depend on how the rows are partitioned, so reruns on any cluster give th
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,9 +22,9 @@ from wavetally.tasks import map_batches
 
 N_SEEDS = 512
 N_RESTARTS = 20
-MAX_PASSES = 100
 
-logger = logging.getLogger(__name__)
+# Profiles that lie closer together than this differ only by rounding.
+_SAME_PROFILE = 1e-5
 
 
 @dataclass(frozen=True)
@@ -38,7 +37,10 @@ class Clustering:
 
 
 def fit_clusters(profiles: Profiles, n_clusters: int = 5, tolerance: float = 0.02) -> Clustering:
-    """Refine clusters until at most ``tolerance`` of the profiles are nearer to another cluster's mean."""
+    """Refine clusters until at most ``tolerance`` of the profiles are nearer to another cluster's mean.
+
+    Every pass that moves a profile lowers the sum of squares, so this always ends.
+    """
     vectors = profiles.frame.select("scores")
     seeds = vectors.distinct().orderBy(F.xxhash64(F.col("scores").cast("array<float>")), "scores").take(N_SEEDS)
     if not seeds:
@@ -49,16 +51,17 @@ def fit_clusters(profiles: Profiles, n_clusters: int = 5, tolerance: float = 0.0
     centers = _best_start(condensed.means[filled], condensed.sizes[filled], n_clusters)
 
     current, _ = _assignment_pass(vectors, centers)
-    for _ in range(MAX_PASSES):
+    while True:
         centers = current.means.copy()
         if not current.sizes.all():
-            centers[current.sizes.argmin()] = _farthest_profile(profiles, current)
+            farthest = _assigned(profiles, current).orderBy(F.desc("distance"), *UNIT_WAVE).first()
+            centers[current.sizes.argmin()] = farthest.scores
+            if farthest.distance < _SAME_PROFILE:
+                centers = centers[current.sizes > 0]
         refined, n_moved = _assignment_pass(vectors, centers, current.centers)
         if current.sizes.all() and n_moved <= tolerance * current.sizes.sum():
             return current
         current = refined
-    logger.warning("The clusters were still moving after %d passes", MAX_PASSES)
-    return current
 
 
 def assign_clusters(profiles: Profiles, clustering: Clustering) -> DataFrame:
@@ -114,14 +117,13 @@ def _best_start(points: np.ndarray, weights: np.ndarray, n_clusters: int) -> np.
         centers = points[random.choice(len(points), 1, p=weights / weights.sum())]
         while len(centers) < n_clusters and (cost := costs(centers)).any():
             centers = np.vstack([centers, points[random.choice(len(points), p=cost / cost.sum())]])
-        for _ in range(MAX_PASSES):
+        while True:
             shares = weights * (_nearest(points, centers) == np.arange(len(centers))[:, None])
             sizes = shares.sum(axis=1, keepdims=True)
             means = np.divide(shares @ points, sizes, out=centers.copy(), where=sizes > 0)
-            if np.array_equal(means, centers):
-                break
+            if costs(means).sum() >= costs(centers).sum():
+                return centers
             centers = means
-        return centers
 
     runs = (run(np.random.default_rng(seed)) for seed in range(N_RESTARTS))
     best = min(runs, key=lambda centers: costs(centers).sum())
@@ -140,7 +142,3 @@ def _assigned(profiles: Profiles, clustering: Clustering) -> DataFrame:
 
     schema = "org1 bigint, org2 bigint, wave int, scores array<double>, cluster_id int, distance double"
     return map_batches(profiles.frame.select(*UNIT_WAVE, "scores"), assign, schema)
-
-
-def _farthest_profile(profiles: Profiles, clustering: Clustering) -> list[float]:
-    return _assigned(profiles, clustering).orderBy(F.desc("distance"), *UNIT_WAVE).first().scores

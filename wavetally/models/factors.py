@@ -2,16 +2,21 @@
 
 Spark reduces all units' scores to a correlation matrix of the items. The factors are extracted from it by
 iterated principal axes and rotated by varimax (Kaiser, 1958). The model never sees the taxonomy, so
-agreement between factors and subthemes is evidence.
+agreement between factors and subthemes is evidence. The number of factors is the one with which a random half of the
+units best predicts the correlations in the other half.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import count, islice
+
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wavetally.bounds import collect_bounded
 from wavetally.functions.ordering import first_by, settled
 from wavetally.functions.statistics import correlation
 from wavetally.models.batches import model_frame
@@ -19,21 +24,38 @@ from wavetally.models.sheets import MIN_UNITS, item_co_moments
 
 MAX_ITEM_PAIRS = 2_000_000
 
-_MAX_STEPS = 500
-_SETTLED_STEP = 1e-6
+# Both iterations improve a bounded criterion at every step, so they always end by gaining less than this.
+_SETTLED_GAIN = 1e-9
+# The search for the number of factors ends once this many further ones have not lowered the held-out error.
+_PATIENCE = 3
 _LEAST_UNIQUENESS = 0.005
+_LOADING_COLUMNS = ("factor", "loading", "cross_loading", "communality")
+_FIT_COLUMNS = ("n_factors", "held_out_error", "one_factor_error", "converged")
 
 
-def item_factor_model(scores: DataFrame, items: DataFrame, n_factors: int | None = None) -> DataFrame:
+def item_factor_model(
+    scores: DataFrame, items: DataFrame, n_factors: int | None = None, max_steps: int | None = None
+) -> DataFrame:
     """One row per item that varies across units, from ``unit_scores`` and the item taxonomy.
 
     ``factor`` is the one that the item loads on most, with that ``loading``; ``cross_loading`` is the size of
     its next largest, and ``communality`` the share of its variance that all factors explain. An item
     ``fits_subtheme`` if its factor is ``subtheme_factor``, the one that its subtheme's items load on most.
-    Without ``n_factors`` the number of factors is read from the eigenvalues.
+
+    Every row also describes the whole fit: its ``n_factors``, the root mean square ``held_out_error`` of its
+    correlations, that of a single factor, and whether it ``converged``, which only ``max_steps`` can prevent.
+    The errors are null if the units are too few to halve.
     """
-    codes, correlations = _within_wave_correlations(scores)
-    loadings = _rotate(_extract(correlations, n_factors)) if codes else np.empty((0, 1))
+    codes, (correlations, *halves) = _within_wave_correlations(scores)
+    errors = _held_out_errors(halves, n_factors, max_steps) if codes else {1: None}
+    n_factors = n_factors or min(errors, key=lambda number: errors[number] or 0)
+    loadings, converged = _fit(correlations, n_factors, max_steps) if codes else (np.empty((0, 1)), True)
+    fit = {
+        "n_factors": n_factors,
+        "held_out_error": errors[n_factors],
+        "one_factor_error": errors[1],
+        "converged": converged,
+    }
     factor = np.abs(loadings).argmax(axis=1)
     sizes = np.sort(np.abs(np.pad(loadings, [(0, 0), (1, 0)])), axis=1)
     columns = {
@@ -42,8 +64,12 @@ def item_factor_model(scores: DataFrame, items: DataFrame, n_factors: int | None
         "loading": loadings[np.arange(len(codes)), factor],
         "cross_loading": sizes[:, -2],
         "communality": np.square(loadings).sum(axis=1),
+        **{name: [value] * len(codes) for name, value in fit.items()},
     }
-    schema = "item string, factor int, loading double, cross_loading double, communality double"
+    schema = (
+        "item string, factor int, loading double, cross_loading double, communality double, "
+        "n_factors int, held_out_error double, one_factor_error double, converged boolean"
+    )
     fitted = model_frame(scores.sparkSession, schema, columns).join(items.select("item", "subtheme_id"), "item")
 
     strength = F.sum(F.pow("loading", 2)).over(Window.partitionBy("subtheme_id", "factor"))
@@ -51,8 +77,8 @@ def item_factor_model(scores: DataFrame, items: DataFrame, n_factors: int | None
     return (
         fitted.withColumn("strength", strength)
         .withColumn("subtheme_factor", F.when(F.isnotnull("subtheme_id"), leader["factor"]))
-        .select("item", "subtheme_id", "factor", "loading", "cross_loading", "communality", "subtheme_factor")
         .withColumn("fits_subtheme", F.col("factor") == F.col("subtheme_factor"))
+        .select("item", "subtheme_id", *_LOADING_COLUMNS, "subtheme_factor", "fits_subtheme", *_FIT_COLUMNS)
     )
 
 
@@ -61,7 +87,7 @@ def subtheme_validity(factor_model: DataFrame) -> DataFrame:
 
     It is ``untestable`` with a single item, ``split`` if its items load on different factors, ``merged`` if
     it shares its factor with another subtheme, and else ``distinct``. ``variance_extracted`` is the mean
-    squared loading of the items that fit.
+    squared loading of the items that fit. The description of the whole fit is passed on.
     """
     verdict = """CASE
         WHEN n_items = 1 THEN 'untestable'
@@ -76,59 +102,95 @@ def subtheme_validity(factor_model: DataFrame) -> DataFrame:
             F.count("*").alias("n_items"),
             F.count_if("fits_subtheme").alias("n_fitting"),
             F.expr("avg(loading * loading) FILTER (WHERE fits_subtheme) AS variance_extracted"),
+            *(F.max(name).alias(name) for name in _FIT_COLUMNS),
         )
         .withColumn("verdict", F.expr(verdict))
     )
 
 
 def _within_wave_correlations(scores: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Correlations pooled over the waves, so that a shift of everyone between waves isn't taken for a factor."""
-    pooled = (
-        item_co_moments(scores)
+    """The items, and their correlations among all units and in either half of these.
+
+    They are pooled over the waves, so that a shift of everyone between waves isn't taken for a factor.
+    """
+
+    def pooled(condition: str) -> Column:
+        return correlation(*(f"sum(if({condition}, {name}, NULL))" for name in ("co_moment", "spread_a", "spread_b")))
+
+    # Each half of a wave's units passes for a wave of its own.
+    halved = scores.withColumn("wave", F.expr("2L * wave + pmod(xxhash64(org1, org2), 2)"))
+    pairs = (
+        item_co_moments(halved)
         .where(F.col("n_units") >= MIN_UNITS)
         .groupBy("item_a", "item_b")
-        .agg(correlation("sum(co_moment)", "sum(spread_a)", "sum(spread_b)").alias("r"))
+        .agg(pooled("true").alias("r"), pooled("wave % 2 = 0").alias("even"), pooled("wave % 2 <> 0").alias("odd"))
+        .where("r IS NOT NULL")
+        .limit(MAX_ITEM_PAIRS + 1)
+        .toArrow()
     )
-    pairs = collect_bounded(pooled.where("r IS NOT NULL"), MAX_ITEM_PAIRS, "pairs of items")
-    codes = sorted({code for pair in pairs for code in pair[:2]})
-    position = {code: index for index, code in enumerate(codes)}
-    matrix = np.full((len(codes), len(codes)), np.nan)
-    for item_a, item_b, r in pairs:
-        matrix[position[item_a], position[item_b]] = matrix[position[item_b], position[item_a]] = r
-    return codes, matrix
+    if len(pairs) > MAX_ITEM_PAIRS:
+        raise ValueError(f"A factor model of more than {MAX_ITEM_PAIRS:,} pairs of items is too large to collect")
+    codes = sorted({code for side in ("item_a", "item_b") for code in pc.unique(pairs[side]).to_pylist()})
+    a, b = (pc.index_in(pairs[side], pa.array(codes, pa.string())).to_numpy() for side in ("item_a", "item_b"))
+    matrices = np.full((3, len(codes), len(codes)), np.nan)
+    matrices[:, a, b] = matrices[:, b, a] = [pairs[name].to_numpy() for name in ("r", "even", "odd")]
+    return codes, matrices
+
+
+def _held_out_errors(
+    halves: Sequence[np.ndarray], n_factors: int | None, max_steps: int | None
+) -> dict[int, float | None]:
+    """By number of factors, how far the model of either half of the units misses the other's correlations."""
+    compared = np.isfinite(halves[0] + halves[1])
+
+    def error(number: int) -> float | None:
+        if not compared.any():
+            return None
+        fits = (_extract(half, number, max_steps)[0] for half in halves)
+        misses = [(fit @ fit.T - other)[compared] for fit, other in zip(fits, reversed(halves), strict=True)]
+        return float(np.sqrt(np.square(misses).mean()))
+
+    errors = {number: error(number) for number in {1, n_factors or 1}}
+    if n_factors is None and compared.any():
+        while len(errors) < min(len(compared) // 2, min(errors, key=errors.get) + _PATIENCE):
+            errors[len(errors) + 1] = error(len(errors) + 1)
+    return errors
+
+
+def _fit(correlations: np.ndarray, n_factors: int, max_steps: int | None) -> tuple[np.ndarray, bool]:
+    """Rotated loadings, with the strongest factor first and each signed to load mostly positively."""
+    extracted, extraction_converged = _extract(correlations, n_factors, max_steps)
+    rotated, rotation_converged = _rotate(extracted, max_steps)
+    ordered = rotated[:, np.argsort(-np.square(rotated).sum(axis=0), kind="stable")]
+    return ordered * np.where(ordered.sum(axis=0) < 0, -1, 1), extraction_converged and rotation_converged
 
 
-def _extract(correlations: np.ndarray, n_factors: int | None) -> np.ndarray:
-    """Loadings whose products match the known correlations.
+def _extract(correlations: np.ndarray, n_factors: int, max_steps: int | None) -> tuple[np.ndarray, bool]:
+    """Loadings whose products match the known correlations, and whether they converged.
 
     The diagonal is unknown, and so are items never asked together. Both are refilled from the model.
     """
-    unknown = np.isnan(correlations)
+    unknown, misfit = np.isnan(correlations), np.inf
     working = np.where(unknown, np.nanmean(correlations), correlations)
-    np.fill_diagonal(working, np.nanmax(np.abs(correlations), axis=1))
-    if n_factors is None:
-        # Noise spreads eigenvalues to both sides of 0, so the lowest one shows how far it reaches.
-        eigenvalues = np.linalg.eigvalsh(working)
-        n_factors = max(1, min(int((eigenvalues > 2 * abs(eigenvalues[0])).sum()), len(working) // 2))
-
-    for _ in range(_MAX_STEPS):
+    np.fill_diagonal(working, np.abs(np.nan_to_num(correlations)).max(axis=1))
+    for _ in islice(count(), max_steps):
         eigenvalues, eigenvectors = np.linalg.eigh(working)
         loadings = eigenvectors[:, -n_factors:] * np.sqrt(eigenvalues[-n_factors:].clip(min=0))
-        excess = np.square(loadings).sum(axis=1, keepdims=True) / (1 - _LEAST_UNIQUENESS)
-        loadings /= np.sqrt(excess.clip(min=1))
-        working, earlier = np.where(unknown, loadings @ loadings.T, correlations), working
-        if np.abs(working - earlier).max() < _SETTLED_STEP:
+        implied = loadings @ loadings.T
+        working = np.where(unknown, implied.clip(-1, 1 - _LEAST_UNIQUENESS), correlations)
+        misfit, earlier = np.square(working - implied).sum() / len(working), misfit
+        if converged := bool(earlier - misfit < _SETTLED_GAIN):
             break
-    return loadings
+    excess = np.square(loadings).sum(axis=1, keepdims=True) / (1 - _LEAST_UNIQUENESS)
+    return loadings / np.sqrt(excess.clip(min=1)), converged
 
 
-def _rotate(loadings: np.ndarray) -> np.ndarray:
-    """Varimax rotation, with the strongest factor first and each signed to load mostly positively."""
+def _rotate(loadings: np.ndarray, max_steps: int | None) -> tuple[np.ndarray, bool]:
+    """The varimax rotation, and whether it converged."""
     rotated = loadings
-    for _ in range(_MAX_STEPS):
+    for _ in islice(count(), max_steps):
         left, _, right = np.linalg.svd(loadings.T @ (rotated**3 - rotated * np.square(rotated).mean(axis=0)))
         rotated, earlier = loadings @ left @ right, rotated
-        if np.abs(rotated - earlier).max() < _SETTLED_STEP:
-            break
-    ordered = rotated[:, np.argsort(-np.square(rotated).sum(axis=0), kind="stable")]
-    return ordered * np.where(ordered.sum(axis=0) < 0, -1, 1)
+        if np.square(rotated).var(axis=0).sum() - np.square(earlier).var(axis=0).sum() < _SETTLED_GAIN:
+            return rotated, True
+    return rotated, False

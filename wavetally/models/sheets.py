@@ -7,6 +7,7 @@ sums from a few matrix products, so that the shuffle carries a row per pair of i
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +21,13 @@ from wavetally.schema import UNIT_WAVE
 from wavetally.tasks import map_batches
 
 MIN_UNITS = 3
-MAX_SHEET_ITEMS = 5_000
 
-_ITEMS_PER_BLOCK = 1_000
+# Sheets are laid out together while they have at most this many items, and sums are made for as many at a time.
+ITEMS_PER_BLOCK = 1_000
 
-# From a matrix of scores, 0 where a unit has none, and its mask of ones, to matrices of items by items.
-PairSums = Callable[[np.ndarray, np.ndarray], Sequence[np.ndarray]]
+# From a matrix of scores, 0 where a unit has none, its mask of ones, and two ranges of its items, to matrices that have
+# a row for each item of the first range and a column for each of the second.
+PairSums = Callable[[np.ndarray, np.ndarray, slice, slice], Sequence[np.ndarray]]
 
 
 def score_sheets(scores: DataFrame) -> DataFrame:
@@ -39,13 +41,16 @@ def sum_item_pairs(sheets: DataFrame, names: Sequence[str], pair_sums: PairSums)
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for wave, block in _blocks(batches):
             items, scores, mask = _lay_out(block)
-            n_units = mask.T @ mask
-            pairs = np.nonzero(np.triu(n_units))
-            keys = [pa.repeat(wave, len(pairs[0])), items.take(pairs[0]), items.take(pairs[1])]
-            sums = [n_units[pairs].astype(np.int64), *(matrix[pairs] for matrix in pair_sums(scores, mask))]
-            yield pa.record_batch(keys + sums, ["wave", "item_a", "item_b", "n_units", *names])
-
-    schema = ", ".join(["wave int, item_a string, item_b string, n_units bigint", *(f"{n} double" for n in names)])
+            tiles = [slice(start, start + ITEMS_PER_BLOCK) for start in range(0, len(items), ITEMS_PER_BLOCK)]
+            for a, b in combinations_with_replacement(tiles, 2):
+                n_units = mask[:, a].T @ mask[:, b]
+                pairs = np.nonzero(np.triu(n_units, a.start - b.start))
+                keys = [pa.repeat(wave, len(pairs[0])), items[a].take(pairs[0]), items[b].take(pairs[1])]
+                sums = [n_units[pairs].astype(np.int64), *(matrix[pairs] for matrix in pair_sums(scores, mask, a, b))]
+                yield pa.record_batch(keys + sums, ["wave", "item_a", "item_b", "n_units", *names])
+
+    pair = f"wave {sheets.schema['wave'].dataType.simpleString()}, item_a string, item_b string, n_units bigint"
+    schema = ", ".join([pair, *(f"{name} double" for name in names)])
     parts = map_batches(sheets.select("wave", "sheet"), summarize, schema)
     return parts.groupBy("wave", "item_a", "item_b").agg(*(F.sum(name).alias(name) for name in ("n_units", *names)))
 
@@ -57,7 +62,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, pa.L
             pending = [batch["sheet"].filter(pc.equal(batch["wave"], wave))]
             while pending:
                 block = pending.pop()
-                if len(block) > 1 and len(pc.unique(block.flatten().field("item"))) > _ITEMS_PER_BLOCK:
+                if len(block) > 1 and len(pc.unique(block.flatten().field("item"))) > ITEMS_PER_BLOCK:
                     pending += [block[: len(block) // 2], block[len(block) // 2 :]]
                 else:
                     yield wave, block
@@ -66,8 +71,6 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, pa.L
 def _lay_out(sheets: pa.ListArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     codes, values = sheets.flatten().flatten()
     items = pc.unique(codes).sort()
-    if len(items) > MAX_SHEET_ITEMS:
-        raise ValueError(f"A unit has scores on more than {MAX_SHEET_ITEMS:,} items in one wave; check the input")
     cells = pc.list_parent_indices(sheets).to_numpy(), pc.index_in(codes, items).to_numpy()
     scores, mask = np.zeros((2, len(sheets), len(items)))
     scores[cells], mask[cells] = values.to_numpy(), 1
@@ -80,9 +83,9 @@ def item_co_moments(scores: DataFrame) -> DataFrame:
     ``co_moment`` is that of the two items, and ``spread_a`` and ``spread_b`` are those of each with itself.
     """
 
-    def power_sums(values: np.ndarray, mask: np.ndarray) -> list[np.ndarray]:
-        totals, squares = values.T @ mask, np.square(values).T @ mask
-        return [totals, totals.T, squares, squares.T, values.T @ values]
+    def power_sums(values: np.ndarray, mask: np.ndarray, a: slice, b: slice) -> list[np.ndarray]:
+        x, y, has_x, has_y = values[:, a].T, values[:, b], mask[:, a].T, mask[:, b]
+        return [x @ has_y, has_x @ y, np.square(x) @ has_y, has_x @ np.square(y), x @ y]
 
     def spread(side: str) -> str:
         centred = f"squares_{side} - sum_{side} * sum_{side} / n_units"

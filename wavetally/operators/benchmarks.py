@@ -6,6 +6,8 @@ they are found among all units, or in an agency that holds a third of them, with
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ _AGENCY_PART = ["org1", "wave", "item", "part"]
 def agency_gaps_to_overall(results: DataFrame, items: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
     """Each agency's subtheme scores against the whole population's, over the items that both have."""
     overall = cell_scores(overall_rows(results), [], spec).withColumnRenamed("score", "overall")
-    benchmark = overall.join(item_subthemes(items), "item")
+    benchmark = materialize(overall.join(item_subthemes(items), "item"))
     return (
         cell_scores(results.where(at_level("agency")), ["org1"], spec)
         .join(broadcast_if_small(benchmark), _QUESTION)
@@ -47,10 +49,11 @@ def agency_gaps_to_overall(results: DataFrame, items: DataFrame, spec: SurveySpe
 
 def unit_rankings(results: DataFrame, spec: SurveySpec = DEFAULT_SPEC, part_rows: int = PART_ROWS) -> DataFrame:
     """For each unit's score on an item, its rank in the agency and the share of all units that score lower."""
-    pooled = _accumulated(_histogram(unit_scores(results, spec), _QUESTION), _QUESTION)
-    among_all = pooled.selectExpr(*_QUESTION, "score", "(n_up_to - n_here) / n_all AS share_below")
-    units = _agency_standings(results, spec, part_rows).where("org2 IS NOT NULL")
-    return units.join(among_all, [*_QUESTION, "score"]).selectExpr(
+    scores = materialize(unit_scores(results, spec))
+    pooled = _accumulated(_histogram(scores, _QUESTION), _QUESTION)
+    among_all = materialize(pooled.selectExpr(*_QUESTION, "score", "(n_up_to - n_here) / n_all AS share_below"))
+    units = _agency_standings(scores, part_rows).where("org2 IS NOT NULL")
+    return units.join(broadcast_if_small(among_all), [*_QUESTION, "score"]).selectExpr(
         *_QUESTION, *UNIT, "score", "n_all - n_up_to + 1 AS agency_rank", "n_all AS n_agency_units", "share_below"
     )
 
@@ -67,7 +70,7 @@ def unit_outliers(results: DataFrame, spec: SurveySpec = DEFAULT_SPEC, part_rows
     is_low = is_compared & (score < q1) & (settled(score) < settled(q1 - margin))
     is_high = is_compared & (score > q3) & (settled(score) > settled(q3 + margin))
     return (
-        _agency_standings(results, spec, part_rows)
+        _agency_standings(materialize(unit_scores(results, spec)), part_rows)
         .withColumns({"q1": _agency_quantile(0.25), "q3": _agency_quantile(0.75)})
         .where("org2 IS NOT NULL")
         .groupBy(*UNIT_WAVE)
@@ -79,25 +82,22 @@ def unit_outliers(results: DataFrame, spec: SurveySpec = DEFAULT_SPEC, part_rows
     )
 
 
-def _agency_standings(results: DataFrame, spec: SurveySpec, part_rows: int) -> DataFrame:
+def _agency_standings(scores: DataFrame, part_rows: int) -> DataFrame:
     """The unit scores, with ``n_up_to`` and ``n_all`` counted within their agency, wave and item.
 
-    An agency with more than ``part_rows`` rows is salted into parts. Its units then count for nothing
+    An agency with more than ``part_rows`` scores is salted into parts. Its units then count for nothing
     themselves, and every part gets the whole agency's histogram instead, as rows with a null ``org2``.
     """
-    sizes = results.where(at_level("unit")).groupBy("org1").agg(F.ceil(F.count("*") / part_rows).alias("n_parts"))
-    crowded = broadcast_if_small(materialize(sizes.where("n_parts > 1")))
-    units = (
-        unit_scores(results, spec)
-        .join(crowded, "org1", "left")
-        .selectExpr("*", "pmod(xxhash64(org2), n_parts) AS part", "bigint(n_parts IS NULL) AS n_here")
-    )
-    histograms = (
-        _histogram(unit_scores(results.join(crowded, "org1", "left_semi"), spec), ["org1", *_QUESTION])
-        .join(crowded, "org1")
-        .selectExpr("*", "explode(sequence(0, n_parts - 1)) AS part")
+    sizes = scores.groupBy("org1").agg(F.ceil(F.count("*") / part_rows).alias("n_parts")).where("n_parts > 1")
+    if sizes.isEmpty():
+        return _accumulated(scores.selectExpr("*", "0 AS part", "1L AS n_here"), _AGENCY_PART)
+    crowded = broadcast_if_small(materialize(sizes))
+    units = scores.join(crowded, "org1", "left").selectExpr(
+        "*", "pmod(xxhash64(org2), n_parts) AS part", "bigint(n_parts IS NULL) AS n_here"
     )
-    return _accumulated(units.unionByName(histograms, allowMissingColumns=True), _AGENCY_PART)
+    histograms = _histogram(scores.join(crowded, "org1"), ["org1", "n_parts", *_QUESTION])
+    copies = histograms.selectExpr("*", "explode(sequence(0, n_parts - 1)) AS part")
+    return _accumulated(units.unionByName(copies, allowMissingColumns=True), _AGENCY_PART)
 
 
 def _histogram(scores: DataFrame, keys: list[str]) -> DataFrame:
@@ -136,19 +136,27 @@ def score_percentiles(results: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> Da
     return histogram.groupBy(*keys).agg(F.max("n_all").alias("n_scores"), *map(F.expr, bands))
 
 
-def scored_group_counts(results: DataFrame, log_buckets: int = 14, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
+def scored_group_counts(results: DataFrame, register_bits: int = 15, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
     """About how many groups have a score, per item and wave, per item, and in all.
 
-    One HyperLogLog sketch is built per item and wave, and the totals are unions of these. The standard error
-    is 0.8% with 2¹⁴ buckets.
+    This is HyperLogLog (Flajolet et al., 2007), with a row per register, and a standard error of 0.6% for 2¹⁵ of them.
+    The estimate depends on the registers alone, and so not on how often or in which order the groups occur.
     """
-    sketches = (
+    n_registers, n_bits = 2**register_bits, 62 - register_bits
+    group_hash = F.xxhash64(*GROUP)
+    rest = F.shiftrightunsigned(group_hash, register_bits).bitwiseOR(2 ** (n_bits - 1))
+    # Two to the minus the place of the lowest set bit, in whole units so that sums are exact in any order.
+    rarity = F.call_function("div", F.lit(2 ** (n_bits - 1)), rest.bitwiseAND(-rest))
+    merged = F.sum("n_rows").alias("n_rows"), F.min("rarity").alias("rarity")
+    registers = (
         results.where(is_present("score100", spec))
-        .select("item", "wave", F.xxhash64(*GROUP).alias("group_hash"))
-        .groupBy("item", "wave")
-        .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg("group_hash", log_buckets).alias("groups"))
-    )
-    totals = sketches.rollup("item", "wave").agg(
-        F.sum("n_rows").alias("n_rows"), F.hll_sketch_estimate(F.hll_union_agg("groups")).alias("n_groups")
+        .groupBy("item", "wave", group_hash.bitwiseAND(n_registers - 1).alias("register"))
+        .agg(F.count("*").alias("n_rows"), F.min(rarity).alias("rarity"))
+        .groupingSets([["register", "item", "wave"], ["register", "item"], ["register"]], "register", "item", "wave")
+        .agg(*merged, F.grouping_id().alias("total"))
     )
-    return totals.where("n_rows > 0")
+    n_empty = n_registers - F.count("*")
+    by_empty = n_registers * F.log(F.try_divide(F.lit(n_registers), n_empty))
+    by_rarity = n_registers**2 / math.log(4) / (n_empty + F.sum("rarity") / 2**n_bits)
+    n_groups = F.round(F.when(by_empty < 3 * n_registers, by_empty).otherwise(by_rarity)).cast("bigint")
+    return registers.groupBy("item", "wave", "total").agg(merged[0], n_groups.alias("n_groups")).drop("total")

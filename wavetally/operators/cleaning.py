@@ -23,11 +23,11 @@ def overall_rows(results: DataFrame) -> DataFrame:
     return results.where(at_level("overall"))
 
 
-def stable_items(results: DataFrame) -> DataFrame:
-    """The items that the whole population was asked in every wave that occurs anywhere in ``results``."""
-    n_waves = results.agg(F.count_distinct("wave")).scalar()
+def stable_items(results: DataFrame, n_waves: int | None = None) -> DataFrame:
+    """The items that the whole population was asked in all ``n_waves``, by default those anywhere in ``results``."""
+    needed = results.agg(F.count_distinct("wave")).scalar() if n_waves is None else n_waves
     per_item = overall_rows(results).groupBy("item").agg(F.count_distinct("wave").alias("n_waves"))
-    return per_item.where(F.col("n_waves") == n_waves).select("item")
+    return per_item.where(F.col("n_waves") == needed).select("item")
 
 
 def flag_scored(cleaned: DataFrame) -> DataFrame:
@@ -41,10 +41,10 @@ def flag_stable(rows: DataFrame, stable: DataFrame) -> DataFrame:
     return marked.select(*rows.columns, F.isnotnull("_stable").alias("is_stable"))
 
 
-def overall_results(results: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
+def overall_results(results: DataFrame, spec: SurveySpec = DEFAULT_SPEC, n_waves: int | None = None) -> DataFrame:
     """The cleaned whole-population rows, with ``is_scored`` and ``is_stable``."""
     cleaned = overall_rows(results).select("wave", "item", *cleaned_measures(results.schema, spec))
-    return flag_stable(flag_scored(cleaned), stable_items(results))
+    return flag_stable(flag_scored(cleaned), stable_items(results, n_waves))
 
 
 def segment_results(results: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:

@@ -13,6 +13,15 @@ from wavetally.spec import DEFAULT_SPEC, SurveySpec
 
 UNNAMED = "an unnamed subtheme"
 
+GUIDANCE_COLUMNS = ("change_points", "n_respondents", "n_tested", "n_significant", "guidance")
+_ABOUT_SCORES = (
+    "A score puts the average answer on a scale from 0 to 100: 100 if everyone gives the most favourable answer, "
+    "50 if answers are neutral on balance, and 0 if everyone gives the least favourable one."
+)
+_ABOUT_SIGNIFICANCE = (
+    "With many respondents even small shifts are significant, so the size of a change matters more than its p-value."
+)
+
 
 def theme_narrative(
     changes: DataFrame,
@@ -47,6 +56,45 @@ def theme_narrative(
     )
 
 
+def with_reading_guidance(
+    narrative: DataFrame, analysis: DataFrame, tests: DataFrame, spec: SurveySpec = DEFAULT_SPEC
+) -> DataFrame:
+    """Add to ``theme_narrative`` the ``guidance`` on how to read each summary, and the figures that it cites."""
+    (earlier, later), (before, after) = spec.latest_pair, spec.compared_waves
+    evidence = analysis.where(F.col("wave") == later).select("theme", "n_responses").unionByName(
+        tests.select("theme", "significant"), allowMissingColumns=True
+    )
+    figures = evidence.groupBy("theme").agg(
+        F.max("n_responses").alias("n_respondents"),
+        F.count("significant").alias("n_tested"),
+        F.count_if("significant").alias("n_significant"),
+    )
+    delta = settled("steepest_delta")
+    kind = F.when(delta < 0, "a decline").when(delta > 0, "a rise").otherwise("a change")
+    change = F.format_string(
+        f"The least favourable movement of a subtheme from {earlier} to {later} was %s of %s points.",
+        kind,
+        one_decimal("change_points"),
+    )
+    guidance = F.concat_ws(
+        " ",
+        F.lit(_ABOUT_SCORES),
+        F.when(F.isnotnull("change_points"), change),
+        F.format_string(
+            f"%d of %d tested questions shifted significantly from {before} to {after}.", "n_significant", "n_tested"
+        ),
+        F.concat(F.lit(f"In {later} a question had up to "), "n_respondents", F.lit(" respondents.")),
+        F.lit(_ABOUT_SIGNIFICANCE),
+    )
+    return (
+        narrative.join(figures, "theme", "left")
+        .fillna(0, ["n_tested", "n_significant"])
+        .withColumn("change_points", F.abs("steepest_delta"))
+        .withColumn("guidance", guidance)
+        .select(*narrative.columns, *GUIDANCE_COLUMNS)
+    )
+
+
 def agency_briefings(changes: DataFrame, catalog: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
     """The same findings for every agency and theme, from the agencies' rows of ``group_wave_changes``."""
     findings = (

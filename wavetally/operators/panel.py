@@ -9,42 +9,48 @@ aggregates, and with them the scanned columns, that a given analysis doesn't use
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wavetally.bounds import broadcast_if_small, collect_bounded
+from wavetally.bounds import broadcast_if_small
 from wavetally.functions.measures import measure
-from wavetally.functions.waves import in_wave, wave_literal
+from wavetally.functions.waves import in_wave
 from wavetally.operators.cleaning import overall_rows
 from wavetally.schema import ANSWERS, GROUP, SHARES, SUBTHEME_LABELS
+from wavetally.session import materialize
 from wavetally.spec import DEFAULT_SPEC, SurveySpec
 
-MAX_WAVES = 1_000
+_COMPARED_MEASURES = ("n_responses", *ANSWERS, *SHARES)
+_TOTALS = {"rows": ("count", "1"), "scored": ("count", "score100"), "score_sum": ("sum", "score100")}
 
-Waves = tuple[int | None, ...]
 
-_COMPARED_MEASURES = ("n_responses", *ANSWERS, *SHARES)
+class WaveCensus(NamedTuple):
+    """How many waves a publication has, and whether any row has a *stray* one: null, or not among the settings'."""
+
+    n_waves: int
+    has_strays: bool
 
 
 @dataclass(frozen=True)
 class ItemHistory:
-    """One row per group and item.
+    """One row per group and item, whose width depends on the settings alone.
 
     Attributes:
-        frame: The keys, the item's theme and subtheme, the panel flags, and per wave ``rows_<wave>``,
-            ``scored_<wave>`` and ``score_sum_<wave>``. The two compared waves also bring their
+        frame: The keys, the item's theme and subtheme, its counts and panel flags, and for each wave of ``spec``
+            ``rows_<wave>``, ``scored_<wave>`` and ``score_sum_<wave>``. The two compared waves also bring their
             respondents and percentages, if the rows had them.
         by: The columns that identify a group; none for the whole population.
-        waves: The waves that have columns: those of the publication and those of ``spec``.
+        strays: The keys, ``wave``, ``rows``, ``scored`` and ``score_sum`` for any stray waves.
         items: The item taxonomy.
         spec: The settings that the flags were decided under.
     """
 
     frame: DataFrame
     by: tuple[str, ...]
-    waves: Waves
+    strays: DataFrame | None
     items: DataFrame
     spec: SurveySpec
 
@@ -52,56 +58,70 @@ class ItemHistory:
         """The rows of the comparable items."""
         return self.frame.where("in_panel")
 
+    def materialized(self) -> ItemHistory:
+        """The same history computed once, for several analyses to share."""
+        return replace(self, frame=materialize(self.frame))
+
 
-def published_waves(results: DataFrame) -> Waves:
-    """The distinct waves of a table, ascending. A null wave comes first, as ``None``."""
-    rows = collect_bounded(results.select("wave").distinct().orderBy("wave"), MAX_WAVES, "survey years")
-    return tuple(row.wave for row in rows)
+def wave_census(results: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> WaveCensus:
+    """Count the waves of a table, which takes a scan of that one column."""
+    waves = results.select("wave").distinct()
+    return WaveCensus(*waves.select(F.count("wave"), F.count_if(_is_stray(spec)) > 0).first())
 
 
 def item_history(
-    rows: DataFrame, items: DataFrame, waves: Waves, by: Sequence[str] = (), spec: SurveySpec = DEFAULT_SPEC
+    rows: DataFrame, items: DataFrame, census: WaveCensus, by: Sequence[str] = (), spec: SurveySpec = DEFAULT_SPEC
 ) -> ItemHistory:
     """Fold ``rows`` by group and item, and decide each group's panel.
 
-    ``waves`` are those of the whole publication, of which ``rows`` may be a part. An item is in the panel
-    if it is *stable* (has a row in all of these waves), has exactly as many scored rows as ``spec`` has
+    The ``census`` is of the whole publication, of which ``rows`` may be a part. An item is in the panel
+    if it is *stable* (has a row in all of its waves), has exactly as many scored rows as ``spec`` has
     waves, is listed in ``items``, and isn't excluded. Rows are counted, not waves, so an item whose score
     was published twice in one wave is left out rather than averaged.
     """
-    tracked = tuple(dict.fromkeys((*waves, *spec.waves)))
-    real_waves = [wave for wave in waves if wave is not None]
     compared = [name for name in _COMPARED_MEASURES if name in rows.columns]
     measures = (measure(name, spec).alias(name) for name in ("score100", *compared))
     cleaned = rows.select(*by, "item", "wave", *measures)
-    folded = cleaned.groupBy(*by, "item").agg(*_per_wave(tracked, compared, spec))
+    strays, n_stray_waves = None, F.lit(0)
+    if census.has_strays:
+        totals = (F.expr(f"{function}({value}) AS `{name}`") for name, (function, value) in _TOTALS.items())
+        strays = cleaned.where(_is_stray(spec)).groupBy(*by, "item", "wave").agg(*totals)
+        n_stray_waves = F.count_distinct(F.when(_is_stray(spec), F.col("wave")))
+    folded = cleaned.groupBy(*by, "item").agg(
+        F.count("*").alias("n_rows"),
+        F.count("score100").alias("n_scored_rows"),
+        n_stray_waves.cast("bigint").alias("n_stray_waves"),
+        *_per_wave(compared, spec),
+    )
 
     # Without groups both sides are already partitioned by item, and a broadcast would save nothing.
     listing = items.select("item", *SUBTHEME_LABELS, F.lit(True).alias("_listed"))
     listed = folded.join(broadcast_if_small(listing) if by else listing, "item", "left")
 
-    n_waves = " + ".join(["0L", *(f"int({in_wave('rows', wave)} > 0)" for wave in real_waves)])
+    n_waves = " + ".join(["n_stray_waves", *(f"int({in_wave('rows', wave)} > 0)" for wave in spec.waves)])
     flagged = listed.withColumns(
         {
             "n_waves": F.expr(n_waves),
-            "n_scored_rows": F.expr(" + ".join(in_wave("scored", wave) for wave in tracked)),
-            "is_stable": F.expr(f"{n_waves} = {len(real_waves)}"),
+            "is_stable": F.expr(f"{n_waves} = {census.n_waves}"),
             "is_listed": F.isnotnull("_listed"),
             "is_excluded": is_excluded(spec),
         }
     )
     in_panel = F.expr(f"is_stable AND is_listed AND NOT is_excluded AND n_scored_rows = {len(spec.waves)}")
-    return ItemHistory(flagged.withColumn("in_panel", in_panel).drop("_listed"), tuple(by), tracked, items, spec)
+    return ItemHistory(flagged.withColumn("in_panel", in_panel).drop("_listed"), tuple(by), strays, items, spec)
+
+
+def _is_stray(spec: SurveySpec) -> Column:
+    return F.isnull("wave") | ~F.col("wave").isin(*spec.waves)
 
 
-def _per_wave(waves: Waves, compared: Sequence[str], spec: SurveySpec) -> list[Column]:
-    def aggregate(function: str, value: str, name: str, wave: int | None) -> Column:
-        return F.expr(f"{function}(if(wave <=> {wave_literal(wave)}, {value}, NULL)) AS {in_wave(name, wave)}")
+def _per_wave(compared: Sequence[str], spec: SurveySpec) -> list[Column]:
+    def aggregate(name: str, wave: int, function: str, value: str) -> Column:
+        return F.expr(f"{function}(if(wave = {wave:d}, {value}, NULL)) AS {in_wave(name, wave)}")
 
-    totals = (("count", "1", "rows"), ("count", "score100", "scored"), ("sum", "score100", "score_sum"))
     return [
-        *(aggregate(*total, wave) for wave in waves for total in totals),
-        *(aggregate("max", name, name, wave) for wave in spec.compared_waves for name in compared),
+        *(aggregate(name, wave, *total) for wave in spec.waves for name, total in _TOTALS.items()),
+        *(aggregate(name, wave, "max", name) for wave in spec.compared_waves for name in compared),
     ]
 
 
@@ -115,18 +135,19 @@ def is_excluded(spec: SurveySpec) -> Column:
 
 def overall_history(results: DataFrame, items: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> ItemHistory:
     """The history of the whole population."""
-    return item_history(overall_rows(results), items, published_waves(results), spec=spec)
+    return item_history(overall_rows(results), items, wave_census(results, spec), spec=spec)
 
 
 def group_history(results: DataFrame, items: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> ItemHistory:
     """The histories of all agencies, units and segments. Totals are groups like any other."""
-    return item_history(results, items, published_waves(results), GROUP, spec)
+    return item_history(results, items, wave_census(results, spec), GROUP, spec)
 
 
-def analysis_history(analysis: DataFrame, items: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> ItemHistory:
-    """The whole population's panel from the analysis table, whose stable items show all the waves."""
+def analysis_history(analysis: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> ItemHistory:
+    """The whole population's panel from the analysis table alone, whose stable items show all the waves."""
     stable = analysis.where("is_stable")
-    return item_history(stable, items, published_waves(stable), spec=spec)
+    items = stable.select("item", *SUBTHEME_LABELS).distinct()
+    return item_history(stable, items, wave_census(stable, spec), spec=spec)
 
 
 def panel_items(history: ItemHistory) -> DataFrame:
@@ -137,11 +158,14 @@ def panel_items(history: ItemHistory) -> DataFrame:
 
 def group_coverage(history: ItemHistory) -> DataFrame:
     """For each group its rows, waves and items, and how many of the items pass each test for the panel."""
-    rows = [in_wave("rows", wave) for wave in history.waves]
-    waves_seen = [f"bigint(max({in_wave('rows', wave)}) > 0)" for wave in history.waves if wave is not None]
-    return history.frame.groupBy(*history.by).agg(
-        F.expr(f"sum({' + '.join(rows)}) AS n_rows"),
-        F.expr(f"{' + '.join(waves_seen)} AS n_waves"),
+    waves_seen = " + ".join(f"bigint(max({in_wave('rows', wave)}) > 0)" for wave in history.spec.waves)
+    rows = history.frame
+    if history.strays is not None:
+        rows = rows.unionByName(history.strays.select(*history.by, "wave").distinct(), allowMissingColumns=True)
+        waves_seen += " + count(wave)"
+    return rows.groupBy(*history.by).agg(
+        F.expr("sum(n_rows) AS n_rows"),
+        F.expr(f"{waves_seen} AS n_waves"),
         F.expr("count(item) AS n_items"),
         F.expr("count_if(n_scored_rows > 0) AS n_scored_items"),
         F.expr("count_if(is_stable) AS n_stable_items"),

@@ -116,7 +116,7 @@ def missing_score_rates(results: DataFrame, spec: SurveySpec = DEFAULT_SPEC) ->
     Only items that have an overall score in the wave count, which leaves out the yes/no questions.
     """
     is_scored = is_present("score100", spec)
-    scorable = overall_rows(results).where(is_scored).select("wave", "item").distinct()
+    scorable = materialize(overall_rows(results).where(is_scored).select("wave", "item").distinct())
     # A rollup copies each of its input rows once per level, so it gets the counts and not the results.
     counts = (
         results.join(broadcast_if_small(scorable), ["wave", "item"], "left_semi")

@@ -21,8 +21,8 @@ SIGNIFICANCE_HEADINGS = {
     "item": "Question",
     "item_text": "Wording",
     "subtheme": "Subtheme",
-    "chi2_rounded": "Statistic",
-    "p_value": "Probability",
+    "chi2_rounded": "Chi-square",
+    "p_value": "p-value",
     "significant": "Significant",
 }
 

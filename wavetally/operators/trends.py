@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wavetally.functions.ordering import nulls_last, settled
-from wavetally.functions.waves import consecutive_changes, in_wave, mean_per_wave, next_wave, wave_literal
+from wavetally.functions.waves import consecutive_changes, in_wave, mean_per_wave, next_wave
+from wavetally.operators.joins import join_on_keys
 from wavetally.operators.panel import ItemHistory
 from wavetally.schema import GROUP, SUBTHEME_IDS, SUBTHEME_LABELS
 from wavetally.spec import DEFAULT_SPEC, SurveySpec
@@ -30,19 +31,19 @@ def group_subtheme_scores(history: ItemHistory) -> DataFrame:
 
 
 def _mean_scores(history: ItemHistory, subtheme: Sequence[str]) -> DataFrame:
-    totals = ", ".join(
-        f"struct({wave_literal(wave)} AS wave, sum({in_wave('rows', wave)}) AS n_rows, "
+    keys = [*history.by, *subtheme]
+    per_wave = ", ".join(
+        f"struct({wave:d} AS wave, sum({in_wave('rows', wave)}) AS n_rows, "
         f"sum({in_wave('scored', wave)}) AS n_scores, sum({in_wave('score_sum', wave)}) AS score_sum)"
-        for wave in history.waves
-    )
-    return (
-        history.panel()
-        .groupBy(*history.by, *subtheme)
-        .agg(F.expr(f"array({totals}) AS totals"))
-        .select("*", F.inline("totals"))
-        .where("n_rows > 0")
-        .selectExpr(*history.by, "wave", *subtheme, "n_scores", "try_divide(score_sum, n_scores) AS mean_score")
+        for wave in history.spec.waves
     )
+    side_by_side = history.panel().groupBy(*keys).agg(F.expr(f"array({per_wave}) AS totals"))
+    totals = side_by_side.select(*keys, F.inline("totals")).where("n_rows > 0").drop("n_rows")
+    if history.strays is not None:
+        strays = join_on_keys(history.strays, history.panel().select(*keys, "item"), [*history.by, "item"])
+        totals = totals.union(strays.groupBy(*keys, "wave").sum("scored", "score_sum"))
+    mean_score = "try_divide(score_sum, n_scores) AS mean_score"
+    return totals.selectExpr(*history.by, "wave", *subtheme, "n_scores", mean_score)
 
 
 def group_theme_trends(scores: DataFrame, by: Sequence[str] = GROUP) -> DataFrame:

@@ -4,21 +4,26 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Collection
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass
-from functools import cache, partial
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from wavetally import schema
 from wavetally.functions.text import with_thousands
-from wavetally.operators import cleaning, correlations, shifts, taxonomy, trends
+from wavetally.operators import cleaning, taxonomy, trends
+from wavetally.operators.correlations import item_correlations
 from wavetally.operators.panel import analysis_history
+from wavetally.operators.shifts import shift_tests
 from wavetally.plans import lineage
-from wavetally.session import materialize, run_together
-from wavetally.sources import results_csv, taxonomy_csv
+from wavetally.plans.raw_table import RAW, RAW_PARTITIONS, count_waves, laid_out, read_level
+from wavetally.schema import ITEM_CORRELATIONS, SHIFT_TESTS
+from wavetally.session import materialize, once, run_together
+from wavetally.sources.results_csv import ANY_LAYOUT, ResultsCsv
 from wavetally.sources.store import MissingTableError, TableStore
+from wavetally.sources.taxonomy_csv import read_taxonomy_csv
 from wavetally.spec import DEFAULT_SPEC, SurveySpec
 
 TABLES = {
@@ -34,7 +39,6 @@ TABLES = {
     "shift_tests": "Tests for a shift in each comparable item's answers",
 }
 CORE_TABLES = ("raw", "item_taxonomy", "subtheme_catalog", "overall_results", "analysis_results")
-RAW_PARTITIONS = ("wave",)
 
 logger = logging.getLogger(__name__)
 
@@ -47,20 +51,10 @@ class Publication:
     taxonomy: Callable[[], DataFrame]
 
 
-@dataclass(frozen=True)
-class CsvFormat:
-    """The layouts and encodings of a publication's CSV files."""
-
-    results_schema: StructType = schema.RESULTS
-    results_encoding: str = results_csv.DEFAULT_ENCODING
-    taxonomy_schema: StructType = schema.TAXONOMY
-    taxonomy_encoding: str = taxonomy_csv.DEFAULT_ENCODING
-
-
 @dataclass(frozen=True)
 class _Step:
     table: str
-    make: Callable[..., DataFrame]
+    make: Callable[[], DataFrame]
     inputs: tuple[str, ...] = ()
 
 
@@ -68,32 +62,29 @@ def build_tables(
     spark: SparkSession,
     results_source: str | DataFrame,
     taxonomy_source: str | DataFrame,
-    output_dir: str,
+    output: str | TableStore,
     tables: Collection[str] = TABLES,
     rebuild: bool = False,
-    csv_format: CsvFormat | None = None,
+    csv: ResultsCsv = ANY_LAYOUT,
     spec: SurveySpec = DEFAULT_SPEC,
 ) -> DataFrame:
-    """Build ``tables`` in ``output_dir`` from the two CSV sources, and return their ``table_summary``.
+    """Build ``tables`` in the ``output`` folder from the two CSV sources, and return their ``table_summary``.
 
-    Current tables are reused unless ``rebuild`` is set, so a second run finishes a build that stopped.
+    Current tables are reused unless ``rebuild`` is set, so a second run finishes a build that stopped. By default
+    every file is read by its own header.
     """
-    store = TableStore(spark, output_dir)
-    run_build(store, csv_publication(spark, results_source, taxonomy_source, csv_format), tables, rebuild, spec)
+    store = output if isinstance(output, TableStore) else TableStore(spark, output)
+    run_build(store, csv_publication(spark, results_source, taxonomy_source, csv), tables, rebuild, spec)
     return table_summary(store, tables)
 
 
 def csv_publication(
-    spark: SparkSession,
-    results_source: str | DataFrame,
-    taxonomy_source: str | DataFrame,
-    csv_format: CsvFormat | None = None,
+    spark: SparkSession, results_source: str | DataFrame, taxonomy_source: str | DataFrame, csv: ResultsCsv = ANY_LAYOUT
 ) -> Publication:
     """A publication in CSV files. The results are read tolerantly, and the taxonomy strictly."""
-    form = csv_format or CsvFormat()
     return Publication(
-        partial(results_csv.read_results_csv, spark, results_source, form.results_schema, form.results_encoding),
-        partial(taxonomy_csv.read_taxonomy_csv, spark, taxonomy_source, form.taxonomy_schema, form.taxonomy_encoding),
+        partial(csv.read, spark, results_source),
+        partial(read_taxonomy_csv, spark, taxonomy_source, by_header=csv.by_header),
     )
 
 
@@ -106,25 +97,20 @@ def run_build(
 ) -> dict[str, str]:
     """Bring ``tables`` up to date, each after its inputs, and tell which were ``built`` and ``reused``.
 
-    Without a ``publication``, only tables that derive from stored ones can be built.
+    A build that replaces any stored table takes effect all at once, and leaves the earlier tables if it fails. One that
+    only adds tables keeps each as it is finished. Without a ``publication``, only derived tables can be built.
     """
     if unknown := set(tables) - set(TABLES):
         raise ValueError(f"Unknown tables: {', '.join(sorted(unknown))}")
-    if rebuild:
-        lineage.retire(store, tables)
-
-    outcomes = dict.fromkeys(tables, "reused")
-    for stage in _stages(publication, spec):
-        current = lineage.current_tables(store)
-        due = [step for step in stage if step.table in tables and not _is_reusable(store, step, current, spec)]
-        if lacking := {name for step in due for name in step.inputs} - current:
-            raise MissingTableError(f"Build these first in {store.folder}: {', '.join(sorted(lacking))}")
-        run_together(store.spark, [partial(_store_table, store, step, spec) for step in due])
-        outcomes |= {step.table: "built" for step in due}
-    return outcomes
+    due = _due_tables(store, _stages(store, publication, spec), tables, rebuild, spec)
+    with store.replacing() if due & store.receipts().keys() else nullcontext(store) as target:
+        for stage in _stages(target, publication, spec):
+            steps = [step for step in stage if step.table in due]
+            run_together(store.spark, [partial(_store_table, target, step, spec) for step in steps])
+    return {name: "built" if name in due else "reused" for name in tables}
 
 
-def _stages(publication: Publication | None, spec: SurveySpec) -> list[list[_Step]]:
+def _stages(store: TableStore, publication: Publication | None, spec: SurveySpec) -> list[list[_Step]]:
     """The steps of a build. Those of one stage don't depend on each other and run side by side."""
 
     def source() -> Publication:
@@ -132,37 +118,51 @@ def _stages(publication: Publication | None, spec: SurveySpec) -> list[list[_Ste
             raise ValueError("The raw and taxonomy tables can only be built from a publication")
         return publication
 
-    @cache
-    def central_listing() -> DataFrame:
-        return materialize(taxonomy.central_rows(source().taxonomy()))
+    def overall_results() -> DataFrame:
+        return cleaning.overall_results(read_level(store, "overall"), spec, count_waves(store))
 
-    def from_panel(table: str, analyse: Callable[..., DataFrame], declared: StructType | None = None) -> _Step:
-        def make(analysis: DataFrame, items: DataFrame) -> DataFrame:
-            rows = analyse(analysis_history(analysis, items, spec))
-            return rows.to(declared) if declared else rows
-
-        return _Step(table, make, ("analysis_results", "item_taxonomy"))
+    def analysis_results() -> DataFrame:
+        return taxonomy.attach_taxonomy(store.read("overall_results"), store.read("item_taxonomy"))
 
+    listing = once(lambda: materialize(taxonomy.central_rows(source().taxonomy())))
+    history = once(lambda: analysis_history(store.read("analysis_results"), spec).materialized())
+    analysed = ("analysis_results",)
     return [
         [
-            _Step("raw", lambda: clustered(source().results())),
-            _Step("item_taxonomy", lambda: taxonomy.item_taxonomy(central_listing())),
+            _Step(RAW, lambda: laid_out(source().results())),
+            _Step("item_taxonomy", lambda: taxonomy.item_taxonomy(listing())),
+            _Step("subtheme_catalog", lambda: taxonomy.subtheme_catalog(listing())),
         ],
         [
-            _Step("subtheme_catalog", lambda: taxonomy.subtheme_catalog(central_listing())),
-            _Step("overall_results", partial(cleaning.overall_results, spec=spec), ("raw",)),
-            _Step("segment_results", partial(cleaning.segment_results, spec=spec), ("raw",)),
+            _Step("overall_results", overall_results, (RAW,)),
+            _Step("segment_results", lambda: cleaning.segment_results(read_level(store, "segment"), spec), (RAW,)),
         ],
-        [_Step("analysis_results", taxonomy.attach_taxonomy, ("overall_results", "item_taxonomy"))],
+        [_Step("analysis_results", analysis_results, ("overall_results", "item_taxonomy"))],
         [
-            from_panel("subtheme_scores", trends.subtheme_scores),
-            from_panel("item_correlations", correlations.item_correlations, schema.ITEM_CORRELATIONS),
-            from_panel("shift_tests", shifts.shift_tests, schema.SHIFT_TESTS),
+            _Step("subtheme_scores", lambda: trends.subtheme_scores(history()), analysed),
+            _Step("item_correlations", lambda: item_correlations(history()).to(ITEM_CORRELATIONS), analysed),
+            _Step("shift_tests", lambda: shift_tests(history()).to(SHIFT_TESTS), analysed),
         ],
-        [_Step("wave_changes", partial(trends.wave_changes, spec=spec), ("subtheme_scores",))],
+        [_Step("wave_changes", lambda: trends.wave_changes(store.read("subtheme_scores"), spec), ("subtheme_scores",))],
     ]
 
 
+def _due_tables(
+    store: TableStore, stages: list[list[_Step]], tables: Collection[str], rebuild: bool, spec: SurveySpec
+) -> set[str]:
+    """The wanted tables that are missing or stale, or will be once their inputs have been built."""
+    usable, due = lineage.current_tables(store), set()
+    for step in chain.from_iterable(stages):
+        if any(name in due or name not in usable for name in step.inputs):
+            usable.discard(step.table)
+        if step.table in tables and (rebuild or not _is_reusable(store, step, usable, spec)):
+            if lacking := set(step.inputs) - usable:
+                raise MissingTableError(f"Build these first in {store.folder}: {', '.join(sorted(lacking))}")
+            due.add(step.table)
+            usable.add(step.table)
+    return due
+
+
 def _is_reusable(store: TableStore, step: _Step, current: set[str], spec: SurveySpec) -> bool:
     if step.table not in current:
         return False
@@ -171,8 +171,7 @@ def _is_reusable(store: TableStore, step: _Step, current: set[str], spec: Survey
 
 def _store_table(store: TableStore, step: _Step, spec: SurveySpec) -> None:
     notes = {"inputs": lineage.input_writes(store, step.inputs), "spec": asdict(spec)}
-    rows = step.make(*map(store.read, step.inputs))
-    store.write(step.table, rows, RAW_PARTITIONS if step.table == "raw" else (), notes)
+    store.write(step.table, step.make(), RAW_PARTITIONS if step.table == RAW else (), notes)
     logger.info("Stored %s", store.path(step.table))
 
 
@@ -182,17 +181,8 @@ def built_spec(store: TableStore, table: str = "overall_results") -> SurveySpec
     return SurveySpec.from_json(receipt.notes["spec"]) if receipt and "spec" in receipt.notes else None
 
 
-def clustered(results: DataFrame) -> DataFrame:
-    """Order raw rows for storing, without a shuffle.
-
-    Parquet statistics then let a scan for totals skip most of a file, and each group's rows lie together,
-    so that aggregations combine them before shuffling.
-    """
-    return results.sortWithinPartitions(*RAW_PARTITIONS, *schema.GROUP)
-
-
 def table_summary(store: TableStore, tables: Collection[str] = TABLES) -> DataFrame:
     """Each table's number of rows, plain and for display, and what it holds. A missing one counts null."""
     description = F.map_from_arrays(F.lit(list(TABLES)), F.lit(list(TABLES.values())))[F.col("table_name")]
-    counts = store.row_counts(list(tables))
+    counts = store.pinned().row_counts(list(tables))
     return counts.withColumns({"rows_text": with_thousands("n_rows"), "description": description})

@@ -32,9 +32,11 @@ def exploration_reports(
     store: TableStore, theme: str | None = None, waves: Sequence[int] | None = None
 ) -> dict[str, DataFrame]:
     """Every report by name, under the settings of the build. ``waves`` narrows only ``subtheme_trends``."""
+    store = store.pinned()
     lineage.require_current(store, NEEDED_TABLES)
     spec = built_spec(store) or DEFAULT_SPEC
     catalog, analysis, scores, changes, tests = map(store.read, NEEDED_TABLES)
+    narrative = narratives.theme_narrative(changes, scores, catalog, theme, spec)
     return {
         "list_themes": taxonomy.list_themes(catalog),
         "theme_trends": reports.theme_trends(scores, catalog),
@@ -44,7 +46,7 @@ def exploration_reports(
         "response_distribution": reports.response_distribution(analysis, tests, theme, spec=spec),
         "largest_declines": reports.largest_declines(changes, theme, spec=spec),
         "endpoint_scores": reports.endpoint_scores(scores, catalog, theme, spec),
-        "theme_narrative": narratives.theme_narrative(changes, scores, catalog, theme, spec),
+        "theme_narrative": narratives.with_reading_guidance(narrative, analysis, tests, spec),
     }
 
 

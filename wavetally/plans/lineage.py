@@ -8,11 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from wavetally.sources import files
 from wavetally.sources.store import MissingTableError, TableStore
 
-_RETIRED_FILE = "_retired.json"
-
 
 def input_writes(store: TableStore, inputs: Iterable[str]) -> dict[str, str | None]:
     """What to note under ``inputs`` in the receipt of a table that is made from these stored tables."""
@@ -20,19 +17,13 @@ def input_writes(store: TableStore, inputs: Iterable[str]) -> dict[str, str | No
     return {name: receipt and receipt.write_id for name, receipt in receipts.items()}
 
 
-def retire(store: TableStore, names: Iterable[str]) -> None:
-    """Mark tables as stale in one step, so that a rebuild that stops midway can't mix two publications."""
-    files.write_json(store.spark, f"{store.folder}/{_RETIRED_FILE}", input_writes(store, names))
-
-
 def current_tables(store: TableStore) -> set[str]:
-    """The tables that are complete, not retired, and made from inputs that are themselves current."""
+    """The tables that are complete and made from inputs that are themselves current."""
     receipts = store.receipts()
-    retired = files.read_json(store.spark, f"{store.folder}/{_RETIRED_FILE}") or {}
 
     def is_current(name: str, write_id: str) -> bool:
         receipt = receipts.get(name)
-        if receipt is None or receipt.write_id != write_id or retired.get(name) == write_id:
+        if receipt is None or receipt.write_id != write_id:
             return False
         return all(is_current(*source) for source in receipt.notes.get("inputs", {}).items())
 

@@ -6,39 +6,38 @@ import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wavetally.operators.quality import split_by_validity
 from wavetally.plans import lineage
-from wavetally.plans.build import RAW_PARTITIONS, clustered, run_build
-from wavetally.schema import RESULTS
+from wavetally.plans.build import run_build
+from wavetally.plans.raw_table import RAW, RAW_PARTITIONS, laid_out
 from wavetally.session import run_together
-from wavetally.sources.results_csv import DEFAULT_ENCODING, read_results_csv
+from wavetally.sources.results_csv import ANY_LAYOUT, ResultsCsv
 from wavetally.sources.store import TableStore
 from wavetally.spec import DEFAULT_SPEC, SurveySpec
 
 logger = logging.getLogger(__name__)
 
 
-def load_results_csv(
-    store: TableStore, source: str | DataFrame, schema: StructType = RESULTS, encoding: str = DEFAULT_ENCODING
-) -> DataFrame:
+def load_results_csv(store: TableStore, source: str | DataFrame, csv: ResultsCsv = ANY_LAYOUT) -> DataFrame:
     """Replace the table ``raw`` with the sound records of results CSV files, and return its stored rows."""
-    store.write("raw", clustered(read_results_csv(store.spark, source, schema, encoding)), RAW_PARTITIONS)
-    raw = store.read("raw")
-    logger.info("Loaded %s rows into %s", f"{raw.count():,}", store.path("raw"))
+    store.write(RAW, laid_out(csv.read(store.spark, source)), RAW_PARTITIONS)
+    raw = store.read(RAW)
+    logger.info("Loaded %s rows into %s", f"{raw.count():,}", store.path(RAW))
     return raw
 
 
 def load_wave(store: TableStore, results: DataFrame, wave: int, spec: SurveySpec = DEFAULT_SPEC) -> None:
     """Put one wave of ``results`` into ``raw`` and refresh ``overall_results``.
 
-    Only that wave's partition is written, so loading it again replaces it, and a source without rows of the
+    Only that wave's files are written, so loading it again replaces it, and a source without rows of the
     wave leaves it alone. The stable flags of all waves are decided anew, since an item that the new wave dropped
     is no longer stable in any of them. The tables further downstream become stale until the next build.
     """
-    lineage.require_current(store, ["raw"])
-    store.write_partitions("raw", clustered(results.where(F.col("wave") == wave)), RAW_PARTITIONS)
+    lineage.require_current(store, [RAW])
+    condition = f"wave = {wave:d}"
+    if not results.where(condition).isEmpty():
+        store.replace_where(RAW, condition, laid_out(results.where(condition)))
     run_build(store, None, ["overall_results"], spec=spec)
 
 
@@ -46,7 +45,7 @@ def wave_summary(store: TableStore) -> DataFrame:
     """For each wave of ``raw`` its number of rows, and of stable items in ``overall_results``."""
     stable = store.read("overall_results").where("is_stable").groupBy("wave")
     counted = stable.agg(F.count_distinct("item").alias("n_stable_items"))
-    sizes = store.read("raw").groupBy("wave").agg(F.count("*").alias("n_rows"))
+    sizes = store.read(RAW).groupBy("wave").agg(F.count("*").alias("n_rows"))
     return sizes.join(counted, "wave", "left").fillna(0, "n_stable_items")
 
 

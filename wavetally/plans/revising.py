@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import json
 import logging
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wavetally.bounds import broadcast_if_small, collect_bounded
+from wavetally.bounds import broadcast_if_small
 from wavetally.operators.joins import filter_by_keys
-from wavetally.operators.panel import MAX_WAVES, Waves, item_history, published_waves
+from wavetally.operators.panel import WaveCensus, item_history, wave_census
 from wavetally.operators.revisions import apply_revisions, score_differences, winning_revisions
 from wavetally.operators.trends import group_subtheme_scores
-from wavetally.schema import CELL, GROUP, MEASURES, REVISIONS
+from wavetally.schema import CELL, GROUP, MEASURES, REVISIONS, SUBTHEME_IDS
 from wavetally.session import materialize
 from wavetally.sources.store import TableStore
 from wavetally.sources.versioned import KeyedTable
@@ -29,7 +31,7 @@ class RevisedResults:
     """
 
     def __init__(self, store: TableStore, name: str = "revised_results") -> None:
-        self.table = KeyedTable(store, name, CELL)
+        self.table = KeyedTable(store, name, CELL, group=GROUP)
 
     def publish(self, results: DataFrame) -> None:
         """Start over from the published rows, in the columns that a revision can replace."""
@@ -54,22 +56,21 @@ class StoredGroupScores:
         self, store: TableStore, items: DataFrame, spec: SurveySpec = DEFAULT_SPEC, name: str = "group_scores"
     ) -> None:
         self.table = KeyedTable(store, name, GROUP)
+        self._store, self._sizes_name = store, f"{name}_wave_sizes"
         self._items, self._spec = items, spec
 
     def publish(self, results: DataFrame) -> None:
         """Score all groups of the published results."""
-        wave_sizes = _wave_sizes(results)
-        waves = tuple(wave_sizes)
-        self.table.replace(self._score(results, waves), {"waves": waves, "published": list(wave_sizes.items())})
+        census = wave_census(self._store.keep(self._sizes_name, results.groupBy("wave").count()), self._spec)
+        self.table.replace(self._score(results, census), {"basis": self._basis(census)})
 
     def refresh(self, results: DataFrame, revisions: DataFrame) -> DataFrame:
         """Make the scores those of ``results`` under all ``revisions`` so far, and list what that changed.
 
-        ``results`` are the rows given to ``publish``. A group's scores depend on its own rows and on which
-        waves exist. So only the revised groups are scored again, unless a wave appears or vanishes.
+        ``results`` are the rows given to ``publish``. A group's scores depend on its own rows, the number of waves,
+        the taxonomy and the settings. So only the revised groups are scored again, unless one of the others differs.
         """
-        notes, before = self.table.notes(), self.table.read()
-        rows = results.select(*CELL, "score100")
+        before, rows = self.table.read(), results.select(*CELL, "score100")
         revisions = revisions.select("revision_id", "revised_at", "withdrawn", *rows.columns)
         winners = materialize(winning_revisions(revisions))
         groups = materialize(winners.select(*GROUP).distinct())
@@ -77,21 +78,23 @@ class StoredGroupScores:
         touched = materialize(filter_by_keys(rows, lookup, "left_semi"))
         revised = apply_revisions(touched, winners)
 
-        touched_sizes = _wave_sizes(touched)
-        untouched_waves = {wave for wave, size in notes["published"] if size > touched_sizes.get(wave, 0)}
-        waves = tuple(untouched_waves | set(published_waves(revised)))
-        if set(waves) != set(notes["waves"]):
-            logger.info("The revisions change which waves exist, so every group is scored again")
-            self.table.replace(self._score(apply_revisions(rows, winners), waves), {**notes, "waves": waves})
+        changes = touched.selectExpr("wave", "-1L").union(revised.selectExpr("wave", "1L"))
+        sizes = self._store.read(self._sizes_name).union(changes).groupBy("wave").agg(F.sum("count").alias("size"))
+        census = wave_census(sizes.where("size > 0"), self._spec)
+        basis = self._basis(census)
+        if basis != self.table.notes().get("basis"):
+            logger.info("The waves, the taxonomy or the settings have changed, so every group is scored again")
+            self.table.replace(self._score(apply_revisions(rows, winners), census), {"basis": basis})
             return score_differences(before, self.table.read())
 
-        after = materialize(self._score(revised, waves))
+        after = materialize(self._score(revised, census))
         self.table.upsert(after, cleared_keys=groups)
         return score_differences(filter_by_keys(before, lookup, "left_semi"), after)
 
-    def _score(self, rows: DataFrame, waves: Waves) -> DataFrame:
-        return group_subtheme_scores(item_history(rows, self._items, waves, GROUP, self._spec))
+    def _score(self, rows: DataFrame, census: WaveCensus) -> DataFrame:
+        return group_subtheme_scores(item_history(rows, self._items, census, GROUP, self._spec))
 
-
-def _wave_sizes(rows: DataFrame) -> dict[int | None, int]:
-    return dict(collect_bounded(rows.groupBy("wave").count(), MAX_WAVES, "survey years"))
+    def _basis(self, census: WaveCensus) -> str:
+        """All that a group's scores depend on besides its own rows."""
+        taxonomy_digest = self._items.select(F.bit_xor(F.xxhash64(F.to_json(F.struct("item", *SUBTHEME_IDS))))).first()
+        return json.dumps({"n_waves": census.n_waves, "taxonomy": taxonomy_digest[0], "spec": asdict(self._spec)})

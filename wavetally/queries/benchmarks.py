@@ -12,7 +12,7 @@ from wavetally.spec import DEFAULT_SPEC, SurveySpec
 
 def agency_gaps_to_overall(spark: SparkSession, data_dir: str, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
     """Benchmark every agency against the whole population by subtheme, on the same questions."""
-    return benchmarks.agency_gaps_to_overall(read_results(spark, data_dir), inputs.items(spark, data_dir), spec)
+    return benchmarks.agency_gaps_to_overall(read_results(spark, data_dir), inputs.lazy_items(spark, data_dir), spec)
 
 
 def unit_rankings(spark: SparkSession, data_dir: str, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:

@@ -7,14 +7,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from wavetally.queries import benchmarks, groups, ingestion, models, quality, reports, revisions, tables
+from wavetally.queries import benchmarks, disclosure, groups, ingestion, models, quality, reports, revisions, tables
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the query modules."""
     return {
         name: member
-        for module in (ingestion, tables, reports, quality, groups, benchmarks, models, revisions)
+        for module in (ingestion, tables, reports, quality, groups, benchmarks, models, revisions, disclosure)
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }

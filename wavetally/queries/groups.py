@@ -86,9 +86,8 @@ def group_response_drilldown(spark: SparkSession, data_dir: str, spec: SurveySpe
 
 def agency_briefings(spark: SparkSession, data_dir: str, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
     """Write the leadership summary of each theme for every agency, from the agency's own results."""
-    results = read_results(spark, data_dir)
-    history = panel.item_history(
-        results.where(at_level("agency")), inputs.items(spark, data_dir), panel.published_waves(results), ["org1"], spec
-    )
+    results, (items, catalog) = read_results(spark, data_dir), inputs.items_and_catalog(spark, data_dir)
+    census = panel.wave_census(results, spec)
+    history = panel.item_history(results.where(at_level("agency")), items, census, ["org1"], spec)
     changes = trends.group_wave_changes(trends.group_subtheme_scores(history), history.by, spec)
-    return narratives.agency_briefings(changes, inputs.catalog(spark, data_dir), spec)
+    return narratives.agency_briefings(changes, catalog, spec)

@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wavetally.plans.build import CORE_TABLES, build_tables, table_summary
+from wavetally.plans.loading import load_results_csv
 from wavetally.session import materialize
 from wavetally.sources.inference import infer_column_types
 from wavetally.sources.publication import read_result_lines, read_taxonomy_files
-from wavetally.sources.results_csv import rejected_lines
+from wavetally.sources.results_csv import STANDARD_LAYOUT
 from wavetally.sources.store import TableStore
 from wavetally.sources.taxonomy_csv import read_taxonomy_csv
 from wavetally.spec import DEFAULT_SPEC, SurveySpec
 
+_MIXED_RESULTS, _MIXED_TAXONOMY = "mixed_results_csv_lines", "mixed_taxonomy_csv_files"
+
 
 def build_all_tables(
     spark: SparkSession,
@@ -23,7 +26,21 @@ def build_all_tables(
 ) -> DataFrame:
     """Build the ten tables from the results and taxonomy CSV files, and report their sizes."""
     sources = read_result_lines(spark, data_dir), read_taxonomy_files(spark, data_dir)
-    return build_tables(spark, *sources, TableStore(spark, output_dir).folder, rebuild=rebuild, spec=spec)
+    return build_tables(spark, *sources, TableStore(spark, output_dir), rebuild=rebuild, csv=STANDARD_LAYOUT, spec=spec)
+
+
+def build_from_mixed_layouts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, spec: SurveySpec = DEFAULT_SPEC
+) -> DataFrame:
+    """Build the ten tables from CSV files that each have their own layout, and return the analysis table."""
+    store, results = TableStore(spark, output_dir), read_result_lines(spark, data_dir, _MIXED_RESULTS)
+    build_tables(spark, results, read_taxonomy_files(spark, data_dir, _MIXED_TAXONOMY), store, spec=spec)
+    return store.read("analysis_results")
+
+
+def ingest_results_by_header(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store one raw table from results files of differing layouts, keeping their unknown columns."""
+    return load_results_csv(TableStore(spark, output_dir), read_result_lines(spark, data_dir, _MIXED_RESULTS))
 
 
 def build_core_tables(
@@ -33,19 +50,20 @@ def build_core_tables(
     store = TableStore(spark, output_dir)
     before = materialize(table_summary(store, CORE_TABLES).selectExpr("table_name", "n_rows AS rows_before"))
     sources = read_result_lines(spark, data_dir), read_taxonomy_files(spark, data_dir)
-    after = build_tables(spark, *sources, store.folder, CORE_TABLES, spec=spec)
+    after = build_tables(spark, *sources, store, CORE_TABLES, csv=STANDARD_LAYOUT, spec=spec)
     return before.join(after.select("table_name", "n_rows"), "table_name")
 
 
 def ingest_taxonomy_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decode the Latin-1 taxonomy files strictly, and store their records."""
-    records = read_taxonomy_csv(spark, read_taxonomy_files(spark, data_dir))
+    records = read_taxonomy_csv(spark, read_taxonomy_files(spark, data_dir), by_header=False)
     return TableStore(spark, output_dir).keep("raw_taxonomy", records)
 
 
 def rejected_result_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the lines that the tolerant results load skips, with the reason, so that no loss goes unseen."""
-    return TableStore(spark, output_dir).keep("rejected_lines", rejected_lines(read_result_lines(spark, data_dir)))
+    rejected = STANDARD_LAYOUT.rejected_lines(read_result_lines(spark, data_dir))
+    return TableStore(spark, output_dir).keep("rejected_lines", rejected)
 
 
 def infer_results_schema(spark: SparkSession, data_dir: str) -> DataFrame:

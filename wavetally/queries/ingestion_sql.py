@@ -1,7 +1,7 @@
 """The results of ``wavetally.queries.ingestion`` under the default settings, stated in DuckDB SQL."""
 
 from wavetally.queries import tables_sql
-from wavetally.schema import RESULTS, TAXONOMY
+from wavetally.schema import PUBLISHED_HEADERS, RESULTS, TAXONOMY
 
 # The unquoted fields of line_text, null where empty.
 _FIELDS = """list_transform(
@@ -18,6 +18,9 @@ _NUMBERS_FIT = " AND ".join(
     if kind != "string"
 )
 
+_TYPED_RESULTS = ", ".join(f"try_cast({field} AS {kind}) AS {name}" for field, (name, kind) in _RESULT_TYPES.items())
+_TYPED_TAXONOMY = ", ".join(f"fields[{i}]::{f.dataType.simpleString()} AS {f.name}" for i, f in enumerate(TAXONOMY, 1))
+
 JUDGED_LINES_SQL = f"""
 SELECT *, CASE
         WHEN trim(line_text, ' ') = '' THEN 'blank'
@@ -28,7 +31,7 @@ FROM (SELECT *, {_FIELDS} AS fields FROM results_csv_lines)
 """
 
 SOUND_RESULT_RECORDS_SQL = f"""
-SELECT {", ".join(f"try_cast({field} AS {kind}) AS {name}" for field, (name, kind) in _RESULT_TYPES.items())}
+SELECT {_TYPED_RESULTS}
 FROM ({JUDGED_LINES_SQL})
 WHERE line_no <> 1 AND reason IS NULL
 """
@@ -63,17 +66,54 @@ FROM names LEFT JOIN cells USING (position)
 GROUP BY position, column_name
 """
 
-TAXONOMY_RECORDS_SQL = rf"""
+_TAXONOMY_LINES = r"""
 WITH texts AS (
-    SELECT array_to_string(
+    SELECT file_id, array_to_string(
         [chr(('0x' || byte)::int) FOR byte IN regexp_extract_all(regexp_replace(hex(file_bytes), '^EFBBBF', ''), '..')],
         '') AS text
     FROM taxonomy_csv_files
 ), records AS (
-    SELECT unnest(regexp_extract_all(text, '(?:[^"\r\n]|"[^"]*")+')[2:]) AS line_text FROM texts
+    SELECT file_id, regexp_extract_all(text, '(?:[^"\r\n]|"[^"]*")+') AS lines FROM texts
 )
-SELECT {", ".join(f"fields[{i}]::{f.dataType.simpleString()} AS {f.name}" for i, f in enumerate(TAXONOMY, 1))}
-FROM (SELECT {_FIELDS} AS fields FROM records)
+SELECT file_id, generate_subscripts(lines, 1) AS line_no, unnest(lines) AS line_text FROM records
+"""
+
+TAXONOMY_RECORDS_SQL = f"""
+SELECT {_TYPED_TAXONOMY} FROM (SELECT {_FIELDS} AS fields FROM ({_TAXONOMY_LINES}) WHERE line_no <> 1)
+"""
+
+
+def _by_header(lines: str, names: list[str]) -> str:
+    """The lines that are as long as their header, with their ``fields`` in the order of ``names``, and ``extras``."""
+    headings = {name: heading.upper() for heading, name in PUBLISHED_HEADERS.items()}
+    known = [headings[name] for name in names]
+    return f"""
+    WITH split AS MATERIALIZED (
+        SELECT file_id, line_no, {_FIELDS} AS found
+        FROM (SELECT * REPLACE (if(line_no = 1, ltrim(line_text, chr(65279)), line_text) AS line_text) FROM ({lines}))
+    ), headers AS (
+        SELECT file_id, [upper(name) FOR name IN found] AS names FROM split WHERE line_no = 1
+    )
+    SELECT [found[list_position(names, name)] FOR name IN {known}] AS fields,
+        list_sort([names[i] || '=' || found[i] FOR i IN generate_series(1, len(names))
+                   IF found[i] IS NOT NULL AND NOT list_contains({known}, names[i])]) AS extras
+    FROM split JOIN headers USING (file_id)
+    WHERE line_no <> 1 AND len(found) = len(names)
+    """
+
+
+RESULTS_BY_HEADER_SQL = f"""
+WITH arranged AS MATERIALIZED ({_by_header("FROM mixed_results_csv_lines", RESULTS.names)})
+SELECT {_TYPED_RESULTS}, extras FROM arranged WHERE {_NUMBERS_FIT}
+"""
+
+_MIXED_TAXONOMY_LINES = f"WITH taxonomy_csv_files AS (FROM mixed_taxonomy_csv_files) FROM ({_TAXONOMY_LINES})"
+
+MIXED_LAYOUT_ANALYSIS_SQL = f"""
+WITH survey_results AS MATERIALIZED ({RESULTS_BY_HEADER_SQL}),
+    survey_taxonomy AS MATERIALIZED (
+        SELECT {_TYPED_TAXONOMY} FROM ({_by_header(_MIXED_TAXONOMY_LINES, TAXONOMY.names)}))
+FROM ({tables_sql.ANALYSIS_RESULTS_SQL})
 """
 
 BUILT_TABLES_SQL = {

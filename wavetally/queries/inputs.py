@@ -6,15 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wavetally.models.profiles import Profiles, build_profiles
 from wavetally.operators import cleaning, panel, taxonomy
+from wavetally.session import materialize
 from wavetally.sources.publication import read_results, read_taxonomy
 from wavetally.spec import SurveySpec
 
 
-def items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The item taxonomy."""
+def lazy_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The item taxonomy, for a plan that uses it once."""
     return taxonomy.item_taxonomy(read_taxonomy(spark, data_dir))
 
 
+def items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The item taxonomy, computed once so that it can be measured and joined without further scans."""
+    return materialize(lazy_items(spark, data_dir))
+
+
+def items_and_catalog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The item taxonomy and the subtheme catalog, from one scan."""
+    listing = materialize(taxonomy.central_rows(read_taxonomy(spark, data_dir)))
+    return taxonomy.item_taxonomy(listing), taxonomy.subtheme_catalog(listing)
+
+
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subtheme catalog."""
     return taxonomy.subtheme_catalog(read_taxonomy(spark, data_dir))
@@ -22,7 +34,7 @@ def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overall_history(spark: SparkSession, data_dir: str, spec: SurveySpec) -> panel.ItemHistory:
     """The item history of the whole population."""
-    return panel.overall_history(read_results(spark, data_dir), items(spark, data_dir), spec)
+    return panel.overall_history(read_results(spark, data_dir), lazy_items(spark, data_dir), spec)
 
 
 def group_history(spark: SparkSession, data_dir: str, spec: SurveySpec) -> panel.ItemHistory:
@@ -41,10 +53,11 @@ def unit_scores(spark: SparkSession, data_dir: str, spec: SurveySpec) -> DataFra
     return cleaning.unit_scores(read_results(spark, data_dir), spec)
 
 
-def listed_unit_scores(spark: SparkSession, data_dir: str, spec: SurveySpec) -> DataFrame:
-    """The work units' scores on the items of the taxonomy."""
-    listed = taxonomy.attach_taxonomy(read_results(spark, data_dir), items(spark, data_dir).select("item"))
-    return cleaning.unit_scores(listed, spec)
+def listed_unit_scores(spark: SparkSession, data_dir: str, spec: SurveySpec) -> tuple[DataFrame, DataFrame]:
+    """The work units' scores on the items of the taxonomy, and that taxonomy."""
+    listing = items(spark, data_dir)
+    listed = taxonomy.attach_taxonomy(read_results(spark, data_dir), listing.select("item"))
+    return cleaning.unit_scores(listed, spec), listing
 
 
 def profiles(spark: SparkSession, data_dir: str, spec: SurveySpec) -> Profiles:

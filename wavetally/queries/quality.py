@@ -30,7 +30,7 @@ def coverage_summary(spark: SparkSession, data_dir: str, spec: SurveySpec = DEFA
 
 def taxonomy_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the first 15 questions of the taxonomy, with shortened wording."""
-    return taxonomy.taxonomy_preview(inputs.items(spark, data_dir))
+    return taxonomy.taxonomy_preview(inputs.lazy_items(spark, data_dir))
 
 
 def clean_measures(spark: SparkSession, data_dir: str, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wavetally.operators import narratives, reports, shifts, taxonomy, trends
+from wavetally.operators import cleaning, narratives, panel, reports, shifts, taxonomy, trends
 from wavetally.plans.build import Publication, run_build
 from wavetally.plans.exploration import export_reports
 from wavetally.queries import inputs
@@ -44,7 +44,7 @@ def list_themes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def theme_trends(spark: SparkSession, data_dir: str, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
     """Give each theme's score in each wave, for the overview of trends."""
-    return reports.theme_trends(_scores(spark, data_dir, spec), inputs.catalog(spark, data_dir))
+    return reports.theme_trends(*_scores_and_catalog(spark, data_dir, spec))
 
 
 def subtheme_trends(
@@ -56,47 +56,57 @@ def subtheme_trends(
 ) -> DataFrame:
     """Give the score series of each theme's subthemes, for the chosen waves or all."""
     chosen = spec.waves if waves is None else waves
-    return reports.subtheme_trends(_scores(spark, data_dir, spec), inputs.catalog(spark, data_dir), chosen, theme)
+    return reports.subtheme_trends(*_scores_and_catalog(spark, data_dir, spec), chosen, theme)
 
 
 def change_matrix(
     spark: SparkSession, data_dir: str, theme: str | None = None, spec: SurveySpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Give each theme's grid of subtheme score changes by period: the data of the change heatmap."""
-    changes = trends.wave_changes(materialize(_scores(spark, data_dir, spec)), spec)
-    return reports.change_matrix(changes, inputs.catalog(spark, data_dir), theme)
+    scores, catalog = _scores_and_catalog(spark, data_dir, spec)
+    return reports.change_matrix(trends.wave_changes(materialize(scores), spec), catalog, theme)
 
 
 def largest_declines(
     spark: SparkSession, data_dir: str, theme: str | None = None, spec: SurveySpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Rank each theme's three subthemes with the worst change up to the latest wave."""
-    changes = trends.wave_changes(materialize(_scores(spark, data_dir, spec)), spec)
-    return reports.largest_declines(changes, theme, spec=spec)
+    scores = materialize(trends.subtheme_scores(inputs.overall_history(spark, data_dir, spec)))
+    return reports.largest_declines(trends.wave_changes(scores, spec), theme, spec=spec)
 
 
 def endpoint_scores(
     spark: SparkSession, data_dir: str, theme: str | None = None, spec: SurveySpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Put each subtheme's first and latest scores side by side, the weakest first."""
-    return reports.endpoint_scores(_scores(spark, data_dir, spec), inputs.catalog(spark, data_dir), theme, spec)
+    return reports.endpoint_scores(*_scores_and_catalog(spark, data_dir, spec), theme, spec)
 
 
 def theme_narrative(
     spark: SparkSession, data_dir: str, theme: str | None = None, spec: SurveySpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Write a short leadership summary for each theme: steepest decline, lowest score and worst changes."""
-    scores = materialize(_scores(spark, data_dir, spec))
-    changes = trends.wave_changes(scores, spec)
-    return narratives.theme_narrative(changes, scores, inputs.catalog(spark, data_dir), theme, spec)
+    return _narrative(*_scores_and_catalog(spark, data_dir, spec), theme, spec)
+
+
+def theme_reading_guidance(
+    spark: SparkSession, data_dir: str, theme: str | None = None, spec: SurveySpec = DEFAULT_SPEC
+) -> DataFrame:
+    """Tell leaders how to read each theme's summary: what a score means, and how much weight a change deserves."""
+    items, catalog = inputs.items_and_catalog(spark, data_dir)
+    analysis = _analysis(spark, data_dir, items, spec)
+    history = panel.analysis_history(analysis, spec)
+    narrative = _narrative(trends.subtheme_scores(history), catalog, theme, spec)
+    guided = narratives.with_reading_guidance(narrative, analysis, shifts.shift_tests(history), spec)
+    return guided.select("theme", *narratives.GUIDANCE_COLUMNS)
 
 
 def significance_report(
     spark: SparkSession, data_dir: str, theme: str | None = None, spec: SurveySpec = DEFAULT_SPEC
 ) -> DataFrame:
     """List each theme's tested questions with their wording, the most shifted first."""
-    analysis = inputs.analysis(spark, data_dir, spec)
-    return reports.significance_report(_tests(spark, data_dir, spec), analysis, theme, spec)
+    analysis, tests = _analysis_and_tests(spark, data_dir, spec)
+    return reports.significance_report(tests, analysis, theme, spec)
 
 
 def significance_display(
@@ -114,13 +124,25 @@ def response_distribution(
     spec: SurveySpec = DEFAULT_SPEC,
 ) -> DataFrame:
     """Drill into a chosen question, or each theme's most shifted: its answer shares in the compared waves."""
-    analysis = inputs.analysis(spark, data_dir, spec)
-    return reports.response_distribution(analysis, _tests(spark, data_dir, spec), theme, item, spec)
+    analysis, tests = _analysis_and_tests(spark, data_dir, spec)
+    return reports.response_distribution(analysis, tests, theme, item, spec)
+
+
+def _scores_and_catalog(spark: SparkSession, data_dir: str, spec: SurveySpec) -> tuple[DataFrame, DataFrame]:
+    items, catalog = inputs.items_and_catalog(spark, data_dir)
+    return trends.subtheme_scores(panel.overall_history(read_results(spark, data_dir), items, spec)), catalog
+
+
+def _narrative(scores: DataFrame, catalog: DataFrame, theme: str | None, spec: SurveySpec) -> DataFrame:
+    scores = materialize(scores)
+    return narratives.theme_narrative(trends.wave_changes(scores, spec), scores, catalog, theme, spec)
 
 
-def _scores(spark: SparkSession, data_dir: str, spec: SurveySpec) -> DataFrame:
-    return trends.subtheme_scores(inputs.overall_history(spark, data_dir, spec))
+def _analysis(spark: SparkSession, data_dir: str, items: DataFrame, spec: SurveySpec) -> DataFrame:
+    """Both sides are already partitioned by item, so the taxonomy needn't be measured for a broadcast."""
+    return materialize(cleaning.overall_results(read_results(spark, data_dir), spec).join(items, "item"))
 
 
-def _tests(spark: SparkSession, data_dir: str, spec: SurveySpec) -> DataFrame:
-    return shifts.shift_tests(inputs.overall_history(spark, data_dir, spec))
+def _analysis_and_tests(spark: SparkSession, data_dir: str, spec: SurveySpec) -> tuple[DataFrame, DataFrame]:
+    analysis = _analysis(spark, data_dir, inputs.lazy_items(spark, data_dir), spec)
+    return analysis, shifts.shift_tests(panel.analysis_history(analysis, spec))

@@ -74,6 +74,20 @@ FROM ({LARGEST_DECLINES_SQL}) steepest JOIN verdicts USING (theme) LEFT JOIN low
 WHERE rank = 1
 """
 
+# The figures behind the reading guidance, without its wording.
+GUIDANCE_FIGURES_SQL = f"""
+SELECT theme, abs(steepest_delta) AS change_points, n_respondents,
+    coalesce(n_tested, 0) AS n_tested, coalesce(n_significant, 0) AS n_significant
+FROM ({THEME_FINDINGS_SQL})
+LEFT JOIN (
+    SELECT theme, max(n_responses) AS n_respondents FROM ({ANALYSIS_RESULTS_SQL}) WHERE wave = 2024 GROUP BY theme
+) USING (theme)
+LEFT JOIN (
+    SELECT theme, count(*) AS n_tested, count(*) FILTER (significant) AS n_significant
+    FROM ({SHIFT_TESTS_SQL}) GROUP BY theme
+) USING (theme)
+"""
+
 SIGNIFICANCE_REPORT_SQL = f"""
 SELECT DISTINCT tests.theme, item, item_text, tests.subtheme,
     chi2, round_even(chi2, 1) AS chi2_rounded, p_value, dof, significant
@@ -84,7 +98,7 @@ ORDER BY tests.theme, chi2 DESC, item
 
 SIGNIFICANCE_DISPLAY_SQL = f"""
 SELECT theme AS "Theme", item AS "Question", item_text AS "Wording", subtheme AS "Subtheme",
-    chi2_rounded AS "Statistic", p_value AS "Probability", significant AS "Significant"
+    chi2_rounded AS "Chi-square", p_value AS "p-value", significant AS "Significant"
 FROM ({SIGNIFICANCE_REPORT_SQL})
 ORDER BY theme, chi2 DESC, item
 """

@@ -15,7 +15,7 @@ from wavetally.spec import DEFAULT_SPEC, SurveySpec
 
 def item_taxonomy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the lookup from each question to its wording, theme and subtheme."""
-    return TableStore(spark, output_dir).keep("item_taxonomy", inputs.items(spark, data_dir))
+    return TableStore(spark, output_dir).keep("item_taxonomy", inputs.lazy_items(spark, data_dir))
 
 
 def subtheme_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -58,6 +58,7 @@ PUBLISHED_HEADERS = {
     "SUBINDICATORID": "subtheme_id",
     "SUBINDICATORENG": "subtheme",
 }
+OPTIONAL_COLUMNS = ("org_name", "footnote")
 
 _INT, _LONG, _DOUBLE, _TEXT, _FLAG = IntegerType(), LongType(), DoubleType(), StringType(), BooleanType()
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -105,3 +106,14 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]
+
+
+def once(compute: Callable[[], Result]) -> Callable[[], Result]:
+    """A function that computes its result at the first call only, also among jobs that ``run_together``."""
+    lock, remembered = threading.Lock(), cache(compute)
+
+    def result() -> Result:
+        with lock:
+            return remembered()
+
+    return result

@@ -7,13 +7,13 @@ refuses change from query to query. Here every record is checked in full, whatev
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import DataType, DoubleType, StructType
 
 from wavetally.functions.evaluation import evaluated_once
 
@@ -29,24 +29,19 @@ _UNPARSED = "_unparsed"
 _DIALECT = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _UNPARSED}
 
 
-def is_blank() -> Column:
-    """Whether ``line_text`` is empty or only spaces."""
-    return F.expr("ltrim(line_text) = ''")
-
-
-def field_count() -> Column:
-    """The number of fields in ``line_text``: one more than its commas outside quotes."""
-    unquoted = F.regexp_replace("line_text", QUOTED_PATTERN, "")
+def field_count(line: str = "line_text") -> Column:
+    """The number of fields in a line: one more than its commas outside quotes."""
+    unquoted = F.regexp_replace(line, QUOTED_PATTERN, "")
     return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
 
 
-def split_fields(types: Sequence[str]) -> Column:
-    """Generator: the fields of ``line_text`` as the columns ``_0``, ``_1`` and so on, of the given types."""
+def split_fields(types: Sequence[str], line: str = "line_text") -> Column:
+    """Generator: the fields of a line as the columns ``_0``, ``_1`` and so on, of the given types."""
     layout = ", ".join([*(f"_{position} {name}" for position, name in enumerate(types)), f"{_UNPARSED} string"])
     # The parser fails the job on a runaway line, so it is shown a short one that has too many fields as well.
-    is_runaway = (F.octet_length("line_text") >= MAX_FIELDS) & (field_count() != len(types))
-    line = F.when(is_runaway, "," * len(types)).otherwise(F.col("line_text"))
-    return evaluated_once(F.from_csv(line, layout, _DIALECT))
+    is_runaway = (F.octet_length(line) >= MAX_FIELDS) & (field_count(line) != len(types))
+    shown = F.when(is_runaway, "," * len(types)).otherwise(F.col(line))
+    return evaluated_once(F.from_csv(shown, layout, _DIALECT))
 
 
 def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -59,23 +54,57 @@ def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
     # Doubles are read as text and checked here, since Java takes "12f", "0x1p3" and "NaN" for numbers.
     doubles = [name for name, field in fields.items() if field.dataType == DoubleType()]
     types = {name: "string" if name in doubles else field.dataType.simpleString() for name, field in fields.items()}
-    has_bad_value = reduce(or_, map(_is_no_number, doubles), F.isnotnull(_UNPARSED))
-
-    # Counting fields is a third of the work. The parser can only have miscounted where it left a quote in one.
-    texts = [name for name in fields if types[name] == "string"]
-    needs_counting = F.isnotnull(_UNPARSED) | F.concat_ws("", *texts).contains('"')
-    reason = (
-        F.when(is_blank(), "blank")
-        .when(needs_counting & (field_count() != len(schema)), "field_count")
-        .when(has_bad_value, "bad_value")
-    )
+    texts = F.concat_ws("", *(name for name in fields if types[name] == "string"))
     record = F.struct(*(F.col(name).try_cast(field.dataType).alias(field.name) for name, field in fields.items()))
     return (
         lines.select("*", split_fields(list(types.values())))
-        .select("*", evaluated_once(F.struct(reason.alias("reason"))))
+        .select("*", _reason("line_text", len(schema), texts, map(_is_no_number, map(F.col, doubles))))
+        .select(*lines.columns, "reason", record.alias("record"))
+    )
+
+
+def parse_arranged_records(lines: DataFrame, schema: StructType, width: int) -> DataFrame:
+    """Like ``parse_records``, for lines that each say how their at most ``width`` fields are arranged.
+
+    A line has ``n_fields``, the ``places`` of the schema's columns, counted from 0 and -1 if absent, and the ``name``
+    and ``place`` of its ``further`` fields. These become the record's ``extras``.
+    """
+    texts = {field: F.col(f"_field_{position}") for position, field in enumerate(schema)}
+    placed = (F.expr(f"get(_texts, places[{position}]) AS _field_{position}") for position in range(len(schema)))
+    misfits = (_is_misfit(text, field.dataType) for field, text in texts.items())
+    extras = F.expr("sort_array(array_compact(transform(further, x -> x.name || '=' || _texts[x.place]))) AS extras")
+    record = F.struct(*(text.try_cast(field.dataType).alias(field.name) for field, text in texts.items()), extras)
+    # Lines are filled up to the common width, as the parser is slow on those that it finds too short.
+    filled = F.expr(f"line_text || repeat(',', {width} - n_fields)")
+    all_texts = F.array(*(f"_{position}" for position in range(width))).alias("_texts")
+    # As plain aliases, these columns would let the optimizer derive exponentially many constraints from a filter.
+    return (
+        lines.withColumn("_filled", filled)
+        .select("*", split_fields(["string"] * width, "_filled"))
+        .select("*", evaluated_once(F.struct(all_texts)))
+        .select("*", evaluated_once(F.struct(*placed)))
+        .select("*", _reason("_filled", width, F.concat_ws("", "_texts"), misfits))
         .select(*lines.columns, "reason", record.alias("record"))
     )
 
 
-def _is_no_number(text: str) -> Column:
-    return ~(F.col(text).rlike(DECIMAL_PATTERN) & (F.abs(F.col(text).try_cast("double")) < math.inf))
+def _reason(line: str, n_fields: int, texts: Column, misfits: Iterable[Column]) -> Column:
+    """Generator: the ``reason`` that a split line is malformed."""
+    # Counting fields is a third of the work. The parser can only have miscounted where it left a quote in one.
+    needs_counting = F.isnotnull(_UNPARSED) | texts.contains('"')
+    reason = (
+        F.when(F.ltrim("line_text") == "", "blank")
+        .when(needs_counting & (field_count(line) != n_fields), "field_count")
+        .when(reduce(or_, misfits, F.isnotnull(_UNPARSED)), "bad_value")
+    )
+    return evaluated_once(F.struct(reason.alias("reason")))
+
+
+def _is_misfit(text: Column, data_type: DataType) -> Column:
+    if data_type == DoubleType():
+        return _is_no_number(text)
+    return text.isNotNull() & text.try_cast(data_type).isNull()
+
+
+def _is_no_number(text: Column) -> Column:
+    return ~(text.rlike(DECIMAL_PATTERN) & (F.abs(text.try_cast("double")) < math.inf))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from functools import lru_cache
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -45,6 +46,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has itself created in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """A path with the scheme and authority that Spark would resolve it to."""
     file_system, location = _locate(spark, path)
@@ -52,5 +65,11 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    path_class, configuration = _hadoop(spark)
+    location = path_class(path)
+    return location.getFileSystem(configuration), location
+
+
+@lru_cache(maxsize=1)
+def _hadoop(spark: SparkSession) -> tuple[Any, Any]:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path"), spark._jsc.hadoopConfiguration()

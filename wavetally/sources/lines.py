@@ -5,8 +5,9 @@ Whatever depends on all earlier lines is counted per block of the file and then
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from wavetally.bounds import broadcast_if_small
 from wavetally.session import materialize
@@ -14,21 +15,34 @@ from wavetally.session import materialize
 _BLOCK = ["file_id", "block"]
 
 
-def decoded_line(encoding: str) -> Column:
-    """The ``line_text`` of a text scan. Bytes that aren't valid UTF-8 become U+FFFD and cost no row."""
-    if encoding.upper() == "UTF-8":
-        return F.make_valid_utf8("value").alias("line_text")
-    return F.decode(F.col("value").cast("binary"), encoding).alias("line_text")
+def scan_lines(reader: DataFrameReader | DataStreamReader, path: str, encoding: str = "UTF-8") -> DataFrame:
+    """``file_id``, which is the file's path, the offset of the line's ``block``, and its ``line_text``.
 
+    A line ends with LF or CRLF; any other carriage return is text. A byte-order mark is dropped.
+    """
+    trimmed = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
+    return _scan(reader, path, encoding).withColumn("line_text", F.expr(trimmed))
 
-def read_numbered_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """``file_id``, which is the file's path, ``line_no`` from 1, and ``line_text`` without a byte-order mark."""
-    lines = _placed_lines(spark.read.text(path), encoding)
+
+def first_lines(scan: DataFrame) -> DataFrame:
+    """``file_id`` and ``line_text`` of each file's line 1, which opens the block at offset 0."""
+    first = F.min_by("line_text", "serial").alias("line_text")
+    return _with_serials(scan.where("block = 0")).groupBy("file_id").agg(first)
+
+
+def numbered_lines(scan: DataFrame) -> DataFrame:
+    """``file_id``, ``line_no`` from 1, and ``line_text``."""
+    lines = materialize(_with_serials(scan))
     shifts = _block_totals(lines).select(*_BLOCK, _line_shift())
     numbered = lines.join(broadcast_if_small(shifts), _BLOCK)
     return numbered.selectExpr("file_id", "serial + shift AS line_no", "line_text")
 
 
+def read_numbered_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+    """The ``numbered_lines`` of the files at a path."""
+    return numbered_lines(scan_lines(spark.read, path, encoding))
+
+
 def read_quoted_records(spark: SparkSession, path: str, encoding: str) -> DataFrame:
     """Like ``read_numbered_lines``, but a line break inside double quotes stays within its ``line_text``.
 
@@ -36,7 +50,7 @@ def read_quoted_records(spark: SparkSession, path: str, encoding: str) -> DataFr
     """
     # A line with an odd number of quotes either opens a record of several lines or closes it.
     turns = F.expr("""regexp_count(line_text, '"') % 2""")
-    lines = _placed_lines(spark.read.text(path, lineSep="\n"), encoding).withColumn("turns", turns)
+    lines = materialize(_with_serials(_scan(spark.read, path, encoding))).withColumn("turns", turns)
     is_filled = ~F.col("line_text").rlike(r"^ *\r?\z")
     first_filled = F.min(F.when(is_filled, F.col("serial"))).alias("first_filled")
     blocks = _block_totals(lines, F.sum("turns").alias("turns"), first_filled).select("*", _line_shift())
@@ -59,18 +73,22 @@ def read_quoted_records(spark: SparkSession, path: str, encoding: str) -> DataFr
     )
 
 
-def _placed_lines(scan: DataFrame, encoding: str) -> DataFrame:
-    """Each line with its file, its block and a ``serial`` that is consecutive within the block."""
-    return materialize(
-        scan.select(
-            F.col("_metadata.file_path").alias("file_id"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("serial"),
-            decoded_line(encoding),
-        )
+def _scan(reader: DataFrameReader | DataStreamReader, path: str, encoding: str) -> DataFrame:
+    """Split at line feeds only. Bytes that aren't valid UTF-8 become U+FFFD and cost no row."""
+    is_utf8 = encoding.upper() == "UTF-8"
+    text = F.make_valid_utf8("value") if is_utf8 else F.decode(F.col("value").cast("binary"), encoding)
+    return reader.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_block_start").alias("block"),
+        text.alias("line_text"),
     )
 
 
+def _with_serials(scan: DataFrame) -> DataFrame:
+    """Add a ``serial`` that is consecutive within a block."""
+    return scan.withColumn("serial", F.monotonically_increasing_id())
+
+
 def _block_totals(lines: DataFrame, *further: Column) -> DataFrame:
     return lines.groupBy(*_BLOCK).agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"), *further)
 

@@ -23,14 +23,19 @@ def read_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "result_revisions", schema.REVISIONS)
 
 
-def read_result_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Results of agencies whose totals cover little but their units, with whichever columns the files hold."""
+    return _read(spark, data_dir, "census_results", None)
+
+
+def read_result_lines(spark: SparkSession, data_dir: str, name: str = "results_csv_lines") -> DataFrame:
     """Results CSV files that were landed unparsed, one row per line."""
-    return _read(spark, data_dir, "results_csv_lines", schema.CSV_LINES)
+    return _read(spark, data_dir, name, schema.CSV_LINES)
 
 
-def read_taxonomy_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_taxonomy_files(spark: SparkSession, data_dir: str, name: str = "taxonomy_csv_files") -> DataFrame:
     """Taxonomy CSV files that were landed undecoded, one row per file."""
-    return _read(spark, data_dir, "taxonomy_csv_files", schema.CSV_FILES)
+    return _read(spark, data_dir, name, schema.CSV_FILES)
 
 
 def write_publication(results: DataFrame, taxonomy: DataFrame, data_dir: str) -> None:

@@ -6,41 +6,67 @@ A record never spans lines, so even a single huge file is read in parallel.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wavetally.schema import RESULTS
 from wavetally.session import spread
 from wavetally.sources.csv_records import parse_records
-from wavetally.sources.lines import decoded_line
-
-DEFAULT_ENCODING = "UTF-8"
+from wavetally.sources.headers import parse_by_header
+from wavetally.sources.lines import first_lines, numbered_lines, scan_lines
 
 
-def read_results_csv(
-    spark: SparkSession,
-    source: str | DataFrame,
-    schema: StructType = RESULTS,
-    encoding: str = DEFAULT_ENCODING,
-) -> DataFrame:
-    """The sound records of a source, with every column of ``schema``; malformed lines are skipped.
+@dataclass(frozen=True)
+class ResultsCsv:
+    """How results files are read. Line 1 of a file never gives a row.
 
-    ``encoding`` applies to files and is ``UTF-8`` or ``ISO-8859-1``. Their lines needn't be numbered to
-    drop the headers, because a header has no number for a wave and so is never a sound record.
+    Attributes:
+        by_header: Bind each file's fields by its header, and keep unknown ones in ``extras``. Otherwise the fields
+            must be exactly those of ``schema``, in its order, and line 1 may be anything.
+        encoding: Of files: ``UTF-8`` or ``ISO-8859-1``.
+        schema: The columns and their types.
     """
-    if isinstance(source, DataFrame):
-        lines = source.where("line_no <> 1")
-    else:
-        lines = spark.read.text(source).select(decoded_line(encoding))
-    return sound_records(parse_records(spread(lines), schema))
 
+    by_header: bool = True
+    encoding: str = "UTF-8"
+    schema: StructType = field(default_factory=lambda: RESULTS)
 
-def sound_records(parsed: DataFrame) -> DataFrame:
-    """The records that ``parse_records`` found nothing wrong with."""
-    return parsed.where("reason IS NULL").select("record.*")
+    def read(self, spark: SparkSession, source: str | DataFrame) -> DataFrame:
+        """The sound records of a source; malformed lines are skipped."""
+        if isinstance(source, DataFrame):
+            return sound_records(self._parse_numbered(source))
+        return sound_records(self.parse_scan(scan_lines(spark.read, source, self.encoding)))
+
+    def rejected_lines(self, lines: DataFrame) -> DataFrame:
+        """The numbered lines that ``read`` skips, each with the reason. Headers aren't listed."""
+        rejected = self._parse_numbered(lines).where("reason IS NOT NULL")
+        return rejected.select("file_id", "line_no", "reason", "line_text")
+
+    def parse_scan(self, scan: DataFrame) -> DataFrame:
+        """Add ``reason`` and ``record`` to ``scan_lines`` of whole files. A file's line 1 always gets a reason.
+
+        Numbering lines means storing them. That is needed only if some line 1 would pass for a record, which a header
+        that names the columns never does.
+        """
+        headers = first_lines(scan)
+        if not self.by_header and sound_records(parse_records(headers, self.schema)).count():
+            scan = numbered_lines(scan).selectExpr("file_id", "if(line_no = 1, '', line_text) AS line_text")
+        return self._parse(scan, headers)
 
+    def _parse_numbered(self, lines: DataFrame) -> DataFrame:
+        return self._parse(lines.where("line_no <> 1"), lines.where("line_no = 1"))
 
-def rejected_lines(lines: DataFrame, schema: StructType = RESULTS) -> DataFrame:
-    """The numbered lines that ``read_results_csv`` skips, each with the reason. Headers aren't listed."""
-    parsed = parse_records(spread(lines.where("line_no <> 1")), schema)
-    return parsed.where("reason IS NOT NULL").select("file_id", "line_no", "reason", "line_text")
+    def _parse(self, lines: DataFrame, headers: DataFrame) -> DataFrame:
+        if self.by_header:
+            return parse_by_header(spread(lines), headers, self.schema)
+        return parse_records(spread(lines), self.schema)
+
+
+ANY_LAYOUT, STANDARD_LAYOUT = ResultsCsv(), ResultsCsv(by_header=False)
+
+
+def sound_records(parsed: DataFrame) -> DataFrame:
+    """The records that parsing found nothing wrong with."""
+    return parsed.where("reason IS NULL").select("record.*")

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from copy import copy
+from dataclasses import asdict, dataclass, field, replace
 from enum import Enum
 from functools import reduce
-from typing import Any
+from typing import Any, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +20,8 @@ from wavetally.session import new_folder
 from wavetally.sources import files
 
 _RECEIPT_FILE = "_receipt.json"
+_LOCATIONS_FOLDER = "_locations"
+_PUBLISHING = threading.Lock()
 
 
 class MissingTableError(LookupError):
@@ -39,6 +44,7 @@ class Receipt:
     schema: dict[str, Any]
     partition_by: list[str]
     notes: dict[str, Any]
+    overlays: dict[str, str] = field(default_factory=dict)
 
 
 class TableStore:
@@ -46,17 +52,51 @@ class TableStore:
 
     A table is complete once it has a receipt. That tells an empty table from an unfinished one, and keeps
     the schema of a partitioned table that has no files.
+
+    A table's first subfolder has its name. A replacement is written beside it, and takes effect when a new file in
+    ``_locations`` points to it, so that a failure costs no table. Replaced files stay for readers that are under way,
+    and ``superseded_folders`` lists them. A folder takes one writing application at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else new_folder(spark, "tables")
+        self._pinned: dict[str, str] | None = None
+        self._drafted: dict[str, str] | None = None
 
     def path(self, name: str) -> str:
         """Where a table's files lie."""
-        if not name.isidentifier():
-            raise ValueError(f"A table name must be an identifier, got {name!r}")
-        return f"{self.folder}/{name}"
+        return f"{self.folder}/{self._locations().get(name, _checked(name))}"
+
+    def _locations(self) -> dict[str, str]:
+        if self._pinned is not None:
+            return self._pinned
+        log = f"{self.folder}/{_LOCATIONS_FOLDER}"
+        entries = (files.read_json(self.spark, f"{log}/{name}") for name in reversed(files.list_names(self.spark, log)))
+        return next(filter(None, entries), {})
+
+    def pinned(self) -> Self:
+        """A view for reading several tables that belong together, which later replacements don't affect."""
+        view = copy(self)
+        view._pinned = dict(self._locations())
+        return view
+
+    @contextmanager
+    def replacing(self) -> Iterator[Self]:
+        """A draft of the store. What is written to it takes effect all at once at the end, or else not at all."""
+        draft = self.pinned()
+        draft._drafted = {}
+        try:
+            yield draft
+        except Exception:
+            for subfolder in draft._drafted.values():
+                files.remove_own_folder(self.spark, f"{self.folder}/{subfolder}")
+            raise
+        if draft._drafted:
+            with _PUBLISHING:
+                log = f"{self.folder}/{_LOCATIONS_FOLDER}"
+                last = max((int(name.removesuffix(".json")) for name in files.list_names(self.spark, log)), default=0)
+                files.write_json(self.spark, f"{log}/{last + 1:010d}.json", self._locations() | draft._drafted)
 
     def receipt(self, name: str) -> Receipt | None:
         """A table's receipt; ``None`` if the table is missing or unfinished."""
@@ -65,8 +105,21 @@ class TableStore:
 
     def receipts(self) -> dict[str, Receipt]:
         """The receipts of all complete tables, by name."""
-        names = filter(str.isidentifier, files.list_names(self.spark, self.folder))
-        return {name: receipt for name in names if (receipt := self.receipt(name))}
+        view = self.pinned()
+        names = sorted({*filter(str.isidentifier, files.list_names(self.spark, self.folder)), *view._locations()})
+        return {name: receipt for name in names if (receipt := view.receipt(name))}
+
+    def folders(self, name: str) -> list[str]:
+        """The folders that hold a complete table's rows."""
+        overlays = self._required_receipt(name).overlays.values()
+        return [self.path(name), *(f"{self.folder}/{subfolder}" for subfolder in overlays)]
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier or abandoned versions of complete tables. They may be cleared away between runs."""
+        tables = self.receipts()
+        in_use = {folder for name in tables for folder in self.folders(name)}
+        versions = (name for name in files.list_names(self.spark, self.folder) if name.partition(".")[0] in tables)
+        return [folder for name in versions if (folder := f"{self.folder}/{name}") not in in_use]
 
     def write(
         self,
@@ -75,48 +128,67 @@ class TableStore:
         partition_by: Sequence[str] = (),
         notes: Mapping[str, Any] | None = None,
     ) -> None:
-        """Store a table, replacing any earlier version. ``notes`` are kept in its receipt."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partition_by).parquet(self.path(name))
-        self._confirm(name, rows.schema, partition_by, notes or {})
+        """Store a table. Any earlier version stays until this one is complete. ``notes`` are kept in its receipt."""
+        if self._drafted is not None:
+            self._pinned[name] = self._drafted[name] = _new_subfolder(name)
+        elif files.exists(self.spark, self.path(name)):
+            with self.replacing() as draft:
+                draft.write(name, rows, partition_by, notes)
+            return
+        rows.write.partitionBy(*partition_by).parquet(self.path(name))
+        self._confirm(name, Receipt("", rows.schema.jsonValue(), list(partition_by), dict(notes or {})))
 
     def keep(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a table and return its stored rows."""
         self.write(name, rows)
         return self.read(name)
 
+    def replace_where(self, name: str, condition: str, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of those that meet a SQL condition, in one step and without touching other files.
+
+        The conditions of different calls must be the same or exclude each other.
+        """
+        earlier, subfolder = self._required_receipt(name), _new_subfolder(name)
+        _require_layout(name, earlier, rows, earlier.partition_by)
+        rows.write.partitionBy(*earlier.partition_by).parquet(f"{self.folder}/{subfolder}")
+        self._confirm(name, replace(earlier, overlays=earlier.overlays | {condition: subfolder}))
+
     def write_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace the partitions that ``rows`` fall in, and leave the table's other files untouched."""
-        earlier = self.receipt(name)
-        if earlier:
-            stored = (StructType.fromJson(earlier.schema).simpleString(), earlier.partition_by)
-            offered = (rows.schema.simpleString(), list(partition_by))
-            if stored != offered:
-                raise ValueError(f"Table {name} has the columns and partitions {stored}, not {offered}")
+        receipt = self.receipt(name) or Receipt("", rows.schema.jsonValue(), list(partition_by), {})
+        _require_layout(name, receipt, rows, partition_by)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*partition_by).parquet(self.path(name))
-        self._confirm(name, rows.schema, partition_by, earlier.notes if earlier else {})
+        self._confirm(name, receipt)
 
-    def append(self, name: str, rows: DataFrame) -> None:
+    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add rows to a table, or start it.
 
         They get a partition of their own, since Spark's append mode also commits what a crashed job left behind.
         """
-        self.write_partitions(name, rows.withColumn("_append", F.lit(uuid.uuid4().hex)), ["_append"])
+        self.write_partitions(name, rows.withColumn("_append", F.lit(uuid.uuid4().hex)), [*partition_by, "_append"])
 
-    def _confirm(
-        self, name: str, schema: StructType, partition_by: Sequence[str], notes: Mapping[str, Any]
-    ) -> None:
-        receipt = Receipt(uuid.uuid4().hex, schema.jsonValue(), list(partition_by), dict(notes))
-        files.write_json(self.spark, f"{self.path(name)}/{_RECEIPT_FILE}", asdict(receipt))
+    def _confirm(self, name: str, receipt: Receipt) -> None:
+        content = asdict(replace(receipt, write_id=uuid.uuid4().hex))
+        files.write_json(self.spark, f"{self.path(name)}/{_RECEIPT_FILE}", content)
 
-    def read(self, name: str) -> DataFrame:
-        """Scan a complete table. Partition columns whose names start with ``_`` are hidden."""
+    def _required_receipt(self, name: str) -> Receipt:
         receipt = self.receipt(name)
         if receipt is None:
             raise MissingTableError(f"Table {name} is missing or unfinished in {self.folder}; build it first")
+        return receipt
+
+    def read(self, name: str, condition: Column | None = None) -> DataFrame:
+        """Scan a complete table. Partition columns whose names start with ``_`` are seen only by ``condition``."""
+        view = self.pinned()
+        receipt = view._required_receipt(name)
         schema = StructType.fromJson(receipt.schema)
-        rows = self.spark.read.schema(schema).parquet(self.path(name))
+        rows = self.spark.read.schema(schema).parquet(view.path(name))
+        for replaced, subfolder in receipt.overlays.items():
+            overlay = self.spark.read.schema(schema).parquet(f"{self.folder}/{subfolder}")
+            rows = rows.where(f"({replaced}) IS NOT TRUE").unionByName(overlay)
+        if condition is not None:
+            rows = rows.where(condition)
         if not receipt.partition_by:
             return rows
         return rows.to(schema.toNullable()).drop(*(key for key in receipt.partition_by if key.startswith("_")))
@@ -141,3 +213,20 @@ class TableStore:
         """Make every complete table available to ``spark.sql`` under its name."""
         for name in self.receipts():
             self.read(name).createOrReplaceTempView(name)
+
+
+def _checked(name: str) -> str:
+    if not name.isidentifier():
+        raise ValueError(f"A table name must be an identifier, got {name!r}")
+    return name
+
+
+def _new_subfolder(name: str) -> str:
+    return f"{_checked(name)}.{uuid.uuid4().hex}"
+
+
+def _require_layout(name: str, receipt: Receipt, rows: DataFrame, partition_by: Sequence[str]) -> None:
+    stored = (StructType.fromJson(receipt.schema).simpleString(), receipt.partition_by)
+    offered = (rows.schema.simpleString(), list(partition_by))
+    if stored != offered:
+        raise ValueError(f"Table {name} has the columns and partitions {stored}, not {offered}")

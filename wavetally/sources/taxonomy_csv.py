@@ -14,6 +14,7 @@ from wavetally.functions.evaluation import evaluated_once
 from wavetally.schema import TAXONOMY
 from wavetally.session import spread
 from wavetally.sources.csv_records import QUOTED_PATTERN, parse_records
+from wavetally.sources.headers import parse_by_header
 from wavetally.sources.lines import read_quoted_records
 
 DEFAULT_ENCODING = "ISO-8859-1"
@@ -27,16 +28,20 @@ def read_taxonomy_csv(
     source: str | DataFrame,
     schema: StructType = TAXONOMY,
     encoding: str = DEFAULT_ENCODING,
+    by_header: bool = True,
 ) -> DataFrame:
     """The records of a source. One malformed record fails the job, whichever rows or columns are used.
 
-    A skipped taxonomy record would silently take a question out of every score, hence no tolerance.
+    A skipped taxonomy record would silently take a question out of every score, hence no tolerance. Fields are bound
+    ``by_header``, in which case further ones are ignored, or else in the order of ``schema``.
     """
-    parsed = parse_records(read_numbered_records(spark, source, encoding).where("line_no <> 1"), schema)
+    records = read_numbered_records(spark, source, encoding)
+    body = records.where("line_no <> 1")
+    parsed = parse_by_header(body, records.where("line_no = 1"), schema) if by_header else parse_records(body, schema)
     failure = F.raise_error(
         F.format_string("Malformed taxonomy record %d of file %s: %s", "line_no", "file_id", "reason")
     )
-    return parsed.select(evaluated_once(F.when(F.isnull("reason"), F.col("record")).otherwise(failure)))
+    return parsed.select(evaluated_once(F.when(F.isnull("reason"), F.col("record")).otherwise(failure))).drop("extras")
 
 
 def read_numbered_records(

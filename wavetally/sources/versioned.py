@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wavetally.bounds import fits_broadcast
 from wavetally.operators.joins import filter_by_keys
 from wavetally.sources import files
 from wavetally.sources.store import MissingTableError, TableStore
@@ -23,12 +24,16 @@ class VersionedTable(ABC):
     So the cost of a change follows the change and not the table, and if it stops midway readers still see
     the version before it. After ``max_increments`` changes they are folded into a new snapshot.
     There may be one writer at a time.
+
+    A long-running writer cleans up after itself: with each snapshot it removes the versions that it wrote and that the
+    snapshot before had already superseded. A reader thus has a whole cycle to finish. Versions of earlier runs stay.
     """
 
     def __init__(self, store: TableStore, name: str, keys: Sequence[str], max_increments: int = MAX_INCREMENTS) -> None:
         self.keys = list(keys)
         self._versions = TableStore(store.spark, store.path(name))
         self._max_increments = max_increments
+        self._own_versions: list[str] = []
 
     def exists(self) -> bool:
         """Whether any version is complete."""
@@ -52,7 +57,12 @@ class VersionedTable(ABC):
 
     def replace(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
         """Make ``rows`` the whole table."""
+        still_read = self.live_versions()
+        expired = [name for name in self._own_versions if name not in still_read]
         self._write(rows, {**(notes or {}), "is_snapshot": True})
+        for name in expired:
+            files.remove_own_folder(self._versions.spark, self._versions.path(name))
+            self._own_versions.remove(name)
 
     def compact(self) -> None:
         """Fold the increments into a new snapshot, after which reading is a plain scan."""
@@ -77,7 +87,8 @@ class VersionedTable(ABC):
 
     def _write(self, rows: DataFrame, notes: Mapping[str, Any]) -> None:
         last = max((int(name[1:]) for name in self._all_versions()), default=0)
-        self._versions.write(f"v{last + 1:010d}", rows, notes=notes)
+        self._own_versions.append(f"v{last + 1:010d}")
+        self._versions.write(self._own_versions[-1], rows, notes=notes)
 
     def _all_versions(self) -> list[str]:
         names = files.list_names(self._versions.spark, self._versions.folder)
@@ -85,7 +96,22 @@ class VersionedTable(ABC):
 
 
 class KeyedTable(VersionedTable):
-    """A table whose rows are replaced by key. A key may have several rows, and null keys match each other."""
+    """A table whose rows are replaced by key. A key may have several rows, and null keys match each other.
+
+    Reading shuffles none of the snapshot while the changed keys can be broadcast. Beyond that, only the rows of changed
+    groups are shuffled, where ``group`` names some of the keys, for as long as these groups can be broadcast.
+    """
+
+    def __init__(
+        self,
+        store: TableStore,
+        name: str,
+        keys: Sequence[str],
+        max_increments: int = MAX_INCREMENTS,
+        group: Sequence[str] = (),
+    ) -> None:
+        super().__init__(store, name, keys, max_increments)
+        self._group = list(group)
 
     def upsert(self, rows: DataFrame, cleared_keys: DataFrame | None = None) -> None:
         """Replace the stored rows of every key in ``rows``, and drop those of ``cleared_keys`` too.
@@ -107,9 +133,18 @@ class KeyedTable(VersionedTable):
         if len(increments) > 1:
             age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
             newest = changes.withColumn("_age", age).where("_age = 1")
-        unchanged = filter_by_keys(snapshot, changes.select(self.keys), "left_anti")
+        unchanged = self._without(snapshot, changes.select(self.keys))
         return unchanged.unionByName(newest.where("NOT _cleared").select(snapshot.columns))
 
+    def _without(self, snapshot: DataFrame, changed: DataFrame) -> DataFrame:
+        if fits_broadcast(changed):
+            return filter_by_keys(snapshot, F.broadcast(changed), "left_anti")
+        groups = changed.select(self._group).distinct()
+        if not self._group or not fits_broadcast(groups):
+            return filter_by_keys(snapshot, changed, "left_anti")
+        untouched, touched = (filter_by_keys(snapshot, F.broadcast(groups), how) for how in ("left_anti", "left_semi"))
+        return untouched.union(filter_by_keys(touched, changed, "left_anti"))
+
 
 class TotalsTable(VersionedTable):
     """A table of sums by key. Every column that isn't a key is added up."""

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wavetally.bounds import broadcast_if_small
 from wavetally.functions.measures import is_present
 from wavetally.operators.cleaning import cell_scores
-from wavetally.operators.joins import filter_by_keys, join_on_keys
+from wavetally.operators.joins import join_on_keys
+from wavetally.plans import lineage
 from wavetally.schema import CELL, GROUP
 from wavetally.sources.store import TableStore
 from wavetally.spec import DEFAULT_SPEC, SurveySpec
@@ -17,53 +21,69 @@ from wavetally.streaming.runner import stream_writer
 
 ALERTS = "revision_alerts"
 ALERT_POINTS = 10
-
-_MAX_PUSHED_AGENCIES = 500
+PUBLISHED_SCORES = "published_scores"
+ROWS_PER_BUCKET = 4_000_000
 
 
-def follow_alerts(
-    revisions: DataFrame,
-    results: DataFrame,
+def index_published_scores(
     store: TableStore,
-    interval: str | None = None,
+    results: DataFrame,
     spec: SurveySpec = DEFAULT_SPEC,
+    source_id: str | None = None,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+) -> None:
+    """Store each cell's published score, partitioned by a hash of its group, for ``follow_alerts`` to look up.
+
+    Nothing is done if the stored scores were made under the same settings from results with the same ``source_id``.
+    """
+    basis, stored = [source_id, spec.missing_code], store.receipt(PUBLISHED_SCORES)
+    if source_id is None or stored is None or stored.notes["basis"] != basis:
+        n_buckets = max(1, math.ceil(results.count() / rows_per_bucket))
+        scores = cell_scores(results, GROUP, spec).select("*", _bucket(n_buckets)).hint("rebalance", "_bucket")
+        store.write(PUBLISHED_SCORES, scores, ["_bucket"], {"basis": basis, "n_buckets": n_buckets})
+
+
+def follow_alerts(
+    revisions: DataFrame, store: TableStore, interval: str | None = None, spec: SurveySpec = DEFAULT_SPEC
 ) -> StreamingQuery:
     """Start appending the alerts on a stream of revisions to the table ``revision_alerts``.
 
     Only alerts that the table lacks are appended. That covers repeated deliveries and replayed batches alike,
-    and needs no state but the table.
+    and needs no state but the table. A batch reads only the published scores in the buckets of its groups, and only
+    the earlier alerts of the months in which its revisions were made.
     """
+    lineage.require_current(store, [PUBLISHED_SCORES])
+    index = store.pinned()
+    bucket = _bucket(index.receipt(PUBLISHED_SCORES).notes["n_buckets"])
+    month = F.expr("int(floor(unix_seconds(revised_at) / (30 * 86400))) AS _month")
 
     def append(batch: DataFrame, _batch_id: int) -> None:
-        alerts = revision_alerts(batch, results, spec=spec)
+        # There is one bucket to millions of published rows, so these are short lists.
+        buckets, months = batch.select(F.collect_set(bucket), F.collect_set("_month")).first()
+        alerts = revision_alerts(batch, index.read(PUBLISHED_SCORES, F.col("_bucket").isin(buckets)), ["_month"], spec)
         if store.receipt(ALERTS) is None:
             # This starts the table, and takes in any rows whose writer stopped just short of the receipt.
-            store.append(ALERTS, alerts.limit(0))
-        store.append(ALERTS, alerts.join(store.read(ALERTS), "revision_id", "left_anti"))
+            store.append(ALERTS, alerts.limit(0), ["_month"])
+        earlier = store.read(ALERTS, F.col("_month").isin(months))
+        store.append(ALERTS, alerts.join(earlier, "revision_id", "left_anti").hint("rebalance", "_month"), ["_month"])
 
-    return stream_writer(revisions, store, ALERTS, interval).foreachBatch(append).start()
+    return stream_writer(revisions.select("*", month), store, ALERTS, interval).foreachBatch(append).start()
 
 
 def revision_alerts(
-    revisions: DataFrame, results: DataFrame, points: float = ALERT_POINTS, spec: SurveySpec = DEFAULT_SPEC
+    revisions: DataFrame, scores: DataFrame, carried: Sequence[str] = (), spec: SurveySpec = DEFAULT_SPEC
 ) -> DataFrame:
-    """One alert per revision that withdraws or blanks a score of ``results``, or moves it by ``points`` or more."""
+    """One alert per revision that withdraws or blanks one of the ``cell_scores``, or moves it by ``ALERT_POINTS``."""
     kind = (
         F.when(F.col("withdrawn"), "withdrawn")
         .when(~is_present("score100", spec), "unscored")
-        .when(F.abs(F.col("score100") - F.col("score")) >= points, "moved")
-    )
-    distinct = revisions.select("revision_id", *CELL, "withdrawn", "score100").distinct()
-    compared = join_on_keys(distinct, cell_scores(_revised_rows(results, revisions), GROUP, spec), CELL)
-    alerts = compared.withColumn("kind", kind).where("kind IS NOT NULL")
-    return alerts.selectExpr(
-        "revision_id", *CELL, "kind", "score AS published_score", "if(kind = 'moved', score100, NULL) AS revised_score"
+        .when(F.abs(F.col("score100") - F.col("score")) >= ALERT_POINTS, "moved")
     )
+    distinct = revisions.select("revision_id", *CELL, "withdrawn", "score100", *carried).distinct()
+    alerts = join_on_keys(scores, broadcast_if_small(distinct), CELL).withColumn("kind", kind).where("kind IS NOT NULL")
+    figures = ("score AS published_score", "if(kind = 'moved', score100, NULL) AS revised_score")
+    return alerts.selectExpr("revision_id", *CELL, "kind", *figures, *carried)
 
 
-def _revised_rows(results: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The published rows of the revised cells. If these lie in few agencies, the scan skips all the others."""
-    agencies = [row.org1 for row in revisions.select("org1").distinct().take(_MAX_PUSHED_AGENCIES + 1)]
-    if len(agencies) <= _MAX_PUSHED_AGENCIES:
-        results = results.where(F.col("org1").isin(agencies))
-    return filter_by_keys(results, broadcast_if_small(revisions.select(*CELL).distinct()), "left_semi")
+def _bucket(n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*GROUP), F.lit(n_buckets)).cast("int").alias("_bucket")

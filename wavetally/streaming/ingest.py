@@ -5,14 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from wavetally.functions.measures import is_present
-from wavetally.plans.build import RAW_PARTITIONS
-from wavetally.schema import RESULTS
-from wavetally.sources.csv_records import parse_records
-from wavetally.sources.lines import decoded_line
-from wavetally.sources.results_csv import DEFAULT_ENCODING, sound_records
+from wavetally.plans.raw_table import RAW, RAW_PARTITIONS, laid_out
+from wavetally.sources.lines import scan_lines
+from wavetally.sources.results_csv import ANY_LAYOUT, ResultsCsv, sound_records
 from wavetally.sources.store import TableStore
 from wavetally.spec import DEFAULT_SPEC, SurveySpec
 from wavetally.streaming.runner import file_stream, stream_writer
@@ -23,8 +20,7 @@ LOAD_LOG = "loaded_files"
 def follow_results_csv(
     store: TableStore,
     inbox: str,
-    schema: StructType = RESULTS,
-    encoding: str = DEFAULT_ENCODING,
+    csv: ResultsCsv = ANY_LAYOUT,
     interval: str | None = None,
     spec: SurveySpec = DEFAULT_SPEC,
 ) -> StreamingQuery:
@@ -35,18 +31,17 @@ def follow_results_csv(
     """
 
     def load(lines: DataFrame, batch_id: int) -> None:
-        parsed = parse_records(lines, schema).drop("line_text").persist()
+        parsed = csv.parse_scan(lines).select("file_id", "reason", "record").persist()
         try:
-            records = sound_records(parsed).withColumn("_batch", F.lit(batch_id))
-            store.write_partitions("raw", records, [*RAW_PARTITIONS, "_batch"])
+            records = laid_out(sound_records(parsed)).withColumn("_batch", F.lit(batch_id))
+            store.write_partitions(RAW, records, [*RAW_PARTITIONS, "_batch"])
             counts = _file_counts(parsed, spec).withColumn("_batch", F.lit(batch_id))
             store.write_partitions(LOAD_LOG, counts, ["_batch"])
         finally:
             parsed.unpersist()
 
-    arriving = file_stream(store.spark).text(inbox, recursiveFileLookup=True)
-    lines = arriving.select(F.col("_metadata.file_path").alias("file_path"), decoded_line(encoding))
-    return stream_writer(lines, store, "raw", interval).foreachBatch(load).start()
+    lines = scan_lines(file_stream(store.spark).option("recursiveFileLookup", True), inbox, csv.encoding)
+    return stream_writer(lines, store, RAW, interval).foreachBatch(load).start()
 
 
 def loaded_files(store: TableStore) -> DataFrame:
@@ -57,9 +52,9 @@ def loaded_files(store: TableStore) -> DataFrame:
 
 
 def _file_counts(parsed: DataFrame, spec: SurveySpec) -> DataFrame:
-    # A file arrives whole within one batch. Its header is among the malformed lines, but isn't a loss.
-    return parsed.groupBy("file_path").agg(
+    # A file arrives whole within one batch. Its line 1 has a reason whatever it holds, but isn't a loss.
+    return parsed.groupBy(F.col("file_id").alias("file_path")).agg(
         F.expr("count_if(reason IS NULL) AS n_kept"),
-        F.expr("greatest(count(reason) - 1, 0) AS n_skipped"),
+        F.expr("count(reason) - 1 AS n_skipped"),
         F.count_if(F.isnull("reason") & is_present("record.score100", spec)).alias("n_scored"),
     )

@@ -42,8 +42,8 @@ def revision_activity(store: TableStore, inbox: str, interval: str | None, _spec
 
 def revision_alerts(store: TableStore, inbox: str, interval: str | None, spec: SurveySpec) -> StreamingQuery:
     """Raise alerts on arriving revisions, against the scores in the stored ``raw``."""
-    arriving = parquet_stream(store.spark, inbox, REVISIONS)
-    return alerts.follow_alerts(arriving, store.read("raw"), store, interval, spec)
+    alerts.index_published_scores(store, store.read("raw"), spec, store.receipt("raw").write_id)
+    return alerts.follow_alerts(parquet_stream(store.spark, inbox, REVISIONS), store, interval, spec)
 
 
 JOBS = {

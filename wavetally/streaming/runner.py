@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,14 @@ from wavetally.sources.versioned import KeyedTable
 
 MAX_BATCH_BYTES = 64 * 1024**3
 
+# No revision is ever too late, so state only grows. RocksDB keeps it on disk, and uploads just each batch's changes.
+STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def file_stream(spark: SparkSession, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataStreamReader:
     """A reader that works off a backlog of files in batches of bounded size."""
@@ -46,8 +56,22 @@ class LiveTable:
         """Start upserting the rows that each batch changes. A replayed batch upserts the same rows again."""
         table = KeyedTable(store, self.name, self.keys)
         writer = stream_writer(aggregated, store, self.name, interval).outputMode("update")
-        return writer.foreachBatch(lambda changed, _: table.upsert(changed)).start()
+        with _defaults(store.spark, STATE_STORE_DEFAULTS):
+            return writer.foreachBatch(lambda changed, _: table.upsert(changed)).start()
 
     def read(self, store: TableStore) -> DataFrame:
         """The result as of the last finished batch."""
         return KeyedTable(store, self.name, self.keys).read()
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves unset. A stream that starts meanwhile keeps its own copy of them."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
