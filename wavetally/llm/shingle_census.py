@@ -28,11 +28,11 @@ _SHINGLES_PER_MESSAGE = 2_000_000
 # Stands in for the owner of a key that is already known to have several.
 _MANY_OWNERS = 0
 
-# Documents pass through the same shuffle as the keys, so that the texts are shingled only once. A row has the columns
+# Documents pass through the same shuffles as the keys, so that the texts are shingled only once. A row has the columns
 # of its kind, and nulls in the others.
 _DOCUMENT_FIELDS = {"doc_id": pa.int64(), "text_checksum": pa.int64(), "set_digest": pa.binary(), "size": pa.int64()}
 _SENT = pa.schema(
-    {"bucket": pa.int64(), **_DOCUMENT_FIELDS, "owner": pa.int64(), "keys": pa.binary(), "owners": pa.binary()}
+    {"bucket": pa.int64(), **_DOCUMENT_FIELDS, "owner": pa.int64(), "numbers": pa.binary(), "owners": pa.binary()}
 )
 _COUNTED = pa.schema({**_DOCUMENT_FIELDS, "owner": pa.int64(), "n_private": pa.int64()})
 
@@ -46,7 +46,8 @@ def take_census(texts: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
     n_bytes = texts.select(F.sum(F.octet_length("text") + F.lit(64).cast("long"))).first()[0] or 0
     n_buckets = max(shuffle_partitions(texts.sparkSession), math.ceil(n_bytes / _TEXT_BYTES_PER_BUCKET))
     sent = map_batches(spread(texts), partial(_send, width, n_buckets), from_arrow_schema(_SENT))
-    counted = materialize(map_groups(sent, ["bucket"], _count_private, from_arrow_schema(_COUNTED)))
+    replies = map_groups(sent, ["bucket"], partial(_count_private, n_buckets), sent.schema)
+    counted = materialize(map_groups(replies, ["bucket"], _add_up, from_arrow_schema(_COUNTED)))
 
     documents = counted.where("set_digest is not null")
     sets = documents.groupBy("owner", "set_digest", "size").agg(
@@ -91,7 +92,7 @@ def _send(width: int, n_buckets: int, batches: Batches) -> Batches:
 
 
 def _messages(waiting: list[tuple[np.ndarray, np.ndarray]], n_buckets: int) -> Iterator[pa.RecordBatch]:
-    """One row per bucket, which names each key once however many documents have it."""
+    """Send each key once, however many of the waiting documents have it."""
     if not waiting:
         return
     shingles, owners = map(np.concatenate, zip(*waiting, strict=True))
@@ -101,14 +102,18 @@ def _messages(waiting: list[tuple[np.ndarray, np.ndarray]], n_buckets: int) -> I
     # Keys stay in the order of their documents, in which the runs of equal owners compress to almost nothing.
     firsts.sort()
     shingles, owners = shingles[firsts], owners[firsts]
-    buckets = ((shingles >> 32) % n_buckets).astype(np.min_scalar_type(n_buckets))
-    order = np.argsort(buckets, kind="stable")
+    yield _deal((shingles >> 32) % n_buckets, shingles.astype(np.int32), owners)
+
+
+def _deal(buckets: np.ndarray, numbers: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket, with its ``numbers`` and their ``owners`` packed into bytes."""
     sizes = np.bincount(buckets)
+    order = np.argsort(buckets.astype(np.min_scalar_type(len(sizes))), kind="stable")
     offsets = offsets_of(sizes[sizes > 0])
-    yield _with_nulls(
+    return _with_nulls(
         _SENT,
         bucket=np.flatnonzero(sizes),
-        keys=Ragged(shingles.astype(np.int32)[order], offsets).to_binary(np.int32),
+        numbers=Ragged(numbers[order], offsets).to_binary(np.int32),
         owners=Ragged(owners[order], offsets).to_binary(np.int64),
     )
 
@@ -124,14 +129,27 @@ def _sole_owners(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.n
     return order[starts], sole_owners
 
 
-def _count_private(received: pa.Table) -> pa.Table:
-    keys = Ragged.of_binary(received["keys"].drop_null(), np.int32).values
-    _, owners = _sole_owners(keys, Ragged.of_binary(received["owners"].drop_null(), np.int64).values)
+def _unpack(received: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """A bucket's documents, and the numbers and owners of its other rows."""
+    numbers = Ragged.of_binary(received["numbers"].drop_null(), np.int32).values
+    owners = Ragged.of_binary(received["owners"].drop_null(), np.int64).values
+    return received.filter(received["owner"].is_valid()).cast(_SENT), numbers, owners
+
+
+def _count_private(n_buckets: int, received: pa.Table) -> pa.Table:
+    """Count each owner's private keys in one bucket, and send the count on to the owner's bucket."""
+    documents, keys, owners = _unpack(received)
+    _, owners = _sole_owners(keys, owners)
     owners, counts = np.unique(owners[owners != _MANY_OWNERS], return_counts=True)
-    documents = received.select([*_DOCUMENT_FIELDS, "owner"]).filter(received["owner"].is_valid())
-    columns = {name: documents[name].combine_chunks() for name in documents.column_names}
-    passed_on = _with_nulls(_COUNTED, **columns)
-    return pa.Table.from_batches([passed_on, _with_nulls(_COUNTED, owner=owners, n_private=counts)])
+    return pa.concat_tables([documents, pa.table(_deal((owners >> 1) % n_buckets, counts, owners))])
+
+
+def _add_up(received: pa.Table) -> pa.Table:
+    documents, counts, owners = _unpack(received)
+    owners, numbers = np.unique(owners, return_inverse=True)
+    totals = _with_nulls(_COUNTED, owner=owners, n_private=np.bincount(numbers, counts).astype(np.int64))
+    passed_on = {name: documents[name].combine_chunks() for name in (*_DOCUMENT_FIELDS, "owner")}
+    return pa.Table.from_batches([_with_nulls(_COUNTED, **passed_on), totals])
 
 
 def _with_nulls(schema: pa.Schema, **columns: pa.Array | np.ndarray) -> pa.RecordBatch:
