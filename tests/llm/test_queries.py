@@ -67,6 +67,16 @@ def test_empty_tables_give_empty_results(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
 
 
+@pytest.mark.parametrize(
+    "query", [queries.quality_scores, queries.pseudo_likelihoods, queries.token_counts, queries.near_duplicates]
+)
+def test_invalid_utf_8_costs_no_row(spark, empty_dir, query):
+    # The first text is deliberately corrupted.
+    texts = pa.array([b"bro\xffken \xc3 text", b"sound"]).view(pa.string())
+    pq.write_table(pa.table({"doc_id": [1, 2], "text": texts}), f"{empty_dir}/documents.parquet")
+    assert sorted(row.doc_id for row in query(spark, empty_dir).collect()) == [1, 2]
+
+
 def test_quality_on_held_out_labels(spark, medium_dir):
     labels = column_by_key(medium_dir, "labels", "doc_id", "quality")
     scores = queries.quality_scores(spark, medium_dir).collect()

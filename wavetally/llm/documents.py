@@ -1,7 +1,8 @@
 """What all operators assume about a table of documents.
 
-It has an integer ``doc_id`` and a string ``text``. A null text counts as an empty one. Ids are expected to be
-unique, but every operator accepts null and repeated ids, and says what it makes of them.
+It has an integer ``doc_id`` and a string ``text``. A null text counts as an empty one, and wherever a text is decoded,
+bytes that aren't valid UTF-8 become U+FFFD. Ids are expected to be unique, but every operator accepts null and
+repeated ids, and says what it makes of them.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ def doc_id() -> Column:
 
 
 def whole_text(column: str = "text") -> Column:
-    """A text column that is never null, with U+FFFD in place of bytes that aren't valid UTF-8."""
-    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit(""))).alias(column)
+    """A text column that is never null."""
+    return F.coalesce(F.col(column).cast("string"), F.lit("")).alias(column)
 
 
 def unused_name(frame: DataFrame, name: str) -> str:
@@ -43,7 +44,7 @@ def filter_by_keys(docs: DataFrame, key: Column, keys: DataFrame, *, listed: boo
 
 def text_checksum() -> Column:
     """A hash of the text, which tells apart rows that share an id."""
-    return F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text_checksum")
+    return F.xxhash64(whole_text()).alias("text_checksum")
 
 
 def keep_once(docs: DataFrame, verdicts: DataFrame, checksum: Column) -> DataFrame:

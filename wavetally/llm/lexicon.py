@@ -7,29 +7,32 @@ from these by its count in the corpus. A word's probability is thus its symbol's
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavetally.llm.ragged import Ragged, run_starts
-from wavetally.llm.slicing import batch_slices
-from wavetally.llm.words import hash_strings, numbered_pieces
+from wavetally.llm.slicing import CACHED_BYTES, batch_slices, text_slices
+from wavetally.llm.words import find_words, hash_words, lowered
 from wavetally.session import materialize
 from wavetally.tasks import Batches, map_batches
 
-_SPLIT_MARKS = ".,!?"
-_ENDING_BYTES = 2
-_ENDING_MASK = 2 ** (8 * _ENDING_BYTES) - 1
-_COUNTS_PER_FLUSH = 1_000_000
+_SPLIT_MARKS = b".,!?"
+_ENDING_MASK = 0xFFFF
+# Ends the sorted keys. No word has it, since UTF-8 never holds the byte 0xFF.
+_LAST_KEY = 2**63 - 1
+_DIRECTORY_SHIFT = 42
+_TOKENS_PER_FLUSH = 8_000_000
 
 
 @dataclass(frozen=True)
 class Lexicon:
     """The ``keys`` of the listed words in ascending order, with their symbols and the logarithms of their shares.
 
+    A last entry, which is no word, ends the list.
     Words too rare to be listed, like those never seen, get the mean share of the unlisted words of their symbol.
     """
 
@@ -41,16 +44,27 @@ class Lexicon:
 
     def encode(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
         """The symbols of each text's tokens, and for each token the logarithm of its share."""
-        numbers, keys = _tokenize(texts)
-        symbols = _shared_symbols(keys & _ENDING_MASK, len(self.symbol_counts))
-        log_shares = self.unlisted_log_shares[symbols]
-        order = np.argsort(keys)
-        places = np.searchsorted(self.keys, keys[order])
-        listed = np.flatnonzero(places < len(self.keys))
-        listed = listed[self.keys[places[listed]] == keys[order[listed]]]
-        symbols[order[listed]] = self.symbols[places[listed]]
-        log_shares[order[listed]] = self.log_shares[places[listed]]
-        return Ragged(symbols.take(numbers.values), numbers.offsets), log_shares.take(numbers.values)
+        tokens = _tokenize(texts)
+        keys, places = tokens.values, self._places(tokens.values)
+        symbols, log_shares = self.symbols.take(places), self.log_shares.take(places)
+        unlisted = np.flatnonzero(self.keys.take(places) != keys)
+        symbols[unlisted] = _shared_symbols(keys[unlisted] & _ENDING_MASK, len(self.symbol_counts))
+        log_shares[unlisted] = self.unlisted_log_shares[symbols[unlisted]]
+        return Ragged(symbols, tokens.offsets), log_shares
+
+    def _places(self, keys: np.ndarray) -> np.ndarray:
+        """Like ``searchsorted``. Keys are uniform, so their leading bits tell their places to within a step or two."""
+        places = self._directory.take((keys >> _DIRECTORY_SHIFT) + len(self._directory) // 2).astype(np.int64)
+        behind = np.flatnonzero(self.keys.take(places) < keys)
+        while len(behind):
+            places[behind] += 1
+            behind = behind[self.keys.take(places[behind]) < keys[behind]]
+        return places
+
+    @cached_property
+    def _directory(self) -> np.ndarray:
+        half = 2 ** (63 - _DIRECTORY_SHIFT)
+        return np.searchsorted(self.keys, np.arange(-half, half) << _DIRECTORY_SHIFT).astype(np.int32)
 
 
 def build_lexicon(texts: DataFrame, n_symbols: int, max_listed: int) -> Lexicon:
@@ -72,7 +86,8 @@ def build_lexicon(texts: DataFrame, n_symbols: int, max_listed: int) -> Lexicon:
     unlisted_shares = (unlisted_tokens + 1) / (unlisted_words + 1) / np.maximum(totals, 1)
     order = np.argsort(keys)
     log_shares = np.log(listed_counts / totals[symbols]).astype(np.float32)
-    return Lexicon(keys[order], symbols[order], log_shares[order], np.log(unlisted_shares), totals)
+    listed = np.append(keys[order], _LAST_KEY), np.pad(symbols[order], (0, 1)), np.pad(log_shares[order], (0, 1))
+    return Lexicon(*listed, np.log(unlisted_shares), totals)
 
 
 def _commonest(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -84,18 +99,18 @@ def _commonest(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
     return listed["key"].to_numpy(), listed["n"].to_numpy()
 
 
-def _tokenize(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
-    """Lower-cased words and punctuation marks as numbers, and each number's key: 48 bits of hash, then its ending."""
-    texts = pc.utf8_lower(texts)
-    for mark in _SPLIT_MARKS:
-        texts = pc.replace_substring(texts, mark, f" {mark} ")
-    numbers, spellings = numbered_pieces(pc.ascii_split_whitespace(texts))
-    content = Ragged.of_binary(spellings)
-    keys = hash_strings(spellings).view(np.int64) & ~_ENDING_MASK
-    for back in range(_ENDING_BYTES):
-        long_enough = content.lengths > back
-        keys[long_enough] |= content.values[content.offsets[1:][long_enough] - 1 - back].astype(np.int64) << 8 * back
-    return numbers, keys
+def _tokenize(texts: pa.Array) -> Ragged:
+    """The keys of each text's lower-cased words and punctuation marks: 48 bits of hash, then the last two bytes."""
+
+    def keys_of(part: pa.Array) -> Ragged:
+        content = lowered(part)
+        starts, lengths = find_words(content, _SPLIT_MARKS)
+        lasts = starts.values + lengths - 1
+        endings = (content.values.take(lasts - 1) * (lengths > 1)).astype(np.uint16) << 8 | content.values.take(lasts)
+        hashes = hash_words(content.values, starts.values, lengths).view(np.int64)
+        return Ragged(hashes & ~_ENDING_MASK | endings, starts.offsets)
+
+    return Ragged.concat([Ragged.of_lists([], np.int64), *map(keys_of, text_slices(texts, CACHED_BYTES))])
 
 
 def _shared_symbols(endings: np.ndarray, n_symbols: int) -> np.ndarray:
@@ -104,20 +119,18 @@ def _shared_symbols(endings: np.ndarray, n_symbols: int) -> np.ndarray:
 
 
 def _count_words(batches: Batches) -> Batches:
-    waiting: list[tuple[np.ndarray, np.ndarray]] = []
+    waiting: list[np.ndarray] = []
 
     def flush() -> pa.RecordBatch:
-        keys, counts = map(np.concatenate, zip(*waiting, strict=True))
+        keys = np.concatenate(waiting)
         waiting.clear()
-        order = np.argsort(keys)
-        starts = run_starts(keys[order])
-        return pa.record_batch({"key": keys[order[starts]], "n": np.add.reduceat(counts[order], starts)})
+        keys.sort()
+        starts = run_starts(keys)
+        return pa.record_batch({"key": keys[starts], "n": np.diff(starts, append=len(keys))})
 
     for batch in batch_slices(batches):
-        numbers, keys = _tokenize(batch["text"])
-        counts = np.bincount(numbers.values, minlength=len(keys))
-        waiting.append((keys[counts > 0], counts[counts > 0]))
-        if sum(len(keys) for keys, _ in waiting) > _COUNTS_PER_FLUSH:
+        waiting.append(_tokenize(batch["text"]).values)
+        if sum(map(len, waiting)) > _TOKENS_PER_FLUSH:
             yield flush()
     if waiting:
         yield flush()

@@ -23,7 +23,7 @@ from wavetally.llm.window_network import Architecture, RmsProp, WindowNetwork
 from wavetally.session import spread
 from wavetally.tasks import Batches, map_batches
 
-_SCORING_BATCH = 2048
+_SCORING_BATCH = 4000
 _WEIGHTS_PER_ROW = 512
 _UPDATE_SCHEMA = "start long, n_tokens long, weights binary"
 _SCORE_SCHEMA = "doc_id long, n_tokens long, pseudo_log_likelihood double"

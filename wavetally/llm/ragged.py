@@ -94,7 +94,7 @@ class Ragged:
         """The lists with the given numbers, in that order."""
         starts = self.offsets[numbers]
         lengths = self.offsets[numbers + 1] - starts
-        return Ragged(self.values[ranges(starts, lengths)], offsets_of(lengths))
+        return Ragged(self.values.take(ranges(starts, lengths)), offsets_of(lengths))
 
     def between(self, start: int, stop: int) -> Ragged:
         """A view of the lists from number ``start`` up to ``stop``."""
@@ -103,7 +103,7 @@ class Ragged:
 
     def heads(self, lengths: np.ndarray) -> Ragged:
         """The first ``lengths[i]`` values of each list."""
-        return Ragged(self.values[ranges(self.offsets[:-1], lengths)], offsets_of(lengths))
+        return Ragged(self.values.take(ranges(self.offsets[:-1], lengths)), offsets_of(lengths))
 
     def where(self, wanted: np.ndarray) -> Ragged:
         """The same lists with only the values that a mask marks."""

@@ -13,6 +13,8 @@ from wavetally.tasks import Batches
 
 # Working arrays take some tens of bytes for each byte of text, so texts are handled this many bytes at a time.
 SLICE_BYTES = 2 * 1024 * 1024
+# With this many, the working arrays stay in the processor's cache.
+CACHED_BYTES = 256 * 1024
 
 
 def slice_bounds(sizes: np.ndarray, limit: int) -> Iterable[tuple[int, int]]:
@@ -25,13 +27,22 @@ def slice_bounds(sizes: np.ndarray, limit: int) -> Iterable[tuple[int, int]]:
 def text_slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Whole texts, about ``n_bytes`` of them at a time."""
     for start, stop in slice_bounds(pc.binary_length(texts).to_numpy(), n_bytes):
-        yield texts[start:stop]
+        yield _decodable(texts[start:stop])
 
 
 def batch_slices(batches: Batches, column: str = "text") -> Batches:
     """Whole rows, with about ``SLICE_BYTES`` at a time in a column of texts, bytes or lists of longs."""
     for batch in batches:
-        values = batch[column]
+        values, position = batch[column], batch.schema.get_field_index(column)
         sizes = pc.multiply(values.value_lengths(), 8) if pa.types.is_list(values.type) else pc.binary_length(values)
         for start, stop in slice_bounds(sizes.to_numpy(), SLICE_BYTES):
-            yield batch[start:stop]
+            yield batch[start:stop].set_column(position, column, _decodable(values[start:stop]))
+
+
+def _decodable(values: pa.Array) -> pa.Array:
+    """Spark's strings may hold any bytes. Arrow checks them many times faster than Spark does."""
+    try:
+        values.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array([text.decode(errors="replace") for text in values.cast(pa.large_binary()).to_pylist()])
+    return values

@@ -13,8 +13,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from wavetally.llm.ragged import Ragged, offsets_of, run_starts
-from wavetally.llm.slicing import text_slices
-from wavetally.llm.words import numbered_pieces
+from wavetally.llm.slicing import CACHED_BYTES, text_slices
 from wavetally.tasks import ship_package
 
 # Kinds of characters, each with the Unicode categories or the characters that it covers. Later kinds take precedence.
@@ -43,7 +42,6 @@ STATISTICS = (
     "words_per_line",
 )
 _SHORT_WORD_LENGTH = 3
-_SLICE_BYTES = 512 * 1024
 
 
 def text_statistics(spark: SparkSession, text: Column) -> Column:
@@ -52,7 +50,7 @@ def text_statistics(spark: SparkSession, text: Column) -> Column:
 
     @F.arrow_udf(", ".join(f"{name} double" for name in STATISTICS))
     def measure(texts: pa.Array) -> pa.Array:
-        table = np.hstack([np.zeros((len(STATISTICS), 0)), *map(measure_texts, text_slices(texts, _SLICE_BYTES))])
+        table = np.hstack([np.zeros((len(STATISTICS), 0)), *map(measure_texts, text_slices(texts, CACHED_BYTES))])
         return pa.StructArray.from_arrays(list(table), STATISTICS)
 
     # Otherwise a filter on the result would be pushed down, and measure every text a second time.
@@ -69,8 +67,8 @@ def measure_texts(texts: pa.Array) -> np.ndarray:
         for number, kind in enumerate(_CHARACTER_KINDS)
     }
 
-    words, spellings = numbered_pieces(pc.utf8_split_whitespace(pc.utf8_lower(texts)))
-    lines, _ = numbered_pieces(pc.split_pattern(texts, "\n"))
+    words, spellings = _numbered(pc.utf8_split_whitespace(pc.utf8_lower(texts)))
+    lines, _ = _numbered(pc.split_pattern(texts, "\n"))
     lengths = pc.utf8_length(spellings).to_numpy()
     lettered = pc.match_substring_regex(spellings, r"\pL").to_numpy(zero_copy_only=False)
     previous, follows = np.roll(words.values, 1), np.diff(words.owners, prepend=-1) == 0
@@ -110,6 +108,14 @@ def _character_kinds() -> np.ndarray:
     return kinds
 
 
+def _numbered(pieces: pa.ListArray) -> tuple[Ragged, pa.Array]:
+    """The pieces of split texts as numbers, without the empty ones, and the spelling of each number."""
+    encoded = pieces.flatten().dictionary_encode()
+    numbers = Ragged(encoded.indices.to_numpy(), offsets_of(pieces.value_lengths().to_numpy()))
+    empty = pc.index(encoded.dictionary, "").as_py()
+    return numbers.where(numbers.values != empty) if empty >= 0 else numbers, encoded.dictionary
+
+
 def _tally(lists: Ragged) -> tuple[np.ndarray, np.ndarray]:
     """For each list, the number of its distinct values and how often the commonest one occurs."""
     span = int(lists.values.max(initial=0)) + 1

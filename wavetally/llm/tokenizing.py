@@ -21,7 +21,7 @@ import tokenizers
 from tokenizers.pre_tokenizers import ByteLevel
 
 from wavetally.llm.ragged import Ragged
-from wavetally.llm.slicing import text_slices
+from wavetally.llm.slicing import CACHED_BYTES, text_slices
 from wavetally.llm.word_cache import WordCache
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -29,8 +29,6 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 ID_TYPE = np.dtype("<u4")
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
-# Small enough for the working arrays to stay in the processor's cache.
-_SLICE_BYTES = 256 * 1024
 _PLAIN_WORD = re.compile(" [A-Za-zÀ-ÖØ-öø-ÿ]+")
 _BYTE_SPELLINGS = {
     point: ByteLevel(add_prefix_space=False).pre_tokenize_str(chr(point))[0][0] for point in range(0xC0, 0x100)
@@ -78,7 +76,7 @@ class Tokenizer:
     def encode(self, texts: pa.Array) -> Ragged:
         """The library's ids of each text, without added special tokens, truncation or padding."""
         encoder = _encoder(self)
-        return Ragged.concat([Ragged.of_lists([], ID_TYPE), *map(encoder.encode, text_slices(texts, _SLICE_BYTES))])
+        return Ragged.concat([Ragged.of_lists([], ID_TYPE), *map(encoder.encode, text_slices(texts, CACHED_BYTES))])
 
 
 class _Encoder(Protocol):

@@ -8,8 +8,8 @@ flat one. Activations have one column per example, so that sums over units run a
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -29,6 +29,10 @@ class Architecture:
     n_embedding: int = 16
     n_hidden: int = 32
 
+    def __post_init__(self) -> None:
+        if self.n_embedding % 2 or self.n_classes < 3 or min(self.reach, self.n_embedding, self.n_hidden) < 1:
+            raise ValueError("n_embedding must be even, n_classes at least 3, and all sizes positive")
+
     @property
     def n_symbols(self) -> int:
         """The number of symbols, the boundary included."""
@@ -46,8 +50,16 @@ class Architecture:
 
     def layers(self, flat: np.ndarray) -> dict[str, np.ndarray]:
         """Views of a flat vector as the weights of each layer."""
-        parts = np.split(flat, np.cumsum([math.prod(shape) for shape in self.shapes.values()])[:-1])
-        return {name: part.reshape(shape) for (name, shape), part in zip(self.shapes.items(), parts, strict=True)}
+        views, start = {}, 0
+        for name, shape in self.shapes.items():
+            views[name] = flat[start : start + math.prod(shape)].reshape(shape)
+            start += views[name].size
+        return views
+
+    @cached_property
+    def embedding_cells(self) -> np.ndarray:
+        """For each symbol, the places of its embedding among all embeddings, counted in pairs of weights."""
+        return np.arange(self.n_symbols * self.n_embedding // 2).reshape(self.n_symbols, -1)
 
     def windows(self, documents: Ragged) -> np.ndarray:
         """For each symbol of each document, its neighbours within that document. The symbol itself is masked out."""
@@ -100,40 +112,40 @@ class _Forward:
         np.tanh(self._layers["hidden"] @ self._inputs.T, out=self._hidden[:-1])
         self._odds = np.empty((2, n_classes, len(symbols)), dtype)
         np.matmul(self._layers["classes"], self._hidden, out=self._odds[0])
-        for number, columns in self._class_columns():
-            np.matmul(self._layers["members"][number], self._hidden[:, columns], out=self._odds[1, :, columns])
-
-        self._chosen = np.arange(2)[:, None], np.array(self._targets), np.arange(len(symbols))
+        bounds = pairwise(offsets_of(np.bincount(self._targets[0])).tolist())
+        self._by_class = [
+            (number, self._hidden[:, start:stop], self._odds[1, :, start:stop], slice(start, stop))
+            for number, (start, stop) in enumerate(bounds)
+            if stop > start
+        ]
+        for number, hidden, odds, _ in self._by_class:
+            np.matmul(self._layers["members"][number], hidden, odds)
+
+        self._chosen = (np.array(self._targets) + [[0], [n_classes]]) * len(symbols) + np.arange(len(symbols))
         self._odds -= self._odds.max(axis=1, keepdims=True)
-        logits = self._odds[self._chosen]
+        logits = self._odds.take(self._chosen)
         self._totals = np.exp(self._odds, out=self._odds).sum(axis=1)
         self.log_probabilities = (logits - np.log(self._totals)).sum(axis=0)
 
-    def _class_columns(self) -> Iterator[tuple[int, slice]]:
-        bounds = pairwise(offsets_of(np.bincount(self._targets[0])).tolist())
-        return ((number, slice(start, stop)) for number, (start, stop) in enumerate(bounds) if stop > start)
-
     def backward(self) -> np.ndarray:
         """Propagate the errors back. This uses up the pass."""
-        flat = np.zeros_like(self._network.weights)
-        gradients, layers, hidden = self._network.architecture.layers(flat), self._layers, self._hidden
-        self._odds *= 1 / self._totals[:, None]
-        self._odds[self._chosen] -= 1
-        class_errors, member_errors = self._odds
-
-        gradients["classes"][:] = class_errors @ hidden.T
-        errors = np.empty_like(hidden)
-        for number, columns in self._class_columns():
-            np.matmul(member_errors[:, columns], hidden[:, columns].T, out=gradients["members"][number])
-            np.matmul(layers["members"][number].T, member_errors[:, columns], out=errors[:, columns])
-        errors += layers["classes"].T @ class_errors
-        errors *= 1 - hidden * hidden
-        gradients["hidden"][:] = errors[:-1] @ self._inputs
-
-        by_unit = (errors[:-1].T @ layers["hidden"]).reshape(self._windows.size, -1)
-        cells = self._windows.reshape(-1, 1).astype(np.int64) * by_unit.shape[1] + np.arange(by_unit.shape[1])
-        np.add.at(gradients["embeddings"].ravel(), cells.ravel(), by_unit.ravel())
-        flat /= len(self._windows)
+        architecture, flat = self._network.architecture, np.zeros_like(self._network.weights)
+        gradients, layers, share = architecture.layers(flat), self._layers, 1 / len(self._windows)
+        self._odds *= share / self._totals[:, None]
+        self._odds.ravel()[self._chosen] -= share
+
+        np.matmul(self._odds[0], self._hidden.T, gradients["classes"])
+        errors, members = np.empty_like(self._hidden[:-1]), layers["members"][:, :, :-1].transpose(0, 2, 1)
+        for number, hidden, member_errors, examples in self._by_class:
+            np.matmul(member_errors, hidden.T, gradients["members"][number])
+            np.matmul(members[number], member_errors, errors[:, examples])
+        errors += layers["classes"][:, :-1].T @ self._odds[0]
+        errors *= 1 - np.square(self._hidden[:-1])
+        np.matmul(errors, self._inputs, gradients["hidden"])
+
+        # Scattering takes a step per element, so two weights at a time pass for a complex number.
+        cells, pair = architecture.embedding_cells.take(self._windows, axis=0).ravel(), np.result_type(flat, 1j)
+        np.add.at(gradients["embeddings"].view(pair).ravel(), cells, (errors.T @ layers["hidden"]).view(pair).ravel())
         return flat
 
 
@@ -145,7 +157,7 @@ class RmsProp:
     def __init__(self, network: WindowNetwork, learning_rate: float) -> None:
         self.network = WindowNetwork(network.architecture, network.weights.copy())
         self._learning_rate = learning_rate
-        self._squares = np.zeros_like(network.weights)
+        self._squares, self._scratch = np.zeros((2, len(network.weights)), network.weights.dtype)
         self._n_steps = 0
 
     def step(self, windows: np.ndarray, symbols: np.ndarray) -> None:
@@ -153,7 +165,8 @@ class RmsProp:
         gradient = self.network.gradient(windows, symbols)
         self._n_steps += 1
         self._squares *= self._DECAY
-        self._squares += gradient * gradient + 1e-12
-        gradient /= np.sqrt(self._squares)
+        self._squares += 1e-12
+        self._squares += np.square(gradient, self._scratch)
+        gradient /= np.sqrt(self._squares, self._scratch)
         gradient *= self._learning_rate * math.sqrt((1 - self._DECAY**self._n_steps) / (1 - self._DECAY))
-        self.network.weights[:] -= gradient
+        np.subtract(self.network.weights, gradient, self.network.weights)

@@ -2,29 +2,79 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
 from wavetally.llm.ragged import Ragged, offsets_of, ranges
+from wavetally.llm.slicing import CACHED_BYTES, text_slices
 
 # An odd 64-bit multiplier with well-spread bits: two to the 64 over the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# Entry n fills a chunk after its first n bytes with 0xFF, which UTF-8 never holds.
+_CHUNK_PADDING = np.array([2**64 - 2 ** (8 * n_bytes) for n_bytes in range(9)], np.uint64)
+_MAX_CHUNKED_BYTES = 32
+
+
+def _two_byte_lower(point: int) -> list[int]:
+    character = chr(max(point, 0x80))
+    lower = character.lower().encode()
+    return list(lower if len(lower) == 2 else character.encode())
+
 
+_TWO_BYTE_LOWER = np.array(list(map(_two_byte_lower, range(0x800))), np.uint8).T.copy()
 
-def numbered_pieces(pieces: pa.ListArray) -> tuple[Ragged, pa.Array]:
-    """The pieces of split texts as numbers, without the empty ones, and the spelling of each number."""
-    encoded = pieces.flatten().dictionary_encode()
-    numbers = Ragged(encoded.indices.to_numpy(), offsets_of(pieces.value_lengths().to_numpy()))
-    empty = pc.index(encoded.dictionary, "").as_py()
-    return numbers.where(numbers.values != empty) if empty >= 0 else numbers, encoded.dictionary
 
+def lowered(texts: pa.Array) -> Ragged:
+    """The texts' bytes, with the capitals below U+0800 lowered: Latin, Greek, Cyrillic and Armenian ones."""
+    content = Ragged.of_binary(pc.ascii_lower(texts))
+    data = content.values.copy()
+    leads = np.flatnonzero(data >> 5 == 0b110)
+    points = (data[leads] & 0x1F).astype(np.int64) << 6 | data[leads + 1] & 0x3F
+    data[leads], data[leads + 1] = _TWO_BYTE_LOWER.take(points, axis=1)
+    return Ragged(data, content.offsets)
 
-def hash_strings(strings: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each string's bytes."""
-    contents = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64, len(strings))
+
+def find_words(texts: Ragged, marks: bytes = b"") -> tuple[Ragged, np.ndarray]:
+    """Where each word starts in the texts' bytes, by text, and each word's length.
+
+    Words are separated by ASCII white space. Each of the ``marks`` is a word of its own wherever it stands.
+    """
+    data = texts.values
+    visible = (data != ord(" ")) & (data - np.uint8(ord("\t")) > ord("\r") - ord("\t"))
+    joinable = reduce(np.logical_and, (data != mark for mark in marks), visible)
+    apart = np.ones(len(data) + 1, bool)
+    apart[1:-1] = ~(joinable[1:] & joinable[:-1])
+    apart[texts.offsets] = True
+    starts, lasts = np.flatnonzero(visible & apart[:-1]), np.flatnonzero(visible & apart[1:])
+    return Ragged(starts, np.searchsorted(starts, texts.offsets)), lasts + 1 - starts
+
+
+def hash_words(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each stretch of UTF-8. All of them are read together, eight bytes at a time."""
+    chunks = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+    hashes = _mix(chunks[starts] | _CHUNK_PADDING.take(lengths, mode="clip"))
+    unfinished = np.flatnonzero(lengths > 8)
+    for done in range(8, _MAX_CHUNKED_BYTES, 8):
+        left = lengths[unfinished] - done
+        chunk = chunks[starts[unfinished] + done] | _CHUNK_PADDING.take(left, mode="clip")
+        hashes[unfinished] = _mix(hashes[unfinished] + chunk)
+        unfinished = unfinished[left > 8]
+    long_words = zip(starts[unfinished].tolist(), lengths[unfinished].tolist(), strict=True)
+    hashes[unfinished] = [xxhash.xxh3_64_intdigest(data[start : start + length]) for start, length in long_words]
+    return hashes
+
+
+def _mix(values: np.ndarray) -> np.ndarray:
+    """Scramble 64-bit values in place, one to one."""
+    for _ in range(2):
+        values ^= values >> np.uint64(32)
+        values *= _MULTIPLIER
+    values ^= values >> np.uint64(29)
+    return values
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Ragged:
@@ -33,18 +83,24 @@ def shingle_sets(texts: pa.Array, width: int) -> Ragged:
     Words are separated by ASCII white space, and A to Z are lowered. A text with fewer words has their whole sequence
     as its only shingle, and a text without words has none.
     """
-    numbers, spellings = numbered_pieces(pc.ascii_split_whitespace(pc.ascii_lower(texts)))
+    parts = (_shingle_sets(part, width) for part in text_slices(texts, CACHED_BYTES))
+    return Ragged.concat([Ragged.of_lists([], np.int64), *parts])
+
+
+def _shingle_sets(texts: pa.Array, width: int) -> Ragged:
+    content = Ragged.of_binary(pc.ascii_lower(texts))
+    places, lengths = find_words(content)
     # Each text is followed by blanks, which fill up the window of a short one and stand for no word.
-    starts = offsets_of(numbers.lengths + width - 1)
-    words = np.zeros(starts[-1] + width - 1, np.uint64)
-    words[ranges(starts[:-1], numbers.lengths)] = hash_strings(spellings)[numbers.values]
+    starts = offsets_of(places.lengths + width - 1)
+    words = np.full(starts[-1] + width - 1, _MULTIPLIER)
+    words[ranges(starts[:-1], places.lengths)] = hash_words(content.values, places.values, lengths)
     hashes = np.zeros(starts[-1], np.uint64)
     for position in range(width):
         hashes += words[position : position + len(hashes)]
         hashes *= _MULTIPLIER
         hashes ^= hashes >> np.uint64(32)
 
-    counts = np.maximum(numbers.lengths - width + 1, numbers.lengths > 0)
+    counts = np.maximum(places.lengths - width + 1, places.lengths > 0)
     shingles = Ragged(hashes.view(np.int64), starts).heads(counts)
     for own in shingles:
         own.sort()
