@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, chain
@@ -18,10 +17,15 @@ from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
+from numpy.typing import DTypeLike
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from wavetally.bounds import broadcast_if_small
 from wavetally.llm.documents import doc_id, text_checksum, whole_text
@@ -30,12 +34,17 @@ from wavetally.llm.rans import FrequencyTable
 from wavetally.llm.slicing import batch_slices, slice_bounds
 from wavetally.llm.token_format import Block
 from wavetally.llm.tokenizing import ID_TYPE, Tokenizer
-from wavetally.session import shuffle_partitions, spread
+from wavetally.session import materialize, shuffle_partitions
 from wavetally.sources import files
 from wavetally.tasks import Batches, map_batches
 
-_BLOCK_SCHEMA = (
-    "shard int, file string, offset long, n_bytes long, start long, n_tokens long, first_id long, last_id long"
+_MIN_DOCS_PER_SHARD = 100
+_PLAIN_SCHEMA = "doc_ids array<long>, offsets binary, ids binary, counts binary"
+_BLOCK_SCHEMA = StructType(
+    [
+        StructField(name, StringType() if name == "file" else LongType())
+        for name in ("shard", "file", "offset", "n_bytes", "start", "n_tokens", "first_id", "last_id")
+    ]
 )
 
 
@@ -49,7 +58,8 @@ class TokenFiles:
     def write(self, docs: DataFrame, tokenizer: Tokenizer, end_id: int, tokens_per_block: int = 2**21) -> None:
         """Store every document's ids, followed by ``end_id``, in ascending order of ``doc_id``.
 
-        One pass counts all tokens for the frequency table. A second one sorts the texts, and codes a file per task.
+        The texts are sorted and tokenised once, into blocks that wait in a checkpoint until the frequency table has
+        been counted from all of them. Each task then codes its blocks into a file.
         A folder that holds a finished corpus is refused.
 
         A null or empty text is the end id alone. Null ids come first, and rows that share an id are all stored, in an
@@ -57,17 +67,18 @@ class TokenFiles:
         """
         if files.read_json(self.spark, self._header_path):
             raise FileExistsError(f"{self.folder} already holds token files")
-        texts = docs.select(doc_id(), whole_text())
-        counts = _count_ids(texts, tokenizer, end_id)
-        table = FrequencyTable.from_counts(counts)
-
-        n_shards = min(shuffle_partitions(self.spark), max(1, math.ceil(counts.sum() / tokens_per_block)))
+        n_shards = min(shuffle_partitions(self.spark), max(1, math.ceil(docs.count() / _MIN_DOCS_PER_SHARD)))
         order = ["doc_id", "text_checksum"]
-        ordered = texts.select("*", text_checksum()).repartitionByRange(n_shards, *order).sortWithinPartitions(*order)
-        blocks = partial(_blocks, tokenizer, end_id, table, tokens_per_block)
-        write_shard = partial(_write_shard, files.qualified(self.spark, self.folder), blocks)
+        texts = docs.select(doc_id(), text_checksum(), whole_text())
+        ordered = texts.repartitionByRange(n_shards, *order).sortWithinPartitions(*order)
+        n_ids = max(tokenizer.n_ids, end_id + 1)
+        gather = partial(_plain_blocks, tokenizer, end_id, n_ids, tokens_per_block)
+        plain = materialize(map_batches(ordered, gather, _PLAIN_SCHEMA))
+
+        table = FrequencyTable.from_counts(_count_ids(plain, n_ids))
+        write_shard = partial(_write_shard, files.qualified(self.spark, self.folder), n_ids, table)
         index = f"blocks-{uuid.uuid4().hex}"
-        map_batches(ordered, write_shard, _BLOCK_SCHEMA).write.parquet(f"{self.folder}/{index}")
+        map_batches(plain.drop("counts"), write_shard, _BLOCK_SCHEMA).write.parquet(f"{self.folder}/{index}")
 
         sizes = dict(self._index(index).groupBy("shard").sum("n_tokens").collect())
         header = {
@@ -116,59 +127,74 @@ class TokenFiles:
         return self.spark.read.schema(_BLOCK_SCHEMA).parquet(f"{self.folder}/{name}")
 
 
-def _count_ids(texts: DataFrame, tokenizer: Tokenizer, end_id: int) -> np.ndarray:
-    """How often each id occurs. What is collected is bounded by the vocabulary."""
-    n_ids = max(tokenizer.n_ids, end_id + 1)
-
-    def count(batches: Batches) -> Batches:
-        own = np.zeros(n_ids, np.int64)
-        for batch in batch_slices(batches):
-            own += np.bincount(tokenizer.encode(batch["text"]).values, minlength=n_ids)
-            own[end_id] += batch.num_rows
-        yield pa.record_batch({"id": np.flatnonzero(own), "n": own[own > 0]})
-
-    totals = map_batches(spread(texts.select("text")), count, "id long, n long").groupBy("id").sum("n").toArrow()
-    counts = np.zeros(n_ids, np.int64)
-    counts[totals[0].to_numpy()] = totals[1].to_numpy()
-    return counts
+def _plain_blocks(tokenizer: Tokenizer, end_id: int, n_ids: int, tokens_per_block: int, batches: Batches) -> Batches:
+    """One row per block of whole documents, with about ``tokens_per_block`` ids and their counts."""
 
+    def block(doc_ids: pa.Array, tokens: Ragged) -> pa.RecordBatch:
+        return pa.record_batch(
+            {
+                "doc_ids": pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids),
+                "offsets": [_pack(tokens.offsets)],
+                "ids": [_pack(tokens.values.astype(np.min_scalar_type(n_ids)))],
+                "counts": [_pack(np.bincount(tokens.values, minlength=n_ids))],
+            }
+        )
 
-def _blocks(
-    tokenizer: Tokenizer, end_id: int, table: FrequencyTable, tokens_per_block: int, batches: Batches
-) -> Iterator[Block]:
-    """Blocks of whole documents, with about ``tokens_per_block`` tokens each."""
     doc_ids, tokens = pa.array([], pa.int64()), Ragged.of_lists([], ID_TYPE)
     for batch in batch_slices(batches):
         doc_ids = pa.concat_arrays([doc_ids, batch["doc_id"]])
         tokens = Ragged.concat([tokens, tokenizer.encode(batch["text"]).ending_with(end_id)])
         *complete, (rest, end) = slice_bounds(tokens.lengths, tokens_per_block)
         for start, stop in complete:
-            yield Block.encode(doc_ids[start:stop], tokens.between(start, stop), table)
+            yield block(doc_ids[start:stop], tokens.between(start, stop))
         doc_ids, tokens = doc_ids[rest:], tokens.between(rest, end)
     if len(doc_ids):
-        yield Block.encode(doc_ids, tokens, table)
+        yield block(doc_ids, tokens)
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    return zstandard.compress(numbers.tobytes(), level=1)
+
+
+def _unpack(content: pa.Scalar, dtype: DTypeLike = np.int64) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(content.as_py()), dtype)
+
+
+def _count_ids(plain: DataFrame, n_ids: int) -> np.ndarray:
+    """How often each id occurs. What is collected is bounded by the vocabulary."""
+
+    def add_up(batches: Batches) -> Batches:
+        own = sum((_unpack(counts) for batch in batches for counts in batch["counts"]), np.zeros(n_ids, np.int64))
+        yield pa.record_batch({"id": np.flatnonzero(own), "n": own[own > 0]})
+
+    totals = map_batches(plain.select("counts"), add_up, "id long, n long").groupBy("id").sum("n").toArrow()
+    counts = np.zeros(n_ids, np.int64)
+    counts[totals[0].to_numpy()] = totals[1].to_numpy()
+    return counts
 
 
-def _write_shard(folder: str, make_blocks: partial[Iterator[Block]], batches: Batches) -> Batches:
-    blocks = make_blocks(batches)
-    first = next(blocks, None)
+def _write_shard(folder: str, n_ids: int, table: FrequencyTable, batches: Batches) -> Batches:
+    rows = chain.from_iterable(zip(*batch.columns, strict=True) for batch in batches)
+    first = next(rows, None)
     if first is None:
         return
     shard = TaskContext.get().partitionId()
     name = f"shard-{shard:06d}-{uuid.uuid4().hex}.rans"
     file_system, path = _locate(folder)
     file_system.create_dir(path)
-    entries, n_tokens = [], 0
+    entries, start = [], 0
     with file_system.open_output_stream(f"{path}/{name}") as stream:
-        for block in chain([first], blocks):
-            content, doc_ids = block.to_bytes(), block.doc_ids.drop_null().to_pylist() or [None]
-            place = shard, name, stream.tell(), len(content)
-            entries.append((*place, n_tokens, block.coded.n_symbols, doc_ids[0], doc_ids[-1]))
+        for doc_ids, offsets, ids in chain([first], rows):
+            tokens = Ragged(_unpack(ids, np.min_scalar_type(n_ids)), _unpack(offsets))
+            content, id_range = Block.encode(doc_ids.values, tokens, table).to_bytes(), pc.min_max(doc_ids.values)
+            entries.append(
+                {"shard": shard, "file": name, "offset": stream.tell(), "n_bytes": len(content)}
+                | {"start": start, "n_tokens": len(tokens.values)}
+                | {"first_id": id_range["min"].as_py(), "last_id": id_range["max"].as_py()}
+            )
             stream.write(content)
-            n_tokens += block.coded.n_symbols
-    shards, names, *numbers = zip(*entries, strict=True)
-    columns = [pa.array(shards, pa.int32()), pa.array(names), *(pa.array(column, pa.int64()) for column in numbers)]
-    yield pa.record_batch(columns, [field.split()[0] for field in _BLOCK_SCHEMA.split(",")])
+            start += len(tokens.values)
+    yield pa.RecordBatch.from_pylist(entries, to_arrow_schema(_BLOCK_SCHEMA))
 
 
 def _read_blocks(folder: str, table: FrequencyTable, id_range: tuple[int, int] | None, batches: Batches) -> Batches:
