@@ -16,7 +16,8 @@ from hypothesis import strategies as st
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import WORDS, documents, odd_rows, prose, with_clashing_columns
 from wavetally import bounds
-from wavetally.llm import jaccard_join
+from wavetally.llm import block_join
+from wavetally.llm.block_join import BlockJoin
 from wavetally.llm.components import connected_components
 from wavetally.llm.jaccard_join import JaccardJoin
 from wavetally.llm.ragged import Ragged
@@ -97,12 +98,27 @@ def test_a_prefix_grows_only_while_its_further_shingles_are_cheap():
     "join", [JaccardJoin(), JaccardJoin(sets_per_block=8, max_matches=30), JaccardJoin(2, 0.5, 1, sets_per_block=20)]
 )
 def test_every_link_is_found_and_counted_once(spark, monkeypatch, join):
-    monkeypatch.setattr(jaccard_join, "_BLOCKS_PER_SALT", 4)
+    monkeypatch.setattr(block_join, "_BLOCKS_PER_SALT", 4)
     rows = tangled_corpus(join.max_matches)
     wanted = brute_force(rows, join.width, round(100 * join.threshold))
     assert_same_rows(join.components(documents(spark, rows)), wanted)
 
 
+def test_components_alone_lose_no_connection(spark):
+    rows = tangled_corpus(5)
+    found = JaccardJoin(sets_per_block=3).components(documents(spark, rows), count_links=False)
+    assert_same_rows(found, [row[:3] for row in brute_force(rows)])
+
+
+def test_a_crowd_of_near_copies_is_connected_without_comparing_all_its_100_blocks(spark, monkeypatch):
+    n_pairs, compare = [], BlockJoin._compare
+    monkeypatch.setattr(BlockJoin, "_compare", lambda *given: n_pairs.append(given[-1].count()) or compare(*given))
+    rows = [(key, " ".join([*WORDS[: key % 150], f"edit{key}", *WORDS[key % 150 + 1 : 150]])) for key in range(3000)]
+    kept = JaccardJoin(sets_per_block=30).drop_near_duplicates(documents(spark, rows))
+    assert_same_rows(kept.select("doc_id"), [(0,)])
+    assert sum(n_pairs) < 300
+
+
 def test_odd_rows_and_the_exact_threshold_without_broadcasts(spark, set_conf, monkeypatch):
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     monkeypatch.setattr(bounds, "MAX_BROADCAST_BYTES", -1)

@@ -4,11 +4,8 @@
    no partner, and goes no further.
 2. The other sets order their shingles by frequency, and each chooses its prefix: the longer it is, the more of its
    shingles a candidate has to share.
-3. Sets that are probably alike are put into blocks of bounded size, which stand in for them in the inverted index.
-   Thousands of near copies thus meet as a few pairs of blocks, and a set without any is a block of its own.
-4. Blocks that share enough prefix shingles are compared in a task, which applies the same test to their sets, verifies
-   the candidates, and reports only each set's number of links and a spanning forest.
-5. The forests are merged into components.
+3. Candidates are found and verified by ``block_join``.
+4. The links are merged into components.
 """
 
 from __future__ import annotations
@@ -18,26 +15,20 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavetally.bounds import broadcast_if_small
+from wavetally.llm.block_join import SET_COLUMNS, BlockJoin, reaches
 from wavetally.llm.components import connected_components
 from wavetally.llm.documents import doc_id, filter_by_keys, keep_once, text_checksum, whole_text
 from wavetally.llm.ragged import Ragged
-from wavetally.llm.set_tiles import SetBlock, choose_prefixes, lowest_reachable, similar_pairs
+from wavetally.llm.set_tiles import choose_prefixes
 from wavetally.llm.shingle_census import precedence, set_digests, take_census
 from wavetally.llm.slicing import batch_slices
 from wavetally.llm.words import shingle_sets
 from wavetally.session import materialize, spread
-from wavetally.tasks import Batches, map_batches, map_groups
-
-_SET_COLUMNS = ["set", "size", "n_docs"]
-# A set counts once towards the size of its block, and once more for every so many shingles.
-_SHINGLES_PER_LOAD = 1000
-# A shingle that is in the prefixes of more blocks than this has their pairs listed by several tasks.
-_BLOCKS_PER_SALT = 64
+from wavetally.tasks import Batches, map_batches
 
 
 @dataclass(frozen=True)
@@ -45,8 +36,7 @@ class JaccardJoin:
     """Links the documents whose sets of ``width``-word shingles have a similarity of at least ``threshold``.
 
     Words and sets are those of ``words.shingle_sets``, and shingles are compared by 64-bit hashes. ``max_matches`` and
-    ``sets_per_block`` change the work, but never the result. Every link is counted, so the work on one group of
-    distinct near copies grows with the square of its size; it is done by matrix products, in as many tasks as needed.
+    ``sets_per_block`` change the work, but never the result.
 
     A null text, like one without words, has an empty set and no links. Rows with null or repeated ids are documents
     like any other, and a component's id is null only if it has no other.
@@ -61,33 +51,38 @@ class JaccardJoin:
         if not 0 < self.threshold <= 1 or min(self.width, self.max_matches, self.sets_per_block) < 1:
             raise ValueError("threshold must be above 0 and at most 1, and the other settings must be positive")
 
-    def components(self, docs: DataFrame) -> DataFrame:
-        """``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` for every row.
+    def components(self, docs: DataFrame, count_links: bool = True) -> DataFrame:
+        """``doc_id``, ``n_shingles``, ``component_id`` and, with ``count_links``, ``n_links`` for every row.
 
-        The component's id is the smallest ``doc_id`` that links lead to, the document's own included.
+        The component's id is the smallest ``doc_id`` that links lead to, the document's own included. Counting the
+        links among distinct near copies takes work in proportion to their pairs. It is done by matrix products, in as
+        many tasks as needed.
         """
-        return self._components(docs).drop("text_checksum", "first_checksum")
+        found = self._components(docs, count_links).drop("text_checksum", "first_checksum")
+        return found if count_links else found.drop("n_links")
 
     def drop_near_duplicates(self, docs: DataFrame) -> DataFrame:
         """The row with the smallest id of each component, with all its columns."""
         is_first = F.expr("doc_id <=> component_id and text_checksum = first_checksum")
-        return keep_once(docs, self._components(docs).withColumn("kept", is_first), text_checksum())
+        verdicts = self._components(docs, count_links=False).withColumn("kept", is_first)
+        return keep_once(docs, verdicts, text_checksum())
 
     @property
     def _ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator()
 
-    def _components(self, docs: DataFrame) -> DataFrame:
+    def _components(self, docs: DataFrame, count_links: bool) -> DataFrame:
         texts = docs.select(doc_id(), text_checksum(), whole_text())
         documents, sets = take_census(texts, self.width)
-        may_link = self._reaches(F.col("size") - F.col("n_private"), F.col("size"))
+        may_link = reaches(self._ratio, F.col("size") - F.col("n_private"), F.col("size"))
         sets = materialize(
             sets.withColumn("may_link", may_link)
             .where("size > 0 and (may_link or n_docs > 1)")
             .withColumn("set", F.monotonically_increasing_id())
         )
-        blocked = self._in_blocks(self._with_prefixes(self._shingles(texts, sets.where("may_link"))))
-        findings = materialize(self._compare(blocked, self._candidate_blocks(blocked)))
+        prefixed = self._with_prefixes(self._shingles(texts, sets.where("may_link")))
+        join = BlockJoin(self._ratio, self.sets_per_block)
+        findings = join.all_links(prefixed) if count_links else join.connecting_links(prefixed)
 
         classes = broadcast_if_small(_classes(sets, findings))
         first = F.coalesce("first", precedence())
@@ -100,9 +95,6 @@ class JaccardJoin:
             first["text_checksum"].alias("first_checksum"),
         )
 
-    def _reaches(self, part: Column, whole: Column) -> Column:
-        return part * self._ratio.denominator >= whole * self._ratio.numerator
-
     def _shingles(self, texts: DataFrame, sets: DataFrame) -> DataFrame:
         """The given sets with their shingles, which are made anew from one document of each."""
 
@@ -113,17 +105,17 @@ class JaccardJoin:
 
         readers = filter_by_keys(spread(texts), precedence(), sets.select("first"), listed=True)
         shingled = map_batches(readers.select("text"), shingle, "set_digest binary, shingles array<long>")
-        return shingled.dropDuplicates(["set_digest"]).join(sets, "set_digest").select(*_SET_COLUMNS, "shingles")
+        return shingled.dropDuplicates(["set_digest"]).join(sets, "set_digest").select(*SET_COLUMNS, "shingles")
 
     def _with_prefixes(self, sets: DataFrame) -> DataFrame:
         """The sets that have a shared shingle in their prefix, with their shared shingles in the global order."""
-        postings = materialize(sets).select(*_SET_COLUMNS, F.explode("shingles").alias("shingle"))
+        postings = materialize(sets).select(*SET_COLUMNS, F.explode("shingles").alias("shingle"))
         frequencies = postings.groupBy("shingle").agg(F.count("*").alias("frequency")).where("frequency > 1")
         gathered = (
             postings.join(frequencies.hint("rebalance"), "shingle")
-            .groupBy(*_SET_COLUMNS)
+            .groupBy(*SET_COLUMNS)
             .agg(F.collect_list(F.struct("frequency", "shingle")).alias("shared"))
-            .select(*_SET_COLUMNS, "shared.frequency", "shared.shingle")
+            .select(*SET_COLUMNS, "shared.frequency", "shared.shingle")
         )
         schema = "set long, size long, n_docs long, shingles array<long>, matches long, prefix_length long, anchor long"
         return materialize(map_batches(gathered, self._order_and_choose, schema).where("prefix_length > 0"))
@@ -141,7 +133,7 @@ class JaccardJoin:
             hashes = np.where(eligible, shingles.values, np.iinfo(np.int64).max)
             yield pa.record_batch(
                 {
-                    **{name: batch[name] for name in _SET_COLUMNS},
+                    **{name: batch[name] for name in SET_COLUMNS},
                     "shingles": shingles.to_list_column(),
                     "matches": matches,
                     "prefix_length": lengths,
@@ -149,73 +141,6 @@ class JaccardJoin:
                 }
             )
 
-    def _in_blocks(self, sets: DataFrame) -> DataFrame:
-        """Sets with the same anchor share a block, or are dealt among several if they are too many."""
-        loaded = sets.withColumn("load", 1 + F.floor(F.size("shingles") / _SHINGLES_PER_LOAD))
-        crowded = materialize(self._parts(loaded, "anchor").where("n_parts > 1"))
-        part = F.pmod(F.xxhash64("set"), F.coalesce("n_parts", F.lit(1)))
-        return loaded.join(broadcast_if_small(crowded), "anchor", "left").select(
-            F.xxhash64("anchor", part).alias("block"), *_SET_COLUMNS, "shingles", "matches", "prefix_length", "load"
-        )
-
-    def _parts(self, loads: DataFrame, key: str) -> DataFrame:
-        return loads.groupBy(key).agg(F.ceil(F.sum("load") / self.sets_per_block).alias("n_parts"))
-
-    def _candidate_blocks(self, sets: DataFrame) -> DataFrame:
-        """The pairs of blocks that may hold a link, as the heavier ``host``, its ``guest`` and the guest's ``load``."""
-        prefix = F.slice("shingles", 1, F.col("prefix_length").cast("int"))
-        postings = sets.select("block", F.explode(prefix).alias("shingle")).distinct()
-        lists = postings.groupBy("shingle").count().where("count > 1")
-        salts = lists.select("shingle", F.ceil(F.col("count") / _BLOCKS_PER_SALT).alias("n_salts"))
-        shared = materialize(postings.join(salts.hint("rebalance"), "shingle"))
-        left = shared.selectExpr("shingle", "block as a", "pmod(block, n_salts) as salt")
-        right = shared.selectExpr("shingle", "block as b", "explode(sequence(0L, n_salts - 1)) as salt")
-        pairs = left.join(right, ["shingle", "salt"]).where("a < b").groupBy("a", "b").count()
-
-        summary = F.struct(
-            F.sum("load").alias("load"),
-            F.col("block"),
-            F.min("matches").alias("matches"),
-            F.min("size").alias("smallest"),
-            F.max("size").alias("largest"),
-        )
-        summaries = sets.groupBy("block").agg(summary).hint("rebalance")
-        described = pairs.join(summaries.toDF("a", "x"), "a").join(summaries.toDF("b", "y"), "b")
-        candidates = described.where(
-            (F.col("count") >= F.least("x.matches", "y.matches"))
-            & self._reaches(F.least("x.largest", "y.largest"), F.greatest("x.smallest", "y.smallest"))
-        )
-        host, guest = F.greatest("x", "y"), F.least("x", "y")
-        visits = candidates.select(host["block"], guest["block"], guest["load"])
-        return materialize(visits.toDF("host", "guest", "load"))
-
-    def _compare(self, sets: DataFrame, pairs: DataFrame) -> DataFrame:
-        """Compare each block with itself and its guests, who come in parties of about the size of a block."""
-        party = F.pmod(F.xxhash64("guest"), "n_parts").alias("party")
-        visits = pairs.join(self._parts(pairs, "host").hint("rebalance"), "host").select("host", party, "guest")
-        further_parties = visits.where("party > 0").select("host", "party", "host").distinct()
-        trips = materialize(visits.union(further_parties).toDF("host", "party", "block"))
-        at_home = sets.withColumns({"host": F.col("block"), "party": F.lit(0).cast("long")})
-        tiles = at_home.unionByName(sets.join(broadcast_if_small(trips), "block"))
-        return map_groups(tiles, ["host", "party"], self._compare_tile, "set long, linked_set long, n_links long")
-
-    def _compare_tile(self, tile: pa.Table) -> pa.Table:
-        is_guest = pc.not_equal(tile["block"], tile["host"]).to_numpy()
-        everyone = SetBlock.of_table(tile.take(np.lexsort((tile["set"].to_numpy(), is_guest))))
-        n_sets, n_hosts = len(is_guest), len(is_guest) - is_guest.sum()
-        hosts = everyone.head(n_hosts)
-        # Each pair of sets belongs to exactly one tile. A block meets itself only with its first party.
-        allowed = np.less.outer(np.arange(n_hosts), np.arange(n_sets))
-        allowed[:, :n_hosts] &= tile["party"][0].as_py() == 0
-        ends, other_ends = np.nonzero(similar_pairs(hosts, everyone, allowed, self._ratio))
-
-        n_links = np.zeros(n_sets, np.int64)
-        np.add.at(n_links, ends, everyone.n_docs[other_ends])
-        np.add.at(n_links, other_ends, everyone.n_docs[ends])
-        roots, linked = lowest_reachable(n_sets, ends, other_ends), n_links > 0
-        numbers = everyone.numbers
-        return pa.table({"set": numbers[linked], "linked_set": numbers[roots[linked]], "n_links": n_links[linked]})
-
 
 def _classes(sets: DataFrame, findings: DataFrame) -> DataFrame:
     """For each set with copies or links: the ``first`` document of its component, and its documents' ``n_links``."""

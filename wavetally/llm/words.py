@@ -70,6 +70,7 @@ def hash_words(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
 
 def _mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values in place, one to one."""
+    values += _MULTIPLIER
     for _ in range(2):
         values ^= values >> np.uint64(32)
         values *= _MULTIPLIER
