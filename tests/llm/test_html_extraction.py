@@ -34,6 +34,7 @@ CASES = {
     "wrappers": ("<body class=no-ads><form><div class=has-sidebar><h1>T</h1><p>x</p><div id=sidebar>s", "T\nx"),
     "wrapped article": ("<div class='with-sidebar'><article>text</article><div class=sidebar>s</div></div>", "text"),
     "unmarked menu": ("<div><a href=a>Home</a> | <a href=b>News</a></div><p>Read <a href=c>this</a>", "Read this"),
+    "harmless names": ("<h2 id=social-ills>a</h2><p class=c7ad3>b</p><pre><i class=comment># c</i></pre>", "a\nb\n# c"),
     "repeated lines": ("<main><p>again</p><p>again</p></main>", "again\nagain"),
     "table": ("<table><tr><td class=menu>m<td>a<tr><td>b</table>", "a\nb"),
     "no markup": ("plain  text", "plain text"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import string
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Container, Iterable, Iterator
@@ -19,6 +20,7 @@ _BLOCK_TAGS = frozenset(
     "figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre search section "
     "summary table tbody td tfoot th thead tr ul".split()
 )
+_HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is not markup, and is never shown as part of the text.
 _RAW_TAGS = "iframe|noembed|noframes|noscript|script|style|textarea|title"
@@ -53,7 +55,7 @@ _MARKUP = re.compile(
     re.VERBOSE | re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_NAME_WORD = re.compile("[A-Z]?[a-z0-9]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # No character has such a number, and Python refuses to convert one of thousands of digits.
 _ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
@@ -171,7 +173,9 @@ class Page:
                 self._close_from(ended)
         if tag in _VOID_TAGS or (attributes.endswith("/") and tag not in _BLOCK_TAGS):
             return
-        kind = _kind(tag, attributes, bool(self._depths["article"] or self._depths["main"]))
+        # In a listing of code, classes such as "comment" only choose colours.
+        in_code = self._depths["pre"] or self._depths["code"]
+        kind = _kind(tag, "" if in_code else attributes, bool(self._depths["article"] or self._depths["main"]))
         self._depths[tag].append(len(self._open))
         self._open.append(Element(tag, kind, len(self.blocks), [] if tag in _BLOCK_TAGS else self._open[-1].parts))
         self._n_muted += kind is Kind.MUTED
@@ -206,7 +210,9 @@ class Page:
 @lru_cache(maxsize=1024)
 def _kind(tag: str, attributes: str, in_article: bool) -> Kind:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    words = set(map(str.lower, _NAME_WORD.findall(f"{values.get('class', '')} {values.get('id', '')}")))
+    # The id of a heading is usually made from its words, whatever these are.
+    names = f"{values.get('class', '')} {'' if tag in _HEADING_TAGS else values.get('id', '')}"
+    words = {word.lower().rstrip(string.digits) for word in _NAME_WORD.findall(names)}
     role = values.get("role", "").lower()
     is_hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
     is_site_header = not in_article and (tag == "header" or "header" in words) and not words & _ARTICLE_WORDS

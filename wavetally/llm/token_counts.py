@@ -70,7 +70,11 @@ def _fetch(contents: DataFrame, rows: DataFrame, misses: DataFrame, n_misses: in
 
 
 def _encode(tokenizer: Tokenizer, batches: Batches) -> Batches:
+    """Rows that repeat both id and content can't be told apart by a join, so each task skips its repeats."""
+    seen: set[bytes] = set()
     for batch in batch_slices(batches):
-        yield pa.record_batch(
-            {"content_digest": batch["content_digest"], "n_tokens": tokenizer.encode(batch["text"]).lengths}
-        )
+        places = {digest: at for at, digest in enumerate(batch["content_digest"].to_pylist()) if digest not in seen}
+        seen.update(places)
+        if places:
+            new = batch.take(list(places.values()))
+            yield pa.record_batch({"content_digest": list(places), "n_tokens": tokenizer.encode(new["text"]).lengths})
