@@ -14,6 +14,7 @@ from wavetally.session import materialize
 MOVES = [("A", 1, "Pace", -3), ("B", 1, "Kit", -3), ("C", 1, "Voice", -9), ("D", 1, "Pay", 1), ("E", 2, "Pace", -2)]
 LISTINGS = [listing(item, n, theme_id, subtheme=label) for n, (item, theme_id, label, _) in enumerate(MOVES)]
 ROWS = [row for item, _, _, delta in MOVES for row in series(item, [70, 65, 60, 60 + delta], pct_neutral=9999)]
+READING_ADVICE = "Higher scores mean more favourable answers, and the size of a change matters more than its p-value."
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +61,7 @@ def test_the_narrative_claims_a_general_decline_only_if_every_subtheme_fell(scor
     assert mixed.bullets.splitlines() == ["- Voice: -9.0 points", "- Kit: -3.0 points", "- Pace: -3.0 points"]
     assert mixed.summary == (
         "Theme 1, 2022 to 2024. The steepest drop was in Voice (-9.0 points). "
-        "The lowest score is now in Voice (51.0 out of 100)."
+        "The lowest score is now in Voice (51.0 out of 100). " + READING_ADVICE
     )
     assert (mixed.all_declined, falling.all_declined) == (False, True)
     assert "Every subtheme declined" in falling.summary
@@ -74,7 +75,7 @@ def test_a_briefing_calls_no_gain_a_drop_and_falls_back_on_ids(spark):
     (briefing,) = narratives.agency_briefings(changes, catalog).collect()
     assert briefing.summary == (
         "Theme 1 in agency 3, 2022 to 2024. The weakest change was in subtheme 7 (+2.0 points). "
-        "The lowest score is now in Topic 8 (25.0 out of 100)."
+        "The lowest score is now in Topic 8 (25.0 out of 100). " + READING_ADVICE
     )
 
 

@@ -153,4 +153,5 @@ def _summary(subject: Column, steepest: Column, lowest: Column, spec: SurveySpec
         F.when(settled("steepest.figure") < 0, "The steepest drop").otherwise("The weakest change"),
         F.format_string("was in %s (%s points).", steepest, one_decimal("steepest.figure", signed=True)),
         F.when(F.isnotnull("lowest"), weakest),
+        F.lit("Higher scores mean more favourable answers, and the size of a change matters more than its p-value."),
     ).alias("summary")
