@@ -43,7 +43,9 @@ def test_a_window_masks_its_symbol_and_ends_with_its_document():
     assert windows.tolist() == [[0, 0, 2, 3], [0, 1, 3, 0], [1, 2, 0, 0], [BOUNDARY] * 4]
 
 
-def test_the_probabilities_of_all_symbols_add_up_to_one(network):
+@pytest.mark.parametrize("scale", [1, 1000])
+def test_the_probabilities_of_all_symbols_add_up_to_one(network, scale):
+    network = WindowNetwork(network.architecture, scale * network.weights)
     assert np.exp(network.log_probabilities(np.tile([3, 0, 8, 1], (9, 1)), np.arange(9))).sum() == pytest.approx(1)
 
 

@@ -23,7 +23,6 @@ from wavetally.llm.window_network import Architecture, RmsProp, WindowNetwork
 from wavetally.session import spread
 from wavetally.tasks import Batches, map_batches
 
-_SCORING_BATCH = 4000
 _WEIGHTS_PER_ROW = 512
 _UPDATE_SCHEMA = "start long, n_tokens long, weights binary"
 _SCORE_SCHEMA = "doc_id long, n_tokens long, pseudo_log_likelihood double"
@@ -102,10 +101,7 @@ def _score(model: Broadcast[MaskedLanguageModel], batches: Batches) -> Batches:
     lexicon, network = model.value.lexicon, model.value.network
     for batch in batch_slices(batches):
         symbols, log_probabilities = lexicon.encode(batch["text"])
-        windows = network.architecture.windows(symbols)
-        for start in range(0, len(windows), _SCORING_BATCH):
-            part = slice(start, start + _SCORING_BATCH)
-            log_probabilities[part] += network.log_probabilities(windows[part], symbols.values[part])
+        log_probabilities += network.log_probabilities(network.architecture.windows(symbols), symbols.values)
         totals = Ragged(log_probabilities, symbols.offsets).sums(np.float64)
         yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": symbols.lengths, "pseudo_log_likelihood": totals})
 

@@ -14,11 +14,17 @@ from itertools import pairwise
 
 import numpy as np
 
-from wavetally.llm.ragged import Ragged, offsets_of, ranges
+from wavetally.llm.ragged import Ragged, offsets_of, ranges, run_starts
 
 # Stands for the places before and after a document.
 BOUNDARY = 0
 
+# With this many examples or weights at a time, the working arrays stay in the processor's cache.
+_SCORING_BATCH = 1500
+_WEIGHTS_AT_ONCE = 32_768
+# Totals of odds beyond this factor of 1 may have overflowed or lost precision.
+_SAFE_TOTAL = 1e15
+
 
 @dataclass(frozen=True)
 class Architecture:
@@ -66,7 +72,9 @@ class Architecture:
         starts = offsets_of(documents.lengths + self.reach) + self.reach
         padded, places = np.full(starts[-1], BOUNDARY, np.int32), ranges(starts[:-1], documents.lengths)
         padded[places] = documents.values
-        return np.column_stack([padded[places + step] for step in range(-self.reach, self.reach + 1) if step])
+        # Each run of neighbours is copied as one item.
+        runs = np.ndarray(len(padded) - self.reach + 1, f"V{4 * self.reach}", padded, strides=padded.strides)
+        return np.column_stack([runs[places - self.reach], runs[places + 1]]).view(np.int32)
 
 
 @dataclass(frozen=True)
@@ -88,44 +96,64 @@ class WindowNetwork:
 
     def log_probabilities(self, windows: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The natural logarithm of each symbol's probability, given its window."""
-        forward = _Forward(self, windows, symbols)
-        found = np.zeros(len(symbols), self.weights.dtype)
-        found[forward.order] = forward.log_probabilities
+        found, order = np.zeros(len(symbols), self.weights.dtype), self._by_class(symbols)
+        for start in range(0, len(order), _SCORING_BATCH):
+            part = order[start : start + _SCORING_BATCH]
+            found[part] = _Forward(self, windows.take(part, axis=0), symbols.take(part)).log_probabilities()
         return found
 
     def gradient(self, windows: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log-probability."""
-        return _Forward(self, windows, symbols).backward()
+        order = self._by_class(symbols)
+        return _Forward(self, windows.take(order, axis=0), symbols.take(order)).backward()
+
+    @cached_property
+    def layers(self) -> dict[str, np.ndarray]:
+        """Views of the weights by layer."""
+        return self.architecture.layers(self.weights)
+
+    def _by_class(self, symbols: np.ndarray) -> np.ndarray:
+        return np.argsort((symbols // self.architecture.n_classes).astype(np.uint16), kind="stable")
 
 
 class _Forward:
-    """One pass over a batch, which is sorted by class so that each class's members are one matrix product."""
+    """One pass over a batch that is sorted by class, so that each class's members are one matrix product."""
 
     def __init__(self, network: WindowNetwork, windows: np.ndarray, symbols: np.ndarray) -> None:
-        self._network, self._layers = network, network.architecture.layers(network.weights)
+        self._network, self._layers, self._windows = network, network.layers, windows
         n_classes, dtype = network.architecture.n_classes, network.weights.dtype
-        self.order = np.argsort((symbols // n_classes).astype(np.uint16), kind="stable")
-        self._windows, self._targets = windows.take(self.order, axis=0), np.divmod(symbols[self.order], n_classes)
+        self._inputs = self._layers["embeddings"].take(windows, axis=0).reshape(len(symbols), -1)
+        self._hidden = np.empty((network.architecture.n_hidden + 1, len(symbols)), dtype)
+        np.tanh(np.matmul(self._layers["hidden"], self._inputs.T, self._hidden[:-1]), self._hidden[:-1])
+        self._hidden[-1] = 1
 
-        self._inputs = self._layers["embeddings"].take(self._windows, axis=0).reshape(len(symbols), -1)
-        self._hidden = np.ones((network.architecture.n_hidden + 1, len(symbols)), dtype)
-        np.tanh(self._layers["hidden"] @ self._inputs.T, out=self._hidden[:-1])
+        # The odds of each class, and then of each member of the true class.
         self._odds = np.empty((2, n_classes, len(symbols)), dtype)
-        np.matmul(self._layers["classes"], self._hidden, out=self._odds[0])
-        bounds = pairwise(offsets_of(np.bincount(self._targets[0])).tolist())
+        classes = symbols // n_classes
+        self._chosen = np.array([classes, symbols + (1 - classes) * n_classes]) * len(symbols) + np.arange(len(symbols))
+        starts = run_starts(classes)
         self._by_class = [
             (number, self._hidden[:, start:stop], self._odds[1, :, start:stop], slice(start, stop))
-            for number, (start, stop) in enumerate(bounds)
-            if stop > start
+            for number, (start, stop) in zip(classes[starts].tolist(), pairwise([*starts.tolist(), None]), strict=True)
         ]
+        with np.errstate(over="ignore"):
+            self._softmax(shifted=False)
+        if not 1 / _SAFE_TOTAL < self._totals.min() <= self._totals.max() < _SAFE_TOTAL:
+            self._softmax(shifted=True)
+
+    def _softmax(self, shifted: bool) -> None:
+        np.matmul(self._layers["classes"], self._hidden, self._odds[0])
+        members = self._layers["members"]
         for number, hidden, odds, _ in self._by_class:
-            np.matmul(self._layers["members"][number], hidden, odds)
+            np.matmul(members[number], hidden, odds)
+        if shifted:
+            self._odds -= self._odds.max(axis=1, keepdims=True)
+        self._logits = self._odds.take(self._chosen)
+        self._totals = np.exp(self._odds, self._odds).sum(axis=1)
 
-        self._chosen = (np.array(self._targets) + [[0], [n_classes]]) * len(symbols) + np.arange(len(symbols))
-        self._odds -= self._odds.max(axis=1, keepdims=True)
-        logits = self._odds.take(self._chosen)
-        self._totals = np.exp(self._odds, out=self._odds).sum(axis=1)
-        self.log_probabilities = (logits - np.log(self._totals)).sum(axis=0)
+    def log_probabilities(self) -> np.ndarray:
+        """Of each example's symbol."""
+        return (self._logits - np.log(self._totals)).sum(axis=0)
 
     def backward(self) -> np.ndarray:
         """Propagate the errors back. This uses up the pass."""
@@ -157,16 +185,20 @@ class RmsProp:
     def __init__(self, network: WindowNetwork, learning_rate: float) -> None:
         self.network = WindowNetwork(network.architecture, network.weights.copy())
         self._learning_rate = learning_rate
-        self._squares, self._scratch = np.zeros((2, len(network.weights)), network.weights.dtype)
+        self._squares = np.zeros_like(network.weights)
         self._n_steps = 0
 
     def step(self, windows: np.ndarray, symbols: np.ndarray) -> None:
         """Learn from one batch."""
         gradient = self.network.gradient(windows, symbols)
         self._n_steps += 1
-        self._squares *= self._DECAY
-        self._squares += 1e-12
-        self._squares += np.square(gradient, self._scratch)
-        gradient /= np.sqrt(self._squares, self._scratch)
-        gradient *= self._learning_rate * math.sqrt((1 - self._DECAY**self._n_steps) / (1 - self._DECAY))
-        np.subtract(self.network.weights, gradient, self.network.weights)
+        rate = self._learning_rate * math.sqrt((1 - self._DECAY**self._n_steps) / (1 - self._DECAY))
+        for start in range(0, len(gradient), _WEIGHTS_AT_ONCE):
+            part = slice(start, start + _WEIGHTS_AT_ONCE)
+            slope, squares, weights = gradient[part], self._squares[part], self.network.weights[part]
+            squares *= self._DECAY
+            squares += 1e-12
+            squares += np.square(slope)
+            slope /= np.sqrt(squares)
+            slope *= rate
+            weights -= slope
