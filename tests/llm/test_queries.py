@@ -77,6 +77,26 @@ def test_invalid_utf_8_costs_no_row(spark, empty_dir, query):
     assert sorted(row.doc_id for row in query(spark, empty_dir).collect()) == [1, 2]
 
 
+@pytest.mark.parametrize(
+    ("stage", "n_shuffles"),
+    [
+        (corpus_pipeline.filter_quality, 0),
+        (corpus_pipeline.drop_exact_duplicates, 0),
+        (corpus_pipeline.drop_near_duplicates, 0),
+        (corpus_pipeline.mix, 1),
+        (corpus_pipeline.pack, 1),
+    ],
+)
+def test_only_mixing_and_packing_move_the_corpus(spark, small_dir, store, set_conf, capsys, stage, n_shuffles):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    n_files = spark.sparkContext.defaultParallelism
+    docs = store.keep("documents", queries.read_table(spark, small_dir, "documents").repartition(n_files))
+    stage(spark, docs, small_dir).explain()
+    plan = capsys.readouterr().out
+    assert (len(re.findall(r"\bExchange ", plan)), plan.count("FileScan")) == (n_shuffles, 1)
+    assert not re.search("SinglePartition|BatchEvalPython|CartesianProduct|NestedLoop", plan)
+
+
 def test_quality_on_held_out_labels(spark, medium_dir):
     labels = column_by_key(medium_dir, "labels", "doc_id", "quality")
     scores = queries.quality_scores(spark, medium_dir).collect()

@@ -57,7 +57,7 @@ def pack_documents(
     pieces = map_batches(drawn, cut, f"{_PIECE_COLUMNS}, draw long").withColumn("draw", F.xxhash64("draw", "start"))
     grouped = (
         pieces.withColumn("group", F.pmod("draw", F.lit(n_groups)).cast("int"))
-        .repartitionById(min(n_groups, shuffle_partitions(docs.sparkSession)), "group")
+        .repartitionById(shuffle_partitions(docs.sparkSession), "group")
         .sortWithinPartitions("group", F.desc("length"), "draw")
     )
     place = partial(_place, sequence_length, n_groups, wire_type)
