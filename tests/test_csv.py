@@ -177,3 +177,10 @@ def test_a_taxonomy_file_must_have_every_heading(spark, tmp_path):
     path = write_csv(tmp_path / "taxonomy.csv", csv_lines([listing("A")], TAXONOMY.names[:-1]))
     with pytest.raises(LayoutError, match="SUBINDICATORENG"):
         read_taxonomy_csv(spark, path)
+
+
+def test_a_taxonomy_file_with_an_unclosed_quote_is_refused(spark, tmp_path):
+    header, record = csv_lines([listing("A")], TAXONOMY)
+    path = write_csv(tmp_path / "taxonomy.csv", [header, record.replace("Topic", '"Topic'), *[record] * 50])
+    with pytest.raises(SparkRuntimeException, match="ends inside a quoted field"):
+        read_taxonomy_csv(spark, path).count()

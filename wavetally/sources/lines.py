@@ -54,10 +54,13 @@ def read_quoted_records(spark: SparkSession, path: str, encoding: str) -> DataFr
     is_filled = ~F.col("line_text").rlike(r"^ *\r?\z")
     first_filled = F.min(F.when(is_filled, F.col("serial"))).alias("first_filled")
     blocks = _block_totals(lines, F.sum("turns").alias("turns"), first_filled).select("*", _line_shift())
+    # This fails before the rest of such a file is gathered into one record.
+    unclosed = "raise_error('File ' || file_id || ' ends inside a quoted field')"
     starts = blocks.selectExpr(
         *_BLOCK,
         "shift + 1 - min(first_filled + shift) OVER (PARTITION BY file_id) AS shift",
-        "sum(turns) OVER (PARTITION BY file_id ORDER BY block) - turns AS earlier_turns",
+        f"""if(sum(turns) OVER (PARTITION BY file_id) % 2 = 1, {unclosed},
+            sum(turns) OVER (PARTITION BY file_id ORDER BY block) - turns) AS earlier_turns""",
     )
 
     turns_so_far = F.col("earlier_turns") + F.sum("turns").over(Window.partitionBy(*_BLOCK).orderBy("serial"))
