@@ -70,33 +70,43 @@ def wave_census(results: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> WaveCens
 
 
 def item_history(
-    rows: DataFrame, items: DataFrame, census: WaveCensus, by: Sequence[str] = (), spec: SurveySpec = DEFAULT_SPEC
+    rows: DataFrame,
+    items: DataFrame,
+    census: WaveCensus,
+    by: Sequence[str] = (),
+    spec: SurveySpec = DEFAULT_SPEC,
+    is_labelled: bool = False,
 ) -> ItemHistory:
     """Fold ``rows`` by group and item, and decide each group's panel.
 
     The ``census`` is of the whole publication, of which ``rows`` may be a part. An item is in the panel
     if it is *stable* (has a row in all of its waves), has exactly as many scored rows as ``spec`` has
     waves, is listed in ``items``, and isn't excluded. Rows are counted, not waves, so an item whose score
-    was published twice in one wave is left out rather than averaged.
+    was published twice in one wave is left out rather than averaged. With ``is_labelled``, the rows were
+    already joined with ``items``.
     """
     compared = [name for name in _COMPARED_MEASURES if name in rows.columns]
     measures = (measure(name, spec).alias(name) for name in ("score100", *compared))
-    cleaned = rows.select(*by, "item", "wave", *measures)
+    labels = SUBTHEME_LABELS if is_labelled else ()
+    cleaned = rows.select(*by, "item", *labels, "wave", *measures)
     strays, n_stray_waves = None, F.lit(0)
     if census.has_strays:
         totals = (F.expr(f"{function}({value}) AS `{name}`") for name, (function, value) in _TOTALS.items())
         strays = cleaned.where(_is_stray(spec)).groupBy(*by, "item", "wave").agg(*totals)
         n_stray_waves = F.count_distinct(F.when(_is_stray(spec), F.col("wave")))
-    folded = cleaned.groupBy(*by, "item").agg(
+    folded = cleaned.groupBy(*by, "item", *labels).agg(
         F.count("*").alias("n_rows"),
         F.count("score100").alias("n_scored_rows"),
         n_stray_waves.cast("bigint").alias("n_stray_waves"),
         *_per_wave(compared, spec),
     )
 
-    # Without groups both sides are already partitioned by item, and a broadcast would save nothing.
-    listing = items.select("item", *SUBTHEME_LABELS, F.lit(True).alias("_listed"))
-    listed = folded.join(broadcast_if_small(listing) if by else listing, "item", "left")
+    if is_labelled:
+        listed = folded.withColumn("_listed", F.lit(True))
+    else:
+        # Without groups both sides are already partitioned by item, and a broadcast would save nothing.
+        listing = items.select("item", *SUBTHEME_LABELS, F.lit(True).alias("_listed"))
+        listed = folded.join(broadcast_if_small(listing) if by else listing, "item", "left")
 
     n_waves = " + ".join(["n_stray_waves", *(f"int({in_wave('rows', wave)} > 0)" for wave in spec.waves)])
     flagged = listed.withColumns(
@@ -147,7 +157,7 @@ def analysis_history(analysis: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> It
     """The whole population's panel from the analysis table alone, whose stable items show all the waves."""
     stable = analysis.where("is_stable")
     items = stable.select("item", *SUBTHEME_LABELS).distinct()
-    return item_history(stable, items, wave_census(stable, spec), spec=spec)
+    return item_history(stable, items, wave_census(stable, spec), spec=spec, is_labelled=True)
 
 
 def panel_items(history: ItemHistory) -> DataFrame:

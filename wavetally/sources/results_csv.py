@@ -9,7 +9,8 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructType
 
 from wavetally.schema import RESULTS
 from wavetally.session import spread
@@ -47,11 +48,12 @@ class ResultsCsv:
     def parse_scan(self, scan: DataFrame) -> DataFrame:
         """Add ``reason`` and ``record`` to ``scan_lines`` of whole files. A file's line 1 always gets a reason.
 
-        Numbering lines means storing them. That is needed only if some line 1 would pass for a record, which a header
-        that names the columns never does.
+        Numbering lines means storing them. That is needed only if some line 1 might pass for a record, which one
+        that has a word in the place of a number never does.
         """
         headers = first_lines(scan)
-        if not self.by_header and sound_records(parse_records(headers, self.schema)).count():
+        is_heading = F.col("line_text").rlike('^"?[A-Za-z]') & isinstance(self.schema[0].dataType, IntegralType)
+        if not self.by_header and headers.where(~is_heading).count():
             scan = numbered_lines(scan).selectExpr("file_id", "if(line_no = 1, '', line_text) AS line_text")
         return self._parse(scan, headers)
 
