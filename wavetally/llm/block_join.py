@@ -29,6 +29,8 @@ SET_COLUMNS = ("set", "size", "n_docs")
 _SHINGLES_PER_LOAD = 1000
 # A shingle that is in the prefixes of more blocks than this has their pairs listed by several tasks.
 _BLOCKS_PER_SALT = 64
+# Up to this many blocks of one anchor are quicker to compare in all pairs than to connect in a pass of their own.
+_CROWD_BLOCKS = 16
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,8 @@ class BlockJoin:
         sets = self._in_blocks(sets)
         crowds = sets.where("is_crowded")
         later_blocks = crowds.where("part > 0").groupBy(_block(F.lit(0)), "block").sum("load")
-        found = self._compare(sets, self._candidate_blocks(sets.where("part = 0")).union(later_blocks))
+        candidates = self._candidate_blocks(sets.where("part = 0 or not is_crowded"))
+        found = self._compare(sets, candidates.union(later_blocks))
         if crowds.isEmpty():
             return found
 
@@ -72,11 +75,12 @@ class BlockJoin:
         A block is a clan of its own, unless its anchor's sets are known to be connected.
         """
         loaded = sets.withColumn("load", 1 + F.floor(F.size("shingles") / _SHINGLES_PER_LOAD))
-        crowded = materialize(self._parts(loaded, "anchor").where("n_parts > 1"))
-        part = F.pmod(F.xxhash64("set"), F.coalesce("n_parts", F.lit(1)))
+        split = materialize(self._parts(loaded, "anchor").where("n_parts > 1"))
+        n_parts = F.coalesce("n_parts", F.lit(1))
+        part = F.pmod(F.xxhash64("set"), n_parts)
         clan = _block(part if is_connected is None else F.when(is_connected, 0).otherwise(part))
-        placed = {"part": part, "block": _block(part), "clan": clan, "is_crowded": F.isnotnull("n_parts")}
-        dealt = loaded.join(broadcast_if_small(crowded), "anchor", "left").withColumns(placed)
+        placed = {"part": part, "block": _block(part), "clan": clan, "is_crowded": n_parts > _CROWD_BLOCKS}
+        dealt = loaded.join(broadcast_if_small(split), "anchor", "left").withColumns(placed)
         return dealt.select(*SET_COLUMNS, "shingles", "matches", "prefix_length", "anchor", "load", *placed)
 
     def _parts(self, loads: DataFrame, key: str) -> DataFrame:
