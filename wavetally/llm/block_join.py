@@ -63,10 +63,11 @@ class BlockJoin:
             return found
 
         roots = connected_components(found.select("set", "linked_set"))
-        clans = roots.union(roots.select("root", "root").distinct()).toDF("set", "root")
-        regrouped = crowds.join(clans, "set", "left").withColumn("anchor", F.coalesce("root", "anchor"))
-        regrouped = self._in_blocks(materialize(regrouped), is_connected=F.isnotnull("root"))
-        sets = sets.where("not is_crowded").union(regrouped)
+        members = roots.union(roots.select("root", "root").distinct()).toDF("set", "root")
+        crowd_roots = members.join(crowds, "set", "left_semi").select("root").distinct()
+        clans = members.join(crowd_roots.hint("rebalance"), "root", "left_semi")
+        regrouped = sets.join(clans, "set", "left").withColumn("anchor", F.coalesce("root", "anchor"))
+        sets = self._in_blocks(materialize(regrouped), is_connected=F.isnotnull("root"))
         return found.union(self._compare(sets, self._candidate_blocks(sets)))
 
     def _in_blocks(self, sets: DataFrame, is_connected: Column | None = None) -> DataFrame:
