@@ -64,14 +64,28 @@ def test_the_gradient_matches_finite_differences(network):
 @pytest.mark.parametrize("max_listed", [0, 100, 10_000])
 def test_every_word_is_counted_and_shares_its_symbol_fairly(spark, max_listed):
     rows = [(key, " ".join(WORDS[: 1 + 3 * key])) for key in range(200)]
-    lexicon = build_lexicon(documents(spark, rows), SMALL.n_symbols, max_listed)
+    lexicon, unlisted_counts = build_lexicon(documents(spark, rows), SMALL.n_symbols, max_listed)
     assert len(lexicon.keys[:-1]) <= max_listed
     assert lexicon.symbol_counts.sum() == sum(len(text.split()) for _, text in rows) + SMALL.n_symbols // 4
-    symbols, log_shares = lexicon.encode(pa.array([rows[-1][1]]))
+    symbols, log_shares, unlisted = lexicon.encode(pa.array(rows[-1][1].split()))
+    counts = dict(unlisted_counts.collect())
+    assert set(counts) == set(unlisted.values)
+    log_shares[unlisted.owners] += np.log([counts[key] for key in unlisted.values])
     totals = np.bincount(symbols.values, np.exp(log_shares))
     assert BOUNDARY not in symbols.values and 0.85 < totals[totals > 0].min() and totals.max() < 1 + 1e-6
 
 
+@pytest.mark.parametrize("max_listed", [48, 100])
+def test_scores_do_not_depend_on_how_many_words_are_listed(spark, max_listed):
+    # Every count is shared by five words, so the last of the 48 words with symbols of their own lies within a tie.
+    rows = [(key, " ".join(WORDS[: 5 + 5 * key])) for key in range(60)]
+    odd = [(None, rows[40][1]), (None, rows[50][1]), rows[30], (1, f"{WORDS[200]} " * 3), (2, "unseen"), (3, None)]
+    corpus, scored = documents(spark, rows), documents(spark, rows + odd)
+    short, whole = (Training(SMALL, max_listed_words=limit).fit(corpus) for limit in (max_listed, 10_000))
+    assert len(short.lexicon.keys[:-1]) <= max_listed < len(whole.lexicon.keys[:-1])
+    assert_same_rows(score_documents(scored, short), score_documents(scored, whole), tolerance=1e-5)
+
+
 def test_held_out_text_is_predicted_from_both_sides(spark, model):
     held_out = [walk(seed) for seed in range(5000, 5040)]
     texts = [*held_out, *(random.Random(0).sample(words, len(words)) for words in held_out)]
@@ -83,7 +97,7 @@ def test_held_out_text_is_predicted_from_both_sides(spark, model):
 
 def test_a_score_is_the_sum_over_all_tokens(spark, model):
     def one_by_one(text):
-        symbols, log_shares = model.lexicon.encode(pa.array([text or ""]))
+        symbols, log_shares, _ = model.lexicon.encode(pa.array([text or ""]))
         padded = [BOUNDARY, BOUNDARY, *symbols.values, BOUNDARY, BOUNDARY]
         windows = np.array([padded[at : at + 2] + padded[at + 3 : at + 5] for at in range(len(log_shares))])
         if not len(windows):

@@ -11,7 +11,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wavetally.llm.ragged import Ragged, run_starts
@@ -33,24 +33,25 @@ class Lexicon:
     """The ``keys`` of the listed words in ascending order, with their symbols and the logarithms of their shares.
 
     A last entry, which is no word, ends the list.
-    Words too rare to be listed, like those never seen, get the mean share of the unlisted words of their symbol.
+    An unlisted word gets the share of one occurrence, which is to be multiplied by its count if the corpus has it.
     """
 
     keys: np.ndarray
     symbols: np.ndarray
     log_shares: np.ndarray
-    unlisted_log_shares: np.ndarray
+    single_log_shares: np.ndarray
     symbol_counts: np.ndarray
 
-    def encode(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
-        """The symbols of each text's tokens, and for each token the logarithm of its share."""
+    def encode(self, texts: pa.Array) -> tuple[Ragged, np.ndarray, Ragged]:
+        """The symbols of each text's tokens, the logarithm of each token's share, and each text's unlisted keys."""
         tokens = _tokenize(texts)
         keys, places = tokens.values, self._places(tokens.values)
         symbols, log_shares = self.symbols.take(places), self.log_shares.take(places)
         unlisted = np.flatnonzero(self.keys.take(places) != keys)
         symbols[unlisted] = _shared_symbols(keys[unlisted] & _ENDING_MASK, len(self.symbol_counts))
-        log_shares[unlisted] = self.unlisted_log_shares[symbols[unlisted]]
-        return Ragged(symbols, tokens.offsets), log_shares
+        log_shares[unlisted] = self.single_log_shares[symbols[unlisted]]
+        unlisted_keys = Ragged(keys[unlisted], np.searchsorted(unlisted, tokens.offsets))
+        return Ragged(symbols, tokens.offsets), log_shares, unlisted_keys
 
     def _places(self, keys: np.ndarray) -> np.ndarray:
         """Like ``searchsorted``. Keys are uniform, so their leading bits tell their places to within a step or two."""
@@ -67,36 +68,42 @@ class Lexicon:
         return np.searchsorted(self.keys, np.arange(-half, half) << _DIRECTORY_SHIFT).astype(np.int32)
 
 
-def build_lexicon(texts: DataFrame, n_symbols: int, max_listed: int) -> Lexicon:
-    """Count every word of every text. Only the ``max_listed`` commonest, and totals by ending, are collected."""
+def build_lexicon(texts: DataFrame, n_symbols: int, max_listed: int) -> tuple[Lexicon, DataFrame]:
+    """Count every word of every text. Only the ``max_listed`` commonest, and totals by ending, are collected.
+
+    Returns the lexicon, and a table with the ``key`` and the count ``n`` of every word that it doesn't list.
+    """
     counted = map_batches(texts.select("text"), _count_words, "key long, n long")
     counts = materialize(counted.groupBy("key").agg(F.sum("n").alias("n")))
-    keys, listed_counts = _commonest(counts, max_listed)
-    by_ending = counts.groupBy(F.col("key").bitwiseAND(_ENDING_MASK)).agg(F.sum("n"), F.count("*")).toArrow()
-    endings, n_tokens, n_words = (column.to_numpy() for column in by_ending.columns)
+    first_own = n_symbols // 4
+    is_listed = _is_among_commonest(counts, min(n_symbols - first_own, max_listed), max_listed)
+    commonest = counts.where(is_listed).toArrow().sort_by([("n", "descending"), ("key", "ascending")])
+    keys, listed_counts = commonest["key"].to_numpy(), commonest["n"].to_numpy()
+    by_ending = counts.groupBy(F.col("key").bitwiseAND(_ENDING_MASK)).agg(F.sum("n")).toArrow()
+    endings, n_tokens = (column.to_numpy() for column in by_ending.columns)
 
     symbols, ending_symbols = _shared_symbols(keys & _ENDING_MASK, n_symbols), _shared_symbols(endings, n_symbols)
     unlisted_tokens = np.bincount(ending_symbols, n_tokens, n_symbols) - np.bincount(symbols, listed_counts, n_symbols)
-    unlisted_words = np.bincount(ending_symbols, n_words, n_symbols) - np.bincount(symbols, minlength=n_symbols)
-    first_own = n_symbols // 4
     own = symbols[: n_symbols - first_own]
     own[:] = first_own + np.arange(len(own))
     # Each shared symbol keeps one count back for words that the corpus lacks.
     totals = np.bincount(symbols, listed_counts, n_symbols) + unlisted_tokens + (np.arange(n_symbols) < first_own)
-    unlisted_shares = (unlisted_tokens + 1) / (unlisted_words + 1) / np.maximum(totals, 1)
     order = np.argsort(keys)
     log_shares = np.log(listed_counts / totals[symbols]).astype(np.float32)
     listed = np.append(keys[order], _LAST_KEY), np.pad(symbols[order], (0, 1)), np.pad(log_shares[order], (0, 1))
-    return Lexicon(*listed, np.log(unlisted_shares), totals)
+    return Lexicon(*listed, -np.log(np.maximum(totals, 1)), totals), counts.where(~is_listed)
 
 
-def _commonest(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys and counts of up to ``limit`` words, commonest first. Words of equal count are all in or all out."""
+def _is_among_commonest(counts: DataFrame, least: int, most: int) -> Column:
+    """Marks up to ``most`` words. Words of equal count are parted, by their keys, only in order to reach ``least``."""
     spectrum = counts.groupBy("n").count().toArrow().sort_by([("n", "descending")])
-    too_common = spectrum["n"].to_numpy()[np.cumsum(spectrum["count"].to_numpy()) > limit]
-    listed = counts.where(F.col("n") > int(too_common.max(initial=0))).toArrow()
-    listed = listed.sort_by([("n", "descending"), ("key", "ascending")])
-    return listed["key"].to_numpy(), listed["n"].to_numpy()
+    levels, n_words = spectrum["n"].to_numpy(), spectrum["count"].to_numpy()
+    border = int(levels[np.cumsum(n_words) > most].max(initial=0))
+    is_above, is_tied, n_lacking = F.col("n") > border, F.col("n") == border, least - n_words[levels > border].sum()
+    if not border or n_lacking <= 0:
+        return is_above
+    [(last_key,)] = counts.where(is_tied).orderBy("key").limit(int(n_lacking)).agg(F.max("key")).collect()
+    return is_above | (is_tied & (F.col("key") <= last_key))
 
 
 def _tokenize(texts: pa.Array) -> Ragged:

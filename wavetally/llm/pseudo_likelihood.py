@@ -20,19 +20,20 @@ from wavetally.llm.lexicon import Lexicon, build_lexicon
 from wavetally.llm.ragged import Ragged
 from wavetally.llm.slicing import batch_slices
 from wavetally.llm.window_network import Architecture, RmsProp, WindowNetwork
-from wavetally.session import spread
+from wavetally.session import materialize, spread
 from wavetally.tasks import Batches, map_batches
 
 _WEIGHTS_PER_ROW = 512
 _UPDATE_SCHEMA = "start long, n_tokens long, weights binary"
-_SCORE_SCHEMA = "doc_id long, n_tokens long, pseudo_log_likelihood double"
+_SCORE_SCHEMA = "doc_id long, n_tokens long, pseudo_log_likelihood double, unlisted array<long>"
 
 
 @dataclass(frozen=True)
 class MaskedLanguageModel:
-    """A lexicon, whose size is bounded by ``max_listed_words``, and a network of fixed size."""
+    """A lexicon of up to ``max_listed_words``, a table of all other words' counts, and a network of fixed size."""
 
     lexicon: Lexicon
+    unlisted_counts: DataFrame
     network: WindowNetwork
 
 
@@ -56,7 +57,7 @@ class Training:
     def fit(self, docs: DataFrame) -> MaskedLanguageModel:
         """Train on all texts. Null and empty ones teach nothing, and an empty table leaves the network untrained."""
         texts = spread(docs.select(whole_text()))
-        lexicon = build_lexicon(texts, self.architecture.n_symbols, self.max_listed_words)
+        lexicon, unlisted_counts = build_lexicon(texts, self.architecture.n_symbols, self.max_listed_words)
         network = WindowNetwork.untrained(self.architecture, lexicon.symbol_counts, self.seed)
         shared_lexicon = docs.sparkSession.sparkContext.broadcast(lexicon)
         n_phases = self.epochs * self.averagings
@@ -67,12 +68,12 @@ class Training:
             updates = map_batches(texts.where(drawn), partial(slowed._train, shared_lexicon, network), _UPDATE_SCHEMA)
             network = replace(network, weights=_average(updates, network.weights))
         shared_lexicon.unpersist()
-        return MaskedLanguageModel(lexicon, network)
+        return MaskedLanguageModel(lexicon, unlisted_counts, network)
 
     def _train(self, lexicon: Broadcast[Lexicon], network: WindowNetwork, batches: Batches) -> Batches:
         learner, random, n_tokens = RmsProp(network, self.learning_rate), np.random.default_rng(self.seed), 0
         for batch in batch_slices(batches):
-            symbols, _ = lexicon.value.encode(batch["text"])
+            symbols, *_ = lexicon.value.encode(batch["text"])
             windows, order = self.architecture.windows(symbols), random.permutation(len(symbols.values))
             for start in range(0, len(order), self.batch_size):
                 drawn = order[start : start + self.batch_size]
@@ -90,20 +91,35 @@ def score_documents(docs: DataFrame, model: MaskedLanguageModel) -> DataFrame:
     Logarithms are natural. The perplexity is the exponential of the mean loss per token, so that it can be compared
     between documents of any length; lower is more predictable. A null or blank text has no tokens, a log-likelihood
     of 0 and a null perplexity. Null and repeated ids keep their rows. Other columns are ignored.
+
+    Every word is scored by its exact count: the listed ones within the tasks, and all others through a join.
     """
-    shared_model = docs.sparkSession.sparkContext.broadcast(model)
+    shared_model = docs.sparkSession.sparkContext.broadcast((model.lexicon, model.network))
     texts = spread(docs.select(doc_id(), whole_text()))
-    scores = map_batches(texts, partial(_score, shared_model), _SCORE_SCHEMA)
+    scores = _add_log_counts(map_batches(texts, partial(_score, shared_model), _SCORE_SCHEMA), model.unlisted_counts)
     return scores.withColumn("pseudo_perplexity", F.exp(-F.try_divide("pseudo_log_likelihood", "n_tokens")))
 
 
-def _score(model: Broadcast[MaskedLanguageModel], batches: Batches) -> Batches:
-    lexicon, network = model.value.lexicon, model.value.network
+def _score(model: Broadcast[tuple[Lexicon, WindowNetwork]], batches: Batches) -> Batches:
+    lexicon, network = model.value
     for batch in batch_slices(batches):
-        symbols, log_probabilities = lexicon.encode(batch["text"])
+        symbols, log_probabilities, unlisted = lexicon.encode(batch["text"])
         log_probabilities += network.log_probabilities(network.architecture.windows(symbols), symbols.values)
         totals = Ragged(log_probabilities, symbols.offsets).sums(np.float64)
-        yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": symbols.lengths, "pseudo_log_likelihood": totals})
+        scores = {"doc_id": batch["doc_id"], "n_tokens": symbols.lengths, "pseudo_log_likelihood": totals}
+        yield pa.record_batch({**scores, "unlisted": unlisted.to_list_column()})
+
+
+def _add_log_counts(scores: DataFrame, counts: DataFrame) -> DataFrame:
+    """Complete scores that took each ``unlisted`` word to occur once in the corpus."""
+    # Ids may repeat, so the rows are numbered. The checkpoint gives both of its readers the same numbers.
+    numbered = materialize(scores.withColumn("row", F.monotonically_increasing_id()))
+    # A count of 1 adds nothing. Rebalancing lets adaptive execution split a word that many scored texts share.
+    repeated = counts.where("n > 1").hint("rebalance")
+    tokens = numbered.select("row", F.explode("unlisted").alias("key"))
+    gains = tokens.join(repeated, "key").groupBy("row").agg(F.sum(F.log("n")).alias("gain"))
+    total = F.col("pseudo_log_likelihood") + F.coalesce("gain", F.lit(0.0))
+    return numbered.join(gains, "row", "left").select("doc_id", "n_tokens", total.alias("pseudo_log_likelihood"))
 
 
 def _average(updates: DataFrame, earlier: np.ndarray) -> np.ndarray:
