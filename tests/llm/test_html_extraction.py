@@ -88,6 +88,29 @@ def test_inside_articles_a_notice_goes_but_a_common_line_and_copies_stay(spark):
     assert_same_rows(extracted(spark, rows), [(key, url, "\n".join(lines(key))) for key, url, _ in rows])
 
 
+def test_each_section_of_a_large_host_loses_its_unlabelled_template(spark):
+    def page(key):
+        section = key % 3
+        return f"<h1>Desk {section}</h1><div><p>{prose(key, 30)}</div><p>Terms {section}<div>Imprint {section}</div>"
+
+    rows = [(key, f"//a.example/{key}", page(key)) for key in range(360)]
+    wanted = [(key, url, prose(key, 30)) for key, url, _ in rows]
+    rows.append((360, "//b.example/", page(0)))
+    wanted.append((360, "//b.example/", f"Desk 0\n{prose(0, 30)}\nTerms 0\nImprint 0"))
+    assert_same_rows(extracted(spark, rows), wanted)
+
+
+def test_a_frequent_line_stays_in_marked_articles_and_copies_count_once(spark):
+    def page(key):
+        if key < 150:
+            return f"<article><p>{prose(key, 30)}<p>A saying.</article>", f"{prose(key, 30)}\nA saying."
+        text = prose(min(key, 400), 30)
+        return f"<p>{text}{'<p>A saying.' * (key == 150)}", text
+
+    rows = [(key, f"//a.example/{key}", *page(key)) for key in range(550)]
+    assert_same_rows(extracted(spark, [row[:3] for row in rows]), [(key, url, text) for key, url, _, text in rows])
+
+
 def test_odd_rows(spark):
     long = prose(0, 200_000)
     rows = [(1, None, None), (2, "", ""), (None, "no address", "<p>a"), *[(3, "http://a.example", f"<p>{long}")] * 4]

@@ -9,7 +9,7 @@ from collections import defaultdict
 from collections.abc import Container, Iterable, Iterator
 from dataclasses import dataclass
 from enum import Enum
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from html import unescape
 from itertools import accumulate
 
@@ -121,7 +121,7 @@ class Page:
 
         Inside a marked article, and for the paragraphs and titles of an unmarked one, ``article_templates`` apply.
         """
-        numbers, is_marked = self._article_blocks()
+        numbers, is_marked = self._article_blocks
         recurring = _blocks_of(
             element
             for element in self.elements
@@ -129,6 +129,12 @@ class Page:
         )
         return "\n".join(self.blocks[number] for number in sorted(numbers - recurring))
 
+    @property
+    def marks_article(self) -> bool:
+        """Whether the markup says which blocks are the article."""
+        return self._article_blocks[1]
+
+    @cached_property
     def _article_blocks(self) -> tuple[set[int], bool]:
         """The blocks that the markup doesn't rule out, and whether it marks them as the article."""
         allowed = set(range(len(self.blocks))) - _blocks_of(self._of_kind(Kind.FURNITURE))

@@ -17,23 +17,33 @@ from wavetally.tasks import Batches, map_batches
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 
 
-def find_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.5) -> DataFrame:
-    """The subtrees that recur on at least ``min_pages`` of a host's pages, and on ``min_share`` of them.
+def find_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.5, many_pages: int = 100) -> DataFrame:
+    """The subtrees that recur on at least ``min_pages`` of a host's pages, and on ``min_share`` or ``many_pages``.
 
     Returns ``host``, the ``subtree``'s digest, its ``n_pages`` and its ``share``. Pages with the same content count
     once, so that an article isn't taken for a template because it has many addresses. All counts are combined before
     they are shuffled, so a host may have any number of pages. Pages without a host have no templates.
+
+    A template ``is_sitewide`` if it reaches ``min_share``. Those of one section or language of a large site don't, so
+    it ``is_frequent`` if it is on ``many_pages``, whatever their share, and any of these marks no article.
     """
     hosted = spread(pages.select(_host(), whole_text("html")).where("host is not null"))
-    hashed = map_batches(hosted, _hash_subtrees, "host string, content long, subtrees array<long>")
+    hashed = map_batches(hosted, _hash_subtrees, "host string, content long, unmarked boolean, subtrees array<long>")
     # A null subtree is on every page, and so counts the host's pages.
-    occurrences = hashed.selectExpr("host", "content", "explode(array_append(subtrees, bigint(null))) as subtree")
-    counts = occurrences.groupBy("host", "subtree").agg(F.count_distinct("content").alias("n_pages"))
+    occurrences = hashed.withColumn("subtree", F.expr("explode(array_append(subtrees, bigint(null)))"))
+    counts = occurrences.groupBy("host", "subtree").agg(
+        F.count_distinct("content").alias("n_pages"), F.bool_or("unmarked").alias("unmarked")
+    )
     recurring = materialize(counts.where(F.col("n_pages") >= min_pages))
     hosts = recurring.where("subtree is null").selectExpr("host", "n_pages as host_pages")
-    shares = recurring.where("subtree is not null").join(hosts, "host")
-    return shares.selectExpr("host", "subtree", "n_pages", "n_pages / host_pages as share").where(
-        F.col("share") >= min_share
+    return (
+        recurring.where("subtree is not null")
+        .join(hosts, "host")
+        .withColumn("share", F.expr("n_pages / host_pages"))
+        .withColumn("is_sitewide", F.col("share") >= min_share)
+        .withColumn("is_frequent", (F.col("n_pages") >= many_pages) & F.col("unmarked"))
+        .where("is_sitewide or is_frequent")
+        .drop("unmarked", "host_pages")
     )
 
 
@@ -45,37 +55,64 @@ def extract_main_text(
     The host's ``templates`` are deleted. Writers repeat themselves too, so inside an article a template must be on
     ``min_article_pages`` and on ``min_article_share`` of the host's pages. Adverts and comments differ from page to
     page, and a small site shows no template, so whatever the markup itself marks as furniture is deleted as well.
+    A page that marks no article also loses all frequent templates, even those that are paragraphs or titles.
 
     Null or empty markup gives an empty text. Null and repeated ids and addresses keep their rows. Other columns are
-    ignored. A host has at most as many templates as its mean page has subtrees, divided by their least share.
+    ignored. A host has at most as many sitewide templates as its mean page has subtrees, divided by their least share.
+    Its frequent ones grow with its pages, so each page is given only those that it holds.
     """
     is_pervasive = (F.col("n_pages") >= min_article_pages) & (F.col("share") >= min_article_share)
-    by_host = templates.groupBy("host").agg(
+    by_host = templates.where("is_sitewide").groupBy("host").agg(
         F.collect_list("subtree").alias("templates"),
         F.collect_list(F.when(is_pervasive, F.col("subtree"))).alias("article_templates"),
     )
     hosted = spread(pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), whole_text("html")))
-    informed = hosted.select("*", _host()).join(broadcast_if_small(materialize(by_host)), "host", "left")
+    keyed = hosted.select("*", _host(), F.xxhash64("html").alias("markup"))
+    by_page = _frequent_by_page(keyed, templates.where("is_frequent").where(~(F.col("is_sitewide") & is_pervasive)))
+    informed = keyed.join(broadcast_if_small(materialize(by_host)), "host", "left")
+    informed = informed.join(broadcast_if_small(materialize(by_page)), ["host", "markup"], "left")
     return map_batches(informed, _extract, "page_id long, url string, text string")
 
 
+def _frequent_by_page(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """By ``host`` and ``markup``, the templates on pages that mark no article. Only hosts that have any are parsed."""
+    frequent = materialize(templates.select("host", "subtree"))
+    affected = pages.join(broadcast_if_small(frequent.select("host").distinct()), "host", "left_semi")
+    hashed = map_batches(affected, _hash_unmarked_subtrees, "host string, markup long, subtrees array<long>")
+    occurrences = hashed.select("host", "markup", F.explode("subtrees").alias("subtree"))
+    held = occurrences.join(broadcast_if_small(frequent), ["host", "subtree"], "left_semi")
+    return held.groupBy("host", "markup").agg(F.collect_set("subtree").alias("frequent"))
+
+
 def _host() -> Column:
     return F.nullif(F.lower(F.regexp_extract(whole_text("url"), _HOST, 1)), F.lit("")).alias("host")
 
 
 def _hash_subtrees(batches: Batches) -> Batches:
     for batch in batch_slices(batches, "html"):
-        contents, subtrees = [], []
+        contents, unmarked, subtrees = [], [], []
         for page in map(Page, batch["html"].to_pylist()):
             contents.append(xxhash.xxh3_64_intdigest(page.main_text().encode()) >> 1)
-            subtrees.append(list({element.digest for element in page.elements}))
-        yield pa.record_batch(
-            {"host": batch["host"], "content": contents, "subtrees": pa.array(subtrees, pa.list_(pa.int64()))}
-        )
+            unmarked.append(not page.marks_article)
+            subtrees.append(_digests(page))
+        digests = pa.array(subtrees, pa.list_(pa.int64()))
+        yield pa.record_batch({"host": batch["host"], "content": contents, "unmarked": unmarked, "subtrees": digests})
+
+
+def _hash_unmarked_subtrees(batches: Batches) -> Batches:
+    for batch in batch_slices(batches, "html"):
+        subtrees = [[] if page.marks_article else _digests(page) for page in map(Page, batch["html"].to_pylist())]
+        yield batch.select(["host", "markup"]).append_column("subtrees", pa.array(subtrees, pa.list_(pa.int64())))
+
+
+def _digests(page: Page) -> list[int]:
+    return list({element.digest for element in page.elements})
 
 
 def _extract(batches: Batches) -> Batches:
     for batch in batch_slices(batches, "html"):
-        rows = zip(*batch.select(["html", "templates", "article_templates"]).to_pydict().values(), strict=True)
-        texts = [Page(html).main_text(set(outer or ()), set(inner or ())) for html, outer, inner in rows]
+        texts, columns = [], batch.select(["html", "templates", "article_templates", "frequent"]).to_pydict()
+        for html, *templates in zip(*columns.values(), strict=True):
+            outer, inner, frequent = (set(digests or ()) for digests in templates)
+            texts.append(Page(html).main_text(outer | frequent, inner | frequent))
         yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": texts})
