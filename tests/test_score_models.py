@@ -97,6 +97,18 @@ def test_factors_reveal_which_subthemes_are_real(spark):
     assert_same_rows(verdicts, enumerate(["distinct", "split", "merged", "merged", "untestable"], 1))
 
 
+@pytest.mark.parametrize("n_units", [3, 4, 5, 12])
+def test_factors_are_fitted_to_all_units_however_they_are_halved(spark, n_units):
+    dice = np.random.default_rng(2)
+    scores = dice.normal(50, 10, (n_units, 1)) + dice.normal(0, 6, (n_units, 2))
+    rows = [(1, unit, 2024, "AB"[item], score) for (unit, item), score in np.ndenumerate(scores)]
+    items = items_of(spark, [listing(item, 1) for item in "AB"])
+    model = factors.item_factor_model(frame(spark, rows, UNIT_SCORES), items)
+    loadings = model.toPandas().loading
+    assert len(loadings) == 2 and loadings.prod() == pytest.approx(np.corrcoef(scores.T)[0, 1])
+    assert rows_of(factors.subtheme_validity(model).select("n_items", "verdict")) == [(2, "distinct")]
+
+
 @pytest.mark.parametrize("data", ["medium_dir", "odd_dir"])
 def test_the_factor_model_is_proper(spark, request, data):
     fitted = models.item_factor_model(spark, request.getfixturevalue(data)).toPandas()

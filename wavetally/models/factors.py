@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from wavetally.functions.ordering import first_by, settled
 from wavetally.functions.statistics import correlation
 from wavetally.models.batches import model_frame
-from wavetally.models.sheets import MIN_UNITS, item_co_moments
+from wavetally.models.sheets import MIN_UNITS, POWER_SUMS, centre_power_sums, item_power_sums
 
 MAX_ITEM_PAIRS = 2_000_000
 
@@ -119,11 +119,18 @@ def _within_wave_correlations(scores: DataFrame) -> tuple[list[str], np.ndarray]
 
     # Each half of a wave's units passes for a wave of its own.
     halved = scores.withColumn("wave", F.expr("2L * wave + pmod(xxhash64(org1, org2), 2)"))
+    # Its sums count towards that half, and towards the whole wave, whose half is null.
+    sums = (
+        item_power_sums(halved)
+        .withColumn("half", F.expr("explode(array(pmod(wave, 2), NULL))"))
+        .groupBy(F.shiftright("wave", 1).alias("wave"), "half", "item_a", "item_b")
+        .agg(*(F.sum(name).alias(name) for name in ("n_units", *POWER_SUMS)))
+    )
     pairs = (
-        item_co_moments(halved)
+        centre_power_sums(sums)
         .where(F.col("n_units") >= MIN_UNITS)
         .groupBy("item_a", "item_b")
-        .agg(pooled("true").alias("r"), pooled("wave % 2 = 0").alias("even"), pooled("wave % 2 <> 0").alias("odd"))
+        .agg(pooled("half IS NULL").alias("r"), pooled("half = 0").alias("even"), pooled("half = 1").alias("odd"))
         .where("r IS NOT NULL")
         .limit(MAX_ITEM_PAIRS + 1)
         .toArrow()

@@ -21,6 +21,7 @@ from wavetally.schema import UNIT_WAVE
 from wavetally.tasks import map_batches
 
 MIN_UNITS = 3
+POWER_SUMS = ("sum_a", "sum_b", "squares_a", "squares_b", "products")
 
 # Sheets are laid out together while they have at most this many items, and sums are made for as many at a time.
 ITEMS_PER_BLOCK = 1_000
@@ -82,20 +83,28 @@ def item_co_moments(scores: DataFrame) -> DataFrame:
 
     ``co_moment`` is that of the two items, and ``spread_a`` and ``spread_b`` are those of each with itself.
     """
+    return centre_power_sums(item_power_sums(scores))
+
+
+def item_power_sums(scores: DataFrame) -> DataFrame:
+    """Per wave and two different items, ``n_units`` and the ``POWER_SUMS``, which add up over sets of units."""
 
     def power_sums(values: np.ndarray, mask: np.ndarray, a: slice, b: slice) -> list[np.ndarray]:
         x, y, has_x, has_y = values[:, a].T, values[:, b], mask[:, a].T, mask[:, b]
         return [x @ has_y, has_x @ y, np.square(x) @ has_y, has_x @ np.square(y), x @ y]
 
+    return sum_item_pairs(score_sheets(scores), POWER_SUMS, power_sums).where("item_a < item_b")
+
+
+def centre_power_sums(sums: DataFrame) -> DataFrame:
+    """Replace the ``POWER_SUMS`` by ``co_moment``, ``spread_a`` and ``spread_b``."""
+
     def spread(side: str) -> str:
         centred = f"squares_{side} - sum_{side} * sum_{side} / n_units"
         return f"if({centred} > {CONSTANT_SHARE} * squares_{side}, {centred}, 0) AS spread_{side}"
 
-    sums = sum_item_pairs(score_sheets(scores), ("sum_a", "sum_b", "squares_a", "squares_b", "products"), power_sums)
     co_moment = "products - sum_a * sum_b / n_units AS co_moment"
-    return sums.where("item_a < item_b").selectExpr(
-        "wave", "item_a", "item_b", "n_units", co_moment, spread("a"), spread("b")
-    )
+    return sums.selectExpr("*", co_moment, spread("a"), spread("b")).drop(*POWER_SUMS)
 
 
 def cross_unit_item_correlations(scores: DataFrame) -> DataFrame:
