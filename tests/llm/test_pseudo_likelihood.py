@@ -86,6 +86,15 @@ def test_scores_do_not_depend_on_how_many_words_are_listed(spark, max_listed):
     assert_same_rows(score_documents(scored, short), score_documents(scored, whole), tolerance=1e-5)
 
 
+@pytest.mark.parametrize(("n_copies", "n_own"), [(99, 48), (100, 300)])
+def test_the_network_grows_with_the_common_words(spark, n_copies, n_own):
+    text = " ".join(f"{word}ing" for word in WORDS[:300])
+    grown = Training(SMALL).fit(documents(spark, [(key, text) for key in range(n_copies)]))
+    symbols, log_shares, _ = grown.lexicon.encode(pa.array([text]))
+    assert len(set(symbols.values[log_shares == 0])) == n_own
+    assert score_documents(documents(spark, [(0, text)]), grown).first().pseudo_log_likelihood < 0
+
+
 def test_held_out_text_is_predicted_from_both_sides(spark, model):
     held_out = [walk(seed) for seed in range(5000, 5040)]
     texts = [*held_out, *(random.Random(0).sample(words, len(words)) for words in held_out)]

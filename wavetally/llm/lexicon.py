@@ -6,6 +6,7 @@ from these by its count in the corpus. A word's probability is thus its symbol's
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -68,15 +69,25 @@ class Lexicon:
         return np.searchsorted(self.keys, np.arange(-half, half) << _DIRECTORY_SHIFT).astype(np.int32)
 
 
-def build_lexicon(texts: DataFrame, n_symbols: int, max_listed: int) -> tuple[Lexicon, DataFrame]:
+def build_lexicon(
+    texts: DataFrame, n_symbols: int, max_listed: int, covered_share: float = 0.0, min_count: int = 1
+) -> tuple[Lexicon, DataFrame]:
     """Count every word of every text. Only the ``max_listed`` commonest, and totals by ending, are collected.
 
     Returns the lexicon, and a table with the ``key`` and the count ``n`` of every word that it doesn't list.
+
+    The commonest words that make up ``covered_share`` of the tokens all get symbols of their own, if they occur
+    ``min_count`` times. Where they need it, ``n_symbols`` grows to a larger square, and ``max_listed`` grows too.
     """
     counted = map_batches(texts.select("text"), _count_words, "key long, n long")
     counts = materialize(counted.groupBy("key").agg(F.sum("n").alias("n")))
+    spectrum = counts.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+    n_covering = _n_covering(spectrum, covered_share, min_count)
+    n_symbols = max(n_symbols, math.ceil(math.sqrt(n_covering * 4 / 3)) ** 2)
     first_own = n_symbols // 4
-    is_listed = _is_among_commonest(counts, min(n_symbols - first_own, max_listed), max_listed)
+    if n_covering:
+        max_listed = max(max_listed, n_symbols - first_own)
+    is_listed = _is_among_commonest(counts, spectrum, min(n_symbols - first_own, max_listed), max_listed)
     commonest = counts.where(is_listed).toArrow().sort_by([("n", "descending"), ("key", "ascending")])
     keys, listed_counts = commonest["key"].to_numpy(), commonest["n"].to_numpy()
     by_ending = counts.groupBy(F.col("key").bitwiseAND(_ENDING_MASK)).agg(F.sum("n")).toArrow()
@@ -94,9 +105,15 @@ def build_lexicon(texts: DataFrame, n_symbols: int, max_listed: int) -> tuple[Le
     return Lexicon(*listed, -np.log(np.maximum(totals, 1)), totals), counts.where(~is_listed)
 
 
-def _is_among_commonest(counts: DataFrame, least: int, most: int) -> Column:
+def _n_covering(spectrum: pa.Table, share: float, min_count: int) -> int:
+    """How many words of ``min_count`` or more it takes to cover a share of the tokens, without parting equal counts."""
+    levels, n_words = spectrum["n"].to_numpy(), spectrum["count"].to_numpy()
+    n_tokens = levels * n_words
+    return int(n_words[(np.cumsum(n_tokens) - n_tokens < share * n_tokens.sum()) & (levels >= min_count)].sum())
+
+
+def _is_among_commonest(counts: DataFrame, spectrum: pa.Table, least: int, most: int) -> Column:
     """Marks up to ``most`` words. Words of equal count are parted, by their keys, only in order to reach ``least``."""
-    spectrum = counts.groupBy("n").count().toArrow().sort_by([("n", "descending")])
     levels, n_words = spectrum["n"].to_numpy(), spectrum["count"].to_numpy()
     border = int(levels[np.cumsum(n_words) > most].max(initial=0))
     is_above, is_tied, n_lacking = F.col("n") > border, F.col("n") == border, least - n_words[levels > border].sum()

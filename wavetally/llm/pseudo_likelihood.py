@@ -6,6 +6,7 @@ the sum of these conditional log-probabilities.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -30,7 +31,7 @@ _SCORE_SCHEMA = "doc_id long, n_tokens long, pseudo_log_likelihood double, unlis
 
 @dataclass(frozen=True)
 class MaskedLanguageModel:
-    """A lexicon of up to ``max_listed_words``, a table of all other words' counts, and a network of fixed size."""
+    """A lexicon of the commonest words, a table of all other words' counts, and a network over their symbols."""
 
     lexicon: Lexicon
     unlisted_counts: DataFrame
@@ -44,6 +45,9 @@ class Training:
     An epoch is split into ``averagings`` phases, each with its own random share of the documents. In a phase, every
     task trains a copy of the network on its documents, and the copies are averaged by their numbers of tokens. The
     model therefore depends on the partitioning, though only as it does on the seed.
+
+    The ``architecture`` gains classes until the words with symbols of their own make up ``covered_share`` of the
+    tokens. A word that occurs less than ``min_count`` times gives too little to learn from, and doesn't enlarge it.
     """
 
     architecture: Architecture = Architecture()
@@ -53,12 +57,17 @@ class Training:
     batch_size: int = 2048
     learning_rate: float = 0.01
     seed: int = 0
+    covered_share: float = 0.9
+    min_count: int = 100
 
     def fit(self, docs: DataFrame) -> MaskedLanguageModel:
         """Train on all texts. Null and empty ones teach nothing, and an empty table leaves the network untrained."""
         texts = spread(docs.select(whole_text()))
-        lexicon, unlisted_counts = build_lexicon(texts, self.architecture.n_symbols, self.max_listed_words)
-        network = WindowNetwork.untrained(self.architecture, lexicon.symbol_counts, self.seed)
+        lexicon, unlisted_counts = build_lexicon(
+            texts, self.architecture.n_symbols, self.max_listed_words, self.covered_share, self.min_count
+        )
+        architecture = replace(self.architecture, n_classes=math.isqrt(len(lexicon.symbol_counts)))
+        network = WindowNetwork.untrained(architecture, lexicon.symbol_counts, self.seed)
         shared_lexicon = docs.sparkSession.sparkContext.broadcast(lexicon)
         n_phases = self.epochs * self.averagings
         for phase in range(n_phases):
