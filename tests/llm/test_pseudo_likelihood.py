@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from tests.llm.corpora import WORDS, documents, odd_rows, with_clashing_columns
 from wavetally.llm.lexicon import build_lexicon
 from wavetally.llm.pseudo_likelihood import Training, score_documents
 from wavetally.llm.ragged import Ragged
-from wavetally.llm.window_network import BOUNDARY, Architecture, WindowNetwork
+from wavetally.llm.window_network import BOUNDARY, Architecture, RmsProp, WindowNetwork
 
 SMALL = Architecture(n_classes=8)
 
@@ -32,6 +33,12 @@ def network():
     return WindowNetwork(untrained.architecture, 4 * untrained.weights.astype(float))
 
 
+@pytest.fixture(scope="module")
+def forked():
+    untrained = WindowNetwork.untrained(Architecture(2, 3, 4, 6).with_symbols(40), np.arange(40) ** 2, seed=0)
+    return replace(untrained, weights=np.random.default_rng(0).normal(0, 0.5, len(untrained.weights)))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     docs = documents(spark, [(key, " ".join(walk(key))) for key in range(1500)], n_partitions=5)
@@ -61,6 +68,41 @@ def test_the_gradient_matches_finite_differences(network):
     np.testing.assert_allclose(network.gradient(windows, symbols), wanted, atol=1e-7)
 
 
+@pytest.mark.parametrize("scale", [1, 1000])
+def test_symbols_in_trees_have_exact_probabilities(forked, scale):
+    forked = replace(forked, weights=scale * forked.weights)
+    assert np.exp(forked.log_probabilities(np.tile([3, 0, 38, 1], (40, 1)), np.arange(40))).sum() == pytest.approx(1)
+
+
+def test_the_gradient_through_the_trees_matches_finite_differences(forked):
+    chance = np.random.default_rng(1)
+    windows, symbols = chance.integers(40, size=(60, 4)), chance.integers(40, size=60)
+
+    def loss(weights):
+        return -replace(forked, weights=weights).log_probabilities(windows, symbols).mean()
+
+    steps = 1e-6 * np.eye(len(forked.weights))
+    wanted = [(loss(forked.weights + step) - loss(forked.weights - step)) / 2e-6 for step in steps]
+    np.testing.assert_allclose(forked.gradient(windows, symbols), wanted, atol=1e-7)
+
+
+def test_steps_over_the_used_rows_equal_steps_over_all_weights(forked):
+    chance, learner, squares = np.random.default_rng(2), RmsProp(forked, 0.01), 0
+    for step in range(1, 30):
+        windows, symbols = chance.integers(40, size=(3, 4)), chance.integers(40, size=3)
+        learner.step(windows, symbols)
+        gradient = forked.gradient(windows, symbols)
+        squares = 0.99 * squares + 1e-12 + gradient**2
+        forked = replace(forked, weights=forked.weights - 0.1 * gradient * np.sqrt((1 - 0.99**step) / squares))
+    np.testing.assert_allclose(learner.network.weights, forked.weights, atol=1e-9)
+
+
+def test_more_words_do_not_widen_the_layers_that_every_token_passes(spark):
+    grown = Training(SMALL).fit(documents(spark, [(key, " ".join(WORDS[:300])) for key in range(100)])).network
+    assert grown.architecture.n_symbols >= 300
+    assert all(grown.layers[name].shape == SMALL.shapes[name] for name in ("hidden", "classes", "members"))
+
+
 @pytest.mark.parametrize("max_listed", [0, 100, 10_000])
 def test_every_word_is_counted_and_shares_its_symbol_fairly(spark, max_listed):
     rows = [(key, " ".join(WORDS[: 1 + 3 * key])) for key in range(200)]

@@ -6,7 +6,6 @@ the sum of these conditional log-probabilities.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -25,6 +24,7 @@ from wavetally.session import materialize, spread
 from wavetally.tasks import Batches, map_batches
 
 _WEIGHTS_PER_ROW = 512
+_TOKENS_PER_WEIGHT = 4
 _UPDATE_SCHEMA = "start long, n_tokens long, weights binary"
 _SCORE_SCHEMA = "doc_id long, n_tokens long, pseudo_log_likelihood double, unlisted array<long>"
 
@@ -46,7 +46,7 @@ class Training:
     task trains a copy of the network on its documents, and the copies are averaged by their numbers of tokens. The
     model therefore depends on the partitioning, though only as it does on the seed.
 
-    The ``architecture`` gains classes until the words with symbols of their own make up ``covered_share`` of the
+    The ``architecture`` gains forks until the words with symbols of their own make up ``covered_share`` of the
     tokens. A word that occurs less than ``min_count`` times gives too little to learn from, and doesn't enlarge it.
     """
 
@@ -66,9 +66,12 @@ class Training:
         lexicon, unlisted_counts = build_lexicon(
             texts, self.architecture.n_symbols, self.max_listed_words, self.covered_share, self.min_count
         )
-        architecture = replace(self.architecture, n_classes=math.isqrt(len(lexicon.symbol_counts)))
+        architecture = self.architecture.with_symbols(len(lexicon.symbol_counts))
         network = WindowNetwork.untrained(architecture, lexicon.symbol_counts, self.seed)
         shared_lexicon = docs.sparkSession.sparkContext.broadcast(lexicon)
+        # Every copy is shuffled whole, so there is more than one to a core only where each has enough to learn from.
+        n_copies = int(lexicon.symbol_counts.sum() / self.averagings / (_TOKENS_PER_WEIGHT * len(network.weights)))
+        texts = texts.coalesce(max(n_copies, docs.sparkSession.sparkContext.defaultParallelism))
         n_phases = self.epochs * self.averagings
         for phase in range(n_phases):
             epoch, share = divmod(phase, self.averagings)

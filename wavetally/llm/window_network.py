@@ -1,48 +1,60 @@
 """A small neural network that predicts a masked symbol from the symbols on both sides of it.
 
 The embeddings of the neighbours are concatenated, and pass through one hidden layer. The output is a two-level softmax
-(Goodman, 2001) that first picks a class of symbols and then a member, which is exact and costs the square root of a
-flat one. Activations have one column per example, so that sums over units run along whole rows.
+(Goodman, 2001) that first picks a class and then a member. A member is one common symbol or a binary tree of rarer
+ones, whose every fork has weights of its own. The probabilities are exact, and the work per example grows only with
+the logarithm of the number of symbols. Activations have one column per example, so that sums over units run along
+whole rows.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
-from functools import cached_property
-from itertools import pairwise
+from dataclasses import dataclass, replace
+from functools import cached_property, lru_cache
+from itertools import accumulate, pairwise
 
 import numpy as np
 
 from wavetally.llm.ragged import Ragged, offsets_of, ranges, run_starts
+from wavetally.llm.symbol_trees import SymbolTrees
 
 # Stands for the places before and after a document.
 BOUNDARY = 0
 
-# With this many examples or weights at a time, the working arrays stay in the processor's cache.
+# With this many examples at a time, the working arrays stay in the processor's cache.
 _SCORING_BATCH = 1500
-_WEIGHTS_AT_ONCE = 32_768
 # Totals of odds beyond this factor of 1 may have overflowed or lost precision.
 _SAFE_TOTAL = 1e15
 
+# By layer, the distinct rows that a batch has used, or None for all of them, and the gradient in those rows.
+Slopes = dict[str, tuple[np.ndarray | None, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Architecture:
-    """The network sees ``reach`` symbols on either side, and knows ``n_classes`` squared symbols."""
+    """The network sees ``reach`` symbols on either side, and knows ``n_classes`` squared plus ``n_forks`` symbols."""
 
     reach: int = 2
     n_classes: int = 64
     n_embedding: int = 16
     n_hidden: int = 32
+    n_forks: int = 0
 
     def __post_init__(self) -> None:
         if self.n_embedding % 2 or self.n_classes < 3 or min(self.reach, self.n_embedding, self.n_hidden) < 1:
             raise ValueError("n_embedding must be even, n_classes at least 3, and all sizes positive")
+        if self.n_forks < 0:
+            raise ValueError("n_forks must not be negative")
 
     @property
     def n_symbols(self) -> int:
         """The number of symbols, the boundary included."""
-        return self.n_classes**2
+        return self.n_classes**2 + self.n_forks
+
+    def with_symbols(self, n_symbols: int) -> Architecture:
+        """The same layers, with as many forks as it takes to tell ``n_symbols`` apart."""
+        return replace(self, n_forks=n_symbols - self.n_classes**2)
 
     @property
     def shapes(self) -> dict[str, tuple[int, ...]]:
@@ -52,6 +64,7 @@ class Architecture:
             "hidden": (self.n_hidden, 2 * self.reach * self.n_embedding),
             "classes": (self.n_classes, self.n_hidden + 1),
             "members": (self.n_classes, self.n_classes, self.n_hidden + 1),
+            "forks": (self.n_forks, self.n_hidden + 1),
         }
 
     def layers(self, flat: np.ndarray) -> dict[str, np.ndarray]:
@@ -62,11 +75,6 @@ class Architecture:
             start += views[name].size
         return views
 
-    @cached_property
-    def embedding_cells(self) -> np.ndarray:
-        """For each symbol, the places of its embedding among all embeddings, counted in pairs of weights."""
-        return np.arange(self.n_symbols * self.n_embedding // 2).reshape(self.n_symbols, -1)
-
     def windows(self, documents: Ragged) -> np.ndarray:
         """For each symbol of each document, its neighbours within that document. The symbol itself is masked out."""
         starts = offsets_of(documents.lengths + self.reach) + self.reach
@@ -79,20 +87,27 @@ class Architecture:
 
 @dataclass(frozen=True)
 class WindowNetwork:
-    """An architecture and its weights, as one flat vector."""
+    """An architecture with its weights, as one flat vector, and the trees of its symbols."""
 
     architecture: Architecture
     weights: np.ndarray
+    trees: SymbolTrees | None = None
+
+    def __post_init__(self) -> None:
+        if self.architecture.n_forks != (len(self.trees.log_odds) if self.trees else 0):
+            raise ValueError("The trees must have as many forks as the architecture")
 
     @classmethod
     def untrained(cls, architecture: Architecture, counts: np.ndarray, seed: int) -> WindowNetwork:
         """A network that starts out close to the symbols' plain frequencies, given as ``counts``."""
         size = sum(map(math.prod, architecture.shapes.values()))
         weights = np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32)
-        layers, by_class = architecture.layers(weights), counts.reshape(architecture.n_classes, -1) + 0.1
+        layers, trees = architecture.layers(weights), SymbolTrees.of_counts(counts + 0.1, architecture.n_classes**2)
+        by_class = np.bincount(trees.roots, counts + 0.1).reshape(architecture.n_classes, -1)
         layers["classes"][:, -1] = np.log(by_class.sum(axis=1) / by_class.sum())
         layers["members"][:, :, -1] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
-        return cls(architecture, weights)
+        layers["forks"][:, :-1], layers["forks"][:, -1] = 0, trees.log_odds
+        return cls(architecture, weights, trees)
 
     def log_probabilities(self, windows: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The natural logarithm of each symbol's probability, given its window."""
@@ -104,6 +119,14 @@ class WindowNetwork:
 
     def gradient(self, windows: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log-probability."""
+        flat = np.zeros_like(self.weights)
+        layers = self.architecture.layers(flat)
+        for name, (rows, slope) in self.slopes(windows, symbols).items():
+            layers[name][... if rows is None else rows] = slope
+        return flat
+
+    def slopes(self, windows: np.ndarray, symbols: np.ndarray) -> Slopes:
+        """The ``gradient`` without the embeddings and forks that the batch doesn't use, where it is zero."""
         order = self._by_class(symbols)
         return _Forward(self, windows.take(order, axis=0), symbols.take(order)).backward()
 
@@ -112,8 +135,18 @@ class WindowNetwork:
         """Views of the weights by layer."""
         return self.architecture.layers(self.weights)
 
+    def roots(self, symbols: np.ndarray) -> np.ndarray:
+        """The output of the softmax that leads to each symbol."""
+        return self.trees.roots.take(symbols) if self.trees else symbols
+
+    def turns(self, symbols: np.ndarray) -> Ragged:
+        """The turns from there to each symbol."""
+        if self.trees:
+            return self.trees.turns.take(symbols)
+        return Ragged(np.zeros(0, np.int32), np.zeros(len(symbols) + 1, np.int64))
+
     def _by_class(self, symbols: np.ndarray) -> np.ndarray:
-        return np.argsort((symbols // self.architecture.n_classes).astype(np.uint16), kind="stable")
+        return np.argsort((self.roots(symbols) // self.architecture.n_classes).astype(np.uint16), kind="stable")
 
 
 class _Forward:
@@ -126,11 +159,13 @@ class _Forward:
         self._hidden = np.empty((network.architecture.n_hidden + 1, len(symbols)), dtype)
         np.tanh(np.matmul(self._layers["hidden"], self._inputs.T, self._hidden[:-1]), self._hidden[:-1])
         self._hidden[-1] = 1
+        self._descent = _Descent(self._layers["forks"], self._hidden, network.turns(symbols))
 
         # The odds of each class, and then of each member of the true class.
         self._odds = np.empty((2, n_classes, len(symbols)), dtype)
-        classes = symbols // n_classes
-        self._chosen = np.array([classes, symbols + (1 - classes) * n_classes]) * len(symbols) + np.arange(len(symbols))
+        roots = network.roots(symbols)
+        classes = roots // n_classes
+        self._chosen = np.array([classes, roots + (1 - classes) * n_classes]) * len(symbols) + np.arange(len(symbols))
         starts = run_starts(classes)
         self._by_class = [
             (number, self._hidden[:, start:stop], self._odds[1, :, start:stop], slice(start, stop))
@@ -153,52 +188,130 @@ class _Forward:
 
     def log_probabilities(self) -> np.ndarray:
         """Of each example's symbol."""
-        return (self._logits - np.log(self._totals)).sum(axis=0)
+        return (self._logits - np.log(self._totals)).sum(axis=0) + self._descent.log_probabilities()
 
-    def backward(self) -> np.ndarray:
+    def backward(self) -> Slopes:
         """Propagate the errors back. This uses up the pass."""
-        architecture, flat = self._network.architecture, np.zeros_like(self._network.weights)
-        gradients, layers, share = architecture.layers(flat), self._layers, 1 / len(self._windows)
+        layers, share = self._layers, 1 / len(self._windows)
         self._odds *= share / self._totals[:, None]
         self._odds.ravel()[self._chosen] -= share
 
-        np.matmul(self._odds[0], self._hidden.T, gradients["classes"])
         errors, members = np.empty_like(self._hidden[:-1]), layers["members"][:, :, :-1].transpose(0, 2, 1)
+        member_slopes = np.zeros_like(layers["members"])
         for number, hidden, member_errors, examples in self._by_class:
-            np.matmul(member_errors, hidden.T, gradients["members"][number])
+            np.matmul(member_errors, hidden.T, member_slopes[number])
             np.matmul(members[number], member_errors, errors[:, examples])
         errors += layers["classes"][:, :-1].T @ self._odds[0]
+        fork_slopes = self._descent.backward(share, errors.T)
         errors *= 1 - np.square(self._hidden[:-1])
-        np.matmul(errors, self._inputs, gradients["hidden"])
+        input_errors = (errors.T @ layers["hidden"]).reshape(self._windows.size, -1)
+        return {
+            "embeddings": _sum_by_row(self._windows.ravel(), input_errors, len(layers["embeddings"])),
+            "hidden": (None, errors @ self._inputs),
+            "classes": (None, self._odds[0] @ self._hidden.T),
+            "members": (None, member_slopes),
+            "forks": fork_slopes,
+        }
 
-        # Scattering takes a step per element, so two weights at a time pass for a complex number.
-        cells, pair = architecture.embedding_cells.take(self._windows, axis=0).ravel(), np.result_type(flat, 1j)
-        np.add.at(gradients["embeddings"].view(pair).ravel(), cells, (errors.T @ layers["hidden"]).view(pair).ravel())
-        return flat
+
+class _Descent:
+    """The part of a pass below the softmax: a logistic choice at each fork on the way to an example's symbol.
+
+    Turns are held level by level, with the longest ways first, so that each level is about the first few examples.
+    """
+
+    def __init__(self, forks: np.ndarray, hidden: np.ndarray, turns: Ragged) -> None:
+        lengths, self._n_forks, self._n_examples = turns.lengths, len(forks), len(turns)
+        sizes = (len(turns) - np.cumsum(np.bincount(lengths))).tolist()
+        self._levels = list(pairwise(accumulate(sizes[:-1])))
+        self._examples = np.argsort(-lengths.astype(np.int16), kind="stable")[: sizes[0]]
+        ranks = ranges(np.zeros(len(sizes), np.int64), sizes)
+        self._owners = self._examples.take(ranks)
+        taken = turns.values.take(turns.offsets.take(self._owners) + np.arange(len(sizes)).repeat(sizes))
+        self._forks, self._signs = taken >> 1, (2 * (taken & 1) - 1).astype(forks.dtype)
+        self._weights = forks.take(self._forks, axis=0)
+        self._hidden = hidden.take(self._examples, axis=1).T.take(ranks, axis=0)
+        self._margins = self._signs * np.einsum("ij,ij->i", self._weights, self._hidden)
+
+    def log_probabilities(self) -> np.ndarray:
+        """Of each example's symbol within its tree."""
+        by_turn = np.minimum(self._margins, 0) - np.log1p(np.exp(-np.abs(self._margins)))
+        return np.bincount(self._owners, by_turn, self._n_examples)
+
+    def backward(self, share: float, hidden_errors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Add to each example's row of ``hidden_errors``, and return the forks that were passed with their slopes."""
+        errors = (share / 2 * self._signs * (np.tanh(self._margins / 2) - 1))[:, None]
+        self._weights *= errors
+        for start, stop in self._levels:
+            self._weights[: stop - start] += self._weights[start:stop]
+        hidden_errors[self._examples] += self._weights[: len(self._examples), :-1]
+        self._hidden *= errors
+        return _sum_by_row(self._forks, self._hidden, self._n_forks)
+
+
+def _sum_by_row(rows: np.ndarray, slopes: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``rows``, and the sum of the ``slopes`` of each."""
+    places, numbers = np.empty(n_rows, np.int32), np.arange(len(rows), dtype=np.int32)
+    places[rows] = numbers
+    is_kept = places.take(rows) == numbers
+    kept, repeats = np.flatnonzero(is_kept), np.flatnonzero(~is_kept)
+    distinct, sums = rows.take(kept), slopes.take(kept, axis=0)
+    places[distinct] = numbers[: len(kept)]
+    # Scattering takes a step per element, so two weights at a time pass for a complex number where they can.
+    items = sums if sums.shape[1] % 2 else sums.view(np.result_type(sums, 1j))
+    cells = _cell_numbers(2 ** len(kept).bit_length(), items.shape[1]).take(places.take(rows.take(repeats)), axis=0)
+    np.add.at(items.ravel(), cells.ravel(), slopes.take(repeats, axis=0).view(items.dtype).ravel())
+    return distinct, sums
+
+
+@lru_cache(maxsize=8)
+def _cell_numbers(n_rows: int, width: int) -> np.ndarray:
+    return np.arange(n_rows * width).reshape(n_rows, width)
+
+
+def _put_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``table[rows] = values``, with each row copied as one item."""
+    row_type = f"V{table.shape[1] * table.itemsize}"
+    table.view(row_type).put(rows, values.view(row_type))
 
 
 class RmsProp:
-    """Gradient descent that scales each weight's step by the recent size of its gradients."""
+    """Gradient descent that scales each weight's step by the recent size of its gradients.
+
+    A step visits only the embeddings and forks that its batch uses. The others catch up on their decay when next used.
+    """
 
     _DECAY = 0.99
 
     def __init__(self, network: WindowNetwork, learning_rate: float) -> None:
-        self.network = WindowNetwork(network.architecture, network.weights.copy())
+        self.network = replace(network, weights=network.weights.copy())
         self._learning_rate = learning_rate
-        self._squares = np.zeros_like(network.weights)
+        self._squares = network.architecture.layers(np.zeros_like(network.weights))
+        self._last_steps = {name: np.zeros(len(layer), np.int64) for name, layer in self._squares.items()}
         self._n_steps = 0
 
     def step(self, windows: np.ndarray, symbols: np.ndarray) -> None:
         """Learn from one batch."""
-        gradient = self.network.gradient(windows, symbols)
         self._n_steps += 1
-        rate = self._learning_rate * math.sqrt((1 - self._DECAY**self._n_steps) / (1 - self._DECAY))
-        for start in range(0, len(gradient), _WEIGHTS_AT_ONCE):
-            part = slice(start, start + _WEIGHTS_AT_ONCE)
-            slope, squares, weights = gradient[part], self._squares[part], self.network.weights[part]
-            squares *= self._DECAY
-            squares += 1e-12
-            squares += np.square(slope)
-            slope /= np.sqrt(squares)
-            slope *= rate
-            weights -= slope
+        for name, (rows, slope) in self.network.slopes(windows, symbols).items():
+            weights, squares, last_steps = self.network.layers[name], self._squares[name], self._last_steps[name]
+            if rows is None:
+                self._descend(weights, squares, slope, self._DECAY)
+                continue
+            decays = np.exp((self._n_steps - last_steps.take(rows)).astype(slope.dtype) * math.log(self._DECAY))
+            last_steps[rows] = self._n_steps
+            used_weights, used_squares = weights.take(rows, axis=0), squares.take(rows, axis=0)
+            self._descend(used_weights, used_squares, slope, decays[:, None])
+            _put_rows(weights, rows, used_weights)
+            _put_rows(squares, rows, used_squares)
+
+    def _descend(self, weights: np.ndarray, squares: np.ndarray, slope: np.ndarray, decay: np.ndarray | float) -> None:
+        memory = (1 - self._DECAY**self._n_steps) / (1 - self._DECAY)
+        sizes = np.square(slope)
+        squares *= decay
+        squares += sizes
+        # The floor also keeps unused weights' squares from decaying into slow subnormal numbers.
+        squares += 1e-12 * (1 - decay) / (1 - self._DECAY)
+        slope /= np.sqrt(squares, sizes)
+        slope *= self._learning_rate * math.sqrt(memory)
+        weights -= slope
