@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.odd_publication import write_odd_publication
 from wavetally.session import get_session
@@ -67,3 +67,18 @@ def set_conf(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     yield change
     for name, value in earlier.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def raw_sorts(monkeypatch: pytest.MonkeyPatch) -> list[bool]:
+    """For each write to a table ``raw``, whether its tasks sort: by its plan, or to write one partition at a time."""
+    sorts, write = [], DataFrameWriter.parquet
+
+    def noting(writer: DataFrameWriter, path: str) -> None:
+        if Path(path).stem == "raw":
+            n_writers = int(writer._spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+            sorts.append(n_writers < 12 or "Sort [" in writer._df._jdf.queryExecution().analyzed().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return sorts

@@ -10,12 +10,12 @@ import pytest
 from tests.builders import frame, listing, result, series, write_csv_publication
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from wavetally.plans import build, exploration, lineage, loading
-from wavetally.queries import groups, groups_sql, tables
+from wavetally.queries import groups, groups_sql, reports, tables
 from wavetally.queries.ingestion_sql import BUILT_TABLES_SQL, WITH_CSV_PUBLICATION
 from wavetally.queries.tables_sql import ANALYSIS_RESULTS_SQL
 from wavetally.sources.publication import read_result_lines, read_taxonomy_files
 from wavetally.sources.results_csv import STANDARD_LAYOUT
-from wavetally.sources.store import MissingTableError, TableStore
+from wavetally.sources.store import WRITE_DEFAULTS, MissingTableError, TableStore
 from wavetally.spec import SurveySpec
 
 STATISTICS = {"subtheme_scores", "wave_changes", "item_correlations", "shift_tests"}
@@ -167,3 +167,10 @@ def test_a_sample_is_five_rows_of_the_stored_analysis_table(spark, small_dir, st
     before = files_in(store.folder)
     tables.analysis_sample(spark, small_dir, store.folder)
     assert files_in(store.folder) == before
+
+
+def test_a_wave_is_loaded_without_sorting_it(spark, copy, raw_sorts):
+    loading.load_wave(copy, frame(spark, [result(wave=2030, org1=org1) for org1 in range(3)]), 2030)
+    assert raw_sorts == [False]
+    assert copy.read("raw").where("wave = 2030").count() == 3
+    assert all(spark.conf.get(name, None) is None for name in WRITE_DEFAULTS)

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavetally.functions.levels import at_level
-from wavetally.schema import GROUP
 from wavetally.sources import files
 from wavetally.sources.store import TableStore
 
@@ -19,12 +18,9 @@ RAW_PARTITIONS = ("wave", "_level")
 
 
 def laid_out(results: DataFrame) -> DataFrame:
-    """Results with the hidden partition column, ordered for storing without a shuffle.
-
-    Each group's rows lie together, so that aggregations combine them before shuffling.
-    """
+    """Results with the hidden partition column. They are stored as they come, with neither a shuffle nor a sort."""
     level = F.when(at_level("overall"), "overall").when(at_level("segment"), "segment").otherwise("detail")
-    return results.withColumn("_level", level).sortWithinPartitions(*RAW_PARTITIONS, *GROUP)
+    return results.withColumn("_level", level)
 
 
 def read_level(store: TableStore, level: str) -> DataFrame:

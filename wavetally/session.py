@@ -7,8 +7,10 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from typing import TypeVar
 
@@ -33,6 +35,9 @@ SESSION_SETTINGS = {
 }
 
 _TASKS_PER_SPLIT = 16
+_CHANGING_SETTINGS = threading.Lock()
+
+_default_users: Counter[tuple[SparkSession, str]] = Counter()
 
 Result = TypeVar("Result")
 
@@ -50,6 +55,25 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves unset, until the last of the jobs that asked for them is done."""
+    with _CHANGING_SETTINGS:
+        applied = [name for name in settings if _default_users[spark, name] or spark.conf.get(name, None) is None]
+        for name in applied:
+            spark.conf.set(name, settings[name])
+            _default_users[spark, name] += 1
+    try:
+        yield
+    finally:
+        with _CHANGING_SETTINGS:
+            for name in applied:
+                _default_users[spark, name] -= 1
+                if not _default_users[spark, name]:
+                    del _default_users[spark, name]
+                    spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -16,9 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wavetally.session import new_folder
+from wavetally.session import default_settings, new_folder
 from wavetally.sources import files
 
+# A task writes to this many partitions side by side. Without that, Spark first sorts all of the task's rows in memory.
+WRITE_DEFAULTS = {"spark.sql.maxConcurrentOutputFileWriters": "48"}
+
 _RECEIPT_FILE = "_receipt.json"
 _LOCATIONS_FOLDER = "_locations"
 _PUBLISHING = threading.Lock()
@@ -135,7 +138,8 @@ class TableStore:
             with self.replacing() as draft:
                 draft.write(name, rows, partition_by, notes)
             return
-        rows.write.partitionBy(*partition_by).parquet(self.path(name))
+        with default_settings(rows.sparkSession, WRITE_DEFAULTS):
+            rows.write.partitionBy(*partition_by).parquet(self.path(name))
         self._confirm(name, Receipt("", rows.schema.jsonValue(), list(partition_by), dict(notes or {})))
 
     def keep(self, name: str, rows: DataFrame) -> DataFrame:
@@ -150,7 +154,8 @@ class TableStore:
         """
         earlier, subfolder = self._required_receipt(name), _new_subfolder(name)
         _require_layout(name, earlier, rows, earlier.partition_by)
-        rows.write.partitionBy(*earlier.partition_by).parquet(f"{self.folder}/{subfolder}")
+        with default_settings(rows.sparkSession, WRITE_DEFAULTS):
+            rows.write.partitionBy(*earlier.partition_by).parquet(f"{self.folder}/{subfolder}")
         self._confirm(name, replace(earlier, overlays=earlier.overlays | {condition: subfolder}))
 
     def write_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
@@ -158,7 +163,8 @@ class TableStore:
         receipt = self.receipt(name) or Receipt("", rows.schema.jsonValue(), list(partition_by), {})
         _require_layout(name, receipt, rows, partition_by)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*partition_by).parquet(self.path(name))
+        with default_settings(rows.sparkSession, WRITE_DEFAULTS):
+            writer.partitionBy(*partition_by).parquet(self.path(name))
         self._confirm(name, receipt)
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from wavetally.session import default_settings
 from wavetally.sources.store import TableStore
 from wavetally.sources.versioned import KeyedTable
 
@@ -56,22 +55,10 @@ class LiveTable:
         """Start upserting the rows that each batch changes. A replayed batch upserts the same rows again."""
         table = KeyedTable(store, self.name, self.keys)
         writer = stream_writer(aggregated, store, self.name, interval).outputMode("update")
-        with _defaults(store.spark, STATE_STORE_DEFAULTS):
+        # A stream keeps its own copy of the settings that it starts with.
+        with default_settings(store.spark, STATE_STORE_DEFAULTS):
             return writer.foreachBatch(lambda changed, _: table.upsert(changed)).start()
 
     def read(self, store: TableStore) -> DataFrame:
         """The result as of the last finished batch."""
         return KeyedTable(store, self.name, self.keys).read()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves unset. A stream that starts meanwhile keeps its own copy of them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
