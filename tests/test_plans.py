@@ -12,6 +12,7 @@ from tests.comparing import assert_same_rows
 from wavetally import bounds
 from wavetally.bounds import broadcast_if_small
 from wavetally.operators import cleaning, panel
+from wavetally.operators.joins import possible_matches
 from wavetally.plans.revising import RevisedResults
 from wavetally.queries import benchmarks, groups, quality, reports, tables
 from wavetally.schema import REVISIONS
@@ -64,6 +65,16 @@ def test_a_hot_key_is_split_where_the_lookup_is_too_large_to_broadcast(spark, pl
     assert "skew=true" in plan_of(joined)
 
 
+def test_possible_matches_lose_no_match_and_shuffle_no_row(spark, store, plan_of):
+    rows = store.keep("many", spark.range(50_000).selectExpr("id", "if(id % 3 = 0, NULL, 'a') AS segment"))
+    keys = spark.range(0, 50_000, 50).selectExpr("int(id) AS id", "if(id % 3 = 0, NULL, 'a') AS segment")
+    found = possible_matches(rows, keys, 1000)
+    assert_same_rows(found.where("id % 50 = 0"), rows.where("id % 50 = 0"))
+    assert found.count() < 1500
+    (route,) = routes_to(plan_of(found), "many")
+    assert "Exchange" not in route
+
+
 def test_the_level_filter_reaches_the_scan(spark, small_dir, plan_of):
     (scan,) = result_scans(plan_of(tables.panel_items(spark, small_dir)))
     assert "EqualTo(org1,0), EqualTo(org2,0), IsNull(segment)" in scan

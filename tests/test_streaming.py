@@ -10,11 +10,12 @@ import pytest
 
 from tests.builders import csv_lines, frame, items_of, listing, result, revision, write_csv, write_parquet
 from tests.comparing import assert_same_rows
+from wavetally import bounds
 from wavetally.plans.build import run_build
 from wavetally.schema import RESULTS, REVISIONS
 from wavetally.sources.results_csv import STANDARD_LAYOUT
 from wavetally.spec import DEFAULT_SPEC
-from wavetally.streaming import ingest, jobs, revisions, scores
+from wavetally.streaming import alerts, ingest, jobs, revisions, scores
 from wavetally.streaming.alerts import ALERTS, PUBLISHED_SCORES, follow_alerts, index_published_scores
 from wavetally.streaming.runner import STATE_STORE_DEFAULTS, parquet_stream
 
@@ -125,3 +126,17 @@ def test_a_batch_of_revisions_reads_only_the_buckets_of_its_groups(spark, store,
     write_parquet(inbox / "a.parquet", [revision(1, 0, True, org1=7)], REVISIONS)
     follow_alerts(parquet_stream(spark, str(inbox), REVISIONS), store).awaitTermination()
     assert_same_rows(store.read(ALERTS).select("org1", "kind"), [(7, "withdrawn")])
+
+
+def test_a_batch_too_large_to_broadcast_is_joined_with_few_published_scores(spark, store, run, monkeypatch):
+    def counting(batch, published, *settings, compare=alerts.revision_alerts):
+        n_joined.append(published.count())
+        return compare(batch, published, *settings)
+
+    n_joined = []
+    monkeypatch.setattr(bounds, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(alerts, "revision_alerts", counting)
+    store.write("raw", frame(spark, [result(org1=org1) for org1 in range(2000)]))
+    run(jobs.revision_alerts, [revision(org1, 0, True, org1=org1) for org1 in range(20)])
+    assert_same_rows(store.read(ALERTS).select("org1", "published_score"), [(org1, 50.0) for org1 in range(20)])
+    assert max(n_joined) < 60

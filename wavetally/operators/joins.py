@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_KEYS_PER_WORD = 4
+_MAX_FILTER_WORDS = 2**20
+
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Like ``left.join(right, keys, how)``, but null-safe."""
@@ -21,3 +24,20 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
 def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """Keep (``left_semi``) or drop (``left_anti``) the rows that equal a row of ``keys`` in its columns."""
     return join_on_keys(rows, keys, keys.columns, how)
+
+
+def possible_matches(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
+    """All rows that equal a row of ``keys`` in its columns, and a few others, found without shuffling ``rows``.
+
+    The keys are broadcast as a Bloom filter of at most a million 64-bit words, so they may be too many to broadcast
+    themselves. Up to five million keys, about one in a hundred of the other rows passes. Equal rows pass together.
+    """
+    n_words = min(2 ** (n_keys // _KEYS_PER_WORD).bit_length(), _MAX_FILTER_WORDS)
+    word = F.col("_hash").bitwiseAND(n_words - 1)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_hash, {shift}) & 63))" for shift in (32, 40, 48, 56)))
+    # A hash depends on the types of its columns.
+    alike = [F.col(name).try_cast(rows.schema[name].dataType) for name in keys.columns]
+    hashed = F.xxhash64(*alike).alias("_hash")
+    words = keys.select(hashed).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_marked = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.select("*", hashed).join(F.broadcast(words), is_marked).drop("_hash", "_word", "_bits")

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wavetally.bounds import broadcast_if_small
 from wavetally.functions.measures import is_present
 from wavetally.operators.cleaning import cell_scores
-from wavetally.operators.joins import join_on_keys
+from wavetally.operators.joins import join_on_keys, possible_matches
 from wavetally.plans import lineage
 from wavetally.schema import CELL, GROUP
 from wavetally.sources.store import TableStore
@@ -32,15 +32,17 @@ def index_published_scores(
     source_id: str | None = None,
     rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> None:
-    """Store each cell's published score, partitioned by a hash of its group, for ``follow_alerts`` to look up.
+    """Store the published scores, partitioned by a hash of their group, for ``follow_alerts`` to look up.
 
+    Repeats of a cell stay apart, and are averaged only once a revision asks for that cell.
     Nothing is done if the stored scores were made under the same settings from results with the same ``source_id``.
     """
-    basis, stored = [source_id, spec.missing_code], store.receipt(PUBLISHED_SCORES)
+    scores = results.where(is_present("score100", spec)).select(*CELL, "score100")
+    basis, stored = [source_id, spec.missing_code, scores.columns], store.receipt(PUBLISHED_SCORES)
     if source_id is None or stored is None or stored.notes["basis"] != basis:
         n_buckets = max(1, math.ceil(results.count() / rows_per_bucket))
-        scores = cell_scores(results, GROUP, spec).select("*", _bucket(n_buckets)).hint("rebalance", "_bucket")
-        store.write(PUBLISHED_SCORES, scores, ["_bucket"], {"basis": basis, "n_buckets": n_buckets})
+        bucketed = scores.select("*", _bucket(n_buckets)).hint("rebalance", "_bucket")
+        store.write(PUBLISHED_SCORES, bucketed, ["_bucket"], {"basis": basis, "n_buckets": n_buckets})
 
 
 def follow_alerts(
@@ -50,7 +52,8 @@ def follow_alerts(
 
     Only alerts that the table lacks are appended. That covers repeated deliveries and replayed batches alike,
     and needs no state but the table. A batch reads only the published scores in the buckets of its groups, and only
-    the earlier alerts of the months in which its revisions were made.
+    the earlier alerts of the months in which its revisions were made. Scores of cells that it doesn't revise are
+    filtered out as they are read, so that a batch too large to broadcast doesn't shuffle the whole publication.
     """
     lineage.require_current(store, [PUBLISHED_SCORES])
     index = store.pinned()
@@ -59,8 +62,10 @@ def follow_alerts(
 
     def append(batch: DataFrame, _batch_id: int) -> None:
         # There is one bucket to millions of published rows, so these are short lists.
-        buckets, months = batch.select(F.collect_set(bucket), F.collect_set("_month")).first()
-        alerts = revision_alerts(batch, index.read(PUBLISHED_SCORES, F.col("_bucket").isin(buckets)), ["_month"], spec)
+        buckets, months, n_rows = batch.select(F.collect_set(bucket), F.collect_set("_month"), F.count("*")).first()
+        published = index.read(PUBLISHED_SCORES, F.col("_bucket").isin(buckets))
+        scores = cell_scores(possible_matches(published, batch.select(*CELL), n_rows), GROUP, spec)
+        alerts = revision_alerts(batch, scores, ["_month"], spec)
         if store.receipt(ALERTS) is None:
             # This starts the table, and takes in any rows whose writer stopped just short of the receipt.
             store.append(ALERTS, alerts.limit(0), ["_month"])
