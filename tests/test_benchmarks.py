@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import frame, result
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
@@ -90,3 +91,14 @@ def test_group_counts_ignore_repeats_order_and_partitioning(spark, n_groups):
     plain, repeated = (benchmarks.scored_group_counts(side).drop("n_rows").collect() for side in (rows, doubled))
     assert_same_rows(plain, repeated)
     np.testing.assert_allclose([row.n_groups for row in plain], [n_groups] * 10, rtol=0.03)
+
+
+def test_more_segment_rows_get_more_tasks_and_a_single_shuffle(spark, monkeypatch, capsys):
+    monkeypatch.setattr(segments, "ROWS_PER_TASK", 100)
+    rows = [result(org1=org1, segment=f"age={band}") for org1 in range(1000) for band in range(3)]
+    tests = segments.segment_difference_tests(frame(spark, rows))
+    tests.explain()
+    _, before_the_shuffle = capsys.readouterr().out.split("Exchange")
+    assert "Aggregate" not in before_the_shuffle
+    sizes = [size for _, size in tests.groupBy(F.spark_partition_id()).sum("n_segments").collect()]
+    assert sum(sizes) == 3000 and max(sizes) < 200

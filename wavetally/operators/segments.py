@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavetally.functions.levels import family, has_family
 from wavetally.functions.statistics import chi_square_p_value
 from wavetally.operators.cleaning import cell_scores, estimated_answer_counts
-from wavetally.schema import ANSWERS, CELL, GROUP
+from wavetally.schema import ANSWERS, GROUP
 from wavetally.spec import DEFAULT_SPEC, SurveySpec
 
+ROWS_PER_TASK = 500_000
+
 _TABLE = ("org1", "org2", "family", "wave", "item")
 _OPTIONS = range(len(ANSWERS))
 
@@ -37,6 +41,8 @@ def segment_difference_tests(results: DataFrame, spec: SurveySpec = DEFAULT_SPEC
     With row totals R, column totals C and grand total N, the statistic is the sum over answers of
     ``N / C * (Σ count² / R - C² / N)``. That is one aggregation, however many segments a family has. The
     two terms nearly cancel, so the whole and the fractional parts of their quotients are summed apart.
+
+    The results are counted first, and the tables dealt to as many tasks as keep each to about ``ROWS_PER_TASK`` rows.
     """
     sums = ["count(*) AS n_segments", "sum(row_total) AS total"]
     for i in _OPTIONS:
@@ -65,12 +71,16 @@ def _undisputed_counts(results: DataFrame, spec: SurveySpec) -> DataFrame:
     """One row of answer counts per segment cell. Copies count once; a cell whose rows differ is left out."""
     counts = estimated_answer_counts(results.where(has_family()), spec)
     bounds = [f"{bound}(counts[{i}]) AS {bound}{i}" for i in _OPTIONS for bound in ("min", "max")]
+    n_tasks = max(results.sparkSession.sparkContext.defaultParallelism, math.ceil(results.count() / ROWS_PER_TASK))
     return (
         counts.where(" AND ".join(["n_estimated > 0", *(f"counts[{i}] >= 0" for i in _OPTIONS)]))
-        .groupBy(*CELL)
+        .select("*", family())
+        # Cells seldom repeat, so combining them before the shuffle would only hold each split in memory.
+        .repartition(n_tasks, *_TABLE)
+        .groupBy(*_TABLE, "segment")
         .agg(*map(F.expr, bounds))
         .where(" AND ".join(f"min{i} = max{i}" for i in _OPTIONS))
-        .select("*", family(), *(F.expr(f"double(min{i}) AS count{i}") for i in _OPTIONS))
+        .select("*", *(F.expr(f"double(min{i}) AS count{i}") for i in _OPTIONS))
         .withColumn("row_total", F.expr(" + ".join(f"count{i}" for i in _OPTIONS)))
     )
 
