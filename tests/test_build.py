@@ -174,3 +174,8 @@ def test_a_wave_is_loaded_without_sorting_it(spark, copy, raw_sorts):
     assert raw_sorts == [False]
     assert copy.read("raw").where("wave = 2030").count() == 3
     assert all(spark.conf.get(name, None) is None for name in WRITE_DEFAULTS)
+
+
+def test_reports_are_exported_without_sorting_the_results(spark, odd_dir, raw_sorts):
+    assert not reports.export_exploration_reports(spark, odd_dir).isEmpty()
+    assert raw_sorts == [False]
