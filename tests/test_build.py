@@ -179,3 +179,11 @@ def test_a_wave_is_loaded_without_sorting_it(spark, copy, raw_sorts):
 def test_reports_are_exported_without_sorting_the_results(spark, odd_dir, raw_sorts):
     assert not reports.export_exploration_reports(spark, odd_dir).isEmpty()
     assert raw_sorts == [False]
+
+
+def test_a_failed_rebuild_sorts_no_results_and_restores_the_settings(spark, copy, tmp_path, raw_sorts):
+    sources = write_csv_publication(tmp_path, series("new"), [listing("new", subtheme_id="junk")])
+    with pytest.raises(Exception, match="Malformed taxonomy record"):
+        build.build_tables(spark, *sources, copy.folder, rebuild=True)
+    assert raw_sorts == [False]
+    assert all(spark.conf.get(name, None) is None for name in WRITE_DEFAULTS)
