@@ -187,3 +187,10 @@ def test_a_failed_rebuild_sorts_no_results_and_restores_the_settings(spark, copy
         build.build_tables(spark, *sources, copy.folder, rebuild=True)
     assert raw_sorts == [False]
     assert all(spark.conf.get(name, None) is None for name in WRITE_DEFAULTS)
+
+
+def test_a_rebuild_replaces_the_results_without_sorting_them(spark, copy, tmp_path, raw_sorts):
+    sources = write_csv_publication(tmp_path, series("new"), [listing("new")])
+    build.build_tables(spark, *sources, copy.folder, ["raw"], rebuild=True)
+    assert raw_sorts == [False]
+    assert copy.read("raw").count() == 4
