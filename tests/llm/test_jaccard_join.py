@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from fractions import Fraction
 from itertools import combinations
 
@@ -16,7 +17,7 @@ from hypothesis import strategies as st
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import WORDS, documents, odd_rows, prose, with_clashing_columns
 from wavetally import bounds
-from wavetally.llm import block_join
+from wavetally.llm import block_join, shingle_census
 from wavetally.llm.block_join import BlockJoin
 from wavetally.llm.components import connected_components
 from wavetally.llm.jaccard_join import JaccardJoin
@@ -148,3 +149,17 @@ def test_components_of_a_long_path_a_hub_and_random_links(spark):
     assert lowest_reachable(600, *np.array(links).T).tolist() == roots
     found = connected_components(spark.createDataFrame(links, "a long, b long"))
     assert_same_rows(found, [(node, root) for node, root in enumerate(roots) if node != root])
+
+
+def test_private_shingles_are_counted_in_little_more_memory_than_they_take():
+    n_keys = 1_000_000
+    keys, owners = np.arange(n_keys) % 900_000, np.repeat([1, 3], n_keys // 2)
+    received = pa.table(shingle_census._deal(np.zeros(n_keys, np.int64), keys, owners))
+    tracemalloc.start()
+    try:
+        replies = shingle_census._count_private(1, received)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert shingle_census._add_up(replies)["n_private"].to_pylist() == [400_000, 400_000]
+    assert peak < 2 * received.nbytes

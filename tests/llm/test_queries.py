@@ -16,6 +16,7 @@ import corpus_pipeline
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.llm.corpora import CLASHING_COLUMNS, library_ids, odd_rows
 from wavetally.llm import queries, queries_sql
+from wavetally.llm.slicing import SLICE_BYTES
 from wavetally.llm.tokenizing import ID_TYPE
 from wavetally.sources.store import TableStore
 
@@ -171,3 +172,20 @@ def test_the_pipeline_takes_odd_rows_and_further_columns(spark, empty_dir):
     assert [store.read(name).count() for name in ("quality", "exact_dedup", "near_dedup")] == [15, 10, 9]
     assert store.read("mixing").columns == list(rows[0])
     assert pieces.where("start = 0").count() == store.read("mixing").count()
+
+
+def test_a_stage_bounds_the_batches_of_text_unless_the_session_does(spark, empty_dir):
+    def measure(batches):
+        for batch in batches:
+            yield pa.record_batch({"n_rows": [len(batch)], "n_bytes": [batch.nbytes]})
+
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    docs = session.range(1000, numPartitions=1).selectExpr("id as doc_id", "repeat('word ', 2000) as text")
+    corpus_pipeline.pack(session, docs, empty_dir)
+    n_rows, n_bytes = zip(*docs.mapInArrow(measure, "n_rows long, n_bytes long").collect(), strict=True)
+    assert sum(n_rows) == 1000
+    assert max(n_bytes) < 1.1 * SLICE_BYTES
+
+    session.conf.set(setting, "12345")
+    corpus_pipeline.pack(session, docs, empty_dir)
+    assert session.conf.get(setting) == "12345"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import weakref
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +14,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import WORDS, library_ids, odd_rows
+from wavetally.llm import tokenizing
 from wavetally.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from wavetally.llm.ragged import Ragged
 from wavetally.llm.tokenizing import Tokenizer
 from wavetally.llm.word_cache import WordCache
+from wavetally.tasks import map_batches
 
 FRAGMENTS = [
     *" \n\t\r.,'!|<>_1aAsSéÉßÿ×Σİ漢🙂\x00\x1c\x85\xa0̸́  　",
@@ -76,3 +79,18 @@ def test_a_known_word_is_not_encoded_again():
     for _ in range(2):
         cache.look_up(Ragged.of_binary(pa.array(["a", "b", "a"])), lambda word: asked.append(word) or [1])
     assert asked == ["a", "b"]
+
+
+def test_a_worker_keeps_its_encoder_only_while_it_stays_with_the_step(spark, monkeypatch):
+    def tokenise(batches):
+        encoders.append(weakref.ref(tokenizing._encoder(Tokenizer.load(BYTE_TOKENIZER))))
+        yield from batches
+
+    encoders, rows = [], spark.range(1)
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda _, function, schema: lambda: list(function(iter([]))))
+    tokenising_task, other_task = map_batches(rows, tokenise, "id long"), map_batches(rows, iter, "id long")
+    tokenising_task()
+    tokenising_task()
+    assert encoders[0]() is encoders[1]() is not None
+    other_task()
+    assert encoders[0]() is None

@@ -25,6 +25,8 @@ from wavetally.tasks import Batches, map_batches, map_groups
 
 _TEXT_BYTES_PER_BUCKET = 12 * 1024 * 1024
 _SHINGLES_PER_MESSAGE = 2_000_000
+# Keys are sorted in this many parts, one after the other, which keeps the working arrays small.
+_KEY_PARTS = 16
 # Stands in for the owner of a key that is already known to have several.
 _MANY_OWNERS = 0
 
@@ -71,7 +73,7 @@ def set_digests(sets: Ragged) -> pa.Array:
 
 
 def _send(width: int, n_buckets: int, batches: Batches) -> Batches:
-    waiting: list[tuple[np.ndarray, np.ndarray]] = []
+    waiting: list[tuple[Ragged, np.ndarray]] = []
     for batch in batch_slices(batches):
         sets = shingle_sets(batch["text"], width)
         digests = set_digests(sets)
@@ -85,24 +87,27 @@ def _send(width: int, n_buckets: int, batches: Batches) -> Batches:
             size=sets.lengths,
             owner=owners,
         )
-        waiting.append((sets.values, np.repeat(owners, sets.lengths)))
-        if sum(len(shingles) for shingles, _ in waiting) >= _SHINGLES_PER_MESSAGE:
+        waiting.append((sets, owners))
+        if sum(len(shingles.values) for shingles, _ in waiting) >= _SHINGLES_PER_MESSAGE:
             yield from _messages(waiting, n_buckets)
     yield from _messages(waiting, n_buckets)
 
 
-def _messages(waiting: list[tuple[np.ndarray, np.ndarray]], n_buckets: int) -> Iterator[pa.RecordBatch]:
+def _messages(waiting: list[tuple[Ragged, np.ndarray]], n_buckets: int) -> Iterator[pa.RecordBatch]:
     """Send each key once, however many of the waiting documents have it."""
     if not waiting:
         return
-    shingles, owners = map(np.concatenate, zip(*waiting, strict=True))
+    shingles = np.concatenate([sets.values for sets, _ in waiting])
+    sizes, owners = map(np.concatenate, zip(*((sets.lengths, own) for sets, own in waiting), strict=True))
     waiting.clear()
-    firsts, sole_owners = _sole_owners(shingles, owners)
-    owners[firsts] = sole_owners
+    owners = np.repeat(owners, sizes)
+    is_first, is_contested = _first_keys(shingles, owners)
+    owners[is_contested] = _MANY_OWNERS
     # Keys stay in the order of their documents, in which the runs of equal owners compress to almost nothing.
-    firsts.sort()
-    shingles, owners = shingles[firsts], owners[firsts]
-    yield _deal((shingles >> 32) % n_buckets, shingles.astype(np.int32), owners)
+    owners = owners[is_first]
+    shingles = shingles[is_first]
+    buckets, shingles = (shingles >> 32).astype(np.int32) % n_buckets, shingles.astype(np.int32)
+    yield _deal(buckets, shingles, owners)
 
 
 def _deal(buckets: np.ndarray, numbers: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
@@ -118,15 +123,19 @@ def _deal(buckets: np.ndarray, numbers: np.ndarray, owners: np.ndarray) -> pa.Re
     )
 
 
-def _sole_owners(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A position of each distinct key, and its only owner or ``_MANY_OWNERS``."""
-    order = np.argsort(keys)
-    keys, owners = keys[order], owners[order]
-    starts = run_starts(keys)
-    contested = np.flatnonzero((keys[1:] == keys[:-1]) & (owners[1:] != owners[:-1]))
-    sole_owners = owners[starts]
-    sole_owners[np.searchsorted(starts, contested, "right") - 1] = _MANY_OWNERS
-    return order[starts], sole_owners
+def _first_keys(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Masks of one position of each distinct key, and of those among them whose key has several owners."""
+    is_first, is_contested = np.zeros((2, len(keys)), bool)
+    parts = keys.astype(np.uint8) % _KEY_PARTS
+    for part in range(_KEY_PARTS):
+        order = np.flatnonzero(parts == part)
+        order = order[np.argsort(keys[order])]
+        part_keys, part_owners = keys[order], owners[order]
+        starts = run_starts(part_keys)
+        contested = np.flatnonzero((part_keys[1:] == part_keys[:-1]) & (part_owners[1:] != part_owners[:-1]))
+        is_first[order[starts]] = True
+        is_contested[order[starts[np.searchsorted(starts, contested, "right") - 1]]] = True
+    return is_first, is_contested
 
 
 def _unpack(received: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
@@ -139,8 +148,9 @@ def _unpack(received: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
 def _count_private(n_buckets: int, received: pa.Table) -> pa.Table:
     """Count each owner's private keys in one bucket, and send the count on to the owner's bucket."""
     documents, keys, owners = _unpack(received)
-    _, owners = _sole_owners(keys, owners)
-    owners, counts = np.unique(owners[owners != _MANY_OWNERS], return_counts=True)
+    is_first, is_contested = _first_keys(keys, owners)
+    owners = owners[is_first & ~is_contested & (owners != _MANY_OWNERS)]
+    owners, counts = np.unique(owners, return_counts=True)
     return pa.concat_tables([documents, pa.table(_deal((owners >> 1) % n_buckets, counts, owners))])
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 import unicodedata
+import uuid
 from functools import cache
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wavetally.llm.ragged import Ragged, offsets_of, run_starts
 from wavetally.llm.slicing import CACHED_BYTES, text_slices
-from wavetally.tasks import ship_package
+from wavetally.tasks import enter_step, ship_package
 
 # Kinds of characters, each with the Unicode categories or the characters that it covers. Later kinds take precedence.
 _CHARACTER_KINDS = {
@@ -47,9 +48,11 @@ _SHORT_WORD_LENGTH = 3
 def text_statistics(spark: SparkSession, text: Column) -> Column:
     """A struct of ``STATISTICS`` for a text that isn't null. Shares and means of nothing are 0."""
     ship_package(spark)
+    step = uuid.uuid4()
 
     @F.arrow_udf(", ".join(f"{name} double" for name in STATISTICS))
     def measure(texts: pa.Array) -> pa.Array:
+        enter_step(step)
         table = np.hstack([np.zeros((len(STATISTICS), 0)), *map(measure_texts, text_slices(texts, CACHED_BYTES))])
         return pa.StructArray.from_arrays(list(table), STATISTICS)
 

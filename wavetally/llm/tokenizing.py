@@ -9,7 +9,6 @@ import re
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import lru_cache
 from importlib.metadata import version
 from pathlib import Path
 from typing import Any, Protocol
@@ -23,6 +22,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from wavetally.llm.ragged import Ragged
 from wavetally.llm.slicing import CACHED_BYTES, text_slices
 from wavetally.llm.word_cache import WordCache
+from wavetally.tasks import step_cache
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 # How operators hand out token ids in binary columns: little-endian unsigned 32-bit integers.
@@ -85,9 +85,9 @@ class _Encoder(Protocol):
     def encode(self, texts: pa.Array) -> Ragged: ...
 
 
-@lru_cache(maxsize=1)
+@step_cache
 def _encoder(tokenizer: Tokenizer) -> _Encoder:
-    """One encoder per process, so that the words it has learnt serve the worker's later tasks too."""
+    """One encoder per process, so that the words it has learnt serve the step's later tasks too."""
     if tokenizer.library == "sentencepiece":
         return _SentencePieceEncoder(tokenizer.content)
     by_word = _encodes_words_alone(json.loads(tokenizer.content))
