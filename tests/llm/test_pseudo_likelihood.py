@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -50,6 +51,16 @@ def test_a_window_masks_its_symbol_and_ends_with_its_document():
     assert windows.tolist() == [[0, 0, 2, 3], [0, 1, 3, 0], [1, 2, 0, 0], [BOUNDARY] * 4]
 
 
+@pytest.mark.parametrize("reach", [1, 2, 4])
+@pytest.mark.parametrize("lengths", [[0], [1], [3], [0, 1, 2, 0, 9, 3, 1, 0]])
+def test_windows_of_any_reach_stay_within_short_documents(reach, lengths):
+    texts = [list(range(1, length + 1)) for length in lengths]
+    padded = [[BOUNDARY] * reach + text + [BOUNDARY] * reach for text in texts]
+    spans = [text[start : start + 2 * reach + 1] for text in padded for start in range(len(text) - 2 * reach)]
+    windows = Architecture(reach).windows(Ragged.of_lists(texts, np.int32))
+    assert windows.tolist() == [span[:reach] + span[-reach:] for span in spans]
+
+
 @pytest.mark.parametrize("scale", [1, 1000])
 def test_the_probabilities_of_all_symbols_add_up_to_one(network, scale):
     network = WindowNetwork(network.architecture, scale * network.weights)
@@ -97,6 +108,42 @@ def test_steps_over_the_used_rows_equal_steps_over_all_weights(forked):
     np.testing.assert_allclose(learner.network.weights, forked.weights, atol=1e-9)
 
 
+def test_a_long_run_of_prepared_steps_equals_plain_steps_over_all_weights(forked):
+    chance, learner, squares = np.random.default_rng(3), RmsProp(forked, 0.001), 0
+    windows, symbols = chance.integers(40, size=(44_007, 4)), chance.integers(40, size=44_007)
+    order = chance.permutation(len(symbols))
+    learner.steps(windows, symbols, order, 40)
+    for step, drawn in enumerate(np.split(order, range(40, len(order), 40)), 1):
+        gradient = forked.gradient(windows[drawn], symbols[drawn])
+        squares = 0.99 * squares + 1e-12 + gradient**2
+        forked = replace(forked, weights=forked.weights - 0.01 * gradient * np.sqrt((1 - 0.99**step) / squares))
+    np.testing.assert_allclose(learner.network.weights, forked.weights, atol=1e-9)
+
+
+@pytest.mark.parametrize("scale", [1, 1000])
+def test_a_large_batch_equals_its_parts(forked, scale):
+    forked, chance = replace(forked, weights=scale * forked.weights), np.random.default_rng(4)
+    windows, symbols = chance.integers(40, size=(35_000, 4)), chance.integers(40, size=35_000)
+    parts = list(zip(np.split(windows, 350), np.split(symbols, 350), strict=True))
+    wanted = np.concatenate([forked.log_probabilities(*part) for part in parts])
+    np.testing.assert_allclose(forked.log_probabilities(windows, symbols), wanted, atol=1e-9)
+    wanted = np.mean([forked.gradient(*part) for part in parts], axis=0)
+    np.testing.assert_allclose(forked.gradient(windows, symbols), wanted, atol=1e-7)
+
+
+def test_a_step_never_holds_the_odds_of_its_whole_batch():
+    architecture, chance = Architecture(n_embedding=2, n_hidden=4), np.random.default_rng(5)
+    learner = RmsProp(WindowNetwork.untrained(architecture, np.ones(architecture.n_symbols), seed=0), 0.01)
+    windows, symbols = (chance.integers(architecture.n_symbols, size=size) for size in [(20_000, 4), 20_000])
+    tracemalloc.start()
+    try:
+        learner.step(windows, symbols)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < len(symbols) * 2 * architecture.n_classes * learner.network.weights.itemsize
+
+
 def test_more_words_do_not_widen_the_layers_that_every_token_passes(spark):
     grown = Training(SMALL).fit(documents(spark, [(key, " ".join(WORDS[:300])) for key in range(100)])).network
     assert grown.architecture.n_symbols >= 300

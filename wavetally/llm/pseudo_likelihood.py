@@ -87,9 +87,7 @@ class Training:
         for batch in batch_slices(batches):
             symbols, *_ = lexicon.value.encode(batch["text"])
             windows, order = self.architecture.windows(symbols), random.permutation(len(symbols.values))
-            for start in range(0, len(order), self.batch_size):
-                drawn = order[start : start + self.batch_size]
-                learner.step(windows.take(drawn, axis=0), symbols.values[drawn])
+            learner.steps(windows, symbols.values, order, self.batch_size)
             n_tokens += len(order)
         if n_tokens:
             starts = np.arange(0, len(network.weights), _WEIGHTS_PER_ROW)

@@ -3,27 +3,32 @@
 The embeddings of the neighbours are concatenated, and pass through one hidden layer. The output is a two-level softmax
 (Goodman, 2001) that first picks a class and then a member. A member is one common symbol or a binary tree of rarer
 ones, whose every fork has weights of its own. The probabilities are exact, and the work per example grows only with
-the logarithm of the number of symbols. Activations have one column per example, so that sums over units run along
-whole rows.
+the logarithm of the number of symbols. Activations have one row per example, so that the examples of a class lie
+together in memory.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass, replace
-from functools import cached_property, lru_cache
-from itertools import accumulate, pairwise
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 
-from wavetally.llm.ragged import Ragged, offsets_of, ranges, run_starts
+from wavetally.llm.matrices import RowSums, add_levels, aligned, aligned_copy, put_rows, tiles
+from wavetally.llm.ragged import Ragged, run_starts
 from wavetally.llm.symbol_trees import SymbolTrees
 
 # Stands for the places before and after a document.
 BOUNDARY = 0
 
-# With this many examples at a time, the working arrays stay in the processor's cache.
-_SCORING_BATCH = 1500
+# With this many examples at a time, the working arrays stay in the processor's cache, and BLAS doesn't copy them.
+_TILE = 468
+# Indices are worked out for this many examples in one go, since the arithmetic would push that code out of the cache.
+_PREPARED_EXAMPLES = 32_768
+# An update goes over its weights several times, so it takes as many as stay in the cache.
+_WEIGHTS_PER_UPDATE = 16_000
 # Totals of odds beyond this factor of 1 may have overflowed or lost precision.
 _SAFE_TOTAL = 1e15
 
@@ -58,12 +63,12 @@ class Architecture:
 
     @property
     def shapes(self) -> dict[str, tuple[int, ...]]:
-        """The weights by layer. Output layers have a last column of biases."""
+        """The weights by layer. The softmaxes have a last row of biases, and the forks a last column."""
         return {
             "embeddings": (self.n_symbols, self.n_embedding),
             "hidden": (self.n_hidden, 2 * self.reach * self.n_embedding),
-            "classes": (self.n_classes, self.n_hidden + 1),
-            "members": (self.n_classes, self.n_classes, self.n_hidden + 1),
+            "classes": (self.n_hidden + 1, self.n_classes),
+            "members": (self.n_classes, self.n_hidden + 1, self.n_classes),
             "forks": (self.n_forks, self.n_hidden + 1),
         }
 
@@ -77,12 +82,16 @@ class Architecture:
 
     def windows(self, documents: Ragged) -> np.ndarray:
         """For each symbol of each document, its neighbours within that document. The symbol itself is masked out."""
-        starts = offsets_of(documents.lengths + self.reach) + self.reach
-        padded, places = np.full(starts[-1], BOUNDARY, np.int32), ranges(starts[:-1], documents.lengths)
-        padded[places] = documents.values
-        # Each run of neighbours is copied as one item.
-        runs = np.ndarray(len(padded) - self.reach + 1, f"V{4 * self.reach}", padded, strides=padded.strides)
-        return np.column_stack([runs[places - self.reach], runs[places + 1]]).view(np.int32)
+        symbols, offsets = documents.values, documents.offsets
+        windows = np.empty((len(symbols), 2 * self.reach), np.int32)
+        for distance in range(1, self.reach + 1):
+            before, after = windows[:, self.reach - distance], windows[:, self.reach + distance - 1]
+            before[distance:], after[:-distance] = symbols[:-distance], symbols[distance:]
+        for depth in range(self.reach):
+            long_enough = documents.lengths > depth
+            windows[offsets[:-1][long_enough] + depth, : self.reach - depth] = BOUNDARY
+            windows[offsets[1:][long_enough] - 1 - depth, self.reach + depth :] = BOUNDARY
+        return windows
 
 
 @dataclass(frozen=True)
@@ -104,17 +113,19 @@ class WindowNetwork:
         weights = np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32)
         layers, trees = architecture.layers(weights), SymbolTrees.of_counts(counts + 0.1, architecture.n_classes**2)
         by_class = np.bincount(trees.roots, counts + 0.1).reshape(architecture.n_classes, -1)
-        layers["classes"][:, -1] = np.log(by_class.sum(axis=1) / by_class.sum())
-        layers["members"][:, :, -1] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
+        for tables in (layers["classes"], layers["members"]):
+            # A seed's numbers are dealt out one output after another.
+            tables[:] = tables.reshape(tables.mT.shape).mT.copy()
+        layers["classes"][-1] = np.log(by_class.sum(axis=1) / by_class.sum())
+        layers["members"][:, -1] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
         layers["forks"][:, :-1], layers["forks"][:, -1] = 0, trees.log_odds
         return cls(architecture, weights, trees)
 
     def log_probabilities(self, windows: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The natural logarithm of each symbol's probability, given its window."""
-        found, order = np.zeros(len(symbols), self.weights.dtype), self._by_class(symbols)
-        for start in range(0, len(order), _SCORING_BATCH):
-            part = order[start : start + _SCORING_BATCH]
-            found[part] = _Forward(self, windows.take(part, axis=0), symbols.take(part)).log_probabilities()
+        found, order = np.zeros(len(symbols), self.weights.dtype), self.by_class(symbols)
+        for part in (order[tile] for tile in tiles(len(order), _PREPARED_EXAMPLES)):
+            found[part] = _Pass(self, _Batch(self, windows, symbols, part)).log_probabilities()
         return found
 
     def gradient(self, windows: np.ndarray, symbols: np.ndarray) -> np.ndarray:
@@ -127,8 +138,7 @@ class WindowNetwork:
 
     def slopes(self, windows: np.ndarray, symbols: np.ndarray) -> Slopes:
         """The ``gradient`` without the embeddings and forks that the batch doesn't use, where it is zero."""
-        order = self._by_class(symbols)
-        return _Forward(self, windows.take(order, axis=0), symbols.take(order)).backward()
+        return _Pass(self, _TrainingBatch(self, windows, symbols)).slopes(1 / len(symbols))
 
     @cached_property
     def layers(self) -> dict[str, np.ndarray]:
@@ -139,179 +149,233 @@ class WindowNetwork:
         """The output of the softmax that leads to each symbol."""
         return self.trees.roots.take(symbols) if self.trees else symbols
 
-    def turns(self, symbols: np.ndarray) -> Ragged:
-        """The turns from there to each symbol."""
-        if self.trees:
-            return self.trees.turns.take(symbols)
-        return Ragged(np.zeros(0, np.int32), np.zeros(len(symbols) + 1, np.int64))
+    @cached_property
+    def turns(self) -> Ragged:
+        """By symbol, the turns that lead to it from there."""
+        return self.trees.turns if self.trees else Ragged.of_lists([()] * self.architecture.n_symbols, np.int32)
 
-    def _by_class(self, symbols: np.ndarray) -> np.ndarray:
+    def by_class(self, symbols: np.ndarray) -> np.ndarray:
+        """The order that puts the symbols of each class together."""
         return np.argsort((self.roots(symbols) // self.architecture.n_classes).astype(np.uint16), kind="stable")
 
 
-class _Forward:
-    """One pass over a batch that is sorted by class, so that each class's members are one matrix product."""
+class _Batch:
+    """The indices for a pass, which don't depend on the weights. ``order`` picks the examples, sorted by class.
 
-    def __init__(self, network: WindowNetwork, windows: np.ndarray, symbols: np.ndarray) -> None:
-        self._network, self._layers, self._windows = network, network.layers, windows
-        n_classes, dtype = network.architecture.n_classes, network.weights.dtype
-        self._inputs = self._layers["embeddings"].take(windows, axis=0).reshape(len(symbols), -1)
-        self._hidden = np.empty((network.architecture.n_hidden + 1, len(symbols)), dtype)
-        np.tanh(np.matmul(self._layers["hidden"], self._inputs.T, self._hidden[:-1]), self._hidden[:-1])
-        self._hidden[-1] = 1
-        self._descent = _Descent(self._layers["forks"], self._hidden, network.turns(symbols))
-
-        # The odds of each class, and then of each member of the true class.
-        self._odds = np.empty((2, n_classes, len(symbols)), dtype)
-        roots = network.roots(symbols)
-        classes = roots // n_classes
-        self._chosen = np.array([classes, roots + (1 - classes) * n_classes]) * len(symbols) + np.arange(len(symbols))
-        starts = run_starts(classes)
-        self._by_class = [
-            (number, self._hidden[:, start:stop], self._odds[1, :, start:stop], slice(start, stop))
-            for number, (start, stop) in zip(classes[starts].tolist(), pairwise([*starts.tolist(), None]), strict=True)
-        ]
-        with np.errstate(over="ignore"):
-            self._softmax(shifted=False)
-        if not 1 / _SAFE_TOTAL < self._totals.min() <= self._totals.max() < _SAFE_TOTAL:
-            self._softmax(shifted=True)
-
-    def _softmax(self, shifted: bool) -> None:
-        np.matmul(self._layers["classes"], self._hidden, self._odds[0])
-        members = self._layers["members"]
-        for number, hidden, odds, _ in self._by_class:
-            np.matmul(members[number], hidden, odds)
-        if shifted:
-            self._odds -= self._odds.max(axis=1, keepdims=True)
-        self._logits = self._odds.take(self._chosen)
-        self._totals = np.exp(self._odds, self._odds).sum(axis=1)
+    ``runs`` has the classes of each tile with their rows, and ``cells`` the places of the true outputs in its odds.
+    Turns are held level by level, with the longest ways first, so that each level is about the first few examples.
+    """
 
-    def log_probabilities(self) -> np.ndarray:
-        """Of each example's symbol."""
-        return (self._logits - np.log(self._totals)).sum(axis=0) + self._descent.log_probabilities()
-
-    def backward(self) -> Slopes:
-        """Propagate the errors back. This uses up the pass."""
-        layers, share = self._layers, 1 / len(self._windows)
-        self._odds *= share / self._totals[:, None]
-        self._odds.ravel()[self._chosen] -= share
-
-        errors, members = np.empty_like(self._hidden[:-1]), layers["members"][:, :, :-1].transpose(0, 2, 1)
-        member_slopes = np.zeros_like(layers["members"])
-        for number, hidden, member_errors, examples in self._by_class:
-            np.matmul(member_errors, hidden.T, member_slopes[number])
-            np.matmul(members[number], member_errors, errors[:, examples])
-        errors += layers["classes"][:, :-1].T @ self._odds[0]
-        fork_slopes = self._descent.backward(share, errors.T)
-        errors *= 1 - np.square(self._hidden[:-1])
-        input_errors = (errors.T @ layers["hidden"]).reshape(self._windows.size, -1)
-        return {
-            "embeddings": _sum_by_row(self._windows.ravel(), input_errors, len(layers["embeddings"])),
-            "hidden": (None, errors @ self._inputs),
-            "classes": (None, self._odds[0] @ self._hidden.T),
-            "members": (None, member_slopes),
-            "forks": fork_slopes,
-        }
+    def __init__(self, network: WindowNetwork, windows: np.ndarray, symbols: np.ndarray, order: np.ndarray) -> None:
+        self.windows, self.tiles = windows.take(order, axis=0).astype(np.intp), tiles(len(order), _TILE)
+        symbols = symbols.take(order).astype(np.intp)
+        self._find_outputs(network.roots(symbols), network.architecture.n_classes)
+        self._find_turns(network.turns, symbols)
+
+    def _find_outputs(self, roots: np.ndarray, n_classes: int) -> None:
+        classes, places = roots // n_classes, np.arange(len(roots))
+        tile_numbers = places // _TILE
+        firsts = (places - tile_numbers * _TILE) * n_classes
+        cells = firsts + classes, firsts + (roots - classes * n_classes)
+        self.cells = [np.array([cells[0][tile], cells[1][tile] + len(roots[tile]) * n_classes]) for tile in self.tiles]
+        starts = run_starts(classes + tile_numbers)
+        self.runs, bounds = [[] for _ in self.tiles], pairwise([*starts.tolist(), len(roots)])
+        for number, (start, stop) in zip(classes.take(starts).tolist(), bounds, strict=True):
+            first = start % _TILE
+            self.runs[start // _TILE].append((number, slice(first, first + stop - start)))
+
+    def _find_turns(self, turns: Ragged, symbols: np.ndarray) -> None:
+        starts = turns.offsets.take(symbols)
+        lengths = turns.offsets[1:].take(symbols) - starts
+        self.level_sizes = sizes = (len(symbols) - np.bincount(lengths).cumsum()).tolist()
+        self.in_trees = np.argsort(-lengths.astype(np.int16), kind="stable")[: sizes[0]]
+        self.owners = np.concatenate([self.in_trees[:size] for size in sizes])
+        taken = turns.values.take(starts.take(self.owners) + np.arange(len(sizes)).repeat(sizes))
+        self.forks, self.signs = (taken >> 1).astype(np.intp), (2 * (taken & 1) - 1).astype(np.float32)
+
+
+class _TrainingBatch(_Batch):
+    """Also knows how to add up the slopes of the embeddings and forks that it uses more than once."""
 
+    def __init__(self, network: WindowNetwork, windows: np.ndarray, symbols: np.ndarray) -> None:
+        super().__init__(network, windows, symbols, network.by_class(symbols))
+        self.by_embedding, self.by_fork = RowSums(self.windows.ravel()), RowSums(self.forks)
 
-class _Descent:
-    """The part of a pass below the softmax: a logistic choice at each fork on the way to an example's symbol.
 
-    Turns are held level by level, with the longest ways first, so that each level is about the first few examples.
-    """
+class _Pass:
+    """One pass over a batch, a tile at a time. The members of a class within a tile are one matrix product."""
 
-    def __init__(self, forks: np.ndarray, hidden: np.ndarray, turns: Ragged) -> None:
-        lengths, self._n_forks, self._n_examples = turns.lengths, len(forks), len(turns)
-        sizes = (len(turns) - np.cumsum(np.bincount(lengths))).tolist()
-        self._levels = list(pairwise(accumulate(sizes[:-1])))
-        self._examples = np.argsort(-lengths.astype(np.int16), kind="stable")[: sizes[0]]
-        ranks = ranges(np.zeros(len(sizes), np.int64), sizes)
-        self._owners = self._examples.take(ranks)
-        taken = turns.values.take(turns.offsets.take(self._owners) + np.arange(len(sizes)).repeat(sizes))
-        self._forks, self._signs = taken >> 1, (2 * (taken & 1) - 1).astype(forks.dtype)
-        self._weights = forks.take(self._forks, axis=0)
-        self._hidden = hidden.take(self._examples, axis=1).T.take(ranks, axis=0)
-        self._margins = self._signs * np.einsum("ij,ij->i", self._weights, self._hidden)
+    def __init__(self, network: WindowNetwork, batch: _Batch) -> None:
+        self._layers, self._batch, dtype = network.layers, batch, network.weights.dtype
+        self._input_weights = aligned_copy(self._layers["hidden"].T)
+        self._hidden = aligned((len(batch.windows), network.architecture.n_hidden + 1), dtype)
+        self._odds = aligned((2 * _TILE, network.architecture.n_classes), dtype)
+        self._ones = np.ones(network.architecture.n_classes, dtype)
 
     def log_probabilities(self) -> np.ndarray:
-        """Of each example's symbol within its tree."""
-        by_turn = np.minimum(self._margins, 0) - np.log1p(np.exp(-np.abs(self._margins)))
-        return np.bincount(self._owners, by_turn, self._n_examples)
-
-    def backward(self, share: float, hidden_errors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Add to each example's row of ``hidden_errors``, and return the forks that were passed with their slopes."""
-        errors = (share / 2 * self._signs * (np.tanh(self._margins / 2) - 1))[:, None]
-        self._weights *= errors
-        for start, stop in self._levels:
-            self._weights[: stop - start] += self._weights[start:stop]
-        hidden_errors[self._examples] += self._weights[: len(self._examples), :-1]
-        self._hidden *= errors
-        return _sum_by_row(self._forks, self._hidden, self._n_forks)
-
-
-def _sum_by_row(rows: np.ndarray, slopes: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ``rows``, and the sum of the ``slopes`` of each."""
-    places, numbers = np.empty(n_rows, np.int32), np.arange(len(rows), dtype=np.int32)
-    places[rows] = numbers
-    is_kept = places.take(rows) == numbers
-    kept, repeats = np.flatnonzero(is_kept), np.flatnonzero(~is_kept)
-    distinct, sums = rows.take(kept), slopes.take(kept, axis=0)
-    places[distinct] = numbers[: len(kept)]
-    # Scattering takes a step per element, so two weights at a time pass for a complex number where they can.
-    items = sums if sums.shape[1] % 2 else sums.view(np.result_type(sums, 1j))
-    cells = _cell_numbers(2 ** len(kept).bit_length(), items.shape[1]).take(places.take(rows.take(repeats)), axis=0)
-    np.add.at(items.ravel(), cells.ravel(), slopes.take(repeats, axis=0).view(items.dtype).ravel())
-    return distinct, sums
-
-
-@lru_cache(maxsize=8)
-def _cell_numbers(n_rows: int, width: int) -> np.ndarray:
-    return np.arange(n_rows * width).reshape(n_rows, width)
-
-
-def _put_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """``table[rows] = values``, with each row copied as one item."""
-    row_type = f"V{table.shape[1] * table.itemsize}"
-    table.view(row_type).put(rows, values.view(row_type))
+        """Of each example's symbol."""
+        batch, (logits, totals) = self._batch, np.empty((2, 2, len(self._hidden)), self._hidden.dtype)
+        with np.errstate(over="ignore", invalid="ignore"):
+            for tile, runs, cells in zip(batch.tiles, batch.runs, batch.cells, strict=True):
+                logits[:, tile], totals[:, tile] = self._softmax(self._products(self._activate(tile), runs), cells)
+        margins = np.empty(len(batch.forks), logits.dtype)
+        for turns in tiles(len(margins), 2 * _TILE):
+            *_, margins[turns] = self._descend(turns)
+        by_turn = np.minimum(margins, 0) - np.log1p(np.exp(-np.abs(margins)))
+        return (logits - np.log(totals)).sum(axis=0) + np.bincount(batch.owners, by_turn, len(self._hidden))
+
+    def slopes(self, share: float) -> Slopes:
+        """Propagate the errors of a training batch back, with a weight of ``share`` for each example."""
+        errors = np.empty_like(self._hidden)
+        return self._softmax_slopes(share, errors) | self._fork_slopes(share, errors) | self._input_slopes(errors)
+
+    def _inputs(self, tile: slice) -> np.ndarray:
+        return self._layers["embeddings"].take(self._batch.windows[tile], axis=0).reshape(-1, len(self._input_weights))
+
+    def _activate(self, tile: slice) -> np.ndarray:
+        hidden = self._hidden[tile]
+        np.matmul(self._inputs(tile), self._input_weights, hidden[:, :-1])
+        # This becomes the 1 that the biases are multiplied by.
+        hidden[:, -1] = np.inf
+        return np.tanh(hidden, hidden)
+
+    def _products(self, hidden: np.ndarray, runs: list[tuple[int, slice]]) -> list[tuple[np.ndarray, ...]]:
+        """The hidden units, the weights and the room for the odds: of the classes, and then of each run's members."""
+        members, member_odds = self._layers["members"], self._odds[len(hidden) :]
+        of_classes = hidden, self._layers["classes"], self._odds[: len(hidden)]
+        return [of_classes] + [(hidden[rows], members[number], member_odds[rows]) for number, rows in runs]
+
+    def _softmax(self, products: list, cells: np.ndarray, shifted: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """Fill in the odds of a tile. Returns the true outputs' logits and the totals, with a row for either level."""
+        for hidden, weights, odds in products:
+            hidden.dot(weights, odds)
+        odds = self._odds[: cells.size]
+        if shifted:
+            odds -= odds.max(axis=1, keepdims=True)
+        logits = odds.take(cells)
+        totals = np.exp(odds, odds).dot(self._ones)
+        if shifted or 1 / _SAFE_TOTAL < totals.item(totals.argmin()) <= totals.item(totals.argmax()) < _SAFE_TOTAL:
+            return logits, totals.reshape(cells.shape)
+        return self._softmax(products, cells, shifted=True)
+
+    def _descend(self, turns: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For the logistic choice at each turn: the fork's weights, the hidden units, and the turn's log-odds."""
+        weights = self._layers["forks"].take(self._batch.forks[turns], axis=0)
+        hidden = self._hidden.take(self._batch.owners[turns], axis=0)
+        return weights, hidden, self._batch.signs[turns] * np.einsum("ij,ij->i", weights, hidden)
+
+    def _softmax_slopes(self, share: float, hidden_errors: np.ndarray) -> Slopes:
+        """Also fills in each example's row of ``hidden_errors``."""
+        batch, classes, members = self._batch, self._layers["classes"], self._layers["members"]
+        class_slopes, member_slopes = np.zeros_like(classes), aligned(members.shape, members.dtype)
+        by_class, unused = aligned_copy(classes.T), set(range(len(members)))
+        for tile, runs, cells in zip(batch.tiles, batch.runs, batch.cells, strict=True):
+            products, odds = self._products(self._activate(tile), runs), self._odds[: cells.size]
+            with np.errstate(over="ignore", invalid="ignore"):
+                _, totals = self._softmax(products, cells)
+            odds *= share / totals.reshape(-1, 1)
+            odds.ravel()[cells] -= share
+
+            (hidden, _, class_errors), tile_errors = products[0], hidden_errors[tile]
+            for (number, rows), (units, weights, errors) in zip(runs, products[1:], strict=True):
+                # BLAS is slower with a transposed factor, so a copy of it pays off for all but short runs.
+                errors.dot(weights.T.copy() if len(errors) > len(weights) else weights.T, tile_errors[rows])
+                if number in unused:
+                    unused.remove(number)
+                    units.T.dot(errors, member_slopes[number])
+                else:
+                    member_slopes[number] += units.T.dot(errors)
+            tile_errors += class_errors.dot(by_class)
+            class_slopes += hidden.T.dot(class_errors)
+        for number in unused:
+            member_slopes[number] = 0
+        return {"classes": (None, class_slopes), "members": (None, member_slopes)}
+
+    def _fork_slopes(self, share: float, hidden_errors: np.ndarray) -> Slopes:
+        """Also adds to the ``hidden_errors``."""
+        batch, (weights, hidden, margins) = self._batch, self._descend(slice(None))
+        errors = (share / 2 * (np.tanh(margins / 2) - 1) * batch.signs)[:, None]
+        sums = add_levels(np.multiply(weights, errors, weights), batch.level_sizes)
+        sums += hidden_errors.take(batch.in_trees, axis=0)
+        put_rows(hidden_errors, batch.in_trees, sums)
+        return {"forks": (batch.by_fork.rows, batch.by_fork.of(np.multiply(hidden, errors, hidden)))}
+
+    def _input_slopes(self, hidden_errors: np.ndarray) -> Slopes:
+        batch, weights = self._batch, self._layers["hidden"]
+        slopes, input_errors = np.zeros_like(weights), aligned((len(hidden_errors), weights.shape[1]), weights.dtype)
+        for tile in batch.tiles:
+            errors = np.square(self._hidden[tile])
+            np.subtract(1, errors, errors)
+            errors *= hidden_errors[tile]
+            slopes += errors[:, :-1].T @ self._inputs(tile)
+            np.matmul(errors[:, :-1], weights, input_errors[tile])
+        by_embedding = batch.by_embedding.of(input_errors.reshape(batch.windows.size, -1))
+        return {"embeddings": (batch.by_embedding.rows, by_embedding), "hidden": (None, slopes)}
 
 
 class RmsProp:
     """Gradient descent that scales each weight's step by the recent size of its gradients.
 
-    A step visits only the embeddings and forks that its batch uses. The others catch up on their decay when next used.
+    A step visits only the embeddings and forks that its batch uses. Rather than let all earlier gradients fade, it
+    counts its own for that much more. Now and then the sums are scaled back, long before they could overflow.
     """
 
     _DECAY = 0.99
+    _FLOOR = 1e-12
+    _STEPS_PER_RESCALING = 1000
 
     def __init__(self, network: WindowNetwork, learning_rate: float) -> None:
-        self.network = replace(network, weights=network.weights.copy())
+        self.network = replace(network, weights=aligned_copy(network.weights))
         self._learning_rate = learning_rate
-        self._squares = network.architecture.layers(np.zeros_like(network.weights))
-        self._last_steps = {name: np.zeros(len(layer), np.int64) for name, layer in self._squares.items()}
-        self._n_steps = 0
+        self._squares = network.architecture.layers(aligned_copy(np.zeros_like(network.weights)))
+        self._n_steps, self._fading = 0, 1.0
 
     def step(self, windows: np.ndarray, symbols: np.ndarray) -> None:
         """Learn from one batch."""
+        self._learn(_TrainingBatch(self.network, windows, symbols))
+
+    def steps(self, windows: np.ndarray, symbols: np.ndarray, order: np.ndarray, batch_size: int) -> None:
+        """Learn from the examples in the given ``order``, with a ``step`` for every ``batch_size`` of them."""
+        draws = [order[tile] for tile in tiles(len(order), batch_size)]
+        for group in tiles(len(draws), math.ceil(_PREPARED_EXAMPLES / batch_size)):
+            examples = [(windows.take(drawn, axis=0), symbols.take(drawn)) for drawn in draws[group]]
+            for batch in [_TrainingBatch(self.network, *drawn) for drawn in examples]:
+                self._learn(batch)
+
+    def _learn(self, batch: _TrainingBatch) -> None:
         self._n_steps += 1
-        for name, (rows, slope) in self.network.slopes(windows, symbols).items():
-            weights, squares, last_steps = self.network.layers[name], self._squares[name], self._last_steps[name]
-            if rows is None:
-                self._descend(weights, squares, slope, self._DECAY)
-                continue
-            decays = np.exp((self._n_steps - last_steps.take(rows)).astype(slope.dtype) * math.log(self._DECAY))
-            last_steps[rows] = self._n_steps
-            used_weights, used_squares = weights.take(rows, axis=0), squares.take(rows, axis=0)
-            self._descend(used_weights, used_squares, slope, decays[:, None])
-            _put_rows(weights, rows, used_weights)
-            _put_rows(squares, rows, used_squares)
-
-    def _descend(self, weights: np.ndarray, squares: np.ndarray, slope: np.ndarray, decay: np.ndarray | float) -> None:
+        self._fading *= self._DECAY
+        share = 1 / (len(batch.windows) * math.sqrt(self._fading))
+        for name, (rows, slope) in _Pass(self.network, batch).slopes(share).items():
+            weights, squares = self.network.layers[name], self._squares[name]
+            for tile in tiles(len(slope), math.ceil(_WEIGHTS_PER_UPDATE / math.prod(slope.shape[1:]))):
+                if rows is None:
+                    self._descend(weights[tile], squares[tile], slope[tile])
+                    continue
+                used = rows[tile]
+                used_weights, used_squares = weights.take(used, axis=0), squares.take(used, axis=0)
+                self._descend(used_weights, used_squares, slope[tile])
+                put_rows(weights, used, used_weights)
+                put_rows(squares, used, used_squares)
+        if self._n_steps % self._STEPS_PER_RESCALING == 0:
+            self._rescale()
+
+    @property
+    def _floor(self) -> float:
+        """What the steps since the last rescaling have added to every weight's squares, used or not."""
+        return self._FLOOR * (1 / self._fading - 1) / (1 - self._DECAY)
+
+    def _descend(self, weights: np.ndarray, squares: np.ndarray, slope: np.ndarray) -> None:
         memory = (1 - self._DECAY**self._n_steps) / (1 - self._DECAY)
         sizes = np.square(slope)
-        squares *= decay
         squares += sizes
-        # The floor also keeps unused weights' squares from decaying into slow subnormal numbers.
-        squares += 1e-12 * (1 - decay) / (1 - self._DECAY)
-        slope /= np.sqrt(squares, sizes)
+        slope /= np.sqrt(np.add(squares, self._floor, sizes), sizes)
         slope *= self._learning_rate * math.sqrt(memory)
         weights -= slope
+
+    def _rescale(self) -> None:
+        for squares in self._squares.values():
+            # The floor also keeps unused weights' squares from fading into slow subnormal numbers.
+            squares += self._floor
+            squares *= self._fading
+        self._fading = 1.0
